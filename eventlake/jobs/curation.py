@@ -23,6 +23,16 @@ def event_dataset(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(spark, folder, events.curated_schema(), events.HOUR_KEYS)
 
 
+def stored_event_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """``event_dataset`` with any further columns that its files have, which a rewrite must keep."""
+    dataset = event_dataset(spark, folder)
+    if not dataset.partitions():
+        return dataset
+    stored = spark.read.option("mergeSchema", "true").parquet(files.literal(dataset.folder))
+    further = [field for field in stored.schema if field.name not in dataset.schema.names]
+    return Dataset(spark, folder, StructType([*dataset.schema, *further]), events.HOUR_KEYS)
+
+
 def event_table(
     warehouse: Warehouse | IcebergWarehouse,
     name: str = EVENT_TABLE,

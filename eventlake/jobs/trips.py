@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from eventlake.operators.ranking import newest_rows
-from eventlake.storage import changes, columns
+from eventlake.storage import changes
 from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import ALLOW_NEW_COLUMNS, Table, Warehouse
 
@@ -22,7 +22,7 @@ def seed_trips(
     The rows take their types from the table and are matched to it by column name.
     """
     table = warehouse.table(name).declare(TRIP_COLUMNS)
-    table.replace(columns.in_layout(trips, table.schema), ["vendor_id"])
+    table.replace(trips.to(table.schema), ["vendor_id"])
     return table
 
 

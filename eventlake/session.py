@@ -3,25 +3,15 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Used where neither the cluster nor the command line says otherwise. No result depends on them.
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
-def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start the session of a job, or return the one that is running."""
-    spark = SparkSession.builder.appName(name)
-    submitted = SparkConf()
-    for key, value in DEFAULTS.items():
-        spark = spark.config(key, submitted.get(key, value))
-    return spark.config(map=dict(overrides or {})).getOrCreate()
+# No result depends on the time zone; it only decides how times are printed.
+JOB_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+
+
+def build_session(name: str) -> SparkSession:
+    """Start the session of a job. All else, such as the master, comes from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=JOB_SETTINGS).getOrCreate()
 
 
 @contextmanager

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.events import HOUR_KEYS
+from eventlake.functions import times
 from eventlake.sources import archives
 from eventlake.storage import files
 
 # Month and day are padded, the hour is not.
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 HOUR_FOLDER = DAY_FOLDER + "/hour=%d"
+_IN_HOUR_FOLDER = r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/[^/]+\z"
 
 # Gzip cannot be split, so a busy hour is landed as several files that are read side by side.
 LINES_PER_FILE = 200_000
@@ -22,6 +24,13 @@ def hour_folder(year: Column, month: Column, day: Column, hour: Column) -> Colum
     return F.format_string(HOUR_FOLDER, year, month, day, hour)
 
 
+def delivery_hour(path: Column) -> Column:
+    """The hour whose archive a file holds, by its raw folder or else by its own name."""
+    from_folder = F.regexp_replace(path, _IN_HOUR_FOLDER, "$1-$2-$3-$4.json.gz")
+    name = F.substring_index(from_folder, "/", -1)
+    return times.start_of(archives.archive_day(name), archives.archive_hour(name))
+
+
 class RawZone:
     """The raw zone under ``root``."""
 

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
 
@@ -29,14 +27,3 @@ def new_columns(stored: StructType, batch: StructType, keys: Sequence[str]) -> l
     if problems:
         raise SchemaConflict("; ".join(problems))
     return [field for field in batch.toNullable() if field.name.lower() not in known]
-
-
-def in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with the names, order and types of ``schema``; columns that they lack are null."""
-    present = {name.lower(): name for name in rows.columns}
-
-    def column(field: StructField) -> Column:
-        name = present.get(field.name.lower())
-        return (F.lit(None) if name is None else F.col(name)).cast(field.dataType).alias(field.name)
-
-    return rows.select([column(field) for field in schema])

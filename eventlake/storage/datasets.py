@@ -35,20 +35,18 @@ class Dataset(PartitionedStore):
         return [partitions.from_folder(self._keys, folder) for folder in found]
 
     def read(self, only: Collection[Partition] | None = None) -> DataFrame:
-        return self.scan(only).select(self.schema.names)
-
-    def scan(self, only: Collection[Partition] | None = None) -> DataFrame:
-        """``read`` with the partition keys last, as Spark lays them out, and with ``_metadata``."""
         folders = [self.folder] if only is None else [self._folder_of(one) for one in only]
         present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
         reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.folder) if present else reader).parquet(*present)
+        if present:
+            reader = reader.option("basePath", self.folder)
+        return reader.parquet(*present).select(self.schema.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         unknown = columns.new_columns(self.schema, rows.schema, self._keys)
         if unknown:
             raise columns.SchemaConflict(f"unknown columns {[field.name for field in unknown]}")
-        return columns.in_layout(rows, self.schema)
+        return rows.to(self.schema)
 
     def drop_partitions(self, doomed: Collection[Partition]) -> None:
         raise NotImplementedError("Only a catalog table can drop partitions.")

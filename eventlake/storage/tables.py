@@ -188,7 +188,7 @@ class Table(PartitionedStore):
             self._save(definition)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
             self._mark_current(definition)
-        return columns.in_layout(rows, definition.schema)
+        return rows.to(definition.schema)
 
     def replace(self, rows: DataFrame, partition_keys: Sequence[str] = ()) -> None:
         """Replace rows, columns and partitioning together, or create the table.

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from eventlake.session import settings
+from eventlake.sources import raw_zone
 from eventlake.storage import files
 
 STREAM_SETTINGS = {
@@ -21,8 +22,12 @@ STREAM_SETTINGS = {
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Each ``line`` of the gzip files that appear under ``folder``."""
-    return _watch(spark, files_per_batch).text(folder).select(F.col("value").alias("line"))
+    """Each ``line`` of the gzip files that appear under ``folder``.
+
+    ``archive_hour`` is the hour that delivered it, if the file's name or raw folder tells.
+    """
+    delivered = raw_zone.delivery_hour(F.col("_metadata.file_path")).alias("archive_hour")
+    return _watch(spark, files_per_batch).text(folder).select(F.col("value").alias("line"), delivered)
 
 
 def parquet_stream(
