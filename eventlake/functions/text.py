@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 VOWELS = "aeiouAEIOU"
 
 # CR LF as one break; LF, CR, VT, FF, the separators U+001C to U+001E, NEL, LS and PS.
-_LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x85  ]"
+_LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x85\x{2028}\x{2029}]"
 
 
 def count_characters(text: Column | str, characters: str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake import events
@@ -30,18 +30,22 @@ def segment_users(
         .agg(F.count("*").alias("events"), *shares)
         .where(F.col("events") >= min_events)
     )
-    profiles = users.groupBy(*SHARES).agg(F.count("*").alias("users"))
-    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    if users.isEmpty():
-        assigned = users.withColumn("segment", F.lit(0))
-    else:
-        k_means = KMeans(
-            k=segments, weightCol="users", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed
-        )
-        model = k_means.fit(assembler.transform(materialize(profiles)))
-        assigned = model.transform(assembler.transform(users))
+    assigned = _assign(users, segments, seed)
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in SHARES])
     squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARES)
     return lookup(assigned, means, ["segment"]).select(
         "user_id", "events", "segment", F.sqrt(squares).alias("distance")
     )
+
+
+def _assign(users: DataFrame, segments: int, seed: int) -> DataFrame:
+    profiles = materialize(users.groupBy(*SHARES).agg(F.count("*").alias("users")))
+    if profiles.count() <= segments:
+        # There is nothing to cluster, and k-means would fail.
+        own_segment = F.row_number().over(Window.orderBy(*SHARES)) - 1
+        return lookup(users, profiles.withColumn("segment", own_segment), SHARES)
+    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
+    k_means = KMeans(
+        k=segments, weightCol="users", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed
+    )
+    return k_means.fit(assembler.transform(profiles)).transform(assembler.transform(users))

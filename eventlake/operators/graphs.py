@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         mapping = materialize(_lowest_neighbours(remaining, seed=len(mappings)))
         mappings.append(mapping)
-        remaining = _stored_edges(_relabel(_relabel(remaining, "a", mapping), "b", mapping))
+        remaining = _stored_edges(relabel(relabel(remaining, "a", mapping), "b", mapping))
     if not mappings:
         return remaining.select(F.col("a").alias("node"), F.col("b").alias("label"))
     labels = mappings.pop()
     for mapping in reversed(mappings):
-        labels = _relabel(mapping, "label", labels)
+        labels = relabel(mapping, "label", labels)
     return labels
 
 
@@ -85,36 +85,11 @@ def roots(parents: DataFrame) -> DataFrame:
     )
 
 
-def bipartite_communities(links: DataFrame, grouped: str, other: str, passes: int) -> DataFrame:
-    """A community ``label`` for each node on the ``grouped`` side of distinct links.
-
-    The sides take turns. Each node adopts the label with which it has the most links beyond what
-    chance would give it, which raises bipartite modularity (Barber, "Modularity and community
-    detection in bipartite networks", 2007) and keeps hubs from swallowing everything.
-    """
-    links = materialize(links.select(grouped, other))
-    count = links.count()
-    degrees = {
-        side: materialize(links.groupBy(side).agg(F.count("*").alias("links")))
-        for side in (grouped, other)
-    }
-    labels = degrees[grouped].withColumn("label", F.col(grouped))
-    for _ in range(passes):
-        for source, target in ((grouped, other), (other, grouped)):
-            volumes = labels.groupBy("label").agg(F.sum("links").alias("volume"))
-            offers = lookup(labels.drop("links"), volumes, ["label"])
-            votes = (
-                lookup(links, offers, [source])
-                .groupBy(target, "label", "volume")
-                .agg(F.count("*").alias("votes"))
-            )
-            gain = F.col("votes") - F.col("links") * (F.col("volume") / count)
-            labels = materialize(
-                lookup(votes, degrees[target], [target])
-                .groupBy(target, "links")
-                .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
-            )
-    return labels.select(grouped, "label")
+def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels; a node without one stands for itself."""
+    renamed = mapping.select(F.col("node").alias(column), F.col("label").alias("_new"))
+    joined = lookup(rows, renamed, [column], "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -131,13 +106,6 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels; a node without one stands for itself."""
-    renamed = mapping.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    joined = lookup(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
 def _jump(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Move each row's pointer on to where its target points. A target without one is the root."""
     ahead = ancestors.select(

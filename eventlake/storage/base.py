@@ -13,7 +13,6 @@ from eventlake.storage import files, partitions
 from eventlake.storage.partitions import ROWS_PER_FILE, Partition
 
 WRITE_SETTINGS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A write pays for each folder that it opens, so even a small one should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -124,7 +123,7 @@ class PartitionedStore(ABC):
         keys = self.partition_keys
         counts = partitions.row_counts(staged, keys)
         packed = partitions.pack(staged, keys, counts, details["rows_per_file"])
-        with settings(self.spark, WRITE_SETTINGS | {"spark.sql.files.maxRecordsPerFile": "0"}):
+        with settings(self.spark, WRITE_SETTINGS):
             self._write(self.conform(packed), overwrite=True)
         emptied = {tuple(values) for values in details["partitions"]} - set(counts)
         if emptied:
@@ -138,13 +137,14 @@ class PartitionedStore(ABC):
         return files.join(self.folder, "_journal", *names)
 
 
-def own_attempt() -> dict[str, str]:
-    """A setting that keeps a write from publishing task output that a killed job left behind.
-
-    Hadoop commits whatever lies in the temporary folder of the current attempt number, and that
-    number is 0 for every job unless it is set.
-    """
-    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+def write_options() -> dict[str, str]:
+    """The options of one write. They are not left to the session, which others may change."""
+    return {
+        "partitionOverwriteMode": "dynamic",
+        # Hadoop commits all task output in the folder of the current attempt number, which is 0
+        # unless it is set. That would include what a killed job has left there.
+        "mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31),
+    }
 
 
 def _note_name(step: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventlake.storage import columns, files, partitions
-from eventlake.storage.base import PartitionedStore, own_attempt
+from eventlake.storage.base import PartitionedStore, write_options
 from eventlake.storage.partitions import Partition
 
 
@@ -52,7 +52,7 @@ class Dataset(PartitionedStore):
         raise NotImplementedError("Only a catalog table can drop partitions.")
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        writer = rows.write.options(**own_attempt()).partitionBy(*self._keys)
+        writer = rows.write.options(**write_options()).partitionBy(*self._keys)
         writer.parquet(self.folder, mode="overwrite" if overwrite else "append")
 
     def _folder_of(self, partition: Partition) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from eventlake import scratch
 from eventlake.session import settings
 from eventlake.storage import columns, files, partitions
-from eventlake.storage.base import WRITE_SETTINGS, PartitionedStore, own_attempt
+from eventlake.storage.base import WRITE_SETTINGS, PartitionedStore, write_options
 from eventlake.storage.partitions import Partition
 
 CATALOG = "spark_catalog"
@@ -231,25 +231,26 @@ class Table(PartitionedStore):
             fixed = [f"`{key}` = {quoted(value)}" for key, value in zip(keys, prefix)]
             clause = ", ".join([*fixed, *[f"`{key}`" for key in keys[len(prefix) :]]])
             nulls = ", ".join(["NULL"] * (len(definition.schema) - len(prefix)))
-            with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                try:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE {self.name} PARTITION ({clause})"
-                        f" SELECT {nulls} WHERE false"
-                    )
-                except NumberFormatException:
-                    # Spark has emptied the partition by now, but cannot spell a null number when
-                    # it goes on to list that partition, which is about to be dropped anyway.
-                    if None not in prefix:
-                        raise
+            try:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'static')"
+                    f" PARTITION ({clause}) SELECT {nulls} WHERE false"
+                )
+            except NumberFormatException:
+                # Spark has emptied the partition by now. It fails on a null number only when it
+                # goes on to list that partition, which is about to be dropped anyway.
+                if None not in prefix:
+                    raise
             if len(prefix) == len(keys):
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({clause})")
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        # insertInto matches by position, and the catalog lists the partition keys last.
-        ordered = rows.select(self.spark.table(self.name).columns)
-        with settings(rows.sparkSession, own_attempt()):
-            ordered.write.insertInto(self.name, overwrite=overwrite)
+        # DataFrameWriter.insertInto ignores options, and would then overwrite the whole table.
+        rows.sparkSession.sql(
+            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.name}"
+            f" WITH ({_assignments(write_options())}) BY NAME SELECT * FROM {{rows}}",
+            rows=rows,
+        )
 
     def _own_entry(self) -> str | None:
         """The definition file behind the catalog's entry, if any. Raises if the name is taken."""
