@@ -100,7 +100,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 def load_version(spark: SparkSession, options: Namespace) -> None:
     """Load raw events as curate-to-table does, but so that the load can be undone."""
     table = VersionedTable(curation.event_table(_warehouse(spark, options), options.table))
-    records = curation.table_records(archives.read_lines(spark, options.source))
+    records = curation.table_records(archives.read_balanced(spark, options.source))
     print(f"The table is at version {table.load(records)}")
 
 
@@ -155,7 +155,7 @@ def correct_trips(spark: SparkSession, options: Namespace) -> None:
 def vowels(spark: SparkSession, options: Namespace) -> None:
     """Print the number of vowels in some text files, or else in the input table of texts."""
     if options.source:
-        counted = texts.vowel_total(archives.read_lines(spark, options.source), "line")
+        counted = texts.vowel_total(archives.read_balanced(spark, options.source), "line")
     else:
         counted = texts.vowel_total(_input(spark, options, "text_files"), "body")
     print(counted.first().vowels)

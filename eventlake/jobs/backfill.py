@@ -43,11 +43,16 @@ class Backfill:
 
     def finished_files(self) -> set[str]:
         """The names of the archives that have been loaded."""
-        return {name for record in self._records() for name in files.read_json(self.spark, record)}
+        records = [files.read_json(self.spark, record) for record in self._records()]
+        return {name for record in records for name in record["files"]}
 
     def progress(self) -> DataFrame:
         """For each finished archive, the number and time span of its rows in the dataset."""
-        names = F.lit(sorted(self.finished_files())).cast("array<string>")
+        records = self.spark.read.json(
+            [files.literal(record) for record in self._records()],
+            schema="files array<string>",
+            multiLine=True,
+        )
         loaded = (
             self.dataset.read()
             .groupBy(F.col("source_file").alias("file_name"))
@@ -57,18 +62,19 @@ class Backfill:
                 F.max("created_at").alias("last_event"),
             )
         )
-        finished = self.spark.range(1).select(F.explode(names).alias("file_name"))
+        finished = records.select(F.explode("files").alias("file_name"))
         return finished.join(loaded, "file_name", "left").fillna({"events": 0})
 
     def _stage(self, step: list[str]) -> str:
         """Write the rows of some files out of sight and return the record that commits them."""
         folder = files.join(self._ledger, files.unused_name())
-        lines = archives.read_lines(self.spark, [files.literal(file) for file in step])
+        lines = archives.read_balanced(self.spark, [files.literal(file) for file in step])
         named = lines.withColumn("source_file", F.col("file_name"))
         hidden = Dataset(self.spark, folder, self.dataset.schema, events.HOUR_KEYS)
         hidden.append(events.curate_lines(named, keep=["source_file"]))
-        files.write_json(self.spark, folder + ".json", [files.base_name(file) for file in step])
-        return folder + ".json"
+        record = folder + ".json"
+        files.write_json(self.spark, record, {"files": [files.base_name(file) for file in step]})
+        return record
 
     def _move_in(self, record: str) -> None:
         folder = record.removesuffix(".json")

@@ -59,7 +59,7 @@ def curate_to_parquet(
     Nothing is deduplicated, so a source that is loaded twice is stored twice.
     """
     dataset = event_dataset(spark, destination)
-    dataset.append(events.curate_lines(archives.read_lines(spark, source, missing_ok)))
+    dataset.append(events.curate_lines(archives.read_balanced(spark, source, missing_ok)))
     return dataset
 
 
@@ -74,7 +74,7 @@ def curate_to_table(
     Running it again changes nothing. But one late event replaces the whole of its hour: see
     ``quality.deliveries.overwrite_loss_preview``, and ``merging.upsert_events`` for a way round.
     """
-    lines = archives.read_lines(warehouse.spark, source, missing_ok)
+    lines = archives.read_balanced(warehouse.spark, source, missing_ok)
     table = event_table(warehouse, name)
     table.overwrite_partitions(table_records(lines))
     return table

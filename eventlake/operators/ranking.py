@@ -27,6 +27,15 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return top_rows(rows, keys, [F.desc(version)], 1).drop("place")
 
 
+def any_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key. It is ``dropDuplicates``, but carries wide rows as a single value."""
+    others = [name for name in rows.columns if name not in keys]
+    if not others:
+        return rows.distinct()
+    chosen = rows.groupBy(*keys).agg(F.first(F.struct(*others)).alias("_rest"))
+    return chosen.select(*keys, "_rest.*")
+
+
 def rank_by_count(rows: DataFrame, count: str, identifier: str) -> DataFrame:
     """Number all rows from 1 in ``rank``, greatest ``count`` first, without sorting in one task.
 

@@ -76,7 +76,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path and type of each leaf in the hourly files, read without a schema."""
     source = Workspace(spark).downloaded(extracts.first_download(spark, data_dir))
-    return schemas.infer_schema(archives.read_lines(spark, source))
+    return schemas.infer_schema(archives.read_balanced(spark, source))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

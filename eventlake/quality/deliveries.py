@@ -7,6 +7,7 @@ from eventlake import events
 from eventlake.functions import times
 from eventlake.jobs import landing
 from eventlake.operators.joins import lookup
+from eventlake.scratch import materialize
 from eventlake.sources import archives
 
 # The fields whose change makes a redelivered event a different one.
@@ -97,7 +98,10 @@ def redelivery_diff(first: DataFrame, second: DataFrame) -> DataFrame:
     Within a download, the last line of an id in a file stands for the event. Lines of other files
     are set aside before they are parsed.
     """
-    in_both = first.select("file_name").distinct().intersect(second.select("file_name").distinct())
+    # Stored first, so that the planner sees how few they are and need not shuffle the lines.
+    in_both = materialize(
+        first.select("file_name").distinct().intersect(second.select("file_name").distinct())
+    )
 
     def versions(lines: DataFrame, is_second: bool) -> DataFrame:
         parsed = events.parse_lines(

@@ -16,6 +16,9 @@ _NAME = r"\A(?!0000)(\d{4}-\d\d-\d\d)-(\d|1\d|2[0-3])\.json\.gz\z"
 _PORTABLE = r"\A(?!hex-)[0-9A-Za-z][\w.-]*\.gz\z"
 _IN_HEX = r"\Ahex-((?:[0-9A-F]{2})*)\.gz\z"
 
+MIN_LARGE_FILE = 4 * 2**20
+LINES_PER_RUN = 8_192
+
 
 def archive_name(day: Column, hour: Column) -> Column:
     """The name of the archive of one hour."""
@@ -35,7 +38,7 @@ def archive_hour(name: Column | str) -> Column:
 def read_lines(
     spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
 ) -> DataFrame:
-    """Every ``line`` of the files under some folders or patterns, with its ``file_name``.
+    """Every ``line`` under some folders or patterns, with its ``file_name`` and ``file_size``.
 
     A source that matches nothing is an error, as it is mostly a typing mistake, unless
     ``missing_ok`` is set.
@@ -44,7 +47,33 @@ def read_lines(
     if missing_ok:
         patterns = [pattern for pattern in patterns if files.matching(spark, pattern)]
     text = spark.read.option("recursiveFileLookup", "true").text(patterns)
-    return text.select(F.col("value").alias("line"), F.col("_metadata.file_name"))
+    return text.select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_size")
+
+
+def read_balanced(
+    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
+) -> DataFrame:
+    """``read_lines`` for work that costs more than the reading; see ``spread_large_files``."""
+    return spread_large_files(read_lines(spark, source, missing_ok))
+
+
+def spread_large_files(lines: DataFrame) -> DataFrame:
+    """Deal out the lines of any gzip file that is far more than one core's share of the input.
+
+    Gzip cannot be split, so a busy hour, or a job on a single hour, would occupy one task while the
+    others wait. That task now only unpacks, which is several times faster than parsing. The lines
+    of all other files are not shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    total = files.input_size(lines)
+    limit = max(2 * total // cores, MIN_LARGE_FILE)
+    if total <= limit:
+        return lines
+    is_large = (F.col("file_size") > limit) & F.col("file_name").endswith(".gz")
+    # Runs of neighbouring lines, numbered alike in every attempt; no sort is needed to deal them.
+    run = F.floor(F.monotonically_increasing_id() / LINES_PER_RUN) + F.spark_partition_id()
+    dealt = lines.where(is_large).repartitionById(cores, F.pmod(run, F.lit(cores)).cast("int"))
+    return lines.where(~is_large).union(dealt)
 
 
 def read_json(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:

@@ -49,14 +49,14 @@ class RawZone:
 
         ``days``, with a column ``archive_date``, limits the job to those dates; files of other
         dates are not opened. Hours without a file are skipped, and so are files with other names.
-        An hour that is landed again is replaced. Nothing is shuffled: each task copies its files.
+        An hour that is landed again is replaced. Only the lines of outsized files are shuffled.
         """
         lines = archives.read_lines(self.spark, source)
         if days is not None:
             lines = lines.where(F.substring("file_name", 1, 10).isin(_on_offer(days, lines)))
         name = F.col("file_name")
         (
-            lines.where(archives.archive_day(name).isNotNull())
+            archives.spread_large_files(lines.where(archives.archive_day(name).isNotNull()))
             .select(
                 "line",
                 name.substr(1, 4).alias("year"),

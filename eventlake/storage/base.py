@@ -38,10 +38,6 @@ class PartitionedStore(ABC):
     def read(self, only: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without opening the rest."""
 
-    @abstractmethod
-    def drop_partitions(self, doomed: Collection[Partition]) -> None:
-        """Remove partitions with all their rows."""
-
     @abstractmethod
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns, matched by name; raises if they do not fit."""
@@ -52,11 +48,11 @@ class PartitionedStore(ABC):
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which ``rows`` fall."""
-        return list(partitions.row_counts(rows, self.partition_keys))
+        return list(partitions.row_counts(rows, self._required_keys()))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave every existing file as it is."""
-        self._load(rows, overwrite=False)
+        self._load(rows, self.partition_keys, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace, whole, each partition for which ``rows`` has a row, and no other.
@@ -64,7 +60,7 @@ class PartitionedStore(ABC):
         This is the load that is safe to repeat. Mind that a single stray row replaces its
         partition too.
         """
-        self._load(rows, overwrite=True)
+        self._load(rows, self._required_keys(), overwrite=True)
 
     def rewrite(
         self,
@@ -73,7 +69,7 @@ class PartitionedStore(ABC):
         step: str | None = None,
         rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
-        """Make ``rows`` the whole content of the ``changed`` partitions, even if some get none.
+        """Make ``rows`` the whole content of the ``changed`` partitions.
 
         Use it when ``rows`` derive from the stored rows, so that they could not be computed again
         after a half-finished write. They are first saved beside the data, with a note. A failure
@@ -84,21 +80,16 @@ class PartitionedStore(ABC):
             raise RuntimeError(f"{self.folder} has an unfinished rewrite; call recover() first.")
         if not changed:
             return
-        rows = self.conform(rows)
         attempt = files.unused_name()
-        staged = self._journal("rows", attempt)
-        with settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.parquet(staged)
+        try:
+            details = self._stage(attempt, set(changed), self.conform(rows))
+        except Exception:
+            files.remove_own_folder(self.spark, self._journal("rows", attempt))
+            raise
         note = self._journal("pending", _note_name(step or attempt))
-        details = {
-            "attempt": attempt,
-            "schema": rows.schema.jsonValue(),
-            "partitions": list(changed),
-            "rows_per_file": rows_per_file,
-        }
-        files.write_json(self.spark, note, details)
+        files.write_json(self.spark, note, details | {"rows_per_file": rows_per_file})
         self._publish(note)
-        files.remove_own_folder(self.spark, staged)
+        files.remove_own_folder(self.spark, self._journal("rows", attempt))
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
@@ -109,27 +100,49 @@ class PartitionedStore(ABC):
         """Whether a rewrite of this name has finished."""
         return files.exists(self.spark, self._journal("done", _note_name(step)))
 
-    def _load(self, rows: DataFrame, overwrite: bool) -> None:
+    def _required_keys(self) -> Sequence[str]:
+        keys = self.partition_keys
+        if not keys:
+            raise ValueError(f"{self.folder} has no partitions.")
+        return keys
+
+    def _load(self, rows: DataFrame, keys: Sequence[str], overwrite: bool) -> None:
         self.recover()
-        arranged = partitions.spread(self.conform(rows), self.partition_keys)
         with settings(rows.sparkSession, WRITE_SETTINGS):
-            self._write(arranged, overwrite)
+            self._write(partitions.spread(self.conform(rows), keys), overwrite)
+
+    def _stage(self, attempt: str, changed: set[Partition], rows: DataFrame) -> dict:
+        """Save the new rows, check them and return what the note has to say."""
+        with settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(self._journal("rows", attempt))
+        counts = partitions.row_counts(self._staged(attempt, rows.schema), self._required_keys())
+        if strays := counts.keys() - changed:
+            raise ValueError(f"The new rows would also replace {strays}.")
+        emptied = changed - counts.keys()
+        if emptied and not isinstance(self, DroppingStore):
+            raise ValueError(f"The new rows would leave {emptied} empty.")
+        return {
+            "attempt": attempt,
+            "schema": rows.schema.jsonValue(),
+            "filled": list(counts.items()),
+            "emptied": list(emptied),
+        }
 
     def _publish(self, note: str) -> None:
         details = files.read_json(self.spark, note)
-        staged = self.spark.read.schema(StructType.fromJson(details["schema"])).parquet(
-            files.literal(self._journal("rows", details["attempt"]))
-        )
-        keys = self.partition_keys
-        counts = partitions.row_counts(staged, keys)
-        packed = partitions.pack(staged, keys, counts, details["rows_per_file"])
-        with settings(self.spark, WRITE_SETTINGS):
-            self._write(self.conform(packed), overwrite=True)
-        emptied = {tuple(values) for values in details["partitions"]} - set(counts)
-        if emptied:
-            self.drop_partitions(emptied)
+        counts = {tuple(values): count for values, count in details["filled"]}
+        if counts:
+            staged = self._staged(details["attempt"], StructType.fromJson(details["schema"]))
+            packed = partitions.pack(staged, self.partition_keys, counts, details["rows_per_file"])
+            with settings(self.spark, WRITE_SETTINGS):
+                self._write(self.conform(packed), overwrite=True)
+        if details["emptied"]:
+            self.drop_partitions([tuple(values) for values in details["emptied"]])
         files.move(self.spark, note, self._journal("done", files.base_name(note)))
 
+    def _staged(self, attempt: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(files.literal(self._journal("rows", attempt)))
+
     def _pending(self) -> list[str]:
         return files.matching(self.spark, files.literal(self._journal("pending")) + "/*.json")
 
@@ -137,6 +150,14 @@ class PartitionedStore(ABC):
         return files.join(self.folder, "_journal", *names)
 
 
+class DroppingStore(PartitionedStore):
+    """A store that can lose partitions, so that a rewrite may leave some without rows."""
+
+    @abstractmethod
+    def drop_partitions(self, doomed: Collection[Partition]) -> None:
+        """Remove partitions with all their rows."""
+
+
 def write_options() -> dict[str, str]:
     """The options of one write. They are not left to the session, which others may change."""
     return {

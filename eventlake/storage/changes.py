@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import lookup
+from eventlake.operators.ranking import any_row
 from eventlake.scratch import cached
 from eventlake.storage.base import PartitionedStore
 from eventlake.storage.partitions import Partition
@@ -60,7 +61,7 @@ def append_new(store: PartitionedStore, rows: DataFrame, key: Sequence[str]) ->
     The key must decide the partition. Then only the partitions of ``rows`` are searched, and the
     cost does not grow with the age of the store. Returns those partitions.
     """
-    with cached(rows.dropDuplicates(list(key))) as distinct:
+    with cached(any_row(rows, key)) as distinct:
         searched = store.partitions_of(distinct)
         if searched:
             store.append(lookup(distinct, store.read(searched).select(*key), key, "left_anti"))

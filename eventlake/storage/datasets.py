@@ -30,8 +30,8 @@ class Dataset(PartitionedStore):
         return self._keys
 
     def partitions(self) -> list[Partition]:
-        pattern = files.join(files.literal(self.folder), *[f"{key}=*" for key in self._keys])
-        found = files.matching(self.spark, pattern)
+        levels = [f"{key}=*" for key in self._required_keys()]
+        found = files.matching(self.spark, files.join(files.literal(self.folder), *levels))
         return [partitions.from_folder(self._keys, folder) for folder in found]
 
     def read(self, only: Collection[Partition] | None = None) -> DataFrame:
@@ -48,9 +48,6 @@ class Dataset(PartitionedStore):
             raise columns.SchemaConflict(f"unknown columns {[field.name for field in unknown]}")
         return rows.to(self.schema)
 
-    def drop_partitions(self, doomed: Collection[Partition]) -> None:
-        raise NotImplementedError("Only a catalog table can drop partitions.")
-
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.options(**write_options()).partitionBy(*self._keys)
         writer.parquet(self.folder, mode="overwrite" if overwrite else "append")

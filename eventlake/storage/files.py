@@ -60,6 +60,12 @@ def inputs_of(rows: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in rows.inputFiles())
 
 
+def input_size(rows: DataFrame) -> int:
+    """The bytes of the files behind a DataFrame with one source, from the listing Spark has."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(source.stats().sizeInBytes())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     store, path = _open(spark, folder)

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventlake.storage.tables import DEFAULT_NAMESPACE, checked_name, short_name, table_layout
+from eventlake.storage.statements import checked_name, short_name, table_layout
+from eventlake.storage.tables import DEFAULT_NAMESPACE
 
 DEFAULT_CATALOG = "lake"
 

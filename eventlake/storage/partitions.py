@@ -1,5 +1,6 @@
 """Naming, selecting and filling the partitions of a dataset or table."""
 
+import json
 import math
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -8,6 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.storage.statements import quoted
+
 # The values of one partition's keys, as text. Lists of partitions are held in memory: like
 # Spark's own file index they grow with the number of folders, not of rows.
 Partition = tuple[str | None, ...]
@@ -51,7 +54,8 @@ def row_counts(rows: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
 
 def within(keys: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """True for rows of ``partitions``. It reads only the keys, so scans skip other folders."""
-    return _label(keys).isin([_label_text(partition) for partition in partitions])
+    labels = ", ".join(quoted(_label_text(partition)) for partition in partitions)
+    return F.expr(f"{_label(keys)} IN ({labels})") if labels else F.lit(False)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,20 +67,20 @@ def pack(
     rows: DataFrame, keys: Sequence[str], counts: Mapping[Partition, int], rows_per_file: int
 ) -> DataFrame:
     """Arrange counted rows, read from files, into one file per started ``rows_per_file``."""
-    files = {
+    sizes = {
         _label_text(partition): math.ceil(count / rows_per_file)
         for partition, count in counts.items()
         if count > rows_per_file
     }
-    destination = [F.col(key) for key in keys]
-    if files:
-        wanted = F.create_map([F.lit(part) for entry in files.items() for part in entry])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(counts)), math.ceil(sum(counts.values()) / rows_per_file))
+    task = F.hash(*keys).cast("bigint")
+    if sizes:
+        wanted = F.from_json(F.lit(json.dumps(sizes)), "map<string, int>")[F.expr(_label(keys))]
         # A row's position splits even identical rows, and is the same when a task is retried.
         position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        destination.append(F.pmod(position, F.coalesce(wanted[_label(keys)], F.lit(1))))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, len(counts)), math.ceil(sum(counts.values()) / rows_per_file), 1)
-    return rows.repartition(tasks, *destination)
+        task += F.pmod(position, F.coalesce(wanted, F.lit(1)))
+    return rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
 
 
 def covering_prefixes(
@@ -92,9 +96,9 @@ def _prefixes(partition: Partition) -> list[Partition]:
     return [partition[:length] for length in range(1, len(partition) + 1)]
 
 
-def _label(keys: Sequence[str]) -> Column:
-    values = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys]
-    return F.concat_ws(_SEPARATOR, *values)
+def _label(keys: Sequence[str]) -> str:
+    values = ", ".join(f"coalesce(string(`{key}`), '')" for key in keys)
+    return f"concat_ws({quoted(_SEPARATOR)}, {values})"
 
 
 def _label_text(partition: Partition) -> str:

@@ -9,7 +9,6 @@ session::
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,8 +19,9 @@ from pyspark.sql.types import StructType
 from eventlake import scratch
 from eventlake.session import settings
 from eventlake.storage import columns, files, partitions
-from eventlake.storage.base import WRITE_SETTINGS, PartitionedStore, write_options
+from eventlake.storage.base import WRITE_SETTINGS, DroppingStore, write_options
 from eventlake.storage.partitions import Partition
+from eventlake.storage.statements import assignments, checked_name, quoted, short_name, table_layout
 
 CATALOG = "spark_catalog"
 DEFAULT_NAMESPACE = "db"
@@ -59,24 +59,29 @@ class Warehouse:
 
         If an earlier session made it, it is entered into the catalog again.
         """
-        short = short_name(name, self.name)
-        table = Table(self.spark, f"{self.name}.{short}", files.join(self.folder, short))
+        table = self._handle(short_name(name, self.name))
         if table.exists():
             table.attach()
         return table
 
     def detach(self) -> None:
         """Forget the namespace and its tables, as the end of a session does. All files stay."""
-        pattern = files.join(files.literal(self.folder), "*", "definitions")
-        for definitions in files.matching(self.spark, pattern):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{definitions.split('/')[-2]}")
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").where("NOT isTemporary").collect()
+        tables = [self._handle(row.tableName) for row in listed]
+        for table in tables:
+            table.check_owned()
+        for table in tables:
+            self.spark.sql(f"DROP TABLE {table.name}")
         # Dropping a namespace takes its folder along, so it is first pointed at an unused one.
         unused = quoted(scratch.new_folder(self.spark, "detached"))
         self.spark.sql(f"ALTER NAMESPACE {self.name} SET LOCATION {unused}")
         self.spark.sql(f"DROP NAMESPACE {self.name}")
 
+    def _handle(self, short: str) -> Table:
+        return Table(self.spark, f"{self.name}.{short}", files.join(self.folder, short))
 
-class Table(PartitionedStore):
+
+class Table(DroppingStore):
     """An external Parquet table. Get one from ``Warehouse.table``."""
 
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
@@ -126,17 +131,23 @@ class Table(PartitionedStore):
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
             columns.new_columns(schema, schema, partition_keys)
-            self._own_entry()
+            self.check_owned()
             self._save(Definition(1, schema, tuple(partition_keys), properties or {}, _new_data()))
             self.attach()
         return self
 
+    def check_owned(self) -> None:
+        """Raise if the catalog has a table of this name that is another one."""
+        source = self._entry_source()
+        if source is not None and not source.startswith(self.folder + "/"):
+            raise ValueError(f"The catalog already has a table {self.name} outside {self.folder}.")
+
     def attach(self) -> None:
         """Make the catalog's entry agree with the stored definition and folders."""
         definition = self.definition
-        source = self._definition_file(definition.revision)
-        if self._own_entry() == source:
+        if self._entry_source() == self._definition_file(definition.revision):
             return
+        self.check_owned()
         location = files.join(self.folder, definition.data_folder)
         files.make_folder(self.spark, location)
         # The entry counts as current only once its partitions have been found.
@@ -152,7 +163,7 @@ class Table(PartitionedStore):
         self._mark_current(definition)
 
     def partitions(self) -> list[Partition]:
-        keys = self.partition_keys
+        keys = self._required_keys()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [partitions.from_folder(keys, row[0]) for row in listed]
 
@@ -197,7 +208,7 @@ class Table(PartitionedStore):
         that names it is the switch, so a failure leaves the old table in place. The old folder is
         kept for queries that are still running; see ``retired_folders``.
         """
-        self._own_entry()
+        self.check_owned()
         self.recover()
         old = self.definition if self.exists() else None
         new = Definition(
@@ -248,24 +259,21 @@ class Table(PartitionedStore):
         # DataFrameWriter.insertInto ignores options, and would then overwrite the whole table.
         rows.sparkSession.sql(
             f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.name}"
-            f" WITH ({_assignments(write_options())}) BY NAME SELECT * FROM {{rows}}",
+            f" WITH ({assignments(write_options())}) BY NAME SELECT * FROM {{rows}}",
             rows=rows,
         )
 
-    def _own_entry(self) -> str | None:
-        """The definition file behind the catalog's entry, if any. Raises if the name is taken."""
+    def _entry_source(self) -> str | None:
+        """The definition file behind the catalog's entry; empty if it has none, None if absent."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        source = properties.get(_DEFINITION_PROPERTY, "")
-        if not source.startswith(self.folder + "/"):
-            raise ValueError(f"The catalog already has a table {self.name} outside {self.folder}.")
-        return source
+        return properties.get(_DEFINITION_PROPERTY, "")
 
     def _mark_current(self, definition: Definition) -> None:
         source = {_DEFINITION_PROPERTY: self._definition_file(definition.revision)}
-        assignments = _assignments({**definition.properties, **source})
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
+        properties = assignments({**definition.properties, **source})
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({properties})")
 
     def _save(self, definition: Definition) -> None:
         stored = vars(definition) | {"schema": definition.schema.jsonValue()}
@@ -278,41 +286,5 @@ class Table(PartitionedStore):
         return files.matching(self.spark, files.literal(self.folder) + "/definitions/*.json")
 
 
-def checked_name(name: str) -> str:
-    """A namespace or table name in the catalog's lower case; raises unless it is one plain word."""
-    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-        raise ValueError(f"{name!r} is no valid name.")
-    return name.lower()
-
-
-def short_name(name: str, namespace: str) -> str:
-    """The last part of a table name whose other parts, if any, agree with ``namespace``."""
-    *qualifiers, short = name.lower().split(".")
-    if qualifiers and qualifiers != namespace.split(".")[-len(qualifiers) :]:
-        raise ValueError(f"{name} does not lie in {namespace}.")
-    return checked_name(short)
-
-
-def table_layout(partition_keys: Sequence[str], properties: Mapping[str, str]) -> str:
-    """The ``PARTITIONED BY`` and ``TBLPROPERTIES`` clauses of a ``CREATE TABLE`` statement."""
-    clauses = []
-    if partition_keys:
-        clauses.append(f"PARTITIONED BY ({', '.join(f'`{key}`' for key in partition_keys)})")
-    if properties:
-        clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
-    return " ".join(clauses)
-
-
-def quoted(text: str | None) -> str:
-    """``text`` as an SQL literal."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _assignments(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in properties.items())
-
-
 def _new_data() -> str:
     return f"data-{files.unused_name()}"

@@ -42,7 +42,7 @@ def replay_history(job: StreamJob, history: DataFrame, portions: int = PORTIONS)
     first, last = history.agg(F.min(delivered), F.max(delivered)).first()
     if first is None:
         return
-    needed = history.select(*events.raw_schema(job.fields).names, "archive_hour")
+    needed = history.to(events.raw_schema(job.fields).add("archive_hour", "timestamp"))
     portion = F.floor((delivered - first) * portions / (last - first + 1))
     waiting, inbox = files.join(folder, "waiting"), files.join(folder, "inbox")
     needed.withColumn("portion", portion).write.partitionBy("portion").parquet(waiting)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.jobs import curation, landing, maintenance, merging, trips
@@ -69,6 +70,18 @@ def test_a_busy_hour_is_landed_as_several_files(spark, tmp_path, monkeypatch):
     assert (len(landed.inputFiles()), landed.count()) == (3, 5)
 
 
+def test_only_an_outsized_file_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MIN_LARGE_FILE", 0)
+    monkeypatch.setattr(archives, "LINES_PER_RUN", 50)
+    cores = spark.sparkContext.defaultParallelism
+    write_archive(tmp_path, "small.gz", ["a", "b"])
+    source = write_archive(tmp_path, "large.gz", map(str, range(400 * cores)))
+    tasks = archives.read_balanced(spark, source).withColumn("task", F.spark_partition_id())
+    sizes = rows_of(tasks.groupBy("file_name", "task").count(), "file_name", "count")
+    large = [("large.gz", 400)] * cores if cores > 2 else [("large.gz", 400 * cores)]
+    assert sizes == [*large, ("small.gz", 2)]
+
+
 def test_exported_archives_keep_names_and_order(spark, tmp_path):
     rows = [(3, "2024-01-01-0.json.gz", "c"), (1, "2024-01-01-0.json.gz", "z"), (2, "_a/b", "")]
     table = frame(spark, "line_id bigint, file_name string, line string", rows)

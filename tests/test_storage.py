@@ -172,6 +172,26 @@ def test_a_rewrite_that_dies_while_swapping_folders_is_finished(warehouse, table
     assert rows_of(found.read()) == ROWS[:2]
 
 
+def test_a_rewrite_that_would_lose_rows_is_refused(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="also replace"):
+        table.rewrite([("1",)], table.read().where("id > 1"))
+    dataset = Dataset(spark, str(tmp_path / "data"), COLUMNS, ["part"])
+    dataset.append(table.read())
+    with pytest.raises(ValueError, match="empty"):
+        dataset.rewrite(dataset.partitions(), dataset.read().where("id = 1"))
+    with pytest.raises(ValueError, match="no partitions"):
+        Dataset(spark, dataset.folder, COLUMNS, []).overwrite_partitions(table.read())
+    assert rows_of(table.read()) == rows_of(dataset.read()) == in_order(ROWS)
+
+
+def test_detaching_leaves_a_namespace_with_foreign_tables_alone(spark, warehouse, table):
+    spark.range(1).write.saveAsTable(f"{warehouse.name}.foreign_table")
+    with pytest.raises(ValueError, match="foreign_table"):
+        warehouse.detach()
+    assert spark.table(f"{warehouse.name}.foreign_table").count() == 1
+    assert table.read().count() == len(ROWS)
+
+
 def test_upsert_moves_inserts_and_withdraws(spark, table):
     untouched = files_of(table, "part=2")
     batch = [(5, 4, "moved", None), (1, 7, "new", False), (None, 1, None, True), (6, 8, "x", True)]
