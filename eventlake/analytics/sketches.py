@@ -62,7 +62,9 @@ def busiest_repositories(flat: DataFrame, share: float = 0.004) -> DataFrame:
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {TRACKED_ITEMS})"
     # Grouping by a constant gives no row for no input, where merging no sketches would fail.
-    merged = partial.groupBy(F.lit("all")).agg(F.expr(top).alias("top"), F.sum("rows").alias("rows"))
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(top).alias("top"), F.sum("rows").alias("rows")
+    )
     return (
         merged.select("rows", F.inline("top"))
         .where(F.col("count") >= share * F.col("rows"))

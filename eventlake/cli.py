@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake import events, scratch
 from eventlake.jobs import curation, landing, maintenance, merging, texts, trips
 from eventlake.jobs.backfill import FILES_PER_STEP, Backfill
-from eventlake.plans import ingest
 from eventlake.plans.catalog import all_plans
+from eventlake.plans.ingest import DATASET_HOURS, TABLE_DAYS
 from eventlake.session import build_session
-from eventlake.sources import archives, extracts
+from eventlake.sources import archives, extracts, raw_zone
 from eventlake.sources.object_store import Bucket
 from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import DEFAULT_NAMESPACE, Table, Warehouse
@@ -117,6 +117,12 @@ def upsert_events(spark: SparkSession, options: Namespace) -> None:
     merging.upsert_events(table, spark.read.parquet(options.lines), options.batch)
 
 
+def reload_archives(spark: SparkSession, options: Namespace) -> None:
+    """Load archives into the event table, replacing only what the same archives gave before."""
+    lines = raw_zone.with_archive_hour(archives.read_balanced(spark, options.source))
+    merging.reload_archives(curation.event_table(_warehouse(spark, options), options.table), lines)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the partitions that have too many files, of a dataset or else of a table."""
     if options.dataset:
@@ -204,7 +210,8 @@ def build_parser() -> ArgumentParser:
         sub.add_argument(*names, required=required, help="folder, file or glob pattern")
 
     def destination(sub: ArgumentParser, meaning: str = "folder of the dataset") -> None:
-        sub.add_argument("--destination", "--destination_files_pattern", required=True, help=meaning)
+        names = ("--destination", "--destination_files_pattern")
+        sub.add_argument(*names, required=True, help=meaning)
 
     def data(sub: ArgumentParser) -> None:
         sub.add_argument("--data", help="folder of the input tables")
@@ -225,8 +232,8 @@ def build_parser() -> ArgumentParser:
     source(sub)
     sub.add_argument("--raw-root", required=True)
     sub.add_argument("--curated-root", required=True)
-    sub.add_argument("--hours", nargs="*", type=datetime.fromisoformat, default=ingest.DATASET_HOURS)
-    sub.add_argument("--days", nargs="*", type=date.fromisoformat, default=ingest.TABLE_DAYS)
+    sub.add_argument("--hours", nargs="*", type=datetime.fromisoformat, default=DATASET_HOURS)
+    sub.add_argument("--days", nargs="*", type=date.fromisoformat, default=TABLE_DAYS)
 
     sub = command(backfill)
     source(sub)
@@ -234,6 +241,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
     sub.add_argument("--max-steps", type=int)
 
+    source(command(reload_archives, curation.EVENT_TABLE))
     source(command(load_version, curation.EVENT_TABLE))
     command(restore_version, curation.EVENT_TABLE).add_argument("--version", type=int)
 

@@ -79,7 +79,8 @@ class Backfill:
     def _move_in(self, record: str) -> None:
         folder = record.removesuffix(".json")
         levels = [f"{key}=*" for key in events.HOUR_KEYS]
-        for part in files.matching(self.spark, files.join(files.literal(folder), *levels, "part-*")):
+        parts = files.join(files.literal(folder), *levels, "part-*")
+        for part in files.matching(self.spark, parts):
             files.move(self.spark, part, self.dataset.folder + part.removeprefix(folder))
 
     def _records(self) -> list[str]:

@@ -72,7 +72,7 @@ def curate_to_table(
     """Load the events of the files under ``source``, replacing the hours that they belong to.
 
     Running it again changes nothing. But one late event replaces the whole of its hour: see
-    ``quality.deliveries.overwrite_loss_preview``, and ``merging.upsert_events`` for a way round.
+    ``quality.deliveries.overwrite_loss_preview``, and ``merging.upsert_events`` to avoid it.
     """
     lines = archives.read_balanced(warehouse.spark, source, missing_ok)
     table = event_table(warehouse, name)

@@ -53,7 +53,10 @@ def expire(table: Table, cutoff: datetime) -> list[Partition]:
 
 
 def purge_bots(table: Table) -> None:
-    """Delete the events of automated accounts from storage."""
+    """Delete the events of automated accounts from the table's files.
+
+    Copies that earlier versions or layouts of the table have left behind are not searched.
+    """
     changes.delete_where(table, events.is_bot())
 
 

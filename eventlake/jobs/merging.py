@@ -1,4 +1,4 @@
-"""Loads that treat an event id as a key, for archives that deliver events more than once."""
+"""Loads for archives that deliver events late or more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +30,18 @@ def upsert_events(table: Table, lines: DataFrame, batch: int) -> None:
     records = events.with_text_ids(events.curate_lines(lines, keep=["line_id"]))
     newest = newest_rows(events.having(records, "event_id"), ["event_id"], "line_id")
     changes.upsert(table, newest.drop("line_id").withColumn("batch", F.lit(batch)), ["event_id"])
+
+
+def reload_archives(table: Table, lines: DataFrame) -> None:
+    """Replace what some archives once gave to the event table by what they hold now.
+
+    Each row notes the ``archive_hour`` that delivered it, which ``lines`` must have. A late event
+    thus joins its hour instead of replacing it, and events that an archive has lost disappear.
+    Lines of no known archive are left out.
+    """
+    delivered = lines.where(F.isnotnull("archive_hour"))
+    records = events.with_text_ids(events.curate_lines(delivered, keep=["archive_hour"]))
+    # An archive without a single curated event still has to withdraw its old rows.
+    markers = delivered.select("archive_hour", F.lit(True).alias("is_marker")).distinct()
+    batch = records.unionByName(markers, allowMissingColumns=True)
+    changes.upsert(table, batch, ["archive_hour"], withdrawn="is_marker")

@@ -1,5 +1,7 @@
 """The trips table: seeding it and applying corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from eventlake.operators.ranking import newest_rows
@@ -15,13 +17,18 @@ TRIP_COLUMNS = (
 
 
 def seed_trips(
-    warehouse: Warehouse | IcebergWarehouse, trips: DataFrame, name: str = TRIPS_TABLE
+    warehouse: Warehouse | IcebergWarehouse,
+    trips: DataFrame | Sequence[tuple],
+    name: str = TRIPS_TABLE,
 ) -> Table:
     """Declare the table if absent, then replace it by ``trips``, partitioned by vendor.
 
-    The rows take their types from the table and are matched to it by column name.
+    The rows take their types from the table. A DataFrame is matched to it by column name, and
+    tuples, for a few rows written by hand, by position.
     """
     table = warehouse.table(name).declare(TRIP_COLUMNS)
+    if not isinstance(trips, DataFrame):
+        trips = warehouse.spark.createDataFrame(trips, table.schema)
     table.replace(trips.to(table.schema), ["vendor_id"])
     return table
 

@@ -49,9 +49,8 @@ def predict_merge(flat: DataFrame, cutoff: date) -> DataFrame:
             "repository_experience": F.log1p(merges + rejections),
         }
     )
-    predicted = with_probability(
-        described.where(known.isNull()), described.where(known.isNotNull()), FEATURES, "merged_early"
-    )
+    examples, later = described.where(known.isNotNull()), described.where(known.isNull())
+    predicted = with_probability(later, examples, FEATURES, "merged_early")
     return predicted.select("repository_id", "number", "merged", "probability")
 
 

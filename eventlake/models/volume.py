@@ -13,7 +13,7 @@ SHAPE_FLOOR = 0.5
 
 
 def forecast_volume(flat: DataFrame, cutoff: date, days: int = 7, weeks_back: int = 5) -> DataFrame:
-    """A ``forecast`` for each curated type and hour from ``cutoff`` on, beside the ``actual`` count.
+    """The ``forecast`` and ``actual`` events of each curated type and hour from ``cutoff`` on.
 
     A type's typical total for that weekday is shared out by the typical shape of a day. Both are
     medians over the last weeks, which spam bursts and outages do not move. The events are counted

@@ -87,11 +87,12 @@ def busiest_windows(
     second = F.col("_second")
     days = F.sequence(F.floor((second - seconds + 1) / times.DAY), F.floor(second / times.DAY))
     ahead = Window.partitionBy(*keys, "_day").orderBy(second).rangeBetween(0, seconds - 1)
+    start = F.timestamp_seconds(-F.col("best.earliness"))
     return (
         per_second.withColumn("_day", F.explode(days))
         .withColumn("peak", F.sum("_rows").over(ahead))
         .where(F.col("peak") >= at_least)
         .groupBy(*keys)
         .agg(F.max(F.struct("peak", (-second).alias("earliness"))).alias("best"))
-        .select(*keys, "best.peak", F.timestamp_seconds(-F.col("best.earliness")).alias("peak_start"))
+        .select(*keys, "best.peak", start.alias("peak_start"))
     )

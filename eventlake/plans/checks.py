@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import events
-from eventlake.jobs import curation
+from eventlake.jobs import curation, landing
 from eventlake.plans.workspace import Workspace
 from eventlake.quality import deliveries, schemas, validation
 from eventlake.scratch import materialize
@@ -50,6 +50,19 @@ def archive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.archive_gaps(requests, delivered)
 
 
+def broken_off_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each downloaded archive falls silent, flagging those that were cut short."""
+    return deliveries.broken_off_archives(extracts.first_download(spark, data_dir))
+
+
+def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the first download; returns which archives of the second the raw zone lacks."""
+    lake = Workspace(spark)
+    source = lake.downloaded(extracts.first_download(spark, data_dir))
+    zone = landing.land(spark, source, lake.location("raw"))
+    return deliveries.audit_landing(extracts.second_download(spark, data_dir), zone)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the events of each delivery date were."""
     return deliveries.late_arrivals(extracts.flat_history(spark, data_dir))

@@ -8,6 +8,7 @@ from eventlake.plans.common_sql import (
     REQUESTED_HOURS,
     SECOND,
     json_integer,
+    landed,
     parsed,
 )
 
@@ -50,6 +51,35 @@ FROM (SELECT start, start - to_hours(row_number() OVER (ORDER BY start)) AS run
 GROUP BY run
 """
 
+BROKEN_OFF_ARCHIVES = f"""
+WITH own AS (
+    SELECT archive_hour, count(*) FILTER ({EVENT_HOUR} = archive_hour) AS events,
+        max(created_at) FILTER ({EVENT_HOUR} = archive_hour) AS last_event
+    FROM (
+        SELECT *, file_date + to_hours(file_hour) AS archive_hour
+        FROM {parsed(landed("archive_lines"))})
+    GROUP BY archive_hour)
+SELECT * EXCLUDE (covered), events * (3600 - covered) / covered AS missing,
+    coalesce(missing >= 20, true) AS breaks_off
+FROM (SELECT *, date_diff('second', archive_hour, last_event) + 1 AS covered FROM own)
+"""
+
+
+def _sorted_lines(lines: str) -> str:
+    return f"""(
+    SELECT file_date + to_hours(file_hour) AS archive_hour, list(line ORDER BY line) AS lines
+    FROM {landed(lines)} GROUP BY ALL)"""
+
+
+AUDIT_LANDING = f"""
+SELECT archive_hour, len(new.lines) AS downloaded_lines,
+    coalesce(len(old.lines), 0) AS landed_lines,
+    CASE WHEN old.lines IS NULL THEN 'absent' WHEN old.lines = new.lines THEN 'current'
+        ELSE 'differs' END AS status
+FROM {_sorted_lines("refetched_lines")} new
+LEFT JOIN {_sorted_lines("archive_lines")} old USING (archive_hour)
+"""
+
 LATE_ARRIVAL_REPORT = f"""
 SELECT *, events / sum(events) OVER (PARTITION BY archive_date) AS share
 FROM (
@@ -123,7 +153,8 @@ SELECT path,
 FROM leaves
 WHERE NOT EXISTS (
     FROM leaves above
-    WHERE starts_with(leaves.path, above.path || '.') OR starts_with(leaves.path, above.path || '['))
+    WHERE starts_with(leaves.path, above.path || '.')
+        OR starts_with(leaves.path, above.path || '['))
 """
 
 SCHEMA_DRIFT_REPORT = f"""

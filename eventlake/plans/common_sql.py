@@ -104,6 +104,11 @@ FOLDER_KEYS = """year(file_date)::INTEGER AS year, month(file_date)::INTEGER AS
 FIRST = curated("archive_lines")
 SECOND = curated("refetched_lines")
 
+# The lines of each archive as it was last downloaded.
+NEWEST_LINES = """(
+    SELECT * FROM archive_lines WHERE file_name NOT IN (SELECT file_name FROM refetched_lines)
+    UNION ALL SELECT * FROM refetched_lines)"""
+
 # The first download after the second has replaced the hours that it touches.
 RELOADED = f"""(
     SELECT *, false AS is_second FROM {FIRST} old

@@ -60,7 +60,9 @@ def scan_raw_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     source = lake.downloaded(extracts.first_download(spark, data_dir))
     zone = landing.land(spark, source, lake.location("raw"))
-    slices = [zone.scan(where).withColumn("slice", F.lit(name)) for name, where in RAW_SLICES.items()]
+    slices = [
+        zone.scan(folders).withColumn("slice", F.lit(name)) for name, folders in RAW_SLICES.items()
+    ]
     keys = ["slice", *HOUR_KEYS]
     return (
         events.flat_lines(reduce(lambda a, b: a.union(b), slices), ["event_type"], keep=keys)

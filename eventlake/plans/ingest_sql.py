@@ -3,6 +3,7 @@
 from eventlake.plans.common_sql import (
     FIRST,
     FOLDER_KEYS,
+    NEWEST_LINES,
     REQUESTED_HOURS,
     SECOND,
     curated,
@@ -29,11 +30,8 @@ WHERE file_name IN (SELECT source_name FROM {REQUESTED_HOURS})
 """
 
 LAND_ALL_ARCHIVES = f"""
-WITH newest AS (
-    SELECT * FROM archive_lines WHERE file_name NOT IN (SELECT file_name FROM refetched_lines)
-    UNION ALL SELECT * FROM refetched_lines)
 SELECT {_FILE_FOLDER} AS folder, count(*) AS line_count, sum(strlen(line))::BIGINT AS byte_count
-FROM {landed("newest")}
+FROM {landed(NEWEST_LINES)}
 GROUP BY ALL
 """
 

@@ -106,7 +106,8 @@ def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's numeric ids as text."""
-    return events.with_text_ids(flat_history(spark, data_dir)).select("event_id", *events.ID_COLUMNS)
+    as_text = events.with_text_ids(flat_history(spark, data_dir))
+    return as_text.select("event_id", *events.ID_COLUMNS)
 
 
 def parquet_write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,8 @@ def table_create_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read two columns of the trips table by its name in the catalog."""
-    return spark.table(_trip_table(spark, data_dir, "vendor_id").name).select("vendor_id", "trip_id")
+    name = _trip_table(spark, data_dir, "vendor_id").name
+    return spark.table(name).select("vendor_id", "trip_id")
 
 
 def table_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,8 @@ def table_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of each document."""
-    return texts.split_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), "text")
+    documents = read_table(spark, data_dir, "documents")
+    return texts.split_lines(documents.select("doc_id", "text"), "text")
 
 
 def vowel_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from eventlake.jobs.daily_summary import DailySummary
 from eventlake.operators.joins import lookup
 from eventlake.plans.workspace import Workspace
 from eventlake.scratch import materialize
-from eventlake.sources import extracts
+from eventlake.sources import archives, extracts, raw_zone
 from eventlake.storage.tables import Table, Warehouse
 from eventlake.storage.versions import VersionedTable
 
@@ -71,6 +71,16 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_MAIN_COLUMNS, "batch")
 
 
+def reload_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both downloads, each archive replacing only its own earlier rows; returns the events."""
+    lake = Workspace(spark)
+    table = curation.event_table(lake.warehouse)
+    for download in (extracts.first_download, extracts.second_download):
+        lines = archives.read_balanced(spark, lake.downloaded(download(spark, data_dir)))
+        merging.reload_archives(table, raw_zone.with_archive_hour(lines))
+    return table.read().select(*_MAIN_COLUMNS, "archive_hour")
+
+
 def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both downloads and undo the second; returns the hours of all three versions."""
     table = VersionedTable(curation.event_table(Workspace(spark).warehouse))
@@ -105,7 +115,7 @@ def reattach_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_partitions(
     spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
 ) -> DataFrame:
-    """Drop the hours before ``cutoff`` from the history; returns each date's rows before and after."""
+    """Drop the history's hours before ``cutoff``; returns each date's rows before and after."""
     table = curation.event_table(Workspace(spark).warehouse)
     table.append(_table_records(extracts.nested_history(spark, data_dir)))
     before = materialize(_counted(table, "events_before", _event_date()))

@@ -5,11 +5,14 @@ from eventlake.plans.common_sql import (
     EVENT_DATE,
     EVENT_HOUR,
     FIRST,
+    NEWEST_LINES,
     PUSH_COMMITS,
     RELOADED,
     SECOND,
     TRIP_COLUMNS,
+    curated,
     json_integer,
+    landed,
     record_columns,
 )
 
@@ -42,6 +45,12 @@ WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch DESC, line_id DESC) = 1
 """
 
+RELOAD_ARCHIVES = f"""
+SELECT event_id, event_type, created_at, repository_name, number_of_commits,
+    file_date + to_hours(file_hour) AS archive_hour
+FROM {curated(landed(NEWEST_LINES))}
+"""
+
 ROLLBACK_BAD_LOAD = f"""
 SELECT version, {EVENT_HOUR} AS event_hour, count(*) AS events
 FROM (

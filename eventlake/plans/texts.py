@@ -27,7 +27,7 @@ def apply_user_function(
     rule: Callable[[str], Any] = python_rules.vowels_without_accents,
     result_type: str = "bigint",
 ) -> DataFrame:
-    """The ``result`` of a Python rule for each text file; by default its vowels, accented or not."""
+    """A Python rule's ``result`` for each text file; by default its vowels, accented or not."""
     result = python_rules.apply_rule("body", rule, result_type).alias("result")
     return extracts.read_table(spark, data_dir, "text_files").select("text_id", result)
 

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
+from eventlake.functions.totals import total
 from eventlake.jobs import landing
 from eventlake.operators.joins import lookup
+from eventlake.operators.json_lines import with_parsed
 from eventlake.scratch import materialize
 from eventlake.sources import archives
+from eventlake.sources.raw_zone import RawZone
+from eventlake.storage import partitions
 
 # The fields whose change makes a redelivered event a different one.
 COMPARED_FIELDS = ("event_type", "created_at", "repository_name", "number_of_commits")
@@ -37,6 +41,69 @@ def archive_gaps(requests: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def broken_off_archives(lines: DataFrame, min_missing: int = 20) -> DataFrame:
+    """How long before the end of its hour each archive falls silent, and whether that is suspect.
+
+    A download that was cut short is still a file, so ``archive_gaps`` does not see it. ``missing``
+    is how many events the silence would hold at the pace before it. An archive ``breaks_off`` if
+    that is ``min_missing`` or more, or if it has no event of its own hour at all.
+    """
+    parsed = with_parsed(lines, events.raw_schema(["created_at"]), "event")
+    # Grouping by hour first leaves one row per file and hour on which to work out the file's own.
+    hours = parsed.select("file_name", times.parse_utc(F.col("event.created_at")).alias("time"))
+    hours = hours.groupBy("file_name", times.hour_start("time").alias("hour")).agg(
+        F.count("*").alias("events"), F.max("time").alias("last_event")
+    )
+    is_own = F.col("hour") == F.col("archive_hour")
+    covered = times.seconds_between("archive_hour", "last_event") + 1
+    return (
+        hours.withColumn("archive_hour", archives.archive_start("file_name"))
+        .where(F.isnotnull("archive_hour"))
+        .groupBy("archive_hour")
+        .agg(
+            total(F.when(is_own, F.col("events"))).alias("events"),
+            F.max(F.when(is_own, F.col("last_event"))).alias("last_event"),
+        )
+        .withColumn("missing", F.col("events") * (times.HOUR - covered) / covered)
+        .withColumn("breaks_off", F.isnull("missing") | (F.col("missing") >= min_missing))
+    )
+
+
+def audit_landing(downloaded: DataFrame, zone: RawZone) -> DataFrame:
+    """Whether the raw zone holds each downloaded archive: ``current``, ``differs`` or ``absent``.
+
+    Both sides are reduced to a count and a sum of line hashes per hour, so the order of lines does
+    not matter and no line is shuffled. Only the raw folders of the downloaded hours are read.
+    """
+    measures = [
+        F.count("*").alias("lines"),
+        F.sum(F.xxhash64("line").cast("decimal(20)")).alias("checksum"),
+    ]
+    offered = materialize(
+        downloaded.groupBy("file_name")
+        .agg(*measures)
+        .select(archives.archive_start("file_name").alias("archive_hour"), "lines", "checksum")
+        .where(F.isnotnull("archive_hour"))
+    )
+    keys = events.with_time_parts(offered.withColumn("created_at", F.col("archive_hour")))
+    wanted = partitions.within(events.HOUR_KEYS, partitions.row_counts(keys, events.HOUR_KEYS))
+    landed = (
+        zone.scan()
+        .where(wanted)
+        .groupBy(events.partition_hour().alias("archive_hour"))
+        .agg(*measures)
+        .toDF("archive_hour", "landed_lines", "landed_checksum")
+    )
+    same = F.array("lines", "checksum") == F.array("landed_lines", "landed_checksum")
+    status = F.when(F.isnull("landed_lines"), "absent").when(same, "current").otherwise("differs")
+    return offered.join(landed, "archive_hour", "left").select(
+        "archive_hour",
+        F.col("lines").alias("downloaded_lines"),
+        F.coalesce("landed_lines", F.lit(0)).alias("landed_lines"),
+        status.alias("status"),
+    )
+
+
 def late_arrivals(flat_events: DataFrame) -> DataFrame:
     """How many events of each delivery date came how many hours late, and their share of it.
 

@@ -76,7 +76,7 @@ def schema_drift(first: DataFrame, second: DataFrame) -> DataFrame:
         .withColumns({"first": lines, "second": zero})
         .unionByName(shape_counts(second).withColumns({"first": zero, "second": lines}))
     )
-    kinds = F.transform("kinds", lambda kind: F.replace(kind, F.lit(HUGE_INTEGER), F.lit("integer")))
+    kinds = F.transform("kinds", lambda kind: F.regexp_replace(kind, HUGE_INTEGER, "integer"))
     status = (
         F.when(F.col("first_lines") == 0, "new")
         .when(F.col("second_lines") == 0, "gone")

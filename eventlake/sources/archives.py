@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlake.functions import times
 from eventlake.session import shuffle_partitions
 from eventlake.storage import files
 
@@ -35,10 +36,15 @@ def archive_hour(name: Column | str) -> Column:
     return F.nullif(F.regexp_extract(name, _NAME, 2), F.lit("")).cast("int")
 
 
+def archive_start(name: Column | str) -> Column:
+    """The start of the hour in an archive's name; null if the name is not an archive's."""
+    return times.start_of(archive_day(name), archive_hour(name))
+
+
 def read_lines(
     spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
 ) -> DataFrame:
-    """Every ``line`` under some folders or patterns, with its ``file_name`` and ``file_size``.
+    """Every ``line`` under some folders or patterns, with its file's path, name and size.
 
     A source that matches nothing is an error, as it is mostly a typing mistake, unless
     ``missing_ok`` is set.
@@ -47,7 +53,8 @@ def read_lines(
     if missing_ok:
         patterns = [pattern for pattern in patterns if files.matching(spark, pattern)]
     text = spark.read.option("recursiveFileLookup", "true").text(patterns)
-    return text.select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_size")
+    about_file = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_size")]
+    return text.select(F.col("value").alias("line"), *about_file)
 
 
 def read_balanced(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.events import HOUR_KEYS
-from eventlake.functions import times
 from eventlake.sources import archives
 from eventlake.storage import files
 
@@ -27,8 +26,12 @@ def hour_folder(year: Column, month: Column, day: Column, hour: Column) -> Colum
 def delivery_hour(path: Column) -> Column:
     """The hour whose archive a file holds, by its raw folder or else by its own name."""
     from_folder = F.regexp_replace(path, _IN_HOUR_FOLDER, "$1-$2-$3-$4.json.gz")
-    name = F.substring_index(from_folder, "/", -1)
-    return times.start_of(archives.archive_day(name), archives.archive_hour(name))
+    return archives.archive_start(F.substring_index(from_folder, "/", -1))
+
+
+def with_archive_hour(lines: DataFrame) -> DataFrame:
+    """Add the ``archive_hour`` that delivered each line, from its ``file_path``."""
+    return lines.withColumn("archive_hour", delivery_hour(F.col("file_path")))
 
 
 class RawZone:

@@ -74,11 +74,11 @@ class PartitionedStore(ABC):
         Use it when ``rows`` derive from the stored rows, so that they could not be computed again
         after a half-finished write. They are first saved beside the data, with a note. A failure
         before the note changes nothing; after it, ``recover`` finishes the work. Call ``recover``
-        before reading the rows to change. ``step`` names the change for ``has_applied``.
+        before reading the rows to change. A change that is named by ``step`` is made only once.
         """
         if self._pending():
             raise RuntimeError(f"{self.folder} has an unfinished rewrite; call recover() first.")
-        if not changed:
+        if not changed or (step and self.has_applied(step)):
             return
         attempt = files.unused_name()
         try:

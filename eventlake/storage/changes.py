@@ -20,30 +20,30 @@ def upsert(
     withdrawn: str | None = None,
     rows_can_move: bool = True,
 ) -> None:
-    """Replace all stored rows of each changed key by the change, or insert it.
+    """Replace all stored rows of each key in ``changes`` by its rows there, or insert them.
 
-    ``changes`` has one row per key. Where its boolean column ``withdrawn`` is true, the key's rows
-    are deleted instead. Applying the same changes again gives the same table.
+    Keys may not be null. A row whose boolean column ``withdrawn`` is true is not stored, so it just
+    deletes its key. Applying the same changes again gives the same table.
 
     Finding where the keys are stored takes a scan of the key columns. If a key always lies in the
     same partition, ``rows_can_move=False`` saves that scan.
     """
+
+    def to_store(rows: DataFrame) -> DataFrame:
+        if withdrawn:
+            rows = rows.where(~F.col(withdrawn).eqNullSafe(True)).drop(withdrawn)
+        return table.conform(rows)
+
     table.recover()
+    if not table.partitions():
+        table.overwrite_partitions(to_store(changes))
+        return
     with cached(changes):
-        incoming = changes
-        if withdrawn:
-            incoming = changes.where(~F.col(withdrawn).eqNullSafe(True)).drop(withdrawn)
-        incoming = table.conform(incoming)
-        if not table.partitions():
-            table.overwrite_partitions(incoming)
-            return
-        changed_keys, partition_keys = changes.select(*key), table.partition_keys
+        incoming, changed_keys = to_store(changes), changes.select(*key).distinct()
         if rows_can_move:
-            replaced = lookup(table.read(), changed_keys, key, "left_semi")
-            reached = replaced.select(*partition_keys).union(incoming.select(*partition_keys))
+            affected = _partitions_reached(table, changed_keys, incoming)
         else:
-            reached = changes
-        affected = table.partitions_of(reached)
+            affected = table.partitions_of(changes)
         kept = lookup(table.read(affected), changed_keys, key, "left_anti")
         table.rewrite(affected, kept.unionByName(incoming))
 
@@ -66,3 +66,18 @@ def append_new(store: PartitionedStore, rows: DataFrame, key: Sequence[str]) ->
         if searched:
             store.append(lookup(distinct, store.read(searched).select(*key), key, "left_anti"))
     return searched
+
+
+def _partitions_reached(table: Table, keys: DataFrame, incoming: DataFrame) -> list[Partition]:
+    """The partitions that hold one of ``keys`` or are to receive a row.
+
+    Ids and times grow as data arrives, so the batch's range of keys lets the scan skip most of the
+    table by Parquet's statistics. Measuring it also shows the planner how small the batch is.
+    """
+    leading, partition_keys = keys.columns[0], table.partition_keys
+    bounds = keys.agg(F.min(leading).alias("low"), F.max(leading).alias("high"))
+    # Arrow, unlike a Row, hands over times with their zone.
+    (span,) = bounds.toArrow().to_pylist()
+    in_range = table.read().where(F.col(leading).between(span["low"], span["high"]))
+    replaced = lookup(in_range, keys, keys.columns, "left_semi").select(*partition_keys)
+    return table.partitions_of(replaced.union(incoming.select(*partition_keys)))

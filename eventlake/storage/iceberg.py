@@ -57,15 +57,14 @@ class IcebergTable:
     ) -> IcebergTable:
         declared = schema if isinstance(schema, str) else schema.toDDL()
         layout = table_layout(partition_keys, properties or {})
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({declared}) USING iceberg {layout}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({declared}) USING iceberg {layout}"
+        )
         return self
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.writeTo(self.name).option("mergeSchema", "true").append()
-
     def overwrite_partitions(self, rows: DataFrame) -> None:
         rows.writeTo(self.name).option("mergeSchema", "true").overwritePartitions()
 

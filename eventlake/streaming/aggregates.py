@@ -72,7 +72,7 @@ class HourlyCounts(MirroredAggregate):
     def __init__(self, table: Table, hours_allowed: int = 2) -> None:
         super().__init__(table)
         delay = times.seconds_between(times.hour_start("created_at"), "archive_hour")
-        self._is_late = delay > hours_allowed * times.HOUR
+        self._is_late = (delay > hours_allowed * times.HOUR).eqNullSafe(True)
         schema = events.curated_schema().add("archive_hour", "timestamp")
         self.late_events = Dataset(self.spark, files.join(self.folder, "late_events"), schema, [])
 

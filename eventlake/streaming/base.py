@@ -27,7 +27,8 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     ``archive_hour`` is the hour that delivered it, if the file's name or raw folder tells.
     """
     delivered = raw_zone.delivery_hour(F.col("_metadata.file_path")).alias("archive_hour")
-    return _watch(spark, files_per_batch).text(folder).select(F.col("value").alias("line"), delivered)
+    text = _watch(spark, files_per_batch).text(folder)
+    return text.select(F.col("value").alias("line"), delivered)
 
 
 def parquet_stream(
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         """The stored result as it is now."""
 
     def start(self, nested: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Go on from the last checkpoint: ``every`` so often, or until all that is there is read."""
+        """Go on from the last checkpoint: ``every`` so often, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with settings(self.spark, STREAM_SETTINGS):
             return [

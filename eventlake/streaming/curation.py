@@ -43,7 +43,8 @@ class DeduplicateEvents(CurateEvents):
     KEY = ("event_id", "event_type", "created_at")
 
     def writers(self, nested: DataFrame) -> Mapping[str, DataStreamWriter]:
-        return {"events": for_each_batch(events.having(events.curate(nested), *self.KEY), self.take)}
+        identified = events.having(events.curate(nested), *self.KEY)
+        return {"events": for_each_batch(identified, self.take)}
 
     def take(self, records: DataFrame, _number: int) -> None:
         """Append the events of a batch that the dataset does not have."""

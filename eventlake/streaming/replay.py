@@ -18,7 +18,9 @@ from eventlake.streaming.base import StreamJob, line_stream, parquet_stream
 PORTIONS = 3
 
 
-def replay_archives(job: StreamJob, downloads: Sequence[DataFrame], portions: int = PORTIONS) -> None:
+def replay_archives(
+    job: StreamJob, downloads: Sequence[DataFrame], portions: int = PORTIONS
+) -> None:
     """Replay tables of archive lines as hourly gzip files, one download after the other."""
     spark, folder = job.spark, scratch.new_folder(job.spark, "replay")
     waiting = [

@@ -168,7 +168,8 @@ def _event(draw: random.Random, anchors: list) -> dict:
         "additions": draw.randrange(50),
         "fork_id": draw.randrange(5, 60),
     }
-    return event(**{name: value if draw.random() < 0.95 else None for name, value in fields.items()})
+    dropped = {name: None for name in fields if draw.random() >= 0.95}
+    return event(**fields | dropped)
 
 
 def _history(draw: random.Random) -> list[dict]:
@@ -195,7 +196,8 @@ def _lines(draw: random.Random, count: int, names: list[str]) -> list[tuple]:
             for text in draw.sample(TEXTS, draw.randrange(3))
         ]
         if draw.random() < 0.3:
-            raw["origin"] = {"channel": draw.choice(["api", None]), "retries": draw.choice([1, "2"])}
+            channel, retries = draw.choice(["api", None]), draw.choice([1, "2"])
+            raw["origin"] = {"channel": channel, "retries": retries}
         if draw.random() < 0.1:
             raw[draw.choice(["repo", "actor"])]["id"] = draw.choice(["7", 7.5, True])
         return json.dumps(raw, ensure_ascii=draw.random() < 0.5)

@@ -34,7 +34,9 @@ def event(**fields: Any) -> dict:
     return nested
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | dict]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | dict]
+) -> DataFrame:
     """A DataFrame of tuples or dicts, in which plain times are UTC."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -51,9 +53,9 @@ def flat(spark: SparkSession, raw: Iterable[dict]) -> DataFrame:
     return events.flat_events(nested(spark, raw))
 
 
-def lines(spark: SparkSession, contents: Iterable[dict | str], name: str = "f.json.gz") -> DataFrame:
+def lines(spark: SparkSession, contents: Iterable[dict | str]) -> DataFrame:
     """Events or literal texts as the numbered lines of one file."""
-    rows = [(number, name, as_line(content)) for number, content in enumerate(contents, 1)]
+    rows = [(number, "a.gz", as_line(content)) for number, content in enumerate(contents, 1)]
     return frame(spark, "line_id bigint, file_name string, line string", rows)
 
 

@@ -46,7 +46,7 @@ def test_land_curate_compact_and_migrate(spark, run, downloads, tmp_path, wareho
     raw, curated = tmp_path / "raw", tmp_path / "curated"
     run("land", "--source", downloads, "--raw-root", raw, "--start-date", "2024-01-02")
     for _ in range(2):
-        run("curate-to-parquet", "--source_files_pattern", raw, "--destination_files_pattern", curated)
+        run("curate-to-parquet", "--source", raw, "--destination_files_pattern", curated)
     assert run("compact", "--dataset", curated) == "Compacted 1 partitions"
     run("migrate", "--dataset", curated, *place)
     assert rows_of(curation.event_table(warehouse).read(), "event_id") == [("2",), ("2",)]
@@ -77,7 +77,10 @@ def test_a_stream_reads_the_raw_zone(run, downloads, tmp_path, warehouse, place)
 
 def test_seeding_needs_no_arguments_and_vowels_are_printed(spark, run, tmp_path):
     awkward_tables.write_tables(tmp_path)
-    places = {"spark.eventlake.data": str(tmp_path), "spark.eventlake.warehouse": str(tmp_path / "w")}
+    places = {
+        "spark.eventlake.data": str(tmp_path),
+        "spark.eventlake.warehouse": str(tmp_path / "warehouse"),
+    }
     with settings(spark, places):
         run("seed-trips")
         assert spark.table("db.trips").count() == 120

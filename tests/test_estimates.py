@@ -27,7 +27,8 @@ def test_distinct_users_are_close(spark, sample):
         UNION ALL SELECT 'week', date_trunc('week', day)::DATE, count(DISTINCT user_id)
             FROM days GROUP BY 2
         UNION ALL SELECT 'all', min(day), count(DISTINCT user_id) FROM days"""
-    found, expected = rows_of(reports.approx_distinct_users(spark, sample)), rows_of(query(sample, exact))
+    found = rows_of(reports.approx_distinct_users(spark, sample))
+    expected = rows_of(query(sample, exact))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=0.05, abs=2)
 
@@ -58,7 +59,8 @@ def test_busiest_repositories_among_many_more_than_are_tracked(spark):
 
 
 def test_busiest_repositories_of_the_sample(spark, sample):
-    counts = Counter(r for (r,) in rows_of(query(sample, f"SELECT repository_id FROM {HISTORY}")) if r)
+    known = f"SELECT repository_id FROM {HISTORY} WHERE repository_id IS NOT NULL"
+    counts = Counter(repository for (repository,) in rows_of(query(sample, known)))
     found, total = dict(rows_of(reports.approx_busiest_repositories(spark, sample))), counts.total()
     assert {r for r in counts if counts[r] >= 0.005 * total} <= set(found)
     assert all(counts[r] >= 0.003 * total for r in found)
@@ -96,7 +98,8 @@ def test_a_user_is_chosen_whoever_else_is_there(spark):
 
 
 def test_components_tell_users_from_repositories_and_skip_bots(spark):
-    pushes = [(1, 2, None), (1, 3, "a"), (2, 1, "b"), (4, 3, "c"), (4, 9, "c"), (5, 1, "x[bot]"), (5, 2, "x[bot]")]
+    pushes = [(1, 2, None), (1, 3, "a"), (2, 1, "b"), (4, 3, "c"), (4, 9, "c")]
+    pushes += [(5, 1, "x[bot]"), (5, 2, "x[bot]")]
     raw = [event(user_id=u, repository_id=r, user_name=name) for u, r, name in pushes * 2]
     raw += [event(user_id=2, repository_id=2, event_type=events.STAR), event(repository_id=7)]
     assert rows_of(networks.collaboration_components(flat(spark, raw))) == [
@@ -108,7 +111,8 @@ def test_components_tell_users_from_repositories_and_skip_bots(spark):
 
 
 def test_components_of_the_sample_equal_a_search(spark, sample):
-    pushes = f"""SELECT DISTINCT user_id, repository_id FROM {HISTORY} WHERE event_type = 'PushEvent'
+    pushes = f"""SELECT DISTINCT user_id, repository_id FROM {HISTORY}
+        WHERE event_type = 'PushEvent'
         AND user_id + repository_id IS NOT NULL AND ends_with(user_name, '[bot]') IS NOT TRUE"""
     groups: list[tuple[set, set]] = []
     for user, repository in rows_of(query(sample, pushes)):

@@ -82,7 +82,10 @@ def test_vowels_are_the_ten_ascii_letters(spark, bodies):
 
 
 def test_any_characters_can_be_counted(spark):
-    assert evaluate(spark, "string", ["a-]^\\😀z"], lambda v: text.count_characters(v, "]^\\😀")) == [4]
+    def counted(value):
+        return text.count_characters(value, "]^\\😀")
+
+    assert evaluate(spark, "string", ["a-]^\\😀z"], counted) == [4]
 
 
 @pytest.mark.parametrize(("bodies", "vowels"), [([], 0), ([None, ""], 0), (["canción İ"] * 2, 4)])

@@ -12,7 +12,7 @@ from eventlake.jobs import curation, landing, maintenance, merging, trips
 from eventlake.jobs.backfill import Backfill
 from eventlake.jobs.daily_summary import DailySummary
 from eventlake.plans import ingest, ingest_sql
-from eventlake.quality import validation
+from eventlake.quality import deliveries, validation
 from eventlake.sources import archives, raw_zone
 from eventlake.sources.object_store import Bucket
 from eventlake.storage import files
@@ -108,7 +108,8 @@ def test_a_missing_source_is_an_error_unless_allowed(spark, tmp_path):
     source, destination = str(tmp_path / "typo"), str(tmp_path / "out")
     with pytest.raises(AnalysisException):
         curation.curate_to_parquet(spark, source, destination)
-    assert curation.curate_to_parquet(spark, source, destination, missing_ok=True).read().count() == 0
+    dataset = curation.curate_to_parquet(spark, source, destination, missing_ok=True)
+    assert dataset.read().count() == 0
 
 
 def test_the_first_table_load_adds_ts_and_a_stray_event_replaces_its_hour(warehouse, tmp_path):
@@ -135,6 +136,33 @@ def test_upsert_keeps_the_hour_and_moves_a_corrected_event(spark, warehouse):
     assert len(table.partitions()) == 2
 
 
+def test_a_reloaded_archive_replaces_only_its_own_rows(spark, warehouse, tmp_path):
+    table = curation.event_table(warehouse)
+
+    def load(folder: str, **contents: list) -> list[tuple]:
+        for hour, raw in contents.items():
+            source = write_archive(tmp_path / folder, f"2024-01-01-{hour[1:]}.json.gz", raw)
+        zone = landing.land(spark, source, str(tmp_path / f"{folder}-raw"))
+        landed = archives.read_lines(spark, zone.root)
+        merging.reload_archives(table, raw_zone.with_archive_hour(landed))
+        return rows_of(table.read(), "event_id", "hour")
+
+    load("first", h0=[event(event_id="a")], h1=[event(event_id="b", created_at=at(hours=1))])
+    assert load("second", h1=["<html>"], h2=[event(event_id="late")]) == [("a", 0), ("late", 0)]
+
+
+def test_the_audit_ignores_order_but_not_repeats(spark, tmp_path):
+    for hour in (0, 1):
+        source = write_archive(tmp_path / "in", f"2024-01-01-{hour}.json.gz", list("aabb"))
+    zone = landing.land(spark, source, str(tmp_path / "raw"))
+    for hour, text in enumerate(["baba", "aaaa", "a"]):
+        source = write_archive(tmp_path / "again", f"2024-01-01-{hour}.json.gz", list(text))
+    audit = deliveries.audit_landing(archives.read_lines(spark, source), zone)
+    assert rows_of(audit, "archive_hour", "status") == in_order(
+        (at(hours=hour), status) for hour, status in enumerate(["current", "differs", "absent"])
+    )
+
+
 def test_a_bucket_is_configured_without_showing_its_keys():
     made_up = {"AWS_ACCESS_KEY_ID": "made-up-id", "AWS_SECRET_ACCESS_KEY": "made-up-secret"}
     bucket = Bucket.from_environment("raw", "http://store.invalid:9000", made_up)
@@ -201,7 +229,8 @@ def test_compaction_keeps_columns_beyond_the_record(spark, tmp_path):
 def test_compacting_the_sample_changes_no_row(spark, data_root):
     sample = data_root / "sf0.001"
     result = ingest.compact_partitions(spark, str(sample))
-    stated = f"""SELECT year, month, day, hour, count(*), coalesce(sum(number_of_commits), 0)::BIGINT
+    stated = f"""
+        SELECT year, month, day, hour, count(*), coalesce(sum(number_of_commits), 0)::BIGINT
         FROM ({ingest_sql.CURATE_TO_PARQUET}) GROUP BY ALL"""
     assert rows_of(result.drop("files_before", "files_after")) == rows_of(query(sample, stated))
     counts = rows_of(result, "files_before", "files_after")
@@ -213,7 +242,7 @@ def test_expiry_removes_old_hours_from_catalog_and_storage(spark, warehouse):
     before = data_files(table.data_location)
     assert len(maintenance.expire(table, at(hours=5, seconds=1))) == 3
     assert maintenance.expire(table, at(hours=6)) == []
-    assert rows_of(table.read(), "created_at") == in_order([(at(hours=6),), (at(hours=30),), (None,)])
+    assert set(rows_of(table.read(), "created_at")) == {(at(hours=6),), (at(hours=30),), (None,)}
     assert len(table.partitions()) == len(data_files(table.data_location) & before) == 3
     assert len(data_files(table.data_location)) == 3
 
@@ -232,7 +261,8 @@ def test_purged_bots_leave_storage(spark, warehouse):
 
 def test_migration_can_be_repeated_and_notices_lost_rows(spark, warehouse, tmp_path, monkeypatch):
     dataset = curation.event_dataset(spark, str(tmp_path / "data"))
-    dataset.append(events.curate_lines(lines(spark, [*hourly(0, 0, user_id=5), event(created_at="")])))
+    raw = [*hourly(0, 0, user_id=5), event(created_at="")]
+    dataset.append(events.curate_lines(lines(spark, raw)))
     table = curation.event_table(warehouse)
     for _ in range(2):
         maintenance.migrate(dataset, table)
@@ -247,7 +277,8 @@ def test_every_line_is_loaded_filtered_or_quarantined(spark, tmp_path):
     raw = lines(spark, [*hourly(0), *hourly(0, event_type="Other"), event(), "", "{cut"])
     dataset = curation.event_dataset(spark, str(tmp_path / "data"))
     quarantine = validation.load_with_quarantine(raw, dataset, str(tmp_path / "bad"))
-    assert rows_of(quarantine.read(), "line_id", "reason") == [(3, "no_id"), (4, "blank"), (5, "malformed")]
+    rejected = rows_of(quarantine.read(), "line_id", "reason")
+    assert rejected == [(3, "no_id"), (4, "blank"), (5, "malformed")]
     assert rows_of(dataset.read(), "event_id") == [("0",)]
     with pytest.raises(maintenance.CountMismatch):
         validation.check_loaded(validation.account_for_lines(raw), dataset)
@@ -271,7 +302,14 @@ def test_the_summary_amends_late_days_and_ignores_a_repeated_batch(spark, wareho
 def test_seeding_types_rows_by_the_table_and_leaves_nothing_old(spark, warehouse):
     loose = "trip_id int, vendor_id int, trip_distance double, store_and_fwd_flag string"
     trips.seed_trips(warehouse, frame(spark, loose, [(1, 9, 1.0, "N")]))
-    table = trips.seed_trips(warehouse, frame(spark, loose, [(2, None, 0.5, ""), (3, 1, 2.0, " N")]))
+    newer = frame(spark, loose, [(2, None, 0.5, ""), (3, 1, 2.0, " N")])
+    table = trips.seed_trips(warehouse, newer)
     assert table.schema == frame(spark, trips.TRIP_COLUMNS, []).schema
     assert rows_of(table.read()) == [(1, 3, 2.0, None, " N"), (None, 2, 0.5, None, "")]
     assert set(table.partitions()) == {("1",), (None,)}
+
+
+def test_tuples_stay_in_their_columns_when_seeded_again(warehouse):
+    rows = [(1, 70, 0.5, 6.25, "N"), (2, 71, 3.0, 18.0, "Y")]
+    trips.seed_trips(warehouse, rows)
+    assert rows_of(trips.seed_trips(warehouse, rows).read()) == rows

@@ -37,7 +37,8 @@ def history(spark, data_root):
 def area_under_curve(outcomes_and_scores) -> float:
     outcomes, scores = map(pd.Series, zip(*outcomes_and_scores))
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def before(flat_events, cutoff):
@@ -45,18 +46,21 @@ def before(flat_events, cutoff):
 
 
 def star(user, repository, day=0):
-    return event(event_type=events.STAR, user_id=user, repository_id=repository, created_at=at(days=day))
+    time = at(days=day)
+    return event(event_type=events.STAR, user_id=user, repository_id=repository, created_at=time)
 
 
 def test_recommendations_beat_the_most_popular(spark, sample):
     starred = f"""SELECT user_id, repository_id, created_at < '{LAST_WEEK}' FROM {CURATED_HISTORY}
-        WHERE event_type = 'WatchEvent' AND user_id + repository_id + year(created_at) IS NOT NULL"""
+        WHERE event_type = 'WatchEvent'
+            AND user_id + repository_id + year(created_at) IS NOT NULL"""
     earlier, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, repository, is_earlier in rows_of(query(sample, starred)):
         (earlier if is_earlier else later)[user].add(repository)
     counts = Counter(repository for known in earlier.values() for repository in known)
     popular = sorted(counts, key=lambda repository: (-counts[repository], repository))[:200]
-    for user, _, repository, score in sorted(rows_of(predictions.recommend_repositories(spark, sample))):
+    found = rows_of(predictions.recommend_repositories(spark, sample))
+    for user, _, repository, score in sorted(found):
         lists[user].append((repository, score))
     assert set(lists) == set(earlier)
     hits = baseline = 0
@@ -71,7 +75,8 @@ def test_recommendations_beat_the_most_popular(spark, sample):
 
 def test_recommendations_offer_only_what_is_left_and_ignore_later_stars(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 4)
-    raw = [star(1, r) for r in range(12)] + [star(2, 12), star(2, 12), star(None, 13), star(3, None)]
+    raw = [star(1, repository) for repository in range(12)]
+    raw += [star(2, 12), star(2, 12), star(None, 13), star(3, None)]
     raw += [star(2, 99, day=9), star(4, 0, day=30)]
     found = rows_of(recommendations.recommend(flat(spark, raw), CUTOFF), "user_id", "repository_id")
     assert [r for user, r in found if user == 1] == [12]
@@ -87,7 +92,8 @@ def test_returning_users_are_told_apart(spark, sample):
 
 
 def test_the_return_model_does_not_see_the_future(history):
-    full, cut = (user_return.predict_return(h, LAST_WEEK) for h in (history, before(history, LAST_WEEK)))
+    full = user_return.predict_return(history, LAST_WEEK)
+    cut = user_return.predict_return(before(history, LAST_WEEK), LAST_WEEK)
     assert dict(rows_of(cut, "user_id", "probability")) == pytest.approx(
         dict(rows_of(full, "user_id", "probability")), abs=2e-6
     )
@@ -95,7 +101,8 @@ def test_the_return_model_does_not_see_the_future(history):
 
 def test_returning_is_limited_to_the_week_and_needs_no_examples(spark):
     raw = [event(user_id=user, created_at=at(days=8)) for user in (1, 2, None)]
-    raw += [event(user_id=user, created_at=at(days=day)) for user, day in [(1, 15.9), (2, 16), (3, 9)]]
+    later = [(1, 15.9), (2, 16), (3, 9)]
+    raw += [event(user_id=user, created_at=at(days=day)) for user, day in later]
     found = rows_of(user_return.predict_return(flat(spark, raw), CUTOFF))
     assert found == [(1, True, 0.5), (2, False, 0.5)]
 
@@ -116,9 +123,13 @@ def test_the_merge_model_does_not_see_later_outcomes(history):
 
 
 def test_only_pull_requests_first_closed_later_are_predicted(spark):
-    closings = [(1, 0, False), (1, 20, True), (2, 20, False), (2, 21, True), (3, 20, None), (4, 1, True)]
+    closings = [(1, 0, False), (1, 20, True), (2, 20, False), (2, 21, True)]
+    closings += [(3, 20, None), (4, 1, True)]
     shared = {"event_type": events.PULL_REQUEST, "action": "closed", "repository_id": 1}
-    raw = [event(number=n, created_at=at(days=d), merged=m, additions=-n, **shared) for n, d, m in closings]
+    raw = [
+        event(number=number, created_at=at(days=day), merged=merged, additions=-number, **shared)
+        for number, day, merged in closings
+    ]
     ((_, number, merged, probability),) = rows_of(merges.predict_merge(flat(spark, raw), CUTOFF))
     assert (number, merged) == (2, True) and 0 < probability < 1
 
@@ -157,7 +168,8 @@ def test_the_forecast_beats_the_mean(spark, sample):
 
 
 def test_the_forecast_does_not_see_the_future(history):
-    full, cut = (volume.forecast_volume(h, LAST_WEEK) for h in (history, before(history, LAST_WEEK)))
+    full = volume.forecast_volume(history, LAST_WEEK)
+    cut = volume.forecast_volume(before(history, LAST_WEEK), LAST_WEEK)
     assert_same_rows(rows_of(cut.drop("actual")), rows_of(full.drop("actual")))
 
 

@@ -36,7 +36,8 @@ def test_tiled_join_equals_the_plain_join(spark):
     left = [(draw.choice([0, 0, 0, 1, 2, None]), n) for n in range(60)] * 2
     right = [(draw.choice([0, 0, 1, 3, None]), n) for n in range(40)]
     sides = frame(spark, "k int, a int", left), frame(spark, "k int, b int", right)
-    assert rows_of(joins.tiled_join(*sides, "k", tile_rows=7)) == rows_of(sides[0].join(sides[1], "k"))
+    tiled = joins.tiled_join(*sides, "k", tile_rows=7)
+    assert rows_of(tiled) == rows_of(sides[0].join(sides[1], "k"))
 
 
 def test_rank_by_count_numbers_all_rows_in_order(spark):
@@ -59,7 +60,7 @@ def test_exact_median(spark):
     rows = [(key, value) for key, values in groups.items() for value in values]
     rows += [("one", odd) for odd in (None, float("nan"), float("inf"))] + [("none", None)]
     found = quantiles.exact_median(frame(spark, "k string, x double", rows), ["k"], "x")
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(rows_of(found)) == {key: statistics.median(groups[key]) for key in groups}
 
 
 def test_as_of_across_hours_and_days(spark):
@@ -70,10 +71,11 @@ def test_as_of_across_hours_and_days(spark):
 
     seen = [(draw.randrange(4), moment(), draw.choice(["a", "b", None])) for _ in range(40)]
     asked = [(draw.randrange(5), moment()) for _ in range(150)]
-    expected = [
-        (key, time, max(((t, v) for k, t, v in seen if k == key and t <= time and v), default="  ")[1])
-        for key, time in asked
-    ]
+
+    def latest(key, time):
+        earlier = [(t, value) for k, t, value in seen if k == key and t <= time and value]
+        return max(earlier)[1] if earlier else None
+
     found = timelines.as_of(
         frame(spark, "k int, t timestamp", asked),
         frame(spark, "k int, t timestamp, v string", seen),
@@ -81,7 +83,7 @@ def test_as_of_across_hours_and_days(spark):
         "t",
         "v",
     )
-    assert rows_of(found) == in_order((k, t, v.strip() or None) for k, t, v in expected)
+    assert rows_of(found) == in_order((*row, latest(*row)) for row in asked)
 
 
 def test_busiest_windows_reach_across_midnight(spark):
@@ -139,7 +141,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     chain = random.Random(6).sample(range(1000), 300)
     edges = [*zip(chain, chain[1:]), *[(-1, -n) for n in range(2, 200)], (2000, 2001), (3000, 3000)]
     members = defaultdict(set)
-    for node, label in rows_of(graphs.connected_components(frame(spark, "a bigint, b bigint", edges))):
+    labels = graphs.connected_components(frame(spark, "a bigint, b bigint", edges))
+    for node, label in rows_of(labels):
         members[label].add(node)
     expected = [set(chain), set(range(-199, 0)), {2000, 2001}]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -179,5 +182,6 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     found = communities.bipartite_communities(frame(spark, LINKS, links), "set_id", "member")
     planted = Counter((node // 20, label) for node, label in rows_of(found) if node != 999)
     largest = planted.most_common(5)
-    assert len({group for (group, _), _ in largest}) == len({label for (_, label), _ in largest}) == 5
+    groups, labels = zip(*[pair for pair, _ in largest])
+    assert len(set(groups)) == len(set(labels)) == 5
     assert sum(count for _, count in largest) >= 90

@@ -33,13 +33,15 @@ def test_lines_that_are_no_single_object_vanish(spark):
 
 def test_a_mistyped_value_is_null_and_its_neighbours_stay(spark):
     odd = ["7", 7.0, True, "", 2**63, {"id": 7}, [7]]
-    raw = [event(event_id="e", repository_id=value, repository_name="r", user_id=1) for value in odd]
-    found = rows_of(events.curate_lines(lines(spark, raw)), "repository_id", "repository_name", "user_id")
+    raw = [event(repository_id=value, repository_name="r", user_id=1) for value in odd]
+    records = events.curate_lines(lines(spark, raw))
+    found = rows_of(records, "repository_id", "repository_name", "user_id")
     assert found == [(None, "r", 1)] * len(odd)
 
 
 def test_text_fields_take_other_values_as_json_and_scalars_have_no_fields(spark):
-    raw = {"id": 12, "type": "ForkEvent", "repo": {"name": [1, None]}, "actor": 5, "org": [{"id": 1}]}
+    raw = {"id": 12, "type": "ForkEvent", "repo": {"name": [1, None]}}
+    raw |= {"actor": 5, "org": [{"id": 1}]}
     records = events.curate_lines(lines(spark, [raw]))
     assert rows_of(records, "event_id", "repository_name", "user_id", "org_id") == [
         ("12", "[1,null]", None, None)
@@ -100,7 +102,8 @@ def test_commits_keep_their_places_among_odd_elements(spark):
         {"sha": 7, "message": None, "distinct": "true"},
     ]
     raw = [event() | {"payload": {"commits": value}} for value in (listed, [], None, "many")]
-    found = rows_of(commits.push_commits(lines(spark, raw)), "commit_no", "sha", "message", "is_distinct")
+    extracted = commits.push_commits(lines(spark, raw))
+    found = rows_of(extracted, "commit_no", "sha", "message", "is_distinct")
     assert found == [
         (1, "a", "x\ny", False),
         (2, None, None, None),
@@ -110,9 +113,11 @@ def test_commits_keep_their_places_among_odd_elements(spark):
 
 
 def test_first_copies_keep_all_events_without_an_id(spark):
-    raw = [event(event_id=name, repository_name=str(n)) for n, name in enumerate(["a", None, "a", None])]
+    ids = ["a", None, "a", None]
+    raw = [event(event_id=value, repository_name=str(n)) for n, value in enumerate(ids)]
     kept = merging.first_copies(events.curate_lines(lines(spark, raw), keep=["line_id"]))
-    assert rows_of(kept, "line_id", "repository_name", "copies") == [(1, "0", 2), (2, "1", 1), (4, "3", 1)]
+    found = rows_of(kept, "line_id", "repository_name", "copies")
+    assert found == [(1, "0", 2), (2, "1", 1), (4, "3", 1)]
 
 
 def test_inference_widens_types_and_stops_at_mixed_paths(spark):

@@ -37,7 +37,8 @@ def feed(spark, tmp_path):
 
 
 def act(event_type: str, second: int, user: int = 1, **fields) -> dict:
-    return event(event_type=event_type, created_at=at(second), user_id=user, repository_id=1, **fields)
+    fields |= {"user_id": user, "repository_id": 1}
+    return event(event_type=event_type, created_at=at(second), **fields)
 
 
 def test_curating_neither_loses_nor_doubles(spark, tmp_path, feed):
@@ -58,7 +59,8 @@ def test_events_over_two_hours_late_are_set_aside(warehouse, feed):
     def make():
         return aggregates.HourlyCounts(warehouse.table("counts"))
 
-    job = feed(make, (2, [event(event_id="in time")]), (3, [event(event_id="late", created_at=at(3599))]))
+    late = event(event_id="late", created_at=at(3599))
+    job = feed(make, (2, [event(event_id="in time")]), (3, [late]))
     assert rows_of(job.result()) == [(at(), events.PUSH, 1, 1)]
     assert rows_of(job.late_events.read(), "event_id", "archive_hour") == [("late", at(hours=3))]
 
@@ -88,7 +90,7 @@ def test_a_late_star_completes_the_windows_around_it(spark, tmp_path, feed):
     def make():
         return history.StarSurges(spark, str(tmp_path / "out"), at_least=3)
 
-    first = [act(events.STAR, -1, user=1), act(events.STAR, -1, user=2), act(events.STAR, 0, user=2)]
+    first = [act(events.STAR, second, user) for second, user in [(-1, 1), (-1, 2), (0, 2)]]
     job = feed(make, (0, first), (50, [act(events.STAR, 1799, user=3)]))
     assert rows_of(job.result()) == in_order([(at(-1800), 1, 3), (at(-900), 1, 3)])
 
