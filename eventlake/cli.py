@@ -174,7 +174,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     else:
         job = STREAMS_TO_FOLDER[options.name](spark, options.destination)
     lines = line_stream(spark, options.source, options.files_per_batch)
-    job.run(events.parse_lines(lines, job.fields, keep=["archive_hour"]), options.every)
+    nested = events.parse_lines(lines, job.fields, keep=["archive_hour"])
+    job.run(nested, options.every, options.state_partitions)
 
 
 def plan(spark: SparkSession, options: Namespace) -> None:
@@ -267,6 +268,7 @@ def build_parser() -> ArgumentParser:
     source(sub)
     destination(sub, f"a folder; a table name for {', '.join(STREAMS_TO_TABLE)}")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--state-partitions", type=int, help="counts only at the first start")
     sub.add_argument("--every", help='such as "5 minutes"; without it the job catches up and ends')
 
     sub = command(plan)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.session import settings
 from eventlake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,7 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside a ``with`` block. Lost blocks are recomputed."""
-    rows.persist()
+    # Without this, even a handful of rows is kept in as many blocks as a shuffle has tasks.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

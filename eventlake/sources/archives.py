@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions import times
-from eventlake.session import shuffle_partitions
+from eventlake.session import settings
 from eventlake.storage import files
+from eventlake.storage.base import WRITE_SETTINGS
 
 # An archive is called 2024-01-02-7.json.gz: month and day are padded, the hour is not.
 _NAME = r"\A(?!0000)(\d{4}-\d\d-\d\d)-(\d|1\d|2[0-3])\.json\.gz\z"
@@ -102,16 +103,15 @@ def export_archives(lines: DataFrame, folder: str) -> list[str]:
     name = F.col("file_name")
     in_hex = F.concat(F.lit("hex-"), F.hex(name), F.lit(".gz"))
     parts = files.join(folder, f"_parts-{files.unused_name()}")
-    (
+    in_order = (
         lines.withColumn("file_name", F.when(name.rlike(_PORTABLE), name).otherwise(in_hex))
-        .repartition(shuffle_partitions(spark), "file_name")
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "line_id")
         .select("line", "file_name")
-        .write.options(compression="gzip", maxRecordsPerFile=0)
-        .option("zlib.compress.level", "BEST_SPEED")
-        .partitionBy("file_name")
-        .text(parts)
     )
+    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 0}
+    with settings(spark, WRITE_SETTINGS):
+        in_order.write.options(**options).partitionBy("file_name").text(parts)
     exported = []
     for part in files.matching(spark, files.literal(parts) + "/file_name=*/part-*"):
         exported.append(files.join(folder, part.split("/")[-2].removeprefix("file_name=")))

@@ -68,6 +68,7 @@ class HourlyCounts(MirroredAggregate):
     )
     key = ("event_hour", "event_type")
     partition_key = "event_date"
+    state_partitions = 2
 
     def __init__(self, table: Table, hours_allowed: int = 2) -> None:
         super().__init__(table)

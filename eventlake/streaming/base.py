@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventlake.session import settings
+from eventlake.session import settings, shuffle_partitions
 from eventlake.sources import raw_zone
 from eventlake.storage import files
 
@@ -20,6 +20,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each ``line`` of the gzip files that appear under ``folder``.
@@ -47,6 +50,9 @@ class StreamJob(ABC):
     # The fields that the job reads, as ``events.FIELDS`` names them.
     fields: tuple[str, ...]
 
+    # Set by jobs that know their state to be small.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -59,20 +65,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it is now."""
 
-    def start(self, nested: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Go on from the last checkpoint: ``every`` so often, or until the input is used up."""
+    def start(
+        self, nested: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Go on from the last checkpoint: ``every`` so often, or until the input is used up.
+
+        Each partition of the state store costs time in every batch, however little it holds. Their
+        number is fixed at the first start; by default it is the session's for any shuffle.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings(self.spark, STREAM_SETTINGS):
+        writers = self.writers(nested)
+        partitions = self.state_partitions or state_partitions or shuffle_partitions(self.spark)
+        with settings(self.spark, STREAM_SETTINGS | {_SHUFFLE_PARTITIONS: str(partitions)}):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=files.join(self.folder, "_checkpoints", name)
                 )
-                for name, writer in self.writers(nested).items()
+                for name, writer in writers.items()
             ]
 
-    def run(self, nested: DataFrame, every: str | None = None) -> None:
+    def run(
+        self, nested: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> None:
         """``start`` and wait. If one output fails, the others are stopped."""
-        queries = self.start(nested, every)
+        queries = self.start(nested, every, state_partitions)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
@@ -83,13 +99,15 @@ class StreamJob(ABC):
 
 def for_each_batch(rows: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``take``, which must be safe to repeat."""
+    # A stream with state has its own values for these, but what `take` runs are plain batch jobs.
+    spark = rows.sparkSession
+    as_usual = {key: spark.conf.get(key) for key in (_SHUFFLE_PARTITIONS, _ADAPTIVE)}
 
-    def take_adaptively(batch: DataFrame, number: int) -> None:
-        # Spark turns this off for streams with state, but what `take` runs are plain batch jobs.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+    def take_as_batch(batch: DataFrame, number: int) -> None:
+        with settings(batch.sparkSession, as_usual):
             take(batch, number)
 
-    return rows.writeStream.foreachBatch(take_adaptively)
+    return rows.writeStream.foreachBatch(take_as_batch)
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -48,8 +48,9 @@ def replay_history(job: StreamJob, history: DataFrame, portions: int = PORTIONS)
     portion = F.floor((delivered - first) * portions / (last - first + 1))
     waiting, inbox = files.join(folder, "waiting"), files.join(folder, "inbox")
     needed.withColumn("portion", portion).write.partitionBy("portion").parquet(waiting)
+    cores = spark.sparkContext.defaultParallelism
     for number in range(portions):
         name = f"portion={number}"
         if files.exists(spark, files.join(waiting, name)):
             files.move(spark, files.join(waiting, name), files.join(inbox, name))
-            job.run(parquet_stream(spark, inbox, needed.schema))
+            job.run(parquet_stream(spark, inbox, needed.schema), state_partitions=cores)
