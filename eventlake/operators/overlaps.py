@@ -3,6 +3,8 @@
 Sets are given as distinct rows of ``set_id`` and ``member``. No set is ever gathered into an array.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from eventlake.session import shuffle_partitions
 # A member of more sets than this is busy: its sets are not paired one by one.
 BUSY_MEMBER = 256
 
+# Busy members fall into tiers, each this many times as popular as the one below.
+TIER_RATIO = 8
+
 _AS_OTHER = {
     "set_id": "other_id",
     "size": "other_size",
@@ -30,7 +35,11 @@ def as_sets(rows: DataFrame, set_id: str, member: str) -> DataFrame:
 
 
 def nearest_sets(
-    links: DataFrame, limit: int, min_shared: int = 1, busy_member: int = BUSY_MEMBER
+    links: DataFrame,
+    limit: int,
+    min_shared: int = 1,
+    busy_member: int = BUSY_MEMBER,
+    tier_ratio: float = TIER_RATIO,
 ) -> DataFrame:
     """For each set, the ``limit`` most similar others with at least ``min_shared`` common members.
 
@@ -53,9 +62,10 @@ def nearest_sets(
     )
     mirrored = [F.col(name).alias(to) for name, to in zip(_PAIR[2:] + _PAIR[:2], _PAIR)]
     pairs = one_way.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
-    busy = counted.where(is_busy).drop("popularity")
-    if not busy.isEmpty():
-        pairs = _with_busy_members(pairs, busy, limit, min_shared)
+    tier = F.ceil(F.log(float(tier_ratio), F.col("popularity") / busy_member))
+    busy = counted.where(is_busy).withColumn("tier", tier)
+    if tiers := [row.tier for row in busy.select("tier").distinct().collect()]:
+        pairs = _with_busy_members(pairs, busy, sorted(tiers, reverse=True), limit, min_shared)
     scored = pairs.where(F.col("shared") >= min_shared).withColumn("similarity", _jaccard())
     best = top_rows(scored, ["set_id"], [F.desc("similarity"), "other_id"], limit)
     return best.select("set_id", "size", "place", "other_id", "shared", "similarity")
@@ -112,47 +122,80 @@ def _with_counts(links: DataFrame, min_size: int) -> DataFrame:
     return lookup(sized, sized.groupBy("member").agg(F.count("*").alias("popularity")), ["member"])
 
 
-def _with_busy_members(pairs: DataFrame, busy: DataFrame, limit: int, min_shared: int) -> DataFrame:
+def _with_busy_members(
+    pairs: DataFrame, busy: DataFrame, tiers: Sequence[int], limit: int, min_shared: int
+) -> DataFrame:
     """Add what busy members contribute, both to ``pairs`` and as pairs of their own.
 
-    Sets with the same busy members are twins, so overlaps are counted between groups of twins: a
-    member of a million sets makes one group, not a million squared pairs. Among partners that
-    share only busy members, and equally many, the smallest sets are the most similar. So the first
-    ``limit`` of them, and one more in case a set meets itself, are all that can reach its list.
+    Sets are twins in a tier if they have the same members in it and in all busier ones. Overlaps
+    are counted between groups of twins, so a member of a million sets makes one group, not a
+    million squared pairs. The busiest of the ``tiers`` comes first: the many members of the lower
+    ones, which set most sets apart, then do not break up its groups.
     """
-    fingerprint = F.struct(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("first"),
-        F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("second"),
+    fingerprints = F.array(*map(_fingerprint, tiers)).alias("twins")
+    marked = materialize(busy.groupBy("set_id", "size").agg(fingerprints))
+    overlaps = []
+    for depth, tier in enumerate(tiers, 1):
+        grouped = marked.where(F.col("twins")[depth - 1]["members"] > 0).withColumn(
+            "twins", F.slice("twins", 1, depth)
+        )
+        own = _between_twins(busy.where(F.col("tier") == tier), grouped)
+        enough = _plus_tiers(own, overlaps).where(F.col("shared") >= min_shared)
+        contenders = _contenders(grouped, enough, limit)
+        pairs = pairs.unionByName(contenders.withColumn("shared", F.lit(0)))
+        overlaps.append(own)
+    every_pair = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    twins = marked.drop("size")
+    labelled = lookup(every_pair, twins, ["set_id"], "left")
+    labelled = lookup(labelled, twins.withColumnsRenamed(_AS_OTHER), ["other_id"], "left")
+    return _plus_tiers(labelled, overlaps).select(*_PAIR, "shared")
+
+
+def _fingerprint(tier: int) -> Column:
+    """The number and a 128-bit hash of a set's members in one tier."""
+    in_tier = F.col("tier") == tier
+
+    def hashed(seed: int) -> Column:
+        return F.bit_xor(F.when(in_tier, F.xxhash64(F.lit(seed), "member")).otherwise(0))
+
+    return F.struct(
+        F.count_if(in_tier).alias("members"), hashed(1).alias("first"), hashed(2).alias("second")
     )
-    grouped = materialize(busy.groupBy("set_id", "size").agg(fingerprint.alias("twins")))
-    smallest = top_rows(grouped, ["twins"], ["size", "set_id"], limit + 1)
-    examples = smallest.where(F.col("place") == 1).select("set_id", "twins")
-    members = lookup(busy, examples, ["set_id"]).select("twins", "member")
-    overlaps = materialize(
+
+
+def _between_twins(links: DataFrame, grouped: DataFrame) -> DataFrame:
+    """How many members of ``links`` two groups of twins have ``shared``, from one set of each."""
+    examples = grouped.groupBy("twins").agg(F.min("set_id").alias("set_id"))
+    members = lookup(links, examples, ["set_id"]).select("twins", "member")
+    return materialize(
         tiled_join(members, members.withColumnsRenamed(_AS_OTHER), "member")
         .groupBy("twins", "other_twins")
-        .agg(F.count("*").alias("busy_shared"))
-    )
-    offers = lookup(
-        overlaps.where(F.col("busy_shared") >= min_shared),
-        smallest.drop("place").withColumnsRenamed(_AS_OTHER),
-        ["other_twins"],
-    )
-    best = top_rows(offers, ["twins", "busy_shared"], ["other_size", "other_id"], limit + 1)
-    extra = lookup(grouped, best, ["twins"]).where(F.col("set_id") != F.col("other_id"))
-    every_pair = (
-        pairs.unionByName(extra.select(*_PAIR, F.lit(0).alias("shared")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-    )
-    twins = grouped.drop("size")
-    labelled = lookup(every_pair, twins, ["set_id"], "left")
-    labelled = lookup(labelled, twins.withColumnsRenamed(_AS_OTHER), ["other_id"], "left")
-    return lookup(labelled, overlaps, ["twins", "other_twins"], "left").select(
-        *_PAIR, (F.col("shared") + F.coalesce("busy_shared", F.lit(0))).alias("shared")
+        .agg(F.count("*").alias("shared"))
     )
 
 
+def _plus_tiers(pairs: DataFrame, overlaps: Sequence[DataFrame]) -> DataFrame:
+    """Raise ``shared`` by what both sides have in common in the first tiers."""
+    for depth, overlap in enumerate(overlaps, 1):
+        keys = {"_one": F.slice("twins", 1, depth), "_two": F.slice("other_twins", 1, depth)}
+        found = lookup(pairs.withColumns(keys), overlap.toDF(*keys, "_more"), list(keys), "left")
+        shared = F.col("shared") + F.coalesce("_more", F.lit(0))
+        pairs = found.withColumn("shared", shared).select(pairs.columns)
+    return pairs
+
+
+def _contenders(grouped: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
+    """The pairs of sets that can reach a list on the strength of their groups' ``overlaps`` alone.
+
+    Among partners that share equally many members, the smallest sets are the most similar. So the
+    first ``limit`` of them count, and one more in case a set meets itself.
+    """
+    smallest = top_rows(grouped, ["twins"], ["size", "set_id"], limit + 1).drop("place")
+    offers = lookup(overlaps, smallest.withColumnsRenamed(_AS_OTHER), ["other_twins"])
+    best = top_rows(offers, ["twins", "shared"], ["other_size", "other_id"], limit + 1)
+    partners = lookup(grouped, best.select("twins", "other_id", "other_size"), ["twins"])
+    return partners.where(F.col("set_id") != F.col("other_id")).select(*_PAIR)
+
+
 def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))

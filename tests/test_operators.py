@@ -99,9 +99,12 @@ def test_busiest_windows_reach_across_midnight(spark):
 
 
 @pytest.mark.parametrize(
-    ("busy_members", "busy_above", "min_shared"), [(0, 256, 2), (1, 20, 1), (4, 20, 2), (3, 1, 2)]
+    ("busy_members", "busy_above", "tier_ratio", "min_shared"),
+    [(0, 256, 8, 2), (1, 20, 8, 1), (4, 20, 8, 2), (3, 1, 8, 2), (2, 3, 2, 1), (5, 2, 2, 3)],
 )
-def test_nearest_sets_are_exact_whoever_counts_as_busy(spark, busy_members, busy_above, min_shared):
+def test_nearest_sets_are_exact_whoever_counts_as_busy(
+    spark, busy_members, busy_above, tier_ratio, min_shared
+):
     sets = random_sets(busy_members, busy_members)
     partners = defaultdict(list)
     for a, b in permutations(sets, 2):
@@ -112,10 +115,19 @@ def test_nearest_sets_are_exact_whoever_counts_as_busy(spark, busy_members, busy
         for a in partners
         for place, (negated, b) in enumerate(sorted(partners[a])[:3], 1)
     ]
-    found = overlaps.nearest_sets(links_of(spark, sets), 3, min_shared, busy_above)
+    found = overlaps.nearest_sets(links_of(spark, sets), 3, min_shared, busy_above, tier_ratio)
     assert rows_of(found) == in_order(expected)
 
 
+def test_lesser_busy_members_do_not_make_the_busiest_pair_all_sets(spark):
+    # Two members are in every set, and no two sets agree in both of their other busy members.
+    members = "explode(array(-1, -2, id DIV 10, 100000 + id % 3000)) AS member"
+    links = spark.range(30_000).selectExpr("id AS set_id", members)
+    nearest = rows_of(overlaps.nearest_sets(links, limit=2, min_shared=2, busy_member=4))
+    assert Counter(shared for *_, shared, _ in nearest) == {3: 60_000}
+    assert [other for number, _, _, other, *_ in nearest if number == 12_345] == [345, 3_345]
+
+
 def test_members_of_every_set_do_not_pair_them_all(spark):
     # Pairing these sets one by one would make twenty billion rows.
     links = spark.range(100_000).selectExpr("id AS set_id", "explode(array(-1, -2, id)) AS member")
