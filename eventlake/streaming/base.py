@@ -20,18 +20,34 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Gzip cannot be split. With this many tasks to parse a file, unpacking it is the longer part.
+LARGE_FILE = 32 * 2**20
+PARSING_TASKS = 16
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    large_file: int = LARGE_FILE,
+) -> DataFrame:
     """Each ``line`` of the gzip files that appear under ``folder``.
 
-    ``archive_hour`` is the hour that delivered it, if the file's name or raw folder tells.
+    ``archive_hour`` is the hour that delivered it, if the file's name or raw folder tells. The task
+    that unpacks a file of more than ``large_file`` bytes deals its lines out for others to parse.
+    The lines of smaller files are not shuffled.
     """
     delivered = raw_zone.delivery_hour(F.col("_metadata.file_path")).alias("archive_hour")
     text = _watch(spark, files_per_batch).text(folder)
-    return text.select(F.col("value").alias("line"), delivered)
+    is_large = F.col("_metadata.file_size") > large_file
+    small, large = (
+        text.where(size).select(F.col("value").alias("line"), delivered)
+        for size in (~is_large, is_large)
+    )
+    return small.union(large.repartition(PARSING_TASKS, "line"))
 
 
 def parquet_stream(

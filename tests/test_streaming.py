@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.streaming import aggregates, history
-from eventlake.streaming.base import StreamJob, line_stream
+from eventlake.streaming.base import PARSING_TASKS, StreamJob, line_stream
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
 from tests.builders import at, data_files, event, write_archive
 from tests.comparing import in_order, rows_of
@@ -47,6 +48,19 @@ def test_curating_neither_loses_nor_doubles(spark, tmp_path, feed):
     assert rows_of(job.result(), "event_id", "hour") == [("a", 0), ("a", 0), ("b", None)]
 
 
+def test_only_large_files_are_dealt_out_and_each_file_is_read_once(spark, tmp_path):
+    write_archive(tmp_path / "inbox", "2024-01-01-0.json.gz", ["a", "a"])
+    inbox = write_archive(tmp_path / "inbox", "2024-01-01-1.json.gz", map(str, range(1_000)))
+    lines = line_stream(spark, inbox, large_file=500).withColumn("task", F.spark_partition_id())
+    writer = lines.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    hours = spark.read.parquet(str(tmp_path / "out")).groupBy("archive_hour")
+    found = hours.agg(F.count("*"), F.count_distinct("task"))
+    assert rows_of(found) == in_order([(at(), 2, 1), (at(hours=1), 1_000, PARSING_TASKS)])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1_002
+
+
 def test_copies_are_recognised_however_late(spark, tmp_path, feed):
     first = [event(event_id="a"), event(event_id="a", repository_name="x"), event()]
     later = [event(event_id="a"), event(event_id="a", created_at=at(1))]
