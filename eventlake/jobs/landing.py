@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions import times
 from eventlake.sources import archives
 from eventlake.sources.raw_zone import RawZone, hour_folder
 
@@ -16,18 +17,31 @@ def one_request(spark: SparkSession, start: date, end: date | None = None) -> Da
     )
 
 
+def rebuild_requests(delivered: DataFrame, key: str) -> DataFrame:
+    """For each ``key``, the range of dates to fetch in order to load all its events again."""
+    day = times.utc_date("archive_hour")
+    return (
+        delivered.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"))
+    )
+
+
 def requested_days(requests: DataFrame) -> DataFrame:
     """Each ``archive_date`` that some range covers, with the number of ``requests`` that do.
 
     A range runs from ``start_date`` to ``end_date`` inclusive. Without an end it is one day, and
     with an end before its start it is empty.
     """
-    first = F.unix_date("start_date")
-    last = F.unix_date(F.coalesce("end_date", "start_date"))
+    first, last = F.col("first"), F.col("last")
+    ranges = requests.groupBy(
+        F.unix_date("start_date").alias("first"),
+        F.unix_date(F.coalesce("end_date", "start_date")).alias("last"),
+    ).agg(F.count("*").alias("requests"))
     return (
-        requests.select(F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
+        ranges.withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy(F.date_from_unix_date("day").alias("archive_date"))
-        .agg(F.count("*").alias("requests"))
+        .agg(F.sum("requests").alias("requests"))
     )
 
 

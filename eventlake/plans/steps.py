@@ -21,9 +21,10 @@ _PAYLOAD_COLUMNS = ["push_id", "number_of_commits", "language"]
 
 
 def hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date and hour that some download request covers."""
-    hours = landing.requested_hours(read_table(spark, data_dir, "download_requests"))
-    return hours.select("archive_date", "hour")
+    """Each date and hour, with the repositories whose first to last day of deliveries covers it."""
+    requests = landing.rebuild_requests(flat_history(spark, data_dir), "repository_id")
+    hours = landing.requested_hours(requests)
+    return hours.select("archive_date", "hour", F.col("requests").alias("repositories"))
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:

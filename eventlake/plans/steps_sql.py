@@ -5,7 +5,6 @@ from eventlake.plans.common_sql import (
     CURATED_HISTORY,
     FOLDER_KEYS,
     HISTORY,
-    REQUESTED_HOURS,
     TRIP_COLUMNS,
     landed,
     lines_of,
@@ -18,7 +17,15 @@ _TIMED = f"(SELECT event_id, {CALENDAR_COLUMNS} FROM {HISTORY})"
 _TRIPS = f"SELECT {TRIP_COLUMNS} FROM trips"
 _CORRECTIONS = f"SELECT {TRIP_COLUMNS} FROM trip_corrections"
 
-HOUR_RANGE = f"SELECT archive_date, hour FROM {REQUESTED_HOURS}"
+HOUR_RANGE = f"""
+SELECT day::DATE AS archive_date, unnest(range(24))::INTEGER AS hour, repositories
+FROM (
+    SELECT day, count(*) AS repositories FROM (
+        SELECT unnest(generate_series(
+            min(archive_hour)::DATE, max(archive_hour)::DATE, INTERVAL 1 DAY)) AS day
+        FROM {HISTORY} WHERE repository_id IS NOT NULL GROUP BY repository_id)
+    GROUP BY day)
+"""
 
 LAND_RAW = f"SELECT line, {FOLDER_KEYS} FROM {landed('archive_lines')}"
 
