@@ -1,6 +1,8 @@
 """The event model: which raw fields we read, and the curated record that we make of them."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -170,6 +172,15 @@ def of_types(*types: str) -> Column:
     return F.col("event_type").isin(*types)
 
 
+def may_be_of_types(*types: str) -> Column:
+    """False for raw lines that cannot be events of ``types``, which saves parsing them.
+
+    Such a line either spells out its type or writes some letter as an escape. Looking for both pays
+    when a job wants one or two types. ``of_types`` must still decide after the parsing.
+    """
+    return reduce(or_, [F.col("line").contains(text) for text in (*types, r"\u00")])
+
+
 def of_curated_types(events: DataFrame) -> DataFrame:
     """The flat events of the types that the curated zone keeps."""
     return events.where(of_types(*CURATED_TYPES))

@@ -15,7 +15,8 @@ def push_commits(lines: DataFrame) -> DataFrame:
     # Elements are taken as they come, so that one which is no object cannot spoil the list.
     payload = StructType().add("commits", ArrayType(VariantType()))
     schema = events.raw_schema(["event_id", "event_type", "repository_id"]).add("payload", payload)
-    pushes = with_parsed(lines, schema, "event").where(F.col("event.type") == events.PUSH)
+    parsed = with_parsed(lines.where(events.may_be_of_types(events.PUSH)), schema, "event")
+    pushes = parsed.where(F.col("event.type") == events.PUSH)
     listed = pushes.select(
         "line_id",
         F.col("event.id").alias("event_id"),

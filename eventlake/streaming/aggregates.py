@@ -141,6 +141,7 @@ class OpenPullRequests(MirroredAggregate):
     """
 
     fields = ("event_type", "created_at", "repository_id", "number", "action")
+    only_types = (events.PULL_REQUEST,)
     columns = "repository_id bigint, number bigint, open_since timestamp, bucket int"
     key = ("repository_id", "number")
     partition_key = "bucket"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventlake import events
 from eventlake.session import settings, shuffle_partitions
 from eventlake.sources import raw_zone
 from eventlake.storage import files
@@ -66,6 +67,9 @@ class StreamJob(ABC):
     # The fields that the job reads, as ``events.FIELDS`` names them.
     fields: tuple[str, ...]
 
+    # Set by jobs that want so few types of event that most lines need no parsing.
+    only_types: tuple[str, ...] = ()
+
     # Set by jobs that know their state to be small.
     state_partitions: int | None = None
 
@@ -81,6 +85,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it is now."""
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """What the job needs of a ``line_stream``, as nested events."""
+        if self.only_types:
+            lines = lines.where(events.may_be_of_types(*self.only_types))
+        return events.parse_lines(lines, self.fields, keep=["archive_hour"])
+
     def start(
         self, nested: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> list[StreamingQuery]:

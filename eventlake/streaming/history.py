@@ -31,6 +31,7 @@ class StarSurges(StreamJob):
     """
 
     fields = ("event_type", "created_at", *_PAIR)
+    only_types = (events.STAR,)
 
     def __init__(self, spark: SparkSession, folder: str, at_least: int = 5) -> None:
         super().__init__(spark, folder)
@@ -83,6 +84,7 @@ class StarToFork(StreamJob):
     """
 
     fields = ("event_type", "created_at", *_PAIR)
+    only_types = (events.STAR, events.FORK)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -139,6 +141,7 @@ class PushSessions(StreamJob):
     """
 
     fields = ("event_type", "created_at", "repository_id", "number_of_commits")
+    only_types = (events.PUSH,)
     COLUMNS = (
         "repository_id bigint, first_push timestamp, last_push timestamp, pushes bigint,"
         " commits bigint, epoch_day bigint"

@@ -34,7 +34,7 @@ def replay_archives(
     for first in range(0, len(waiting), size):
         for file in waiting[first : first + size]:
             files.move(spark, file, files.join(inbox, *file.split("/")[-2:]))
-        job.run(events.parse_lines(line_stream(spark, inbox), job.fields))
+        job.run(job.parse(line_stream(spark, inbox)))
 
 
 def replay_history(job: StreamJob, history: DataFrame, portions: int = PORTIONS) -> None:

@@ -54,6 +54,13 @@ def test_types_match_exactly(spark):
     assert rows_of(records, "event_type") == [(kind,) for kind in sorted(events.CURATED_TYPES)]
 
 
+def test_skipping_lines_unparsed_keeps_a_type_that_is_written_with_escapes(spark):
+    stars = ['{"type": "WatchEvent"}', r'{"type": "\u0057atch\u0045vent"}']
+    raw = lines(spark, [*stars, '{"type": "ForkEvent"}', ""])
+    kept = events.flat_lines(raw.where(events.may_be_of_types(events.STAR)), ["event_type"])
+    assert rows_of(kept) == [(events.STAR,)] * 2
+
+
 def test_the_record_has_its_declared_columns(spark):
     records = events.curate_lines(lines(spark, [event(push_id=2**62), event(created_at="soon")]))
     assert records.schema.simpleString() == events.curated_schema().simpleString()

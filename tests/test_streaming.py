@@ -31,7 +31,7 @@ def feed(spark, tmp_path):
                 last = max(commits.glob("[0-9]*"))
                 last.unlink()
                 last.with_name(f".{last.name}.crc").unlink()
-            job.run(events.parse_lines(line_stream(spark, inbox), job.fields, ["archive_hour"]))
+            job.run(job.parse(line_stream(spark, inbox)))
         return job
 
     return run
