@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake import events, scratch
+from eventlake import scratch
 from eventlake.jobs import curation, landing, maintenance, merging, texts, trips
 from eventlake.jobs.backfill import FILES_PER_STEP, Backfill
 from eventlake.plans.catalog import all_plans
@@ -24,7 +24,7 @@ from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import DEFAULT_NAMESPACE, Table, Warehouse
 from eventlake.storage.versions import VersionedTable
 from eventlake.streaming import aggregates, history
-from eventlake.streaming.base import line_stream
+from eventlake.streaming.base import LARGE_FILE, line_stream
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -111,6 +111,14 @@ def restore_version(spark: SparkSession, options: Namespace) -> None:
     print(f"The table is at version {restored}")
 
 
+def export_changes(spark: SparkSession, options: Namespace) -> None:
+    """Write the rows that a table has gained or lost since a version, as Parquet."""
+    table = VersionedTable(_table(spark, options))
+    newest = table.version
+    table.changes(options.since, newest).write.parquet(options.output)
+    print(f"The changes reach up to version {newest}")
+
+
 def upsert_events(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet table of numbered raw lines into the event table by event id."""
     table = curation.event_table(_warehouse(spark, options), options.table)
@@ -173,9 +181,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job = STREAMS_TO_TABLE[options.name](_warehouse(spark, options).table(options.destination))
     else:
         job = STREAMS_TO_FOLDER[options.name](spark, options.destination)
-    lines = line_stream(spark, options.source, options.files_per_batch)
-    nested = events.parse_lines(lines, job.fields, keep=["archive_hour"])
-    job.run(nested, options.every, options.state_partitions)
+    lines = line_stream(spark, options.source, options.files_per_batch, options.large_file)
+    job.run(job.parse(lines), options.every, options.state_partitions)
 
 
 def plan(spark: SparkSession, options: Namespace) -> None:
@@ -246,6 +253,10 @@ def build_parser() -> ArgumentParser:
     source(command(load_version, curation.EVENT_TABLE))
     command(restore_version, curation.EVENT_TABLE).add_argument("--version", type=int)
 
+    sub = command(export_changes, curation.EVENT_TABLE)
+    sub.add_argument("--since", type=int, required=True, help="the version that the reader has")
+    sub.add_argument("--output", required=True, help="new folder for the changes")
+
     sub = command(upsert_events, curation.EVENT_TABLE)
     sub.add_argument("--lines", required=True, help="Parquet with line_id and line")
     sub.add_argument("--batch", type=int, required=True)
@@ -268,6 +279,9 @@ def build_parser() -> ArgumentParser:
     source(sub)
     destination(sub, f"a folder; a table name for {', '.join(STREAMS_TO_TABLE)}")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument(
+        "--large-file", type=int, default=LARGE_FILE, help="bytes above which tasks share a file"
+    )
     sub.add_argument("--state-partitions", type=int, help="counts only at the first start")
     sub.add_argument("--every", help='such as "5 minutes"; without it the job catches up and ends')
 

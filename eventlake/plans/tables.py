@@ -96,6 +96,14 @@ def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_version.groupBy("version", "event_hour").agg(F.count("*").alias("events"))
 
 
+def table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both downloads as versions; returns the records that the second inserted or deleted."""
+    table = VersionedTable(curation.event_table(Workspace(spark).warehouse))
+    first = table.load(curation.table_records(extracts.first_download(spark, data_dir)))
+    second = table.load(curation.table_records(extracts.second_download(spark, data_dir)))
+    return table.changes(first, second)
+
+
 def reattach_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load some weeks, lose the catalog, find the table again and load the rest."""
     lake = Workspace(spark)

@@ -59,6 +59,17 @@ FROM (
 GROUP BY ALL
 """
 
+_OLD_RECORDS = f"SELECT {record_columns('VARCHAR')} FROM {FIRST}"
+_NEW_RECORDS = f"SELECT {record_columns('VARCHAR')} FROM {RELOADED}"
+
+TABLE_CHANGE_FEED = f"""
+SELECT *, count(*) AS copies
+FROM (
+    SELECT *, 'inserted' AS change FROM ({_NEW_RECORDS} EXCEPT ALL {_OLD_RECORDS})
+    UNION ALL SELECT *, 'deleted' FROM ({_OLD_RECORDS} EXCEPT ALL {_NEW_RECORDS}))
+GROUP BY ALL
+"""
+
 REATTACH_WAREHOUSE_TABLE = f"""
 SELECT {EVENT_DATE} AS event_date, event_type, count(*) AS events,
     epoch(max(created_at))::BIGINT AS last_ts

@@ -4,11 +4,12 @@ from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlake.scratch import cached
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
-from eventlake.storage.partitions import Partition
+from eventlake.storage.partitions import Partition, within
 from eventlake.storage.tables import Table
 
 
@@ -57,6 +58,30 @@ class VersionedTable:
             return self.table.read()
         return _union([self.table.read(set(self.table.partitions()) - changed), *displaced])
 
+    def changes(self, since: int, until: int) -> DataFrame:
+        """What turns one version into another, for readers that keep a copy of the table current.
+
+        Each distinct row whose number differs comes once, with its ``change``, ``inserted`` or
+        ``deleted``, and by how many ``copies``. Only the partitions replaced in between are read.
+        """
+        before = self.read(since).withColumn("_net", F.lit(-1))
+        after = self.read(until).withColumn("_net", F.lit(1))
+        between = range(min(since, until) + 1, max(since, until) + 1)
+        replaced = {partition for version in between for partition in self._replaced_by(version)[1]}
+        columns, net = self.table.schema.names, F.col("_net")
+        return (
+            before.unionByName(after)
+            .where(within(self.table.partition_keys, replaced))
+            .groupBy(*columns)
+            .agg(F.sum(net).alias("_net"))
+            .where(net != 0)
+            .select(
+                *columns,
+                F.when(net > 0, "inserted").otherwise("deleted").alias("change"),
+                F.abs(net).alias("copies"),
+            )
+        )
+
     def _put_aside(self, replaced: Collection[Partition]) -> int:
         version = self.version + 1
         attempt = files.unused_name()
@@ -73,12 +98,16 @@ class VersionedTable:
             raise LookupError(f"{self.table.name} has no version {version}.")
         displaced, changed = [], set()
         for later in range(version + 1, newest + 1):
-            record = files.read_json(self._spark, self._record(later))
-            first_changed = {tuple(values) for values in record["partitions"]} - changed
-            displaced.append(self._copy(record["copy"]).read(first_changed))
-            changed |= first_changed
+            copy, replaced = self._replaced_by(later)
+            displaced.append(copy.read(replaced - changed))
+            changed |= replaced
         return displaced, changed
 
+    def _replaced_by(self, version: int) -> tuple[Dataset, set[Partition]]:
+        """The partitions that a version replaced, and the copy of their earlier rows."""
+        record = files.read_json(self._spark, self._record(version))
+        return self._copy(record["copy"]), {tuple(values) for values in record["partitions"]}
+
     def _copy(self, name: str) -> Dataset:
         folder = files.join(self._history, name)
         return Dataset(self._spark, folder, self.table.schema, self.table.partition_keys)

@@ -61,6 +61,16 @@ def test_load_undo_and_expire(run, downloads, tmp_path, warehouse, place):
     assert run("expire", "--cutoff", "2024-01-02T00:00:00Z", *place) == "Dropped 1 partitions"
 
 
+def test_the_changes_of_a_load_are_exported(spark, run, downloads, tmp_path, place):
+    stray = write_archive(tmp_path / "stray", "a.gz", [event(event_id="stray")])
+    for source in (downloads, stray):
+        run("load-version", "--source", source, *place)
+    output = tmp_path / "changes"
+    assert run("export-changes", "--since", 1, "--output", output, *place).endswith("version 2")
+    exported = rows_of(spark.read.parquet(str(output)), "event_id", "change")
+    assert exported == [("1", "deleted"), ("stray", "inserted")]
+
+
 def test_backfill_reports_what_is_left(run, downloads, tmp_path):
     arguments = ["backfill", "--source", downloads, "--destination", tmp_path / "out"]
     assert run(*arguments, "--files-per-step", 1, "--max-steps", 1) == "1 files are left"

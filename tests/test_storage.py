@@ -229,6 +229,18 @@ def test_every_version_stays_readable(spark, warehouse, table):
         found.read(5)
 
 
+def test_changes_between_versions_count_copies_and_leave_out_what_stayed(spark, warehouse):
+    versions = VersionedTable(warehouse.table("things").declare(COLUMNS, ["part"]))
+    kept, untouched, without_key = (1, 1, "a"), (2, 2, "b"), (None, 3, None)
+    versions.load(frame(spark, COLUMNS, [kept, (1, 4, "c"), untouched, *[without_key] * 3]))
+    versions.load(frame(spark, COLUMNS, [kept, (1, 4, "d"), without_key]))
+    versions.undo()
+    expected = [(1, 4, "c", "deleted", 1), (1, 4, "d", "inserted", 1), (*without_key, "deleted", 2)]
+    assert rows_of(versions.changes(1, 2)) == in_order(expected)
+    assert rows_of(versions.changes(3, 2)) == in_order(expected)
+    assert rows_of(versions.changes(1, 3)) == rows_of(versions.changes(2, 2)) == []
+
+
 def test_whole_days_are_dropped_by_their_prefix():
     existing = [(day, hour) for day in ("1", "2", "3") for hour in ("0", "1")] + [(None, None)]
     chosen = [("1", "0"), ("1", "1"), ("2", "0"), (None, None)]
