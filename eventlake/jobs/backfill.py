@@ -80,8 +80,9 @@ class Backfill:
         folder = record.removesuffix(".json")
         levels = [f"{key}=*" for key in events.HOUR_KEYS]
         parts = files.join(files.literal(folder), *levels, "part-*")
-        for part in files.matching(self.spark, parts):
-            files.move(self.spark, part, self.dataset.folder + part.removeprefix(folder))
+        found = files.matching(self.spark, parts)
+        targets = {part: self.dataset.folder + part.removeprefix(folder) for part in found}
+        files.move_all(self.spark, targets)
 
     def _records(self) -> list[str]:
         return files.matching(self.spark, files.literal(self._ledger) + "/*.json")

@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on the time zone; it only decides how times are printed.
-JOB_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # No result depends on the time zone; it only decides how times are printed.
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression takes several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(name: str) -> SparkSession:

@@ -112,12 +112,13 @@ def export_archives(lines: DataFrame, folder: str) -> list[str]:
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 0}
     with settings(spark, WRITE_SETTINGS):
         in_order.write.options(**options).partitionBy("file_name").text(parts)
-    exported = []
-    for part in files.matching(spark, files.literal(parts) + "/file_name=*/part-*"):
-        exported.append(files.join(folder, part.split("/")[-2].removeprefix("file_name=")))
-        files.move(spark, part, exported[-1])
+    targets = {
+        part: files.join(folder, part.split("/")[-2].removeprefix("file_name="))
+        for part in files.matching(spark, files.literal(parts) + "/file_name=*/part-*")
+    }
+    files.move_all(spark, targets)
     files.remove_own_folder(spark, parts)
-    return exported
+    return list(targets.values())
 
 
 def name_before_export(name: Column) -> Column:

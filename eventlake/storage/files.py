@@ -4,11 +4,15 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+MOVES_AT_ONCE = 8
+
 
 def join(folder: str, *names: str) -> str:
     """The location of ``names`` under ``folder``."""
@@ -83,6 +87,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """``move`` each file to its target, several at once, since object stores rename by copying."""
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(partial(move, spark), targets.keys(), targets.values()))
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Create a small JSON file that readers see whole or not at all."""
     draft = join(location.rpartition("/")[0], f".draft-{unused_name()}")

@@ -20,7 +20,8 @@ from eventlake.storage.datasets import Dataset
 from eventlake.storage.tables import Table
 from eventlake.streaming.base import StreamJob, for_each_batch
 
-# Tables without a time of their own are cut by a hash, so that a small batch rewrites little.
+# Tables without a time of their own are cut by a hash. A batch rewrites each bucket in which a key
+# has changed, so a large table calls for a long trigger interval.
 BUCKETS = 16
 
 

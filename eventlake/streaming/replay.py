@@ -32,8 +32,8 @@ def replay_archives(
     files.make_folder(spark, inbox)
     size = max(1, math.ceil(len(waiting) / portions))
     for first in range(0, len(waiting), size):
-        for file in waiting[first : first + size]:
-            files.move(spark, file, files.join(inbox, *file.split("/")[-2:]))
+        due = waiting[first : first + size]
+        files.move_all(spark, {file: files.join(inbox, *file.split("/")[-2:]) for file in due})
         job.run(job.parse(line_stream(spark, inbox)))
 
 
