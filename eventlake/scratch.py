@@ -12,6 +12,9 @@ from eventlake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a copy is written, nothing reads the shuffles behind it again.
+COPY_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_by_this_run: list[str] = []
 
 
@@ -47,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    with settings(spark, COPY_SETTINGS):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

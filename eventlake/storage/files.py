@@ -93,18 +93,23 @@ def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
         list(pool.map(partial(move, spark), targets.keys(), targets.values()))
 
 
-def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Create a small JSON file that readers see whole or not at all."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     draft = join(location.rpartition("/")[0], f".draft-{unused_name()}")
     store, path = _open(spark, draft)
     stream = store.create(path, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
 
 
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Create a small JSON file that readers see whole or not at all."""
+    write_bytes(spark, location, json.dumps(value, indent=1).encode())
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The value in a small JSON file."""
     store, path = _open(spark, location)
