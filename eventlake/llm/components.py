@@ -32,8 +32,11 @@ class Forest:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the smallest ``first_id`` that each ``node`` reaches over the links ``(a, b)``."""
+    """Add the smallest ``first_id`` that each ``node`` reaches over the links ``(a, b)``.
+
+    Connected nodes also share a ``label``, which tells groups apart even if ids repeat or are null.
+    """
     labelled = lookup(nodes, connected_components(links), ["node"], "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return lookup(labelled, smallest, ["label"]).drop("label")
+    return lookup(labelled, smallest, ["label"])

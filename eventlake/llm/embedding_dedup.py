@@ -67,7 +67,7 @@ def near_duplicates(
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     nodes = with_component_ids(sequence.select("node", "first_id"), links)
-    facts = sequence.join(nodes.drop("first_id"), "node").join(linked, "node", "left")
+    facts = sequence.join(nodes.drop("first_id", "label"), "node").join(linked, "node", "left")
     n_links = F.coalesce("linked", F.lit(0)) + F.col("copies") - 1
     facts = facts.select("group", "embedding", n_links.alias("n_links"), "component_id")
     result = lookup(rows, facts, ["group", "embedding"], "left").withColumns(

@@ -54,12 +54,13 @@ def near_duplicates(
     max_distance: int = MAX_DISTANCE,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``text_digest``, ``fingerprint`` and ``component_id``.
+    """For each row: ``doc_id``, ``text_digest``, ``fingerprint``, ``component_id`` and ``label``.
 
     Fingerprints within ``max_distance`` bits are linked, and the component is the smallest id that
     links reach. Null and empty texts have fingerprint zero and link like any other. A repeated row
     is returned again. A null id links too but never names a component, so a group with no other id
-    has a null one. ``block_rows`` changes only how the work is dealt.
+    has a null one; ``label`` tells groups apart even then. ``block_rows`` changes only how the work
+    is dealt.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
@@ -67,10 +68,10 @@ def near_duplicates(
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, text_digest binary, node long"
     marked = stored(batches.map_batches(texts, partial(_fingerprints, shingle_words), schema))
     nodes = stored(marked.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    links = _links(nodes.select("node"), max_distance, block_rows)
-    components = with_component_ids(nodes, links).select("node", "component_id")
+    links = connecting_links(nodes.select("node"), max_distance, block_rows)
+    components = with_component_ids(nodes, links).drop("first_id")
     return lookup(marked, components, ["node"]).select(
-        "doc_id", "text_digest", F.col("node").alias("fingerprint"), "component_id"
+        "doc_id", "text_digest", F.col("node").alias("fingerprint"), "component_id", "label"
     )
 
 
@@ -79,15 +80,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicates``, that with the smallest id."""
     grouped = near_duplicates(documents, shingle_words, max_distance)
-    group = F.coalesce(F.col("component_id").cast("string"), F.hex("fingerprint")).alias("group")
-    identity = ["doc_id", "text_digest"]
     order = [F.asc_nulls_last("doc_id"), "text_digest"]
-    keepers = top_rows(grouped.select(*identity, group), ["group"], order, 1)
-    packed = documents.select(
-        F.struct("*").alias("row"), F.struct("doc_id", digest("text").alias("text_digest")).alias("key")
-    )
+    keepers = top_rows(grouped, ["label"], order, 1)
+    identity = F.struct("doc_id", digest("text").alias("text_digest"))
+    packed = documents.select(F.struct("*").alias("row"), identity.alias("key"))
     unrepeated = top_rows(packed, ["key"], ["key"], 1)
-    wanted = keepers.select(F.struct(*identity).alias("key"))
+    wanted = keepers.select(F.struct("doc_id", "text_digest").alias("key"))
     return unpacked(unrepeated.join(stored(wanted), "key", "left_semi"))
 
 
@@ -97,7 +95,7 @@ def _fingerprints(shingle_words: int, texts: Batches) -> Iterator[Columns]:
         yield batch["doc_id"], batch["text_digest"], found
 
 
-def _links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+def connecting_links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Enough links ``(a, b)`` between the distinct fingerprints to connect all that are near.
 
     A crowded signature is cut into blocks, and each pair of blocks is a *tile* with its own task.
