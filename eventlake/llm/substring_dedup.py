@@ -11,8 +11,9 @@ to the shard that can match it:
    anchor's *home* is the stretch of text where it first occurs, and homes are dealt into shards.
    The automaton of such a shard is built by the task that receives it.
 3. A *hot* anchor would overload its shard. The most copied passages of hot anchors form a shard of
-   bounded size whose automaton is broadcast, and they stream through it wherever they lie. What it
-   leaves unmatched is counted window by window, which Spark spreads evenly.
+   bounded size whose automaton is broadcast, and all hot passages stream through it. A window that
+   it leaves unmatched gets a new anchor, from the words that the automaton did not know. If that
+   one recurs too, the window is counted on its own, which Spark spreads evenly.
 
 Anchors only route text, so their collisions cost time and never change the result.
 """
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from eventlake.llm import batches
 from eventlake.llm.batches import Batches, Columns
 from eventlake.llm.frames import attach, digest, stored
-from eventlake.llm.suffix_automaton import SuffixAutomaton
+from eventlake.llm.suffix_automaton import SuffixAutomaton, maximal_spans
 from eventlake.operators.joins import lookup
 from eventlake.session import shuffle_partitions
 
@@ -97,11 +98,10 @@ def _routes(texts: DataFrame, min_words: int, hot_anchor_runs: int) -> DataFrame
 
 
 def _anchor_batches(min_words: int, texts: Batches) -> Iterator[Columns]:
-    anchor_words = (min_words + 2) // 3
-    weights = np.random.default_rng(0).integers(0, 1 << 64, anchor_words, dtype=np.uint64)
+    weights = _gram_weights(min_words)
     for batch in batches.sliced(texts):
         found = [
-            _anchor_runs(text.split(), min_words, weights)
+            _anchor_runs(_gram_hashes(text.split(), weights), min_words - len(weights) + 1)
             for text in batches.utf8_texts(batch["text"])
         ]
         fields = [np.concatenate(field) for field in zip(*found)]
@@ -109,15 +109,25 @@ def _anchor_batches(min_words: int, texts: Batches) -> Iterator[Columns]:
         yield batch["key"], batches.list_array(runs, [len(anchors) for anchors, *_ in found])
 
 
-def _anchor_runs(words: list[bytes], min_words: int, weights: np.ndarray) -> Columns:
+def _gram_weights(min_words: int) -> np.ndarray:
+    """A multiplier for each word of a *gram*, the third of a window that an anchor stands for."""
+    return np.random.default_rng(0).integers(0, 1 << 64, (min_words + 2) // 3, dtype=np.uint64)
+
+
+def _gram_hashes(words: list[bytes], weights: np.ndarray) -> np.ndarray:
+    if len(words) < len(weights):
+        return np.empty(0, np.int64)
+    word_hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    return np.correlate(word_hashes, weights).view(np.int64)
+
+
+def _anchor_runs(hashes: np.ndarray, grams_per_window: int) -> Columns:
     """The runs ``[start, end)`` of windows with one anchor, and if it recurs within the run."""
-    if len(words) < min_words:
+    if len(hashes) < grams_per_window:
         return [np.empty(0, kind) for kind in (np.int64, np.int32, np.int32, np.bool_)]
-    word_hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    hashes = np.correlate(word_hashes, weights).view(np.int64)
-    smallest, covered, choices = hashes, 1, min_words - len(weights) + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
+    smallest, covered = hashes, 1
+    while covered < grams_per_window:
+        step = min(covered, grams_per_window - covered)
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
     continues = np.append(smallest[1:] == smallest[:-1], False)
     ends = np.flatnonzero(~continues).astype(np.int32) + 1
@@ -135,7 +145,8 @@ def _cut_passages(texts: DataFrame, routes: DataFrame, min_words: int) -> DataFr
                 words = text.split()
                 for start, end, home in _joined_runs(runs):
                     passage = b" ".join(words[start : end + min_words - 1])
-                    found.append((key, start, home, _digest(passage), passage))
+                    name = hashlib.blake2b(passage, digest_size=16).digest()
+                    found.append((key, start, home, name, passage))
             if found:
                 yield list(zip(*found))
 
@@ -163,7 +174,7 @@ def _match_in_shards(passages: DataFrame, min_words: int) -> DataFrame:
             spans = [
                 (passage, start, end)
                 for passage, words, _ in shard
-                for start, end in automaton.repeated_spans(words, min_words)
+                for start, end in maximal_spans(automaton.matching_statistics(words), min_words)
             ]
             if spans:
                 yield list(zip(*spans))
@@ -193,35 +204,60 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
         .orderBy(F.desc("copies"), "passage")
         .limit(BROADCAST_PASSAGES)
     )
-    reference = [(bytes(row.words).split(), row.copies) for row in most_copied.collect()]
-    automaton = passages.sparkSession.sparkContext.broadcast(SuffixAutomaton(reference))
-    schema = f"{SPAN_SCHEMA}, window binary, copies long"
+    texts, copies = most_copied.select("words", "copies").toArrow().to_pydict().values()
+    reference = SuffixAutomaton(zip(map(bytes.split, texts), copies))
+    stream = partial(_stream, passages.sparkSession.sparkContext.broadcast(reference), min_words)
+    schema = f"{SPAN_SCHEMA}, copies long, anchor long, recurs boolean, words binary"
     dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
-    streamed = stored(batches.map_batches(dealt, partial(_stream, automaton, min_words), schema))
-    unmatched = streamed.where(F.col("window").isNotNull())
-    repeated = unmatched.groupBy("window").sum("copies").where(F.col("sum(copies)") > 1)
-    span = ["passage", "start", "end"]
-    counted = lookup(unmatched, repeated.select("window"), ["window"], "left_semi")
-    return streamed.where(F.col("window").isNull()).select(*span).union(counted.select(*span))
+    streamed = stored(batches.map_batches(dealt, stream, schema))
+    is_matched = F.col("anchor").isNull()
+    matched = streamed.where(is_matched).select("passage", "start", "end")
+    return matched.union(_count_windows(streamed.where(~is_matched), min_words))
 
 
 def _stream(automaton: Broadcast, min_words: int, passages: Batches) -> Iterator[Columns]:
-    """The matched spans of each passage, and the digest of each window outside them."""
-    for batch in batches.sliced(passages, batches.SLICE_BYTES // min_words):
+    """The matched spans of each passage, and its runs of unmatched windows with new anchors."""
+    weights = _gram_weights(min_words)
+    for batch in batches.sliced(passages):
         found = []
         columns = [batch[name].to_pylist() for name in ("passage", "words", "copies")]
         for passage, text, copies in zip(*columns):
             words = text.split()
-            unmatched = set(range(len(words) - min_words + 1))
-            for start, end in automaton.value.repeated_spans(words, min_words):
-                found.append((passage, start, end, None, copies))
-                unmatched.difference_update(range(start, end - min_words + 1))
-            for start in unmatched:
-                window = _digest(b" ".join(words[start : start + min_words]))
-                found.append((passage, start, start + min_words, window, copies))
+            matched = np.fromiter(automaton.value.matching_statistics(words), np.int32)
+            for start, end in maximal_spans(matched.tolist(), min_words):
+                found.append((passage, start, end, copies, None, None, None))
+            is_known = matched[len(weights) - 1 :] >= len(weights)
+            hashes = np.where(is_known, np.iinfo(np.int64).max, _gram_hashes(words, weights))
+            runs = _anchor_runs(hashes, min_words - len(weights) + 1)
+            for anchor, start, last, recurs in zip(*[field.tolist() for field in runs]):
+                end = last + min_words - 1
+                if matched[start + min_words - 1 : end].min() < min_words:
+                    run = b" ".join(words[start:end])
+                    found.append((passage, start, end, copies, anchor, recurs, run))
         yield list(zip(*found))
 
 
+def _count_windows(runs: DataFrame, min_words: int) -> DataFrame:
+    """The windows that occur twice in those ``runs`` whose anchor does."""
+    anchors = runs.groupBy("anchor").agg((F.max("recurs") | (F.sum("copies") > 1)).alias("recurs"))
+    suspects = lookup(runs, stored(anchors.where("recurs").select("anchor")), ["anchor"], "left_semi")
+    words, start = F.col("words"), F.col("start") + F.col("offset")
+    windows = stored(
+        suspects.withColumn("words", F.split(words.cast("string"), " "))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(words) - min_words)))
+        .select(
+            "passage",
+            start.alias("start"),
+            (start + min_words).alias("end"),
+            digest(F.array_join(F.slice(words, F.col("offset") + 1, min_words), " ")).alias("window"),
+            "copies",
+        )
+    )
+    repeated = windows.groupBy("window").sum("copies").where(F.col("sum(copies)") > 1)
+    counted = lookup(windows, stored(repeated.select("window")), ["window"], "left_semi")
+    return counted.select("passage", "start", "end")
+
+
 def _spans_by_text(occurrences: DataFrame, matches: DataFrame) -> DataFrame:
     """The matches of each distinct passage, moved to every place where it occurs."""
     spans = matches.groupBy("passage").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -261,7 +297,3 @@ def _cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     word_starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
     edges = [0, *word_starts[np.ravel(spans)], len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
-
-def _digest(words: bytes) -> bytes:
-    return hashlib.blake2b(words, digest_size=16).digest()

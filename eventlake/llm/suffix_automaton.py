@@ -31,14 +31,6 @@ class SuffixAutomaton:
             matched = matched + 1 if state else 0
             yield matched if repeated[state] else length[link[state]]
 
-    def repeated_spans(self, words: Iterable[Hashable], min_words: int) -> list[tuple[int, int]]:
-        """The maximal repeats of ``min_words`` or more, as ``[start, end)``. They may overlap."""
-        ends: dict[int, int] = {}
-        for end, matched in enumerate(self.matching_statistics(words), 1):
-            if matched >= min_words:
-                ends[end - matched] = end
-        return list(ends.items())
-
     def _extend(self, last: int, words: Iterable[Hashable], repeated: bool) -> int:
         moves, link, length, is_repeated = self._moves, self._link, self._length, self._repeated
         for word in words:
@@ -73,3 +65,13 @@ class SuffixAutomaton:
             moves[state][word] = clone
             state = link[state]
         return clone
+
+
+def maximal_spans(matching_statistics: Iterable[int], min_words: int) -> list[tuple[int, int]]:
+    """The maximal matches of ``min_words`` or more, as ``[start, end)``. They may overlap."""
+    ends = {
+        end - matched: end
+        for end, matched in enumerate(matching_statistics, 1)
+        if matched >= min_words
+    }
+    return list(ends.items())
