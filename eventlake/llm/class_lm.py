@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import batches
@@ -129,8 +129,8 @@ def fit(
     return ClassModel(word_counts, int(tokens.sum()), int(distinct.sum()), smoothing, tables)
 
 
-def score(documents: DataFrame, model: ClassModel, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep``, by default all, and how likely each whole ``text`` is.
+def score(documents: DataFrame, model: ClassModel) -> DataFrame:
+    """Add how likely each whole ``text`` is.
 
     ``score`` is the log10 probability and ``perplexity`` its inverse per token. ``base_score`` is
     that of an add-one unigram model, for comparison. Of the ``n_tokens``, ``n_known`` occurred in
@@ -164,8 +164,7 @@ def score(documents: DataFrame, model: ClassModel, keep: list[str] | None = None
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
-    scored = attach(documents, key, stored(scores))
-    return scored if keep is None else scored.select(*keep, *scores.columns[1:])
+    return attach(documents, key, stored(scores))
 
 
 def _tokenized(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -201,7 +200,7 @@ def _lexicon(word_counts: DataFrame, own_units: int, pooled_units: int, size: in
 
 def _count_at_rank(word_counts: DataFrame, rank: int) -> int:
     """A power of two that at least ``rank`` words reach, or 1."""
-    octave: Column = F.floor(F.log2("count")).alias("octave")
+    octave = F.floor(F.log2("count")).alias("octave")
     reached = 0
     for power, words in sorted(word_counts.groupBy(octave).count().collect(), reverse=True):
         reached += words

@@ -16,10 +16,10 @@ from eventlake.llm.batches import Batches, Columns
 
 MAX_SWEEPS = 12
 MOVING_SHARE = 0.6
-WORDS_AT_ONCE = 128
+WORDS_AT_ONCE = 32
 
-# Sweeps end when one gains less than this, in nats per token.
-TOLERANCE = 1e-3
+# Sweeps end when all possible moves together promise less than this, in nats per token.
+TOLERANCE = 2e-3
 
 NEIGHBOUR_SCHEMA = "word int, side int, neighbours array<int>, counts array<long>"
 FOLLOWERS, PREDECESSORS = 0, 1
@@ -39,22 +39,33 @@ def exchange_classes(
         contexts, self_counts = _contexts(neighbours, assigned, classes)
         pairs = np.zeros((classes, classes))
         np.add.at(pairs, assigned, contexts[FOLLOWERS])
-        likelihood = _likelihood(pairs) / max(1.0, pairs.sum())
-        gain = likelihood - best_likelihood
-        if gain > 0:
+        likelihood = _likelihood(pairs)
+        if likelihood > best_likelihood:
             best, best_likelihood = assigned, likelihood
-        if gain < TOLERANCE or sweep == max_sweeps:
+        if sweep == max_sweeps:
+            break
+        preferred, gain = _best_moves(pairs, assigned, contexts, self_counts)
+        if gain <= TOLERANCE * pairs.sum():
             break
         # If all words moved at once, neighbours would keep swapping places.
-        moving = np.flatnonzero((random.random(words) < MOVING_SHARE) & contexts.any(axis=(0, 2)))
-        moving, assigned = moving[moving > 0], assigned.copy()
-        for start in range(0, len(moving), WORDS_AT_ONCE):
-            chunk = moving[start : start + WORDS_AT_ONCE]
-            gains = move_gains(pairs, assigned[chunk], *contexts[:, chunk], self_counts[chunk])
-            assigned[chunk] = gains[:, 1:].argmax(axis=1) + 1
+        assigned = np.where(random.random(words) < MOVING_SHARE, preferred, assigned)
     return best
 
 
+def _best_moves(
+    pairs: np.ndarray, assigned: np.ndarray, contexts: np.ndarray, self_counts: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The best class of each word if it alone moves, and the sum of what those moves gain."""
+    preferred, total = assigned.copy(), 0.0
+    movable = np.flatnonzero(contexts[:, 1:].any(axis=(0, 2))) + 1
+    for start in range(0, len(movable), WORDS_AT_ONCE):
+        chunk = movable[start : start + WORDS_AT_ONCE]
+        gains = move_gains(pairs, assigned[chunk], *contexts[:, chunk], self_counts[chunk])
+        preferred[chunk] = gains[:, 1:].argmax(axis=1) + 1
+        total += (gains[:, 1:].max(axis=1) - gains[np.arange(len(chunk)), assigned[chunk]]).sum()
+    return preferred, total
+
+
 def move_gains(
     pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, twice: np.ndarray
 ) -> np.ndarray:
