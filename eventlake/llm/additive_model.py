@@ -113,8 +113,9 @@ def _histograms(
 
 
 def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of each cell under the greedy tree of axis-parallel cuts."""
-    cuts = [_best_cut(slope, curvature, axis) for axis in range(slope.ndim) if depth]
+    """The Newton step of each cell under a tree of axis-parallel cuts."""
+    axes = [axis for axis, bins in enumerate(slope.shape) if depth and bins > 1]
+    cuts = [_best_cut(slope, curvature, axis, look_ahead=depth > 1) for axis in axes]
     gain, axis, at = max(cuts, default=(0.0, 0, 0))
     if gain <= 0:
         return np.full(slope.shape, slope.sum() / (curvature.sum() + LEAF_DAMPING))
@@ -122,12 +123,25 @@ def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([_tree(*half, depth - 1) for half in halves], axis)
 
 
-def _best_cut(slope: np.ndarray, curvature: np.ndarray, axis: int) -> tuple[float, int, int]:
-    others = tuple(other for other in range(slope.ndim) if other != axis)
-    slopes, curvatures = slope.sum(others).cumsum(), curvature.sum(others).cumsum()
-    below = slopes**2 / (curvatures + LEAF_DAMPING)
-    above = (slopes[-1] - slopes) ** 2 / (curvatures[-1] - curvatures + LEAF_DAMPING)
-    gains = below + above - below[-1]
+def _best_cut(
+    slope: np.ndarray, curvature: np.ndarray, axis: int, look_ahead: bool
+) -> tuple[float, int, int]:
+    """The gain, axis and place of the best cut across ``axis``.
+
+    A pure interaction gains nothing from its first cut. So with ``look_ahead``, each half is valued
+    as if it were cut once more across the other axis.
+    """
+    sums = np.stack([np.moveaxis(values, axis, 0) for values in (slope, curvature)])
+    sums = sums.reshape(2, slope.shape[axis], -1).cumsum(axis=1).cumsum(axis=2)
+    sums = sums if look_ahead else sums[..., -1:]
+
+    def leaf(part: np.ndarray) -> np.ndarray:
+        return part[0] ** 2 / (part[1] + LEAF_DAMPING)
+
+    def half(part: np.ndarray) -> np.ndarray:
+        return (leaf(part) + leaf(part[..., -1:] - part)).max(axis=1)
+
+    gains = half(sums[:, :-1]) + half(sums[:, -1:] - sums[:, :-1]) - leaf(sums[:, -1, -1])
     return float(gains.max()), axis, int(gains.argmax()) + 1
 
 
