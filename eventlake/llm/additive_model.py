@@ -96,7 +96,8 @@ def _boost(
     cells = [term.cells(values) for term in terms]
     for _ in range(rounds):
         for term, own_cells in zip(terms, cells):
-            step = LEARNING_RATE * _tree(*_histograms(term, own_cells, labels, log_odds), TREE_DEPTH)
+            slope, curvature = _histograms(term, own_cells, labels, log_odds)
+            step = LEARNING_RATE * _tree(slope, curvature, TREE_DEPTH)
             term.table[...] += step
             log_odds += step.take(own_cells)
 

@@ -72,7 +72,8 @@ def encode(
         each = [codec.encode(text.decode(errors="replace")) for text in batches.utf8_texts(texts)]
         lengths = np.array([len(ids) for ids in each]) // ID_TYPE.itemsize
         lists = batches.list_array(np.frombuffer(b"".join(each), "<i4"), lengths)
-        return [each if packed else lists, lengths, *([codec.decode(lists)] if decode_again else [])]
+        columns = [each if packed else lists, lengths]
+        return [*columns, codec.decode(lists)] if decode_again else columns
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     added += ", decoded binary" if decode_again else ""

@@ -64,7 +64,7 @@ class Lexicon:
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and its count or -1 if it is not among the most frequent."""
         place = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
-        endings = pc.binary_slice(words, -ENDING_BYTES, BROADCAST_WORD_BYTES << 24).dictionary_encode()
+        endings = pc.binary_slice(pc.binary_reverse(words), 0, ENDING_BYTES).dictionary_encode()
         hashes = np.array([zlib.crc32(ending) for ending in endings.dictionary.to_pylist()], int)
         pool = self.own_units + hashes[endings.indices.to_numpy()] % self.pooled_units
         has_own_unit = (place >= 0) & (place < self.own_units)
@@ -143,7 +143,8 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     score_frequent = partial(_score_batches, shared, model.smoothing)
     texts = documents.select(key.alias("key"), "text")
     partly = stored(batches.map_batches(texts, score_frequent, schema).dropDuplicates(["key"]))
-    others = lookup(partly.select("key", F.explode("other_words").alias("word")), model.word_counts, ["word"], "left")
+    other_words = partly.select("key", F.explode("other_words").alias("word"))
+    others = lookup(other_words, model.word_counts, ["word"], "left")
     count = F.coalesce("count", F.lit(0))
     parts = partly.drop("other_words").union(
         others.select(
@@ -168,7 +169,7 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _tokenized(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, each token of the texts as an index into those, and the texts' lengths."""
+    """The distinct tokens, all tokens as indices into those, and each text's length."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " ")
     pieces = pc.ascii_split_whitespace(spaced)
     flat, ends = pieces.flatten().cast(pa.binary()), np.cumsum(pieces.value_lengths().to_numpy())
@@ -313,7 +314,7 @@ def _class_ngrams(
 
 
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis; a history backs off by its number of distinct followers."""
+    """Probabilities along the last axis; histories with many followers back off more."""
     lower = _witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
     followers = np.maximum(1, np.count_nonzero(counts, axis=-1, keepdims=True))
     return (counts + followers * lower) / (counts.sum(axis=-1, keepdims=True) + followers)

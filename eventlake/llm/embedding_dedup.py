@@ -39,7 +39,7 @@ def near_duplicates(
     within: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to each row with a ``vec_id`` and ``embedding``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id`` and ``embedding``.
 
     Rows link if their cosine is ``min_cosine`` or more and the columns ``within`` are equal and not
     null. ``n_links`` counts the other rows linked directly, repeated rows included. The component
@@ -53,7 +53,7 @@ def near_duplicates(
     takes_part = is_usable_vector("embedding")
     for name in ("vec_id", *within):
         takes_part &= F.col(name).isNotNull()
-    group = F.struct(F.size("embedding").alias("dimensions"), F.struct(F.lit(0), *within).alias("of"))
+    group = F.struct(F.size("embedding"), *[F.col(name) for name in within])
     rows = vectors.select(
         F.struct("*").alias("row"), "vec_id", "embedding", F.when(takes_part, group).alias("group")
     )
@@ -70,11 +70,13 @@ def near_duplicates(
     facts = sequence.join(nodes.drop("first_id", "label"), "node").join(linked, "node", "left")
     n_links = F.coalesce("linked", F.lit(0)) + F.col("copies") - 1
     facts = facts.select("group", "embedding", n_links.alias("n_links"), "component_id")
-    result = lookup(rows, facts, ["group", "embedding"], "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "vec_id")}
+    result = (
+        lookup(rows, facts, ["group", "embedding"], "left")
+        .withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
-    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return unpacked(result.withColumn("kept", kept), "n_links", "component_id", "kept")
+    return unpacked(result, "n_links", "component_id", "kept")
 
 
 def principal_axes(vectors: DataFrame, count: int = GRID_DIMENSIONS) -> np.ndarray:
@@ -84,11 +86,13 @@ def principal_axes(vectors: DataFrame, count: int = GRID_DIMENSIONS) -> np.ndarr
     def second_moments(rows: Batches) -> Iterator[Columns]:
         moments = np.zeros((size + 1, size + 1))
         for batch in rows:
-            extended = np.column_stack([_unit_rows(batch["embedding"], size), np.ones(batch.num_rows)])
+            unit = _unit_rows(batch["embedding"], size)
+            extended = np.column_stack([unit, np.ones(len(unit))])
             moments += extended.T @ extended
         yield np.flatnonzero(moments), moments[moments != 0]
 
-    parts = batches.map_batches(vectors.select("embedding"), second_moments, "cell long, sum double")
+    embeddings = vectors.select("embedding")
+    parts = batches.map_batches(embeddings, second_moments, "cell long, sum double")
     table = parts.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
     moments = np.zeros((size + 1, size + 1))
     moments.flat[table["cell"].to_numpy()] = table["sum"].to_numpy()
@@ -99,13 +103,14 @@ def principal_axes(vectors: DataFrame, count: int = GRID_DIMENSIONS) -> np.ndarr
 
 def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     rows = np.zeros((len(vectors), size))
-    rows[np.arange(size) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    is_given = np.arange(size) < vectors.value_lengths().to_numpy()[:, None]
+    rows[is_given] = vectors.flatten().to_numpy()
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _in_grid_order(distinct: DataFrame, epsilon: float, block_rows: int) -> DataFrame:
-    """Add a unique ``node``, the projected ``point``, and the ``place`` and ``block`` in its group."""
+    """Add a unique ``node``, its projected ``point`` and its ``place`` and ``block``."""
     axes = principal_axes(distinct)
 
     def project(vectors: pa.Array) -> Columns:
@@ -122,12 +127,13 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, block_rows: int) -> Data
 def _join_blocks(sequence: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
     """For each node and pair of blocks: the rows ``linked`` to it, and the ``root`` it reaches."""
     member = F.struct("place", "node", "copies", "point", "embedding")
-    blocks = sequence.groupBy("group", "block").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    in_order = F.sort_array(F.collect_list(member)).alias("members")
+    blocks = sequence.groupBy("group", "block").agg(in_order)
     pairs = _near_blocks(sequence, epsilon)
     for side in ("left", "right"):
-        members = blocks.select("group", F.col("block").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = lookup(pairs, members, ["group", side])
-    dealt = pairs.select((F.col("left") == F.col("right")).alias("same"), "left_members", "right_members")
+        pairs = lookup(pairs, blocks.toDF("group", side, f"{side}_members"), ["group", side])
+    is_same = (F.col("left") == F.col("right")).alias("same")
+    dealt = pairs.select(is_same, "left_members", "right_members")
     join = partial(_join_block_pairs, min_cosine, epsilon)
     return batches.map_batches(dealt, join, "node long, linked long, root long")
 

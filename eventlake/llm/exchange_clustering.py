@@ -69,7 +69,7 @@ def _best_moves(
 def move_gains(
     pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, twice: np.ndarray
 ) -> np.ndarray:
-    """For each word and class, the log-likelihood that the word adds there once it has left ``own``.
+    """For each word and class, the log-likelihood that it adds there once it has left ``own``.
 
     ``pairs`` counts class bigrams. ``after`` and ``before`` count each word's neighbours by class,
     and ``twice`` how often it follows itself.
@@ -83,7 +83,7 @@ def move_gains(
     rest[word, own, :] -= after
     rest[word, :, own] -= before
     rest[word, own, own] -= twice
-    firsts, seconds = np.tile(pairs.sum(axis=1), (len(own), 1)), np.tile(pairs.sum(axis=0), (len(own), 1))
+    firsts, seconds = (np.tile(pairs.sum(axis=axis), (len(own), 1)) for axis in (1, 0))
     firsts[word, own] -= after_total[:, 0]
     seconds[word, own] -= before_total[:, 0]
     base, within = _n_log_n(rest), rest[:, diagonal, diagonal]

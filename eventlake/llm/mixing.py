@@ -78,8 +78,8 @@ def schedule(
         }
     )
     end = _first_dry_slot(documents, sources, turns, block_rows)
-    position = F.col("slot") * block_rows + F.col("place") % block_rows
-    return unpacked(timed.withColumn("position", F.when(F.col("slot") < end, position)), *ADDED_COLUMNS)
+    position = F.when(F.col("slot") < end, F.col("slot") * block_rows + F.col("place") % block_rows)
+    return unpacked(timed.withColumn("position", position), *ADDED_COLUMNS)
 
 
 def mix(documents: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
@@ -109,7 +109,7 @@ def _whole_shares(weights: Weights) -> dict[str | None, int]:
     """The weights as small whole numbers that add up to at most ``MAX_PERIOD``, by name."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights cannot be negative.")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
+    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
     exact = [Fraction(str(weights[name])) for name in names]
     total = sum(exact)
     period = min(MAX_PERIOD, math.lcm(*[(weight / total).denominator for weight in exact]))

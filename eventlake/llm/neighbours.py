@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlake.llm import batches
 from eventlake.llm.frames import is_usable_vector, stored
@@ -68,7 +69,7 @@ def nearest_neighbours(
 
     by_block = dealt(queries, _each_of(shards), _one_of(blocks)).groupBy(*unit)
     by_shard = dealt(candidates, _one_of(shards), _each_of(blocks)).groupBy(*unit)
-    found = by_block.cogroup(by_shard).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = by_block.cogroup(by_shard).applyInArrow(search, from_arrow_schema(FOUND_SCHEMA))
     best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

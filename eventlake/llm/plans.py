@@ -98,7 +98,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: allow or block, by ``URL_RULES`` or else by what its host's pages are like."""
     pages = read_table(spark, data_dir, "pages")
     outcomes = url_reputation.content_outcomes(pages)
-    return url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
+    judged = url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES)
+    return judged.drop("url")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

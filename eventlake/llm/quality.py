@@ -42,7 +42,9 @@ FEATURES = (
     *[f"{name}_share" for name in BYTE_CLASSES],
 )
 
-_CLASS_MEMBERS = np.array([[code in members for members in BYTE_CLASSES.values()] for code in range(256)], float)
+_CLASS_MEMBERS = np.array(
+    [[code in members for members in BYTE_CLASSES.values()] for code in range(256)], float
+)
 
 
 def text_features(text: bytes) -> list[float]:
@@ -87,7 +89,8 @@ def fit(
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     keyed = labelled.select(F.xxhash64("doc_id", digest("text")).alias("key"), "label", "text")
-    measured = batches.map_batches(keyed, _measure, "key long, label double, features array<double>")
+    schema = "key long, label double, features array<double>"
+    measured = batches.map_batches(keyed, _measure, schema)
     table = measured.distinct().orderBy("key").limit(max_training_rows).toArrow()
     values = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(values, table["label"].to_numpy())
@@ -100,7 +103,9 @@ def with_scores(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     )
 
 
-def keep_good(documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score ``threshold`` or more, unchanged."""
 
     def keep(rows: Batches) -> Iterator[Columns]:

@@ -33,7 +33,8 @@ def shuffle_into_shards(
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
     total_rows, total_bytes = documents.agg(F.count("*"), F.sum(size)).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
-    scattered = with_lots(documents, seed).withColumn("bucket", F.pmod("lot", F.lit(buckets)).cast("int"))
+    bucket = F.pmod("lot", F.lit(buckets)).cast("int")
+    scattered = with_lots(documents, seed).withColumn("bucket", bucket)
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = stored(scattered.groupBy("bucket").count().select("bucket", before.alias("offset")))
     # Spark's shuffle is Fisher-Yates, seeded by partition. One bucket per partition, sorted by lot

@@ -47,7 +47,9 @@ BROADCAST_PASSAGES = 2_048
 BROADCAST_PASSAGE_BYTES = 1_024
 
 SPAN_SCHEMA = "passage binary, start int, end int"
-RESULT_COLUMNS = "text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
+RESULT_COLUMNS = (
+    "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
+)
 
 
 def remove_repeats(
@@ -88,7 +90,8 @@ def _routes(texts: DataFrame, min_words: int, hot_anchor_runs: int) -> DataFrame
     stretch = F.shiftleft(F.shiftright("owner", 16), 16) + F.floor(F.col("start") / HOME_WORDS)
     anchors = (
         runs.groupBy("anchor")
-        .agg(F.count("*").alias("runs"), F.max("recurs").alias("recurs"), F.min(stretch).alias("home"))
+        .agg(F.count("*"), F.max("recurs"), F.min(stretch))
+        .toDF("anchor", "runs", "recurs", "home")
         .where((F.col("runs") > 1) | F.col("recurs"))
         .select("anchor", F.when(F.col("runs") <= hot_anchor_runs, F.col("home")).alias("home"))
     )
@@ -240,16 +243,18 @@ def _stream(automaton: Broadcast, min_words: int, passages: Batches) -> Iterator
 def _count_windows(runs: DataFrame, min_words: int) -> DataFrame:
     """The windows that occur twice in those ``runs`` whose anchor does."""
     anchors = runs.groupBy("anchor").agg((F.max("recurs") | (F.sum("copies") > 1)).alias("recurs"))
-    suspects = lookup(runs, stored(anchors.where("recurs").select("anchor")), ["anchor"], "left_semi")
+    recurring = stored(anchors.where("recurs").select("anchor"))
     words, start = F.col("words"), F.col("start") + F.col("offset")
+    window = F.array_join(F.slice(words, F.col("offset") + 1, min_words), " ")
     windows = stored(
-        suspects.withColumn("words", F.split(words.cast("string"), " "))
+        lookup(runs, recurring, ["anchor"], "left_semi")
+        .withColumn("words", F.split(words.cast("string"), " "))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(words) - min_words)))
         .select(
             "passage",
             start.alias("start"),
             (start + min_words).alias("end"),
-            digest(F.array_join(F.slice(words, F.col("offset") + 1, min_words), " ")).alias("window"),
+            digest(window).alias("window"),
             "copies",
         )
     )

@@ -146,7 +146,7 @@ def judge_urls(
 
 
 def _ancestors(long_suffixes: Sequence[str]) -> dict[str, Column]:
-    """A host's registered domain and suffix, without user and port. An address is its own domain."""
+    """The registered domain and suffix, without user and port. An IP address is its own domain."""
     name = F.regexp_replace("host", r"(?s)\A.*@|\.?(:\d*)?\z", "")
     is_address = name.rlike(r"\A([\d.]+|\[.*\])\z")
     is_long = F.substring_index(name, ".", -2).isin(*long_suffixes)
