@@ -2,35 +2,40 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from eventlake import events
 from eventlake.functions import text
 from eventlake.functions.totals import total
-from eventlake.operators.json_lines import with_parsed
+from eventlake.operators.json_lines import parse_valid, with_computed_once, with_parsed
+
+_COMMIT = "sha string, message string, distinct boolean"
 
 
 def push_commits(lines: DataFrame) -> DataFrame:
     """One row for each element of a push's commit list, numbered from 1 within its ``line_id``."""
-    # Elements are taken as they come, so that one which is no object cannot spoil the list.
-    payload = StructType().add("commits", ArrayType(VariantType()))
+    # Each element is parsed on its own, so that an odd one cannot spoil the list.
+    payload = StructType().add("commits", ArrayType(StringType()))
     schema = events.raw_schema(["event_id", "event_type", "repository_id"]).add("payload", payload)
     parsed = with_parsed(lines.where(events.may_be_of_types(events.PUSH)), schema, "event")
     pushes = parsed.where(F.col("event.type") == events.PUSH)
-    listed = pushes.select(
+    listed = with_computed_once(pushes, "texts", _text_elements()).select(
         "line_id",
         F.col("event.id").alias("event_id"),
         F.col("event.repo.id").alias("repository_id"),
-        F.posexplode("event.payload.commits").alias("position", "commit"),
+        "texts",
+        F.posexplode("event.payload.commits").alias("position", "element"),
     )
-    return listed.select(
+    is_object = F.col("element").startswith("{") & ~F.get("texts", "position").eqNullSafe(True)
+    commit = F.when(is_object, parse_valid("element", _COMMIT))
+    return with_computed_once(listed, "commit", commit).select(
         "line_id",
         (F.col("position") + 1).alias("commit_no"),
         "event_id",
         "repository_id",
-        F.try_variant_get("commit", "$.sha", "string").alias("sha"),
-        F.try_variant_get("commit", "$.message", "string").alias("message"),
-        _json_boolean(F.try_variant_get("commit", "$.distinct", "variant")).alias("is_distinct"),
+        "commit.sha",
+        "commit.message",
+        F.col("commit.distinct").alias("is_distinct"),
     )
 
 
@@ -58,6 +63,8 @@ def message_stats(commits: DataFrame) -> DataFrame:
     )
 
 
-def _json_boolean(value: Column) -> Column:
-    """True or false only for those JSON literals; a cast would also accept ``1`` and ``"yes"``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+def _text_elements() -> Column:
+    """Which commits are JSON texts, for the few lines in which one could pass for an object."""
+    elements = parse_valid("line", "payload struct<commits: array<variant>>")["payload"]["commits"]
+    are_texts = F.transform(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    return F.when(F.col("line").rlike(r'''[\[,]\s*"(\{|\\u007[bB])'''), are_texts)

@@ -1,45 +1,68 @@
 """Strict parsing of one JSON object per line."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
+_UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "complaint",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
+# The names in the envelope. No line can contain them, so none can pass for a part of it.
+_SECRET = uuid.uuid4().hex[:12]
+_ITEMS, _LAST, _CLOSED, _COMPLAINT = (f"{letter}{_SECRET}" for letter in "ilcx")
+
+# The parser's one limit that no option lifts. No schema has such a name, so it is blanked instead.
+_LONGEST_NAME = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING, _SHORT_STRING = f'"{_CHARACTER}*+"', f'"{_CHARACTER}{{0,8000}}+"'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*:))*+){_STRING}'
+
 
 def with_parsed(lines: DataFrame, schema: StructType, name: str, text: str = "line") -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is one complete JSON object.
 
     A value of the wrong type is null and leaves its neighbours intact. ``suspect`` is true for
-    lines with such a value and for broken lines.
+    lines with such a value and for broken lines. No length or depth makes a line broken.
 
     Spark's JSON reader accepts lists of objects and ignores whatever follows the first value, which
-    lets two glued lines pass for one. Parsing each line inside an envelope rules out both.
+    lets two glued lines pass for one. So each line is parsed inside an envelope: a list in which it
+    must be the only element before a closing marker.
     """
-    envelope = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
+    opening, closing = f'{{"{_ITEMS}":[', f',{{"{_LAST}":true}}],"{_CLOSED}":true}}'
+    envelope = F.concat(F.lit(opening), _with_short_names(F.col(text)), F.lit(closing))
+    item = StructType([*schema, StructField(_LAST, BooleanType())])
     contents = (
-        StructType()
-        .add("items", ArrayType(schema))
-        .add("closed", "boolean")
-        .add("complaint", "string")
+        StructType().add(_ITEMS, ArrayType(item)).add(_CLOSED, "boolean").add(_COMPLAINT, "string")
     )
+    options = _OPTIONS | {"columnNameOfCorruptRecord": _COMPLAINT}
     parsed = F.col("_envelope")
-    suspect = parsed["complaint"].isNotNull()
+    items, suspect = parsed[_ITEMS], parsed[_COMPLAINT].isNotNull()
     # A complaint means a mistyped value or broken syntax. A parse without types tells them apart.
-    valid_syntax = ~suspect | F.from_json(envelope, "closed boolean", _OPTIONS)["closed"]
-    is_object = parsed["closed"] & (F.array_size(parsed["items"]) == 1) & valid_syntax
+    valid_syntax = ~suspect | F.from_json(envelope, f"{_CLOSED} boolean", _OPTIONS)[_CLOSED]
+    is_alone = (F.array_size(items) == 2) & F.get(items, 1)[_LAST]
+    value = F.when(parsed[_CLOSED] & is_alone & valid_syntax, F.get(items, 0).dropFields(_LAST))
     return (
-        with_computed_once(lines, "_envelope", F.from_json(envelope, contents, _OPTIONS))
-        .withColumns({name: F.when(is_object, F.get(parsed["items"], 0)), "suspect": suspect})
+        with_computed_once(lines, "_envelope", F.from_json(envelope, contents, options))
+        .withColumns({name: value, "suspect": suspect})
         .drop("_envelope")
     )
 
 
+def parse_valid(text: Column | str, schema: StructType | str) -> Column:
+    """Another reading of JSON that ``with_parsed`` has accepted, equally free of size limits."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.from_json(_with_short_names(column), schema, _OPTIONS)
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value.
 
@@ -47,3 +70,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator, while filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _with_short_names(text: Column) -> Column:
+    is_long = F.octet_length(text) > _LONGEST_NAME
+    return F.when(is_long, F.regexp_replace(text, _UP_TO_LONG_NAME, '$1""')).otherwise(text)

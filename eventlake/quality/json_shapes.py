@@ -1,6 +1,7 @@
 """The per-line helper of ``quality.schemas``: which paths and kinds of value a JSON text holds."""
 
 import json
+import json.scanner
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -30,18 +31,16 @@ def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         {"steps": pa.list_(pa.string()), "kinds": pa.list_(pa.string()), "lines": pa.int64()}
     )
-    decoder = json.JSONDecoder(parse_constant=_refuse)
+    decoder = _decoder()
     for batch in batches:
         counts = Counter()
         for line in batch.column(0).to_pylist():
-            found = {}
             try:
-                value = decoder.decode(line or "")
-                if isinstance(value, dict):
-                    _visit(value, (), found)
-            except (ValueError, RecursionError):
+                value = _decode(decoder, line or "")
+            except json.JSONDecodeError:
                 continue
-            counts.update(found.items())
+            if isinstance(value, dict):
+                counts.update(_kinds_by_path(value).items())
         rows = [
             {"steps": [_encodable(step) for step in steps], "kinds": sorted(kinds), "lines": lines}
             for (steps, kinds), lines in counts.items()
@@ -50,23 +49,47 @@ def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _visit(value: Any, steps: tuple[str, ...], found: dict) -> None:
-    kind = _KINDS[type(value)]
-    if kind == "object":
-        for name, child in value.items():
-            _visit(child, (*steps, "." + name), found)
-    elif kind == "list":
-        for child in value:
-            _visit(child, (*steps, "[]"), found)
-    elif kind == "integer" and not -(2**63) <= value < 2**63:
-        kind = HUGE_INTEGER
-    seen = found.get(steps, ())
-    if kind not in seen:
-        found[steps] = (*seen, kind)
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=_bounded_integer, parse_constant=_refuse)
+
+
+def _decode(decoder: json.JSONDecoder, line: str) -> Any:
+    """Decode at any depth. The fast scanner has a fixed stack; the one in Python needs none."""
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        patient, limit = _decoder(), sys.getrecursionlimit()
+        patient.scan_once = json.scanner.py_make_scanner(patient)
+        sys.setrecursionlimit(limit + 2 * (line.count("{") + line.count("[")))
+        try:
+            return patient.decode(line)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
+def _kinds_by_path(root: dict) -> dict[tuple[str, ...], tuple[str, ...]]:
+    found, waiting = {}, [((), root)]
+    for steps, value in waiting:
+        kind = _KINDS[type(value)]
+        if kind == "object":
+            waiting += [((*steps, "." + name), child) for name, child in value.items()]
+        elif kind == "list":
+            waiting += [((*steps, "[]"), child) for child in value]
+        elif kind == "integer" and not -(2**63) <= value < 2**63:
+            kind = HUGE_INTEGER
+        seen = found.get(steps, ())
+        if kind not in seen:
+            found[steps] = (*seen, kind)
+    return found
+
+
+def _bounded_integer(digits: str) -> int:
+    """Enough of a number to see if it has 64 bits. Python refuses to convert very long ones."""
+    return int(digits[:24])
 
 
 def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
+    raise json.JSONDecodeError(f"{constant} is not JSON", constant, 0)
 
 
 def _encodable(step: str) -> str:

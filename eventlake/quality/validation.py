@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 from eventlake import events
 from eventlake.functions import times
 from eventlake.jobs.maintenance import CountMismatch
-from eventlake.operators.json_lines import with_parsed
+from eventlake.operators.json_lines import parse_valid, with_parsed
 from eventlake.operators.nested import nested_schema
 from eventlake.scratch import cached
 from eventlake.sources import archives
@@ -32,7 +32,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     event = F.col("event")
     # A number that did not parse is null like an absent one. Reading it as text tells them apart.
-    as_text = F.from_json("line", nested_schema(dict.fromkeys(_NUMBER_PATHS, StringType())))
+    as_text = parse_valid("line", nested_schema(dict.fromkeys(_NUMBER_PATHS, StringType())))
     written = F.col("_numbers")
     lost_number = reduce(
         or_,
