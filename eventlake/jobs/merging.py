@@ -37,8 +37,18 @@ def reload_archives(table: Table, lines: DataFrame) -> None:
 
     Each row notes the ``archive_hour`` that delivered it, which ``lines`` must have. A late event
     thus joins its hour instead of replacing it, and events that an archive has lost disappear.
-    Lines of no known archive are left out.
+    Lines of no known archive are left out. A table with rows from other loads is refused, since
+    nothing tells which of them an archive should replace.
     """
+    table.recover()
+    untraced = table.read()
+    if "archive_hour" in untraced.columns:
+        untraced = untraced.where(F.isnull("archive_hour"))
+    if not untraced.isEmpty():
+        raise ValueError(
+            f"{table.name} has rows without an archive_hour, which reloading would double."
+            " Reload into a table of its own, or merge by event id with upsert_events."
+        )
     delivered = lines.where(F.isnotnull("archive_hour"))
     records = events.with_text_ids(events.curate_lines(delivered, keep=["archive_hour"]))
     # An archive without a single curated event still has to withdraw its old rows.

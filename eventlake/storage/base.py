@@ -46,6 +46,9 @@ class PartitionedStore(ABC):
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         """Write conforming rows as they are arranged."""
 
+    def check_writable(self) -> None:
+        """Raise if batch jobs must leave this store alone."""
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which ``rows`` fall."""
         return list(partitions.row_counts(rows, self._required_keys()))
@@ -76,6 +79,7 @@ class PartitionedStore(ABC):
         before the note changes nothing; after it, ``recover`` finishes the work. Call ``recover``
         before reading the rows to change. A change that is named by ``step`` is made only once.
         """
+        self.check_writable()
         if self._pending():
             raise RuntimeError(f"{self.folder} has an unfinished rewrite; call recover() first.")
         if not changed or (step and self.has_applied(step)):
@@ -107,6 +111,7 @@ class PartitionedStore(ABC):
         return keys
 
     def _load(self, rows: DataFrame, keys: Sequence[str], overwrite: bool) -> None:
+        self.check_writable()
         self.recover()
         with settings(rows.sparkSession, WRITE_SETTINGS):
             self._write(partitions.spread(self.conform(rows), keys), overwrite)

@@ -42,6 +42,17 @@ class Dataset(PartitionedStore):
             reader = reader.option("basePath", self.folder)
         return reader.parquet(*present).select(self.schema.names)
 
+    def is_streamed(self) -> bool:
+        """Whether a stream logs its files here. Readers then see those files and no others."""
+        return files.exists(self.spark, files.join(self.folder, "_spark_metadata"))
+
+    def check_writable(self) -> None:
+        if self.is_streamed():
+            raise ValueError(
+                f"A stream writes to {self.folder}; readers would miss what a batch job changes."
+                " Copy its rows to a table with migrate and maintain them there."
+            )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         unknown = columns.new_columns(self.schema, rows.schema, self._keys)
         if unknown:

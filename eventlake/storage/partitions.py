@@ -54,8 +54,15 @@ def row_counts(rows: DataFrame, keys: Sequence[str]) -> dict[Partition, int]:
 
 def within(keys: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """True for rows of ``partitions``. It reads only the keys, so scans skip other folders."""
-    labels = ", ".join(quoted(_label_text(partition)) for partition in partitions)
-    return F.expr(f"{_label(keys)} IN ({labels})") if labels else F.lit(False)
+    partitions = list(partitions)
+    if not partitions:
+        return F.lit(False)
+    conditions = [f"{_label(keys)} IN ({_listed(map(_label_text, partitions))})"]
+    # Implied by the above, but plain enough for a metastore to prune by.
+    for key, values in zip(keys, zip(*partitions)):
+        if all(value and value.isdecimal() for value in values):
+            conditions.append(f"`{key}` IN ({_listed(sorted(set(values)))})")
+    return F.expr(" AND ".join(conditions))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +99,10 @@ def covering_prefixes(
     return sorted(shortest, key=_label_text)
 
 
+def _listed(values: Iterable[str]) -> str:
+    return ", ".join(map(quoted, values))
+
+
 def _prefixes(partition: Partition) -> list[Partition]:
     return [partition[:length] for length in range(1, len(partition) + 1)]
 

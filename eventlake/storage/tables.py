@@ -88,6 +88,7 @@ class Table(DroppingStore):
         self.spark = spark
         self.name = name
         self.folder = folder
+        self._known: Definition | None = None
 
     def in_session(self, spark: SparkSession) -> Table:
         """The same table for another session of this application, such as a stream's."""
@@ -99,13 +100,17 @@ class Table(DroppingStore):
 
     @property
     def definition(self) -> Definition:
-        """The current definition, read from storage."""
+        """The current definition. Saved ones never change, so each is read only once."""
+        known = self._known
+        if known and not files.exists(self.spark, self._definition_file(known.revision + 1)):
+            return known
         found = self._definition_files()
         if not found:
             raise LookupError(f"{self.name} has not been declared in {self.folder}.")
         stored = files.read_json(self.spark, found[-1])
         schema, keys = StructType.fromJson(stored["schema"]), tuple(stored["partition_keys"])
-        return Definition(**stored | {"schema": schema, "partition_keys": keys})
+        self._known = Definition(**stored | {"schema": schema, "partition_keys": keys})
+        return self._known
 
     @property
     def schema(self) -> StructType:
@@ -278,6 +283,7 @@ class Table(DroppingStore):
     def _save(self, definition: Definition) -> None:
         stored = vars(definition) | {"schema": definition.schema.jsonValue()}
         files.write_json(self.spark, self._definition_file(definition.revision), stored)
+        self._known = definition
 
     def _definition_file(self, revision: int) -> str:
         return files.join(self.folder, "definitions", f"{revision:08d}.json")

@@ -15,7 +15,7 @@ class CurateEvents(StreamJob):
     """Appends every curated event to the dataset in ``folder``.
 
     Spark's file sink logs the files of each finished batch, and readers of the folder see only
-    those. So this dataset must not be written by the batch jobs as well.
+    those. So the batch jobs refuse to write here, and this job refuses a folder that they filled.
     """
 
     fields = tuple(events.CURATED_FIELDS)
@@ -25,6 +25,8 @@ class CurateEvents(StreamJob):
         super().__init__(spark, self.dataset.folder)
 
     def writers(self, nested: DataFrame) -> Mapping[str, DataStreamWriter]:
+        if not self.dataset.is_streamed() and self.dataset.partitions():
+            raise ValueError(f"Streaming into {self.folder} would hide the rows that it holds.")
         records = partitions.spread(events.curate(nested), events.HOUR_KEYS)
         writer = records.writeStream.format("parquet").partitionBy(*events.HOUR_KEYS)
         return {"events": writer.option("path", self.folder)}
