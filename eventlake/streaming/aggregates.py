@@ -1,13 +1,13 @@
 """Running aggregates in Spark's state store, mirrored into tables.
 
-Each batch emits the full new value of the keys that it changed, so upserting a replayed batch
+Each batch emits the full new value of the keys that it changed, so storing a replayed batch again
 gives the same table.
 """
 
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,23 +15,24 @@ from eventlake import events
 from eventlake.analytics.repositories import CLOSED, state_changes
 from eventlake.functions import times
 from eventlake.functions.totals import latest
+from eventlake.operators.ranking import newest_rows
 from eventlake.storage import changes, files
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.tables import Table
 from eventlake.streaming.base import StreamJob, for_each_batch
 
-# Tables without a time of their own are cut by a hash. A batch rewrites each bucket in which a key
-# has changed, so a large table calls for a long trigger interval.
-BUCKETS = 16
+BATCHES_PER_MERGE = 24
 
 
 class MirroredAggregate(StreamJob):
-    """A streaming aggregate by ``key`` whose changes are upserted into a table."""
+    """A streaming aggregate by ``key`` whose changes are upserted into a partitioned table.
+
+    That suits keys which lead with a time, as a batch then reaches only a few partitions.
+    """
 
     columns: str
     key: tuple[str, ...]
     partition_key: str
-    withdrawn: str | None = None
 
     def __init__(self, table: Table) -> None:
         super().__init__(table.spark, table.folder)
@@ -47,13 +48,48 @@ class MirroredAggregate(StreamJob):
     def take(self, changed: DataFrame, _number: int) -> None:
         """Upsert the keys that a batch has changed."""
         table = self.table.in_session(changed.sparkSession)
-        changes.upsert(table, changed, self.key, self.withdrawn, rows_can_move=False)
+        changes.upsert(table, changed, self.key, rows_can_move=False)
 
     def result(self) -> DataFrame:
         self.table.refresh()
         return self.table.read().drop(self.partition_key)
 
 
+class LoggedAggregate(MirroredAggregate):
+    """A mirrored aggregate for keys that change anywhere, so that upserting would rewrite it all.
+
+    A batch stores just its changed keys, in a partition of its own, and a key's newest row counts.
+    One whose ``withdrawn`` column is true deletes the key. Now and then the partitions are merged.
+    """
+
+    partition_key = "batch"
+    withdrawn: str | None = None
+
+    def __init__(self, table: Table, batches_per_merge: int = BATCHES_PER_MERGE) -> None:
+        super().__init__(table)
+        self.batches_per_merge = batches_per_merge
+
+    def take(self, changed: DataFrame, number: int) -> None:
+        """Store the keys that a batch has changed."""
+        table = self.table.in_session(changed.sparkSession)
+        table.recover()
+        # Only earlier batches are merged, since this one may be replayed over its own partition.
+        earlier = [partition for partition in table.partitions() if int(partition[0]) < number]
+        if len(earlier) > self.batches_per_merge:
+            merged = self._current(table.read(earlier))
+            table.rewrite(earlier, merged.withColumn("batch", F.lit(number - 1).cast("bigint")))
+        table.overwrite_partitions(changed.withColumn("batch", F.lit(number).cast("bigint")))
+
+    def result(self) -> DataFrame:
+        self.table.refresh()
+        current = self._current(self.table.read()).drop("batch")
+        return current.drop(self.withdrawn) if self.withdrawn else current
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        newest = newest_rows(stored, self.key, "batch")
+        return newest.where(~F.col(self.withdrawn)) if self.withdrawn else newest
+
+
 class HourlyCounts(MirroredAggregate):
     """Events of each hour and curated type, with those that came too late counted apart.
 
@@ -97,7 +133,7 @@ class HourlyCounts(MirroredAggregate):
         return events.having(events.curate(nested, keep=["archive_hour"]), "created_at")
 
 
-class RepositoryTotals(MirroredAggregate):
+class RepositoryTotals(LoggedAggregate):
     """Each repository's events of the curated types, its last event and its newest name."""
 
     COUNTERS = {
@@ -112,10 +148,9 @@ class RepositoryTotals(MirroredAggregate):
     columns = (
         "repository_id bigint, repository_name string, "
         + "".join(f"{counter} bigint, " for counter in COUNTERS)
-        + "last_event timestamp, bucket int"
+        + "last_event timestamp, batch bigint"
     )
     key = ("repository_id",)
-    partition_key = "bucket"
 
     def aggregate(self, nested: DataFrame) -> DataFrame:
         flat = events.of_curated_types(events.flat_events(nested, self.fields))
@@ -130,11 +165,10 @@ class RepositoryTotals(MirroredAggregate):
                 ],
                 F.max("created_at").alias("last_event"),
             )
-            .withColumn("bucket", _bucket(*self.key))
         )
 
 
-class OpenPullRequests(MirroredAggregate):
+class OpenPullRequests(LoggedAggregate):
     """The pull requests whose latest event leaves them open.
 
     Closed ones leave the table but stay in the state, so that an opening which arrives after its
@@ -143,9 +177,10 @@ class OpenPullRequests(MirroredAggregate):
 
     fields = ("event_type", "created_at", "repository_id", "number", "action")
     only_types = (events.PULL_REQUEST,)
-    columns = "repository_id bigint, number bigint, open_since timestamp, bucket int"
+    columns = (
+        "repository_id bigint, number bigint, open_since timestamp, is_closed boolean, batch bigint"
+    )
     key = ("repository_id", "number")
-    partition_key = "bucket"
     withdrawn = "is_closed"
 
     def aggregate(self, nested: DataFrame) -> DataFrame:
@@ -157,9 +192,4 @@ class OpenPullRequests(MirroredAggregate):
                 F.max("created_at").alias("open_since"),
                 F.max(closed_at).eqNullSafe(F.max("created_at")).alias("is_closed"),
             )
-            .withColumn("bucket", _bucket(*self.key))
         )
-
-
-def _bucket(*key: str) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")

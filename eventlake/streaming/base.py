@@ -21,9 +21,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Gzip cannot be split. With this many tasks to parse a file, unpacking it is the longer part.
+# Gzip cannot be split, so a file beyond this size would keep one task parsing for long.
 LARGE_FILE = 32 * 2**20
-PARSING_TASKS = 16
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -38,8 +37,8 @@ def line_stream(
     """Each ``line`` of the gzip files that appear under ``folder``.
 
     ``archive_hour`` is the hour that delivered it, if the file's name or raw folder tells. The task
-    that unpacks a file of more than ``large_file`` bytes deals its lines out for others to parse.
-    The lines of smaller files are not shuffled.
+    that unpacks a file of more than ``large_file`` bytes deals its lines out in turn, to as many
+    tasks as the cluster has cores or shuffle partitions. Smaller files are not shuffled.
     """
     delivered = raw_zone.delivery_hour(F.col("_metadata.file_path")).alias("archive_hour")
     text = _watch(spark, files_per_batch).text(folder)
@@ -48,7 +47,8 @@ def line_stream(
         text.where(size).select(F.col("value").alias("line"), delivered)
         for size in (~is_large, is_large)
     )
-    return small.union(large.repartition(PARSING_TASKS, "line"))
+    width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return small.union(large.repartition(width))
 
 
 def parquet_stream(

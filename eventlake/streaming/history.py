@@ -15,19 +15,20 @@ from eventlake.operators.joins import lookup
 from eventlake.scratch import cached
 from eventlake.storage import changes, files
 from eventlake.storage.datasets import Dataset
-from eventlake.storage.partitions import Partition, within
+from eventlake.storage.partitions import Partition
 from eventlake.storage.tables import Table
 from eventlake.streaming.base import StreamJob, for_each_batch
 
 _QUARTER = 15 * times.MINUTE
 _PAIR = ["user_id", "repository_id"]
+_WINDOW = ["window_start", "repository_id"]
 
 
 class StarSurges(StreamJob):
     """Hour-long windows, one starting every quarter, in which many users starred a repository.
 
-    It remembers who starred what in which quarter. A batch adds to that and recounts the windows
-    that it reaches; counts only grow, so an alert is never taken back.
+    It remembers who starred what in which quarter. A batch adds to that, recounts just the windows
+    of its own stars and appends their alerts. Counts only grow, so the greatest one is current.
     """
 
     fields = ("event_type", "created_at", *_PAIR)
@@ -59,28 +60,28 @@ class StarSurges(StreamJob):
         return {"alerts": for_each_batch(starred, self.take)}
 
     def take(self, starred: DataFrame, _number: int) -> None:
-        """Remember a batch's stars and recount the windows that start in or just before them."""
-        touched = changes.append_new(self._stars, starred, starred.columns)
-        window = F.window("quarter", "60 minutes", "15 minutes")
-        self._alerts.overwrite_partitions(
-            self._stars.read(_around(touched, -1, 0, 1))
-            .groupBy(window.alias("window"), "repository_id")
-            .agg(F.count_distinct("user_id").alias("stars"))
-            .where(F.col("stars") >= self.at_least)
-            .select(F.col("window.start").alias("window_start"), "repository_id", "stars")
-            .withColumn("epoch_hour", times.slot_number("window_start", times.HOUR))
-            .where(within(["epoch_hour"], _around(touched, -1, 0)))
-        )
+        """Remember a batch's stars and recount the windows in which they fall."""
+        with cached(starred.distinct()) as batch:
+            touched = changes.append_new(self._stars, batch, batch.columns)
+            nearby = self._stars.read(_around(touched, -1, 0, 1))
+            reached = _in_windows(batch).select(*_WINDOW).distinct()
+            self._alerts.append(
+                lookup(_in_windows(nearby), reached, _WINDOW, "left_semi")
+                .groupBy(*_WINDOW)
+                .agg(F.count_distinct("user_id").alias("stars"))
+                .where(F.col("stars") >= self.at_least)
+                .withColumn("epoch_hour", times.slot_number("window_start", times.HOUR))
+            )
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("epoch_hour")
+        return self._alerts.read().groupBy(*_WINDOW).agg(F.max("stars").alias("stars"))
 
 
 class StarToFork(StreamJob):
     """Stars that the same user followed with a fork of the same repository within an hour.
 
     Either side may arrive first and however late, so all stars and forks are remembered. A batch
-    matches them up again around the days that it touches and appends the matches that are new.
+    joins its own stars to the stored forks of their days, and its forks to the stored stars.
     """
 
     fields = ("event_type", "created_at", *_PAIR)
@@ -111,22 +112,12 @@ class StarToFork(StreamJob):
 
     def take(self, batch: DataFrame, _number: int) -> None:
         """Remember a batch's stars and forks and append the matches that they complete."""
-        touched = changes.append_new(self._seen, batch, batch.columns)
-        nearby = self._seen.read(_around(touched, -1, 0, 1))
-        hour = times.slot_number("created_at", times.HOUR)
-        # With the hour in the join key, a star meets only the forks of two hours, not all of them.
-        starred = nearby.where(events.of_types(events.STAR)).select(
-            *_PAIR,
-            F.explode(F.array(hour, hour + 1)).alias("hour"),
-            F.col("created_at").alias("starred_at"),
-            "epoch_day",
-        )
-        forked = nearby.where(events.of_types(events.FORK)).select(
-            *_PAIR, hour.alias("hour"), F.col("created_at").alias("forked_at")
-        )
-        in_time = times.seconds_between("starred_at", "forked_at").between(0, times.HOUR)
-        matches = starred.join(forked, [*_PAIR, "hour"]).where(in_time).drop("hour")
-        changes.append_new(self._matches, matches, matches.columns)
+        with cached(batch.distinct()) as new:
+            touched = changes.append_new(self._seen, new, new.columns)
+            with_later_forks = _matches(new, self._seen.read(_around(touched, 0, 1)))
+            with_earlier_stars = _matches(self._seen.read(_around(touched, -1, 0)), new)
+            matches = with_later_forks.union(with_earlier_stars)
+            changes.append_new(self._matches, matches, matches.columns)
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("epoch_day")
@@ -202,6 +193,29 @@ class PushSessions(StreamJob):
         return list({*own, *table.partitions_of(reached)})
 
 
+def _in_windows(starred: DataFrame) -> DataFrame:
+    """Each star once for each of the four windows that hold its quarter."""
+    windows = starred.select(*_PAIR, F.window("quarter", "60 minutes", "15 minutes"))
+    return windows.select(*_PAIR, F.col("window.start").alias("window_start"))
+
+
+def _matches(with_stars: DataFrame, with_forks: DataFrame) -> DataFrame:
+    """The stars among the first events with the forks among the second that follow in time."""
+    hour = times.slot_number("created_at", times.HOUR)
+    # With the hour in the join key, a star meets only the forks of two hours, not all of them.
+    starred = with_stars.where(events.of_types(events.STAR)).select(
+        *_PAIR,
+        F.explode(F.array(hour, hour + 1)).alias("hour"),
+        F.col("created_at").alias("starred_at"),
+        "epoch_day",
+    )
+    forked = with_forks.where(events.of_types(events.FORK)).select(
+        *_PAIR, hour.alias("hour"), F.col("created_at").alias("forked_at")
+    )
+    in_time = times.seconds_between("starred_at", "forked_at").between(0, times.HOUR)
+    return starred.join(forked, [*_PAIR, "hour"]).where(in_time).drop("hour")
+
+
 def _summed(spans: DataFrame, group: Column) -> DataFrame:
     """One span for each repository and ``group``."""
     return (

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake import events
+from eventlake.session import settings
 from eventlake.streaming import aggregates, history
-from eventlake.streaming.base import PARSING_TASKS, StreamJob, line_stream
+from eventlake.streaming.base import StreamJob, line_stream
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
-from tests.builders import at, data_files, event, write_archive
+from tests.builders import at, data_files, event, frame, write_archive
 from tests.comparing import in_order, rows_of
 
 
@@ -48,16 +49,19 @@ def test_curating_neither_loses_nor_doubles(spark, tmp_path, feed):
     assert rows_of(job.result(), "event_id", "hour") == [("a", 0), ("a", 0), ("b", None)]
 
 
-def test_only_large_files_are_dealt_out_and_each_file_is_read_once(spark, tmp_path):
+@pytest.mark.parametrize("extra_tasks", [0, 30])
+def test_only_large_files_are_dealt_out_and_each_file_is_read_once(spark, tmp_path, extra_tasks):
     write_archive(tmp_path / "inbox", "2024-01-01-0.json.gz", ["a", "a"])
-    inbox = write_archive(tmp_path / "inbox", "2024-01-01-1.json.gz", map(str, range(1_000)))
-    lines = line_stream(spark, inbox, large_file=500).withColumn("task", F.spark_partition_id())
+    inbox = write_archive(tmp_path / "inbox", "2024-01-01-1.json.gz", ["the same line"] * 1_000)
+    tasks = spark.sparkContext.defaultParallelism + extra_tasks
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks if extra_tasks else 1)}):
+        lines = line_stream(spark, inbox, large_file=50).withColumn("task", F.spark_partition_id())
     writer = lines.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
     query = writer.trigger(availableNow=True).start(str(tmp_path / "out"))
     query.awaitTermination()
     hours = spark.read.parquet(str(tmp_path / "out")).groupBy("archive_hour")
     found = hours.agg(F.count("*"), F.count_distinct("task"))
-    assert rows_of(found) == in_order([(at(), 2, 1), (at(hours=1), 1_000, PARSING_TASKS)])
+    assert rows_of(found) == in_order([(at(), 2, 1), (at(hours=1), 1_000, tasks)])
     assert sum(progress.numInputRows for progress in query.recentProgress) == 1_002
 
 
@@ -100,6 +104,25 @@ def test_an_opening_that_arrives_after_its_closing_stays_closed(warehouse, feed)
     assert rows_of(feed(make, (0, first), (1, second)).result()) == [(1, 3, at(11))]
 
 
+def test_a_batch_writes_only_its_own_keys_until_the_batches_are_merged(spark, warehouse):
+    job = aggregates.OpenPullRequests(warehouse.table("open"), batches_per_merge=2)
+    columns = "repository_id bigint, number bigint, open_since timestamp, is_closed boolean"
+
+    def pulls(count, is_closed):
+        one = frame(spark, columns, [(1, 0, at(), is_closed)])
+        return one.withColumn("number", F.expr(f"explode(sequence(1L, {count}L))"))
+
+    job.take(pulls(200_000, False), 0)
+    before = data_files(job.table.data_location)
+    job.take(pulls(100, True), 1)
+    assert before < data_files(job.table.data_location)
+    assert (job.table.read().count(), job.result().count()) == (200_100, 199_900)
+    for number, reopened in [(2, 10), (3, 20), (3, 20)]:
+        job.take(pulls(reopened, False), number)
+    assert sorted(job.table.partitions()) == [("2",), ("3",)]
+    assert job.result().count() == 199_920
+
+
 def test_a_late_star_completes_the_windows_around_it(spark, tmp_path, feed):
     def make():
         return history.StarSurges(spark, str(tmp_path / "out"), at_least=3)
