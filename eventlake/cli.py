@@ -13,13 +13,14 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import scratch
-from eventlake.jobs import curation, landing, maintenance, merging, texts, trips
+from eventlake.jobs import curation, landing, maintenance, merging, texts, trips, verbatim
 from eventlake.jobs.backfill import FILES_PER_STEP, Backfill
 from eventlake.plans.catalog import all_plans
 from eventlake.plans.ingest import DATASET_HOURS, TABLE_DAYS
-from eventlake.session import build_session
-from eventlake.sources import archives, extracts, raw_zone
+from eventlake.session import build_session, is_single_machine
+from eventlake.sources import archives, extracts, integrity, raw_zone
 from eventlake.sources.object_store import Bucket
+from eventlake.storage import files
 from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import DEFAULT_NAMESPACE, Table, Warehouse
 from eventlake.storage.versions import VersionedTable
@@ -74,6 +75,14 @@ def land(spark: SparkSession, options: Namespace) -> None:
     landing.land(spark, options.source, options.raw_root, requests)
 
 
+def land_verbatim(spark: SparkSession, options: Namespace) -> None:
+    """Copy archives byte for byte, load those that unpack and list those that do not."""
+    zone = verbatim.land_verbatim(spark, options.source, options.raw_root)
+    report = verbatim.load_intact(zone, files.join(options.curated_root, "events"))
+    for row in report.where(report.status != integrity.OK).orderBy("file_name").collect():
+        print(f"{row.file_name} is {row.status}")
+
+
 def curate_to_parquet(spark: SparkSession, options: Namespace) -> None:
     """Append raw events to the curated Parquet dataset."""
     curation.curate_to_parquet(spark, options.source, options.destination)
@@ -230,6 +239,11 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--start-date", type=date.fromisoformat)
     sub.add_argument("--end-date", type=date.fromisoformat, help="inclusive; default: the start")
 
+    sub = command(land_verbatim)
+    source(sub)
+    sub.add_argument("--raw-root", required=True)
+    sub.add_argument("--curated-root", required=True)
+
     sub = command(curate_to_parquet)
     source(sub)
     destination(sub)
@@ -293,8 +307,12 @@ def build_parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    default = spark.conf.get("spark.eventlake.warehouse", spark.conf.get("spark.sql.warehouse.dir"))
-    return WAREHOUSES[options.format](spark, options.warehouse or default, options.namespace)
+    root = options.warehouse or spark.conf.get("spark.eventlake.warehouse", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if files.qualify(spark, root).startswith("file:") and not is_single_machine(spark):
+            raise SystemExit(f"Executors may not reach {root}; name a shared --warehouse.")
+    return WAREHOUSES[options.format](spark, root, options.namespace)
 
 
 def _table(spark: SparkSession, options: Namespace) -> Table:

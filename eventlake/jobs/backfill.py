@@ -1,10 +1,13 @@
 """Appending many archives so that a stopped run can go on without losing or doubling events."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.sources import archives
+from eventlake.sources.raw_zone import delivered_name, delivered_name_of
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
 
@@ -17,7 +20,8 @@ class Backfill:
     A step writes its rows to a hidden folder of its own, records which files it has read, and then
     moves the rows into the dataset. The record is what counts. Without it the hidden rows are never
     looked at again, and with it a restart finishes the move. Each row carries its ``source_file``,
-    and an archive is known by its name, wherever it lies.
+    and an archive is known by its name, wherever it lies. In the raw zone, that is the name of its
+    hour, whatever its files are called.
     """
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
@@ -29,16 +33,17 @@ class Backfill:
     def run(
         self, source: str, files_per_step: int = FILES_PER_STEP, max_steps: int | None = None
     ) -> int:
-        """Load the unfinished files under ``source`` and return how many are still left."""
+        """Load the unfinished archives under ``source`` and return how many are still left."""
+        self.dataset.check_writable()
         for record in self._records():
             self._move_in(record)
         finished = self.finished_files()
         available = files.inputs_of(archives.read_lines(self.spark, source))
-        waiting = [file for file in available if files.base_name(file) not in finished]
-        _check_distinct_names(waiting)
+        parts = _by_archive(file for file in available if delivered_name_of(file) not in finished)
+        waiting = list(parts)
         steps = [waiting[at : at + files_per_step] for at in range(0, len(waiting), files_per_step)]
         for step in steps[:max_steps]:
-            self._move_in(self._stage(step))
+            self._move_in(self._stage({name: parts[name] for name in step}))
         return len(waiting) - sum(map(len, steps[:max_steps]))
 
     def finished_files(self) -> set[str]:
@@ -65,15 +70,16 @@ class Backfill:
         finished = records.select(F.explode("files").alias("file_name"))
         return finished.join(loaded, "file_name", "left").fillna({"events": 0})
 
-    def _stage(self, step: list[str]) -> str:
-        """Write the rows of some files out of sight and return the record that commits them."""
+    def _stage(self, step: Mapping[str, list[str]]) -> str:
+        """Write the rows of some archives out of sight and return the record that commits them."""
         folder = files.join(self._ledger, files.unused_name())
-        lines = archives.read_balanced(self.spark, [files.literal(file) for file in step])
-        named = lines.withColumn("source_file", F.col("file_name"))
+        locations = [files.literal(file) for parts in step.values() for file in parts]
+        lines = archives.read_balanced(self.spark, locations)
+        named = lines.withColumn("source_file", delivered_name(F.col("file_path")))
         hidden = Dataset(self.spark, folder, self.dataset.schema, events.HOUR_KEYS)
         hidden.append(events.curate_lines(named, keep=["source_file"]))
         record = folder + ".json"
-        files.write_json(self.spark, record, {"files": [files.base_name(file) for file in step]})
+        files.write_json(self.spark, record, {"files": list(step)})
         return record
 
     def _move_in(self, record: str) -> None:
@@ -88,6 +94,12 @@ class Backfill:
         return files.matching(self.spark, files.literal(self._ledger) + "/*.json")
 
 
-def _check_distinct_names(locations: list[str]) -> None:
-    if len({files.base_name(location) for location in locations}) < len(locations):
-        raise ValueError("Two files of the source have the same name.")
+def _by_archive(locations: Iterable[str]) -> dict[str, list[str]]:
+    """The files of each archive: one download, or the parts in one hour folder."""
+    parts: dict[str, list[str]] = {}
+    for location in locations:
+        parts.setdefault(delivered_name_of(location), []).append(location)
+    for name, own in parts.items():
+        if len({location.rpartition("/")[0] for location in own}) > 1:
+            raise ValueError(f"Two files of the source have the same name, {name}.")
+    return parts

@@ -1,5 +1,6 @@
 """From requested date ranges to archives in the raw zone."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from eventlake.functions import times
 from eventlake.sources import archives
 from eventlake.sources.raw_zone import RawZone, hour_folder
 
+_log = logging.getLogger(__name__)
+
 
 def one_request(spark: SparkSession, start: date, end: date | None = None) -> DataFrame:
     """A table of requests that holds a single range."""
@@ -65,7 +68,11 @@ def archive_manifest(requests: DataFrame) -> DataFrame:
 def land(
     spark: SparkSession, source: str, raw_root: str, requests: DataFrame | None = None
 ) -> RawZone:
-    """Land the archives under ``source``: those that ``requests`` cover, or all of them."""
+    """Land the archives under ``source``: those that ``requests`` cover, or all of them.
+
+    Each archive that does not unpack is skipped with a warning in the log.
+    """
     zone = RawZone(spark, raw_root)
-    zone.land(source, None if requests is None else requested_days(requests))
+    for name in zone.land(source, None if requests is None else requested_days(requests)):
+        _log.warning("%s is damaged and has not been landed; fetch it again.", name)
     return zone

@@ -1,13 +1,12 @@
 """Working space in the folder that all machines of the cluster share."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.session import settings
+from eventlake.session import is_single_machine, settings
 from eventlake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
     return context.getCheckpointDir()

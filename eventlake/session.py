@@ -1,5 +1,6 @@
 """Spark sessions for the jobs, and settings that last for one block of code."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,3 +39,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the executors run in this process, and so see this machine's folders."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -1,6 +1,8 @@
 """Hourly archive files: their names, reading their lines, and writing them out from a table."""
 
+import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +44,27 @@ def archive_start(name: Column | str) -> Column:
     return times.start_of(archive_day(name), archive_hour(name))
 
 
+def start_in_name(name: str) -> datetime | None:
+    """``archive_start`` for a name from a listing, as a plain UTC time."""
+    found = re.fullmatch(_NAME.removesuffix(r"\z"), name, re.ASCII)
+    try:
+        return datetime.strptime("-".join(found.groups()), "%Y-%m-%d-%H") if found else None
+    except ValueError:
+        return None
+
+
 def read_lines(
-    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
+    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False, names: str = "*"
 ) -> DataFrame:
     """Every ``line`` under some folders or patterns, with its file's path, name and size.
 
     A source that matches nothing is an error, as it is mostly a typing mistake, unless
-    ``missing_ok`` is set.
+    ``missing_ok`` is set. Only files that match the pattern ``names`` are listed.
     """
     patterns = [source] if isinstance(source, str) else list(source)
     if missing_ok:
         patterns = [pattern for pattern in patterns if files.matching(spark, pattern)]
-    text = spark.read.option("recursiveFileLookup", "true").text(patterns)
+    text = spark.read.text(patterns, recursiveFileLookup=True, pathGlobFilter=names)
     about_file = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_size")]
     return text.select(F.col("value").alias("line"), *about_file)
 

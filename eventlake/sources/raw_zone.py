@@ -1,18 +1,23 @@
 """The raw zone: archive lines, unparsed, in one folder per hour of delivery."""
 
+import re
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.events import HOUR_KEYS
 from eventlake.sources import archives
+from eventlake.sources.integrity import DAMAGED, archive_health
 from eventlake.storage import files
 
 # Month and day are padded, the hour is not.
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 HOUR_FOLDER = DAY_FOLDER + "/hour=%d"
-_IN_HOUR_FOLDER = r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/[^/]+\z"
+_IN_HOUR_FOLDER = r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/[^/]+$"
 
 # Gzip cannot be split, so a busy hour is landed as several files that are read side by side.
 LINES_PER_FILE = 200_000
@@ -23,10 +28,20 @@ def hour_folder(year: Column, month: Column, day: Column, hour: Column) -> Colum
     return F.format_string(HOUR_FOLDER, year, month, day, hour)
 
 
-def delivery_hour(path: Column) -> Column:
-    """The hour whose archive a file holds, by its raw folder or else by its own name."""
+def delivered_name(path: Column) -> Column:
+    """The name of the archive whose lines a file holds, by its raw folder or else its own name."""
     from_folder = F.regexp_replace(path, _IN_HOUR_FOLDER, "$1-$2-$3-$4.json.gz")
-    return archives.archive_start(F.substring_index(from_folder, "/", -1))
+    return F.substring_index(from_folder, "/", -1)
+
+
+def delivered_name_of(location: str) -> str:
+    """``delivered_name`` for a location from a listing."""
+    return files.base_name(re.sub(_IN_HOUR_FOLDER, r"\1-\2-\3-\4.json.gz", location))
+
+
+def delivery_hour(path: Column) -> Column:
+    """The hour whose archive a file holds."""
+    return archives.archive_start(delivered_name(path))
 
 
 def with_archive_hour(lines: DataFrame) -> DataFrame:
@@ -47,31 +62,47 @@ class RawZone:
         folder = DAY_FOLDER % values if hour is None else HOUR_FOLDER % (*values, hour)
         return files.join(files.literal(self.root), folder)
 
-    def land(self, source: str, days: DataFrame | None = None) -> None:
-        """Copy the archives under ``source`` into the folders that their names call for.
+    def land(self, source: str, days: DataFrame | None = None) -> list[str]:
+        """Copy the lines of the archives under ``source`` to the folders that their names call for.
 
         ``days``, with a column ``archive_date``, limits the job to those dates; files of other
         dates are not opened. Hours without a file are skipped, and so are files with other names.
-        An hour that is landed again is replaced. Only the lines of outsized files are shuffled.
+        An hour that is landed again is replaced, by nothing if its archive is empty. An archive
+        that does not unpack leaves its hour as it was; the names of those are returned. Only the
+        lines of outsized files are shuffled. A byte-order mark is not part of the first line.
         """
-        lines = archives.read_lines(self.spark, source)
-        if days is not None:
-            lines = lines.where(F.substring("file_name", 1, 10).isin(_on_offer(days, lines)))
-        name = F.col("file_name")
-        (
-            archives.spread_large_files(lines.where(archives.archive_day(name).isNotNull()))
-            .select(
-                "line",
-                name.substr(1, 4).alias("year"),
-                name.substr(6, 2).alias("month"),
-                name.substr(9, 2).alias("day"),
-                archives.archive_hour(name).alias("hour"),
-            )
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
-            .partitionBy(*HOUR_KEYS)
-            .text(self.root, compression="gzip")
-        )
+        offered = archive_files(self.spark, source)
+        wanted = _on_offer(days, offered) if days is not None else None
+        names = {name for name in offered if wanted is None or name[:10] in wanted}
+        if not names:
+            return []
+        pattern = "*" if wanted is None else "{" + ",".join(wanted) + "}-*"
+        lines = archives.read_lines(self.spark, source, names=pattern)
+        damaged: set[str] = set()
+        try:
+            filled = self._land_lines(lines)
+        except (Py4JJavaError, PySparkException):
+            # Unpacking everything twice is left to the rare run that meets a damaged archive.
+            health = archive_health(self.spark, [offered[name] for name in names])
+            damaged = {row.file_name for row in health.where(F.col("status") == DAMAGED).collect()}
+            if not damaged:
+                raise
+            filled = self._land_lines(lines.where(~F.col("file_name").isin(damaged)))
+        for name in names - damaged - filled:
+            if files.exists(self.spark, self.folder_for(name)):
+                self.empty_hour(name)
+        return sorted(damaged)
+
+    def folder_for(self, name: str) -> str:
+        """The hour folder for the archive of this name."""
+        start = archives.start_in_name(name)
+        return files.join(self.root, HOUR_FOLDER % (start.year, start.month, start.day, start.hour))
+
+    def empty_hour(self, name: str, compression: str = "gzip") -> None:
+        """Overwrite the hour of this archive with one file that has no lines."""
+        no_lines = self.spark.range(0, numPartitions=1).select(F.lit("").alias("line"))
+        writer = no_lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.mode("overwrite").text(self.folder_for(name), compression=compression)
 
     def scan(self, folders: str = "") -> DataFrame:
         """Each ``line`` under a pattern such as ``year=2024/month=01/day=*``, with its four keys.
@@ -87,9 +118,36 @@ class RawZone:
         no_keys = [F.lit(None).cast("int").alias(key) for key in HOUR_KEYS]
         return archives.read_lines(self.spark, []).select("line", *no_keys)
 
+    def _land_lines(self, lines: DataFrame) -> set[str]:
+        """Replace the hours for which there are lines, and return the names of their archives."""
+        name, seen = F.col("file_name"), Observation()
+        (
+            archives.spread_large_files(lines.where(archives.archive_day(name).isNotNull()))
+            .observe(seen, F.collect_set(name).alias("names"))
+            .select("line", *hour_keys(name))
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
+            .partitionBy(*HOUR_KEYS)
+            .text(self.root, compression="gzip")
+        )
+        return set(seen.get["names"])
+
+
+def hour_keys(name: Column) -> list[Column]:
+    """The four keys of the raw folder for an archive's name."""
+    parts = name.substr(1, 4), name.substr(6, 2), name.substr(9, 2), archives.archive_hour(name)
+    return [part.alias(key) for part, key in zip(parts, HOUR_KEYS)]
+
+
+def archive_files(spark: SparkSession, source: str) -> dict[str, str]:
+    """The locations of the files under ``source`` that are named like archives, by name."""
+    found = files.inputs_of(archives.read_lines(spark, source))
+    by_name = {files.base_name(location): location for location in found}
+    return {name: location for name, location in by_name.items() if archives.start_in_name(name)}
+
 
-def _on_offer(days: DataFrame, lines: DataFrame) -> list[str]:
-    """Those of ``days``, as text, with which the name of some file of ``lines`` begins."""
-    offered = {files.base_name(file)[:10] for file in files.inputs_of(lines)}
+def _on_offer(days: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of ``days``, as text, with which one of the ``names`` begins."""
     text = days.select(F.col("archive_date").cast("string").alias("day"))
-    return [row.day for row in text.where(F.col("day").isin(offered)).distinct().collect()]
+    offered = text.where(F.col("day").isin({name[:10] for name in names}))
+    return [row.day for row in offered.distinct().collect()]
