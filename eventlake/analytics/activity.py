@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from eventlake import events
 from eventlake.functions import times
 from eventlake.functions.totals import total
+from eventlake.session import shuffle_partitions
+
+HOURS_PER_CHUNK = 10_000
 
 
 def hourly_activity(flat: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def hourly_anomalies(flat: DataFrame, tolerance: float = 5) -> DataFrame:
 
     An hour is an anomaly if it is off by more than ``tolerance`` deviations, counting a deviation
     as at least 1. Hours without events are listed too, since that is what a broken feed looks like.
-    After the first aggregate there is one row per hour of the calendar, which any task can hold.
+    A stray date can open a gap of millennia, so gaps are filled in chunks, by many tasks.
     """
     hour = F.col("hour")
     counted = (
@@ -35,11 +38,14 @@ def hourly_anomalies(flat: DataFrame, tolerance: float = 5) -> DataFrame:
         .agg(F.count("*").alias("events"))
         .where(hour.isNotNull())
     )
-    until_next = F.sequence(hour, F.coalesce(F.col("next") - 1, hour))
+    last, first = F.coalesce(F.lead(hour).over(Window.orderBy(hour)) - 1, hour), F.col("first")
+    chunk = F.sequence(first, F.least("last", first + HOURS_PER_CHUNK - 1))
     every_hour = (
-        counted.withColumn("next", F.lead(hour).over(Window.orderBy(hour)))
-        .select("events", F.posexplode(until_next).alias("offset", "hour"))
-        .withColumn("events", F.when(F.col("offset") == 0, F.col("events")).otherwise(0))
+        counted.withColumn("last", last)
+        .withColumn("first", F.explode(F.sequence(hour, "last", F.lit(HOURS_PER_CHUNK))))
+        .repartition(shuffle_partitions(flat.sparkSession), "first")
+        .select("events", hour.alias("counted"), F.explode(chunk).alias("hour"))
+        .withColumn("events", F.when(hour == F.col("counted"), F.col("events")).otherwise(0))
     )
     same_time_of_day = Window.partitionBy(F.pmod(hour, F.lit(24)))
     deviation = F.abs(F.col("events") - F.col("typical"))

@@ -57,14 +57,14 @@ def fork_lineage(flat: DataFrame) -> DataFrame:
     return graphs.roots(parents).toDF("fork_id", "parent_id", "root_id", "depth")
 
 
-def repository_communities(flat: DataFrame, cycles: int = 2) -> DataFrame:
+def repository_communities(flat: DataFrame) -> DataFrame:
     """Group repositories whose users overlap much more with each other than with the rest.
 
     Every repository on which a person acted gets a ``community_id``, the smallest repository id in
     its community, and the number of ``repositories`` in that community. Bots are left out.
     """
     links = _links(flat.where(~events.is_bot()))
-    labels = bipartite_communities(links, "repository_id", "user_id", cycles)
+    labels = bipartite_communities(links, "repository_id", "user_id")
     communities = labels.groupBy("label").agg(
         F.min("repository_id").alias("community_id"), F.count("*").alias("repositories")
     )

@@ -2,15 +2,16 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventlake.analytics.trips import is_measured
 
 BANDS_PER_DOUBLING = 2
 
-# A median of fewer trips could be an absurd fare.
-MIN_BAND_TRIPS = 5
+# A median of fewer trips could be an absurd fare, so sparser bands are pooled.
+POOL_TRIPS = 5
 
 # The estimate when there is not one fare to learn from.
 UNKNOWN_FARE = 1.0
@@ -31,19 +32,34 @@ def fare_curve(trips: DataFrame) -> list[tuple[float, float]]:
     """The curve's (distance, fare) points. Floats span 277 doublings, which limits their number."""
     distance = F.col("trip_distance").cast("double")
     band = F.floor(F.log2(distance) * BANDS_PER_DOUBLING).alias("band")
-    summaries = (
-        trips.select(band, distance, "fare_amount")
-        .rollup("band")
-        .agg(
-            F.count("*").alias("trips"),
-            F.percentile_approx("trip_distance", 0.5).alias("distance"),
-            F.percentile_approx("fare_amount", 0.5).alias("fare"),
-        )
-        .collect()
+    summaries = trips.groupBy(band).agg(
+        F.count("*").alias("trips"),
+        F.percentile_approx(distance, 0.5).alias("distance"),
+        F.percentile_approx("fare_amount", 0.5).alias("fare"),
     )
-    supported = [row for row in summaries if row.band is not None and row.trips >= MIN_BAND_TRIPS]
-    overall = [row for row in summaries if row.band is None and row.trips]
-    return sorted((row.distance, row.fare) for row in supported or overall) or [(0.0, UNKNOWN_FARE)]
+    points = [
+        (_weighted_median(pool, "distance"), _weighted_median(pool, "fare"))
+        for pool in _pooled(sorted(summaries.collect()))
+    ]
+    return points or [(0.0, UNKNOWN_FARE)]
+
+
+def _pooled(bands: list[Row]) -> list[list[Row]]:
+    """Neighbouring bands gathered until each pool has ``POOL_TRIPS``; the rest joins the last."""
+    pools, gathering = [], []
+    for band in bands:
+        gathering.append(band)
+        if sum(member.trips for member in gathering) >= POOL_TRIPS:
+            pools.append(gathering)
+            gathering = []
+    if gathering:
+        pools[-1:] = [[*(pools[-1] if pools else []), *gathering]]
+    return pools
+
+
+def _weighted_median(bands: list[Row], column: str) -> float:
+    values, weights = [band[column] for band in bands], [band.trips for band in bands]
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
 
 
 def _interpolate(x: Column, points: list[tuple[float, float]]) -> Column:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
-from eventlake.functions.totals import total
 from eventlake.models.classifier import with_probability
 from eventlake.scratch import materialize
 
 HORIZON_DAYS = 7
-MEMORY_DAYS = 28
 
-FEATURES = ("days_last_week", "days_last_fortnight", "days_last_month", "volume", "absence")
+# Every day of a user's past counts, but half as much as one that is this much newer.
+HALF_LIFE_DAYS = 14
+
+FEATURES = ("days_last_week", "days_last_fortnight", "days_ever", "volume", "absence")
 
 
 def predict_return(flat: DataFrame, cutoff: date) -> DataFrame:
@@ -40,17 +41,16 @@ def _snapshot(daily: DataFrame, today: date) -> DataFrame:
     def active_days(days: int) -> Column:
         return F.log1p(F.count_if(age.between(1, days)))
 
-    recent_events = total(F.when(age.between(1, MEMORY_DAYS), F.col("events")))
-    days_absent = F.least(F.min(F.when(age > 0, age)), F.lit(MEMORY_DAYS))
+    weight = F.when(age > 0, F.pow(0.5, age / HALF_LIFE_DAYS))
     return (
         daily.where(age > -HORIZON_DAYS)
         .groupBy("user_id")
         .agg(
             active_days(7).alias("days_last_week"),
             active_days(14).alias("days_last_fortnight"),
-            active_days(MEMORY_DAYS).alias("days_last_month"),
-            F.log1p(recent_events).alias("volume"),
-            F.log(days_absent).alias("absence"),
+            F.log1p(F.sum(weight)).alias("days_ever"),
+            F.log1p(F.sum(weight * F.col("events"))).alias("volume"),
+            F.log(F.min(F.when(age > 0, age))).alias("absence"),
             F.bool_or(age <= 0).alias("returned"),
             F.bool_or(age > 0).alias("known"),
         )

@@ -1,44 +1,55 @@
 """How many events each hour of the coming days will bring."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
+from eventlake.scratch import materialize
 
 # Added to each hour's typical volume, so that a day of sparse data still has a shape.
 SHAPE_FLOOR = 0.5
 
+# A day counts half as much as one that is this much newer, down to a weight of one.
+HALF_LIFE_DAYS = 28
+NEWEST_WEIGHT = 1_000
 
-def forecast_volume(flat: DataFrame, cutoff: date, days: int = 7, weeks_back: int = 5) -> DataFrame:
+
+def forecast_volume(flat: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
     """The ``forecast`` and ``actual`` events of each curated type and hour from ``cutoff`` on.
 
     A type's typical total for that weekday is shared out by the typical shape of a day. Both are
-    medians over the last weeks, which spam bursts and outages do not move. The events are counted
-    in one pass; the rest works on a grid whose size depends only on the parameters.
+    medians, which spam bursts and outages do not move, over all days with events; newer days weigh
+    more. The events are counted in one pass, and the rest works on a grid of hours and types.
     """
-    first, end = cutoff - timedelta(weeks=weeks_back), cutoff + timedelta(days=days)
     hour, day = F.col("hour"), F.floor(F.col("hour") / 24)
-    counted = (
+    first_day = F.floor(_first_hour(cutoff) / 24)
+    counted = materialize(
         events.of_curated_types(flat)
         .groupBy("event_type", times.slot_number("created_at", times.HOUR).alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
+    coming = flat.sparkSession.range(days).select(first_day + F.col("id"))
     grid = (
-        flat.sparkSession.range(1)
-        .select(F.explode(F.sequence(_first_hour(first), _first_hour(end) - 1)).alias("hour"))
+        counted.select(day.alias("day"))
+        .where(F.col("day") < first_day)
+        .distinct()
+        .union(coming)
+        .select(F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"))
         .withColumn("event_type", F.explode(F.lit(list(events.CURATED_TYPES))))
         .join(counted, ["event_type", "hour"], "left")
         .fillna({"actual": 0})
-        .repartition(1)
     )
+    age = F.greatest(first_day - day, F.lit(0))
+    weight = F.greatest(F.ceil(NEWEST_WEIGHT * F.pow(0.5, age / HALF_LIFE_DAYS)), F.lit(1))
     is_past = hour < _first_hour(cutoff)
     type_and_day = Window.partitionBy("event_type", day)
 
     def typical(column: str, *keys: Column | str) -> Column:
-        return F.median(F.when(is_past, F.col(column))).over(Window.partitionBy(*keys))
+        median = F.percentile(F.when(is_past, F.col(column)), 0.5, weight)
+        return F.coalesce(median.over(Window.partitionBy(*keys)), F.lit(0.0))
 
     return (
         grid.withColumns(

@@ -6,7 +6,9 @@ hubs from swallowing everything. As in the Louvain method, moves of single nodes
 mergers of whole communities, because the former alone get stuck in many small groups.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.totals import total
@@ -15,31 +17,54 @@ from eventlake.operators.joins import lookup
 from eventlake.scratch import materialize
 
 MERGERS_PER_CYCLE = 3
+MIN_GAIN = 0.002
 
 
-def bipartite_communities(links: DataFrame, grouped: str, other: str, cycles: int = 2) -> DataFrame:
+def bipartite_communities(
+    links: DataFrame, grouped: str, other: str, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """A community ``label`` for each node on the ``grouped`` side of distinct links.
 
-    More ``cycles`` let larger communities form.
+    Moves and mergers go on until a cycle of them raises the modularity by less than ``min_gain``.
     """
     links = materialize(_with_degree(_with_degree(links.select(grouped, other), grouped), other))
     count = links.count()
     labels = links.select(grouped, F.col(f"{grouped}_links").alias("links")).distinct()
     labels = labels.withColumn("label", F.col(grouped))
-    for cycle in range(cycles + 1):
+    best, best_modularity = labels, -math.inf
+    while count:
         others = _adopt(links, labels, grouped, other, count)
         labels = _adopt(links, others, other, grouped, count)
-        if cycle == cycles:
-            break
         ends = lookup(links, labels.select(grouped, F.col("label").alias("a")), [grouped])
         ends = lookup(ends, others.select(other, F.col("label").alias("b")), [other])
-        between = ends.withColumn("links", F.lit(1))
-        for _ in range(MERGERS_PER_CYCLE):
-            between = materialize(between.groupBy("a", "b").agg(F.sum("links").alias("links")))
+        between = _summed(ends.withColumn("links", F.lit(1)))
+        gain = (modularity := _modularity(between, count)) - best_modularity
+        if gain > 0:
+            best, best_modularity = labels, modularity
+        if gain < min_gain:
+            break
+        for done in range(MERGERS_PER_CYCLE):
+            between = _summed(between) if done else between
             mergers = materialize(_mergers(between, count))
             between = relabel(relabel(between, "a", mergers), "b", mergers)
             labels = relabel(labels, "label", mergers)
-    return labels.select(grouped, "label")
+    return best.select(grouped, "label")
+
+
+def _summed(between: DataFrame) -> DataFrame:
+    return materialize(between.groupBy("a", "b").agg(F.sum("links").alias("links")))
+
+
+def _modularity(between: DataFrame, count: int) -> float:
+    """The share of the links that lie within communities, less the share that chance gives."""
+    ends = between.select("*", F.posexplode(F.array("a", "b")).alias("end", "node"))
+
+    def share(condition: Column) -> Column:
+        return total(F.when(condition, F.col("links"))) / count
+
+    within = share((F.col("end") == 0) & (F.col("a") == F.col("b")))
+    by_chance = share(F.col("end") == 0) * share(F.col("end") == 1)
+    return ends.groupBy("node").agg((within - by_chance).alias("own")).agg(F.sum("own")).first()[0]
 
 
 def _with_degree(links: DataFrame, side: str) -> DataFrame:
