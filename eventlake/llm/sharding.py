@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.frames import stored, unpacked, with_lots
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
+
+# Each bucket is a task and has a broadcast offset, so their number is bounded.
+MAX_BUCKETS = 1_000_000
 
 # What a row takes in memory besides its text.
 ROW_OVERHEAD_BYTES = 128
@@ -26,13 +29,15 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The result depends on the rows, the seed and
     ``bucket_bytes``, not on the input's order or the cluster. Null and empty texts are rows like
     any other, and each repeat of a row gets a place of its own. A task holds one bucket, several
-    times over, so raise ``bucket_bytes`` with the executors' memory.
+    times over, so raise ``bucket_bytes`` with the executors' memory; 100 TB want about 512 MB.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
     total_rows, total_bytes = documents.agg(F.count("*"), F.sum(size)).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
+    if buckets > MAX_BUCKETS:
+        raise ValueError(f"{total_bytes} bytes need a bucket_bytes above {bucket_bytes}.")
     bucket = F.pmod("lot", F.lit(buckets)).cast("int")
     scattered = with_lots(documents, seed).withColumn("bucket", bucket)
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
@@ -44,7 +49,6 @@ def shuffle_into_shards(
         scattered.repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .agg(permuted.alias("records"))
-        # The offsets are 12 bytes for each task of the shuffle.
         .join(F.broadcast(offsets), "bucket")
         .select("offset", F.posexplode("records").alias("index", "record"))
         .select("record.row", (F.col("offset") + F.col("index")).alias("position"))

@@ -19,7 +19,9 @@ BYTES = tuple(bytes([code]) for code in range(256))
 
 def library_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def ids_of(codec: Codec, text: str) -> list[int]:
@@ -61,7 +63,9 @@ def test_one_endless_word_takes_linear_time(encoders):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, vocabulary, packed):
-    texts = [None, "", " ", "<|endoftext|>", "naïve 語\x00\r\n", "again", "again", "long text " * 200_000]
+    texts = [
+        None, "", " ", "<|endoftext|>", "naïve 語\x00\r\n", "again", "again", "long text " * 200_000
+    ]
     rows = with_clashes(corpus(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     result = byte_bpe.decode(byte_bpe.encode(rows, vocabulary, packed), vocabulary)
     assert_clashes_survive(result)
@@ -90,5 +94,7 @@ def test_the_plan_digests_the_ids_of_the_library(spark, data_root, vocabulary):
     for doc_id, text in rows_of(query(sample, "SELECT doc_id, text FROM documents")):
         ids = library.encode_ordinary(text)
         digested = struct.pack(f"<{len(ids)}I", *ids), text.encode()
-        expected.append((doc_id, len(ids), *[hashlib.sha256(part).hexdigest() for part in digested]))
+        expected.append(
+            (doc_id, len(ids), *[hashlib.sha256(part).hexdigest() for part in digested])
+        )
     assert rows_of(plans.token_round_trip(spark, str(sample))) == in_order(expected)

@@ -28,9 +28,10 @@ def sentences(seed: int, count: int) -> str:
 def base_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens_of(text))
     size = counts.total() + len(counts) + 1
+    seen = [[counts[token] for token in tokens_of(text)] for text in texts]
     return [
-        (len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 1) / size) for t in own))
-        for own in map(tokens_of, texts)
+        (len(own), sum(map(bool, own)), sum(math.log10((count + 1) / size) for count in own))
+        for own in seen
     ]
 
 
@@ -88,16 +89,22 @@ def test_odd_rows_have_defined_scores(spark):
     training = ["A b", "A b", None, " É\x0bé\u00a0b\t"]
     texts = [*training, "", "unseen " * 300_000]
     model = class_lm.fit(with_clashes(corpus(spark, [(None, text) for text in training])))
-    scored = class_lm.score(with_clashes(corpus(spark, [(1, text) for text in texts]), "score"), model)
+    scored = class_lm.score(
+        with_clashes(corpus(spark, [(1, text) for text in texts]), "score"), model
+    )
     assert_clashes_survive(scored)
-    assert_same_rows(rows_of(scored, "n_tokens", "n_known", "base_score"), base_scores(training, texts))
+    assert_same_rows(
+        rows_of(scored, "n_tokens", "n_known", "base_score"), base_scores(training, texts)
+    )
     assert all(-math.inf < score < 0 for (score,) in rows_of(scored, "score"))
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = class_lm.fit(corpus(spark, []), classes=10)
     scored = class_lm.score(corpus(spark, [(1, "two words")]), model)
-    assert_same_rows(rows_of(scored, "n_tokens", "n_known", "base_score", "score"), [(3, 0, 0.0, -3.0)])
+    assert_same_rows(
+        rows_of(scored, "n_tokens", "n_known", "base_score", "score"), [(3, 0, 0.0, -3.0)]
+    )
     assert class_lm.score(corpus(spark, []), model).isEmpty()
 
 
@@ -107,9 +114,13 @@ def test_the_plan_counts_exactly_and_beats_unigrams_on_held_out_text(spark, data
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
     training = [text for text, held in zip(texts, held_out) if not held]
     total = sum(len(tokens_of(text)) for text in training)
-    expected = [(*key, total, *base) for *key, base in zip(ids, held_out, base_scores(training, texts))]
+    expected = [
+        (*key, total, *base) for *key, base in zip(ids, held_out, base_scores(training, texts))
+    ]
     result = plans.language_model_scores(spark, str(sample))
     columns = "doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"
     assert_same_rows(rows_of(result, *columns), expected)
-    tested = np.array(rows_of(result.where("held_out"), "score", "base_score", "n_tokens")).sum(axis=0)
+    tested = np.array(
+        rows_of(result.where("held_out"), "score", "base_score", "n_tokens")
+    ).sum(axis=0)
     assert (tested[0] - tested[1]) / tested[2] > 0.2

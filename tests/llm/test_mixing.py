@@ -21,18 +21,24 @@ def assert_within_one_block(sequence, weights):
     total, taken = sum(weights.values()), Counter()
     for slots, source in enumerate(sequence, 1):
         taken[source] += 1
-        assert all(abs(taken[name] - slots * weight / total) < 1 for name, weight in weights.items())
+        assert all(
+            abs(taken[name] - slots * weight / total) < 1 for name, weight in weights.items()
+        )
 
 
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
 def test_no_source_is_ever_a_whole_block_off(shares):
     owners = {slot: source for source, own in enumerate(mixing.pfair_turns(shares)) for slot in own}
     sequence = [owners[slot] for slot in range(sum(shares))] * 2
-    assert_within_one_block(sequence, {source: Fraction(share) for source, share in enumerate(shares)})
+    assert_within_one_block(
+        sequence, {source: Fraction(share) for source, share in enumerate(shares)}
+    )
 
 
 def test_the_mixture_is_what_earliest_deadline_first_gives_slot_by_slot(spark):
-    weights, sizes = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"a": 900, "b": 100, "c": 90, "d": 30}
+    weights, sizes = {
+        "a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05
+    }, {"a": 900, "b": 100, "c": 90, "d": 30}
     exact, taken, expected = {name: Fraction(str(w)) for name, w in weights.items()}, Counter(), []
     while True:
         released = [name for name in exact if taken[name] // exact[name] <= len(expected)]
@@ -73,7 +79,9 @@ def test_tempering_thins_only_the_large_sources(spark):
 def test_very_fine_weights_never_ask_for_more_than_a_source_has(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
     rows = sources(spark, {"a": 101, "b": 97, "c": 7, "d": 1})
-    used = Counter(row.source for row in mixing.mix(rows, {"a": 101, "b": 97, "c": 7, "d": 1}).collect())
+    used = Counter(
+        row.source for row in mixing.mix(rows, {"a": 101, "b": 97, "c": 7, "d": 1}).collect()
+    )
     assert used["a"] == 101 and used["b"] >= 95 and used["c"] >= 4
 
 
@@ -84,7 +92,9 @@ def test_odd_rows_have_defined_results(spark):
     assert_clashes_survive(mixed)
     assert rows_of(mixed, "doc_id", "source", "text") == in_order(rows[:3])
     unused = mixing.schedule(odd, {"a": 1}).where("position IS NULL")
-    assert rows_of(unused, "source", "target_weight") == in_order([(None, 0.0), ("unweighted", 0.0)])
+    assert rows_of(unused, "source", "target_weight") == in_order(
+        [(None, 0.0), ("unweighted", 0.0)]
+    )
 
 
 def test_no_rows_give_none_but_a_missing_source_is_an_error(spark):

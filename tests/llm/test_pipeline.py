@@ -13,7 +13,8 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_each_stage_catches_what_was_planted_for_it(spark, data_root):
     sample = data_root / "sf0.01"
-    clean = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 900"
+    clean = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1"
+    clean += " AND n_chars > 900"
     words = " ".join(text for (text,) in rows_of(query(sample, clean))).split()[::7]
     first, second, third, passage = (" ".join(words[at : at + 600]) for at in range(0, 2_400, 600))
     passage = " ".join(passage.split()[:60])
@@ -43,7 +44,9 @@ def test_each_stage_catches_what_was_planted_for_it(spark, data_root):
 def test_every_stage_takes_odd_rows_and_none(spark, data_root, stage):
     texts = [None, "", "same row", "same row", " ".join(prose(0, 100_000))]
     rows = frame(spark, [(None, text, None, None, None) for text in texts], COLUMNS)
-    odd, sample = with_clashes(rows, "score", "removed", "position", "n_words"), str(data_root / "sf0.001")
+    odd, sample = with_clashes(
+        rows, "score", "removed", "position", "n_words"
+    ), str(data_root / "sf0.001")
     result = stage(spark, odd, sample)
     assert_clashes_survive(result)
     assert result.columns == odd.columns or stage is corpus_pipeline.encode_tokens

@@ -20,7 +20,9 @@ def test_only_a_pair_term_can_learn_exclusive_or():
 
     paired = fit_additive_model(values[:4_000], labels[:4_000], pairs=1)
     assert paired.terms[-1].features == (1, 3)
-    assert accuracy(paired) > 0.9 > 0.6 > accuracy(fit_additive_model(values[:4_000], labels[:4_000], 0))
+    assert accuracy(paired) > 0.9 > 0.6 > accuracy(
+        fit_additive_model(values[:4_000], labels[:4_000], 0)
+    )
 
 
 def test_a_feature_table_follows_a_bump():
@@ -33,7 +35,9 @@ def test_a_feature_table_follows_a_bump():
 def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
     # Made-up junk: every second text is the same prose, shouted.
     texts = [" ".join(prose(n, 50)) for n in range(120)]
-    training = [(n, text.upper().replace(" ", "!! ") if n % 2 else text) for n, text in enumerate(texts)]
+    training = [
+        (n, text.upper().replace(" ", "!! ") if n % 2 else text) for n, text in enumerate(texts)
+    ]
     labels = [(n, 1 - n % 2) for n in range(120)] + [(None, 0), (0, None), (0, 1), (999, 0)]
     documents = corpus(spark, [*training, training[0], (None, "x"), (2, None)])
     model = quality.fit(with_clashes(documents, "label"), frame(spark, labels, LABELS), 100)

@@ -55,7 +55,9 @@ def test_a_much_repeated_row_is_spread_over_the_buckets(spark, monkeypatch):
 
 def test_odd_rows_are_written_in_the_order_of_their_slots(spark, tmp_path):
     rows = [(None, None), (1, ""), (2, "x"), (2, "x"), (3, "long " * 1_000_000)]
-    odd = with_clashes(corpus(spark, rows), "shard").withColumn("tags", F.create_map(F.lit(1), "text"))
+    odd = with_clashes(corpus(spark, rows), "shard").withColumn(
+        "tags", F.create_map(F.lit(1), "text")
+    )
     written = write_shards(odd, str(tmp_path / "shards"), 2, bucket_bytes=1_000_000)
     assert_clashes_survive(written)
     assert_equal_and_gapless(written, 2)

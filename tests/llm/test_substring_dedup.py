@@ -1,8 +1,8 @@
 """Substring deduplication against counting every window."""
 
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -33,7 +33,9 @@ def assert_matches_brute_force(spark, texts, width, **options):
         (kept, len(words_of(text)), len(words_of(text)) - len(kept))
         for text, kept in zip(texts, kept_by_brute_force(texts, width))
     ]
-    assert [(words_of(row.text), row.n_words, row.n_removed) for row in result.collect()] == expected
+    assert [
+        (words_of(row.text), row.n_words, row.n_removed) for row in result.collect()
+    ] == expected
 
 
 @given(
@@ -43,11 +45,15 @@ def assert_matches_brute_force(spark, texts, width, **options):
 def test_matching_statistics_are_the_longest_suffixes_indexed_twice(passages, streamed):
     def occurrences(part: str) -> int:
         return sum(
-            copies * text.startswith(part, at) for text, copies in passages for at in range(len(text))
+            copies * text.startswith(part, at)
+            for text, copies in passages
+            for at in range(len(text))
         )
 
     expected = [
-        max([end - start for start in range(end) if occurrences(streamed[start:end]) > 1], default=0)
+        max(
+            [end - start for start in range(end) if occurrences(streamed[start:end]) > 1], default=0
+        )
         for end in range(1, len(streamed) + 1)
     ]
     assert list(SuffixAutomaton(passages).matching_statistics(streamed)) == expected
@@ -57,7 +63,9 @@ def test_matching_statistics_are_the_longest_suffixes_indexed_twice(passages, st
 def test_every_route_finds_the_same_repeats(spark, hot_anchor_runs):
     draw, shared = random.Random(1), prose(0, 14)
     texts = [" ".join(prose(seed, draw.randrange(60), vocabulary=4)) for seed in range(60)]
-    texts += [" ".join(prose(seed, 9) + shared[seed % 5 :] + prose(-seed, 9)) for seed in range(1, 30)]
+    texts += [
+        " ".join(prose(seed, 9) + shared[seed % 5 :] + prose(-seed, 9)) for seed in range(1, 30)
+    ]
     texts += [" ".join(["x", "y", "z"] * 3_000), "la " * 8, "lo " * 7]
     assert_matches_brute_force(spark, texts, 7, hot_anchor_runs=hot_anchor_runs)
 
@@ -107,7 +115,7 @@ def test_the_plan_digests_what_brute_force_keeps(spark, data_root):
     sample = data_root / "sf0.01"
     ids, texts = query(sample, "SELECT doc_id, text FROM documents").to_pydict().values()
     expected = [
-        (doc_id, len(words_of(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (doc_id, len(words_of(text)) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, text, kept in zip(ids, texts, kept_by_brute_force(texts, 35))
     ]
     result = plans.repeated_substrings(spark, str(sample))

@@ -12,7 +12,9 @@ from tests.llm.builders import assert_clashes_survive, frame, with_clashes
 
 def outcomes(spark, counts):
     rows = [
-        (f"https://{host}/{page}", page < bad) for host, (pages, bad) in counts.items() for page in range(pages)
+        (
+            f"https://{host}/{page}", page < bad
+        ) for host, (pages, bad) in counts.items() for page in range(pages)
     ]
     return frame(spark, rows, "url string, bad boolean")
 
@@ -68,7 +70,9 @@ def test_the_fitted_prior_beats_raw_rates_and_its_bound_holds(spark):
     shrunk = np.mean([(row.bad_rate - rates[row.host]) ** 2 for row in rows])
     raw = np.mean([(row.bad / row.pages - rates[row.host]) ** 2 for row in rows])
     assert shrunk < 0.5 * raw
-    assert np.mean([rates[row.host] > row.bad_rate_bound for row in rows]) == pytest.approx(0.95, abs=0.04)
+    assert np.mean(
+        [rates[row.host] > row.bad_rate_bound for row in rows]
+    ) == pytest.approx(0.95, abs=0.04)
 
 
 def test_pages_are_labelled_by_their_visible_text(spark):

@@ -25,13 +25,18 @@ def top_by_brute_force(vectors: np.ndarray, queries, k: int) -> list[tuple]:
     for asked in queries:
         scores = (vectors * vectors[asked]).sum(axis=1)
         order = [other for other in np.argsort(-scores, kind="stable") if other != asked]
-        found += [(asked, rank, int(other), float(scores[other])) for rank, other in enumerate(order[:k], 1)]
+        for rank, other in enumerate(order[:k], 1):
+            found.append((asked, rank, int(other), float(scores[other])))
     return found
 
 
-def groups_by_brute_force(vectors: np.ndarray, labels: np.ndarray, min_cosine: float) -> list[tuple]:
+def groups_by_brute_force(
+    vectors: np.ndarray, labels: np.ndarray, min_cosine: float
+) -> list[tuple]:
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= min_cosine) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    linked = (
+        unit @ unit.T >= min_cosine
+    ) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
     groups = smallest_reachable(range(len(unit)), np.argwhere(linked).tolist())
     return [(n, int(linked[n].sum()), group, n == group) for n, group in enumerate(groups)]
 
@@ -75,7 +80,9 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
 def test_the_search_plan_finds_nearly_all_true_neighbours(spark, data_root):
     sample = data_root / "sf0.1"
     vectors, _ = sample_vectors(sample)
-    exact = {(row[0], row[2]) for row in top_by_brute_force(vectors, range(0, len(vectors), 20), 20)}
+    exact = {
+        (row[0], row[2]) for row in top_by_brute_force(vectors, range(0, len(vectors), 20), 20)
+    }
     found = rows_of(plans.embedding_neighbours(spark, str(sample)), "query_id", "vec_id", "score")
     assert len(found) == len(exact)
     assert len(exact & {row[:2] for row in found}) >= 0.95 * len(exact)
