@@ -1,22 +1,25 @@
 """Which repositories a user is likely to star next."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.analytics.stars import stars
 from eventlake.functions import times
-from eventlake.operators import overlaps
 from eventlake.operators.joins import lookup
 from eventlake.operators.ranking import rank_by_count, top_rows
 from eventlake.scratch import materialize
 
-# The model's size: how many related repositories it remembers for each one.
-NEIGHBOURS = 50
+TASTES = 32
+FITTING = {"maxIter": 6, "alpha": 10.0, "regParam": 1.0, "seed": 0}
+STARS_PER_BLOCK = 1_000_000
 
-# Imagined stargazers who starred nothing else; they keep small repositories from looking certain.
-PRIOR_STARGAZERS = 10
+# Each user and repository is on the shelves of so many tastes, and on the general one.
+SHELVES = 4
+GENERAL_SHELF = -1
 
 # The score of the most popular repository as such. It decides only where the model says little.
 POPULARITY_WEIGHT = 1e-3
@@ -29,46 +32,63 @@ _PAIR = ["user_id", "repository_id"]
 def recommend(flat: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The ``count`` best repositories that each stargazer had not starred before ``cutoff``.
 
-    Each starred repository votes for its nearest neighbours, by the share of its stargazers who
-    starred them too. Popular repositories fill up the list.
+    Implicit-feedback ALS (Hu et al., 2008) describes users and repositories by the same tastes,
+    learned from all stars at a cost in proportion to their number. To avoid scoring every pair,
+    each repository stands on the *shelves* of its strongest tastes, the most starred first, and a
+    user is offered the front of the shelves that suit them.
     """
     earlier = stars(flat).where(F.col("created_at") < times.start_of(cutoff))
     known = materialize(earlier.select(*_PAIR).distinct())
-    candidates = (
-        _votes(known)
-        .unionByName(_popular(known, count))
-        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("is_known").alias("known"))
-        .where(F.col("known") == 0)
-    )
-    best = top_rows(candidates, ["user_id"], [F.desc("score"), "repository_id"], count)
+    users, repositories = _with_tastes(known)
+    unknown = _candidates(users, repositories, count).join(known, _PAIR, "left_anti")
+    likings = users.select("user_id", F.col("tastes").alias("likes"))
+    described = lookup(lookup(unknown, likings, ["user_id"]), repositories, ["repository_id"])
+    products = F.zip_with("likes", "tastes", lambda likes, has: likes.cast("double") * has)
+    fit = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    scored = described.select(*_PAIR, (fit + POPULARITY_WEIGHT / F.col("rank")).alias("score"))
+    best = top_rows(scored, ["user_id"], [F.desc("score"), "repository_id"], count)
     return best.select("user_id", "place", "repository_id", "score")
 
 
-def _votes(known: DataFrame) -> DataFrame:
-    stargazers = known.withColumnsRenamed({"repository_id": "set_id", "user_id": "member"})
-    neighbours = overlaps.nearest_sets(stargazers, NEIGHBOURS, min_shared=2).select(
-        F.col("set_id").alias("repository_id"),
-        "other_id",
-        (F.col("shared") / (F.col("size") + PRIOR_STARGAZERS)).alias("score"),
-    )
-    votes = lookup(known, neighbours, ["repository_id"])
-    return votes.select("user_id", F.col("other_id").alias("repository_id"), "score")
+def _with_tastes(known: DataFrame) -> list[DataFrame]:
+    """Users and repositories with their ``stars``, their ``rank`` by those and their ``tastes``."""
+    counted = [known.groupBy(key).agg(F.count("*").alias("stars")) for key in _PAIR]
+    sides = [materialize(rank_by_count(side, "stars", key)) for key, side in zip(_PAIR, counted)]
+    blocks = math.ceil(known.count() / STARS_PER_BLOCK)
+    if not blocks:
+        return [side.withColumn("tastes", F.array(F.lit(0.0))) for side in sides]
+    # ALS needs 32-bit ids, which the ranks are.
+    ratings = known.withColumn("rating", F.lit(1.0))
+    for key, side, name in zip(_PAIR, sides, ("user", "item")):
+        ratings = lookup(ratings, side.select(key, F.col("rank").cast("int").alias(name)), [key])
+    learner = ALS(rank=TASTES, implicitPrefs=True, **FITTING)
+    model = learner.setNumBlocks(blocks).fit(materialize(ratings))
+    return [
+        materialize(side.join(factors.toDF("rank", "tastes"), "rank"))
+        for side, factors in zip(sides, (model.userFactors, model.itemFactors))
+    ]
 
 
-def _popular(known: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most popular repositories that ``count`` must be new to them."""
-    popularity = known.groupBy("repository_id").agg(F.count("*").alias("stars"))
-    ranked = rank_by_count(popularity, "stars", "repository_id")
-    first, wanted = F.col("first"), F.col("wanted")
+def _candidates(users: DataFrame, repositories: DataFrame, count: int) -> DataFrame:
+    """For each user, enough of each of their shelves that ``count`` must be new to them."""
+    shelved = repositories.select("repository_id", "stars", _shelves())
+    in_order = rank_by_count(shelved, "stars", "repository_id", keys=["shelf"])
+    first, wanted = F.col("first"), F.col("stars") + count
     last = F.least(wanted, first + RANKS_PER_BLOCK - 1)
-    ranks = (
-        known.groupBy("user_id")
-        .agg((F.count("*") + count).alias("wanted"))
+    places = (
+        users.select("user_id", "stars", _shelves())
         .withColumn("first", F.explode(F.sequence(F.lit(1), wanted, F.lit(RANKS_PER_BLOCK))))
         .repartition("user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, last)))
+        .select("user_id", "shelf", F.explode(F.sequence(first, last)).alias("rank"))
     )
-    score = POPULARITY_WEIGHT / F.col("rank")
-    return lookup(ranks, ranked, ["rank"]).select(*_PAIR, score.alias("score"))
+    return lookup(places, in_order, ["shelf", "rank"]).select(*_PAIR).distinct()
+
+
+def _shelves() -> Column:
+    """A row for each shelf. A taste has two, for leaning towards it and away from it."""
+
+    def leaning(weight: Column, taste: Column) -> Column:
+        return F.struct(F.abs(weight), (2 * taste + (weight < 0).cast("int")).alias("shelf"))
+
+    strongest = F.slice(F.sort_array(F.transform("tastes", leaning), asc=False), 1, SHELVES)
+    return F.explode(F.array_append(strongest["shelf"], GENERAL_SHELF)).alias("shelf")

@@ -36,16 +36,18 @@ def any_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chosen.select(*keys, "_rest.*")
 
 
-def rank_by_count(rows: DataFrame, count: str, identifier: str) -> DataFrame:
-    """Number all rows from 1 in ``rank``, greatest ``count`` first, without sorting in one task.
+def rank_by_count(
+    rows: DataFrame, count: str, identifier: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each key from 1 in ``rank``, greatest ``count`` first, in many tasks.
 
     Rows are numbered inside shards of equal count, and each shard is shifted by the rows before
     it. Counts that add up to n take at most sqrt(2n) different values, so the table of shards
     stays small. Ties fall in an arbitrary but repeatable order.
     """
-    shard = [count, "_shard"]
+    shard = [*keys, count, "_shard"]
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(identifier), F.lit(RANK_SHARDS)))
-    before = Window.orderBy(F.desc(count), "_shard").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(F.desc(count), "_shard")
     offsets = (
         sharded.groupBy(*shard)
         .agg(F.count("*").alias("_rows"))
