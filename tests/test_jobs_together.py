@@ -102,7 +102,9 @@ def test_verbatim_landing_keeps_every_name_and_byte(spark, source, tmp_path):
     for _ in range(2):
         zone = verbatim.land_verbatim(spark, source, raw)
         report = verbatim.load_intact(zone, str(tmp_path / "out"))
-    landed = [Path(file.removeprefix("file:")) for file in files.matching(spark, raw + "/*/*/*/*/*")]
+    landed = [
+        Path(file.removeprefix("file:")) for file in files.matching(spark, raw + "/*/*/*/*/*")
+    ]
     assert [file.name for file in landed] == [FIRST, SECOND, THIRD, fourth]
     assert all(file.read_bytes() == (inbox / file.name).read_bytes() for file in landed)
     day = "year=2024/month=01/day=01"

@@ -106,7 +106,9 @@ def test_retention_counts_users_who_skip_a_week(report):
 
 def test_trending_needs_five_stars_and_over_three_times_the_usual(report):
     stars = [(1, 0, 14), (1, 7, 6), (1, 8, 5), (2, 0, 4), (2, 0, 4)]
-    raw = [act(user, repo, when=at(days=day)) for repo, day, count in stars for user in range(count)]
+    raw = [
+        act(user, repo, when=at(days=day)) for repo, day, count in stars for user in range(count)
+    ]
     expected = [(MONDAY, 1, 14, 0, 14.0), (date(2024, 1, 9), 1, 5, 6, 35 / 13)]
     assert_same_rows(report(reports.trending_repositories, raw), expected)
 
@@ -142,7 +144,9 @@ def test_core_contributors_reach_four_fifths_of_the_commits(report):
 
 def test_an_hour_is_judged_against_the_same_hour_of_other_days(report):
     volumes = {0: 2, 24: 3, 48: 9, 72: 4}
-    raw = [event(created_at=at(hours=hour)) for hour, count in volumes.items() for _ in range(count)]
+    raw = [
+        event(created_at=at(hours=hour)) for hour, count in volumes.items() for _ in range(count)
+    ]
     midnights = [(at(hours=hour), count, 3.5, 1.0, count == 9) for hour, count in volumes.items()]
     silent = [(at(hours=hour), 0, 0.0, 0.0, False) for hour in range(72) if hour % 24]
     assert_same_rows(report(reports.hourly_volume_anomalies, raw), midnights + silent)
