@@ -30,6 +30,8 @@ def map_batches(
         for columns in function(batches):
             arrays = [_as_array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.record_batch(arrays, names=fields.names)
+        # Workers are reused, and Arrow's allocator would keep their peak for good.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

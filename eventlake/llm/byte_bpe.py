@@ -9,9 +9,10 @@ Bytes are mapped to Latin-1 characters, because the scanner works on strings.
 
 import base64
 import struct
+import weakref
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, partial
 from pathlib import Path
 from typing import Any
 
@@ -65,10 +66,10 @@ def encode(
     value. ``decode_again`` also adds what ``decode`` would, in the same pass. Null and empty texts
     have no tokens, no text is special, and every row is encoded on its own.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(_LazyCodec(vocabulary))
 
     def encoded(texts: pa.Array) -> Columns:
-        codec = _codec(shared.value)
+        codec = shared.value.codec
         each = [codec.encode(text.decode(errors="replace")) for text in batches.utf8_texts(texts)]
         lengths = np.array([len(ids) for ids in each]) // ID_TYPE.itemsize
         lists = batches.list_array(np.frombuffer(b"".join(each), "<i4"), lengths)
@@ -86,14 +87,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a slice of tokens may end within a character. Null ids decode as empty,
     and an id beyond the vocabulary is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = rows.sparkSession.sparkContext.broadcast(_LazyCodec(vocabulary))
 
     def decoded(ids: pa.Array) -> Columns:
         if pa.types.is_binary(ids.type):
             each = batches.utf8_texts(ids)
             lengths = [len(packed) // ID_TYPE.itemsize for packed in each]
             ids = batches.list_array(np.frombuffer(b"".join(each), ID_TYPE), lengths)
-        return [_codec(shared.value).decode(ids)]
+        return [shared.value.codec.decode(ids)]
 
     return batches.with_computed(rows, ["token_ids"], "decoded binary", decoded)
 
@@ -112,8 +113,10 @@ class Codec:
         for token, rank in self._ranks.items():
             self._scanner.add_word(token, (len(token) - 1, rank))
         self._scanner.make_automaton()
-        self._fits = _Memo(self._stay_apart, REMEMBERED_PAIRS)
-        self._pieces = _Memo(self._encode_piece, REMEMBERED_PIECES, LONGEST_REMEMBERED_PIECE)
+        # Without a cycle of references, the memos are freed as soon as the codec is dropped.
+        codec = weakref.proxy(self)
+        self._fits = _Memo(partial(Codec._stay_apart, codec), REMEMBERED_PAIRS)
+        self._pieces = _Memo(partial(Codec._encode_piece, codec), REMEMBERED_PIECES)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
@@ -171,20 +174,26 @@ class Codec:
 
 
 class _Memo(dict):
-    """Results of ``compute`` for keys up to a length. It starts afresh when it is full."""
+    """Results of ``compute`` for all but very long keys. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable, capacity: int, longest_key: int = 2) -> None:
-        self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
+    def __init__(self, compute: Callable, capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key: Hashable) -> Any:
         value = self._compute(key)
         if len(self) >= self._capacity:
             self.clear()
-        if len(key) <= self._longest_key:
+        if len(key) <= LONGEST_REMEMBERED_PIECE:
             self[key] = value
         return value
 
 
-@lru_cache(maxsize=1)
-def _codec(vocabulary: Vocabulary) -> Codec:
-    return Codec(vocabulary)
+@dataclass
+class _LazyCodec:
+    """A codec that lives as long as its broadcast: over a worker's tasks, not beyond the job."""
+
+    vocabulary: Vocabulary
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self.vocabulary)
