@@ -4,6 +4,7 @@ Sets are given as distinct rows of ``set_id`` and ``member``. No set is ever gat
 """
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,23 +133,61 @@ def _with_busy_members(
     million squared pairs. The busiest of the ``tiers`` comes first: the many members of the lower
     ones, which set most sets apart, then do not break up its groups.
     """
-    fingerprints = F.array(*map(_fingerprint, tiers)).alias("twins")
-    marked = materialize(busy.groupBy("set_id", "size").agg(fingerprints))
+    marked = _twin_groups(busy, tiers)
     overlaps = []
-    for depth, tier in enumerate(tiers, 1):
-        grouped = marked.where(F.col("twins")[depth - 1]["members"] > 0).withColumn(
-            "twins", F.slice("twins", 1, depth)
+    for depth, tier in enumerate(tiers):
+        lineage = [_twins(level) for level in range(depth + 1)]
+        grouped = marked.where(F.isnotnull(lineage[-1]))
+        examples = grouped.where(F.col("set_id") == F.col(lineage[-1]))
+        members = lookup(busy.where(F.col("tier") == tier).drop("size"), examples, ["set_id"])
+        # No later tier can add to the pairs of the last and largest one. So of those, only the ones
+        # that share enough are stored, and the ones that an earlier pair of sets asks about.
+        asking = None
+        if tier == tiers[-1]:
+            asking = pairs = materialize(_with_twins(pairs, marked))
+        counted = _plus_tiers(_between_twins(members, lineage, asking), overlaps)
+        is_enough = F.col("shared") >= min_shared
+        own = materialize(counted if asking is None else counted.where(is_enough | F.col("asked")))
+        enough = _mirrored(own.where(is_enough), lineage[-1])
+        contenders = _contenders(grouped.withColumn("twins", F.col(lineage[-1])), enough, limit)
+        contenders = contenders.withColumn("shared", F.lit(0))
+        pairs = pairs.unionByName(contenders if asking is None else _with_twins(contenders, marked))
+        overlaps.append(own.select(lineage[-1], f"other_{lineage[-1]}", "own"))
+    identity = [name for name in pairs.columns if name != "shared"]
+    every_pair = pairs.groupBy(*identity).agg(F.sum("shared").alias("shared"))
+    return _plus_tiers(every_pair, overlaps).select(*_PAIR, "shared")
+
+
+def _twins(depth: int) -> str:
+    return f"twins_{depth}"
+
+
+def _twin_groups(busy: DataFrame, tiers: Sequence[int]) -> DataFrame:
+    """For each set and tier, its first twin; null if it has no member of that tier."""
+    fingerprints = F.array(*map(_fingerprint, tiers)).alias("prints")
+    marked = materialize(busy.groupBy("set_id", "size").agg(fingerprints))
+    for depth in range(len(tiers)):
+        keyed = marked.withColumn("so_far", F.slice("prints", 1, depth + 1))
+        firsts = (
+            keyed.where(F.col("prints")[depth]["members"] > 0)
+            .groupBy("so_far")
+            .agg(F.min("set_id").alias(_twins(depth)))
         )
-        own = _between_twins(busy.where(F.col("tier") == tier), grouped)
-        enough = _plus_tiers(own, overlaps).where(F.col("shared") >= min_shared)
-        contenders = _contenders(grouped, enough, limit)
-        pairs = pairs.unionByName(contenders.withColumn("shared", F.lit(0)))
-        overlaps.append(own)
-    every_pair = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+        marked = materialize(lookup(keyed, firsts, ["so_far"], "left").drop("so_far"))
+    return marked.drop("prints")
+
+
+def _with_twins(pairs: DataFrame, marked: DataFrame) -> DataFrame:
     twins = marked.drop("size")
-    labelled = lookup(every_pair, twins, ["set_id"], "left")
-    labelled = lookup(labelled, twins.withColumnsRenamed(_AS_OTHER), ["other_id"], "left")
-    return _plus_tiers(labelled, overlaps).select(*_PAIR, "shared")
+    others = twins.toDF("other_id", *[f"other_{name}" for name in twins.columns[1:]])
+    return lookup(lookup(pairs, twins, ["set_id"], "left"), others, ["other_id"], "left")
+
+
+def _mirrored(overlaps: DataFrame, twins: str) -> DataFrame:
+    """Each pair of groups from both sides, as ``twins``, ``other_twins`` and ``shared``."""
+    sides = F.col(twins), F.col(f"other_{twins}")
+    ways = [F.struct(a.alias("twins"), b.alias("other_twins")) for a, b in permutations(sides)]
+    return overlaps.select(F.inline(F.array_distinct(F.array(*ways))), "shared")
 
 
 def _fingerprint(tier: int) -> Column:
@@ -163,21 +202,35 @@ def _fingerprint(tier: int) -> Column:
     )
 
 
-def _between_twins(links: DataFrame, grouped: DataFrame) -> DataFrame:
-    """How many members of ``links`` two groups of twins have ``shared``, from one set of each."""
-    examples = grouped.groupBy("twins").agg(F.min("set_id").alias("set_id"))
-    members = lookup(links, examples, ["set_id"]).select("twins", "member")
-    return materialize(
-        tiled_join(members, members.withColumnsRenamed(_AS_OTHER), "member")
-        .groupBy("twins", "other_twins")
-        .agg(F.count("*").alias("shared"))
+def _between_twins(
+    members: DataFrame, lineage: Sequence[str], asking: DataFrame | None
+) -> DataFrame:
+    """How many members of their ``own`` tier two groups of twins share, the smaller group first.
+
+    The pairs of groups that the pairs of sets in ``asking`` belong to are marked as ``asked``.
+    """
+    others = [f"other_{name}" for name in lineage]
+    left = members.select("member", *lineage)
+    met = tiled_join(left, left.toDF("member", *others), "member")
+    met = met.select(*lineage, *others, F.lit(False).alias("asked"))
+    if asking is not None:
+        for order in ([*lineage, *others], [*others, *lineage]):
+            met = met.union(asking.select(*order, F.lit(True)))
+    return (
+        met.where(F.col(lineage[-1]) <= F.col(others[-1]))
+        .groupBy(*lineage, *others)
+        .agg(F.count_if(~F.col("asked")).alias("own"), F.max("asked").alias("asked"))
+        .where(F.col("own") > 0)
+        .withColumn("shared", F.col("own"))
     )
 
 
 def _plus_tiers(pairs: DataFrame, overlaps: Sequence[DataFrame]) -> DataFrame:
     """Raise ``shared`` by what both sides have in common in the first tiers."""
-    for depth, overlap in enumerate(overlaps, 1):
-        keys = {"_one": F.slice("twins", 1, depth), "_two": F.slice("other_twins", 1, depth)}
+    for depth, overlap in enumerate(overlaps):
+        one, other = F.col(_twins(depth)), F.col(f"other_{_twins(depth)}")
+        both = one.isNotNull() & other.isNotNull()
+        keys = {"_one": F.when(both, F.least(one, other)), "_two": F.greatest(one, other)}
         found = lookup(pairs.withColumns(keys), overlap.toDF(*keys, "_more"), list(keys), "left")
         shared = F.col("shared") + F.coalesce("_more", F.lit(0))
         pairs = found.withColumn("shared", shared).select(pairs.columns)
@@ -190,6 +243,7 @@ def _contenders(grouped: DataFrame, overlaps: DataFrame, limit: int) -> DataFram
     Among partners that share equally many members, the smallest sets are the most similar. So the
     first ``limit`` of them count, and one more in case a set meets itself.
     """
+    grouped = grouped.select("set_id", "size", "twins")
     smallest = top_rows(grouped, ["twins"], ["size", "set_id"], limit + 1).drop("place")
     offers = lookup(overlaps, smallest.withColumnsRenamed(_AS_OTHER), ["other_twins"])
     best = top_rows(offers, ["twins", "shared"], ["other_size", "other_id"], limit + 1)
