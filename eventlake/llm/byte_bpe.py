@@ -64,7 +64,8 @@ def encode(
 
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary
     value. ``decode_again`` also adds what ``decode`` would, in the same pass. Null and empty texts
-    have no tokens, no text is special, and every row is encoded on its own.
+    have no tokens, no text is special, and every row is encoded on its own. What counts as a letter
+    in the pattern follows the Unicode version of the ``regex`` package.
     """
     shared = documents.sparkSession.sparkContext.broadcast(_LazyCodec(vocabulary))
 

@@ -58,6 +58,8 @@ def schedule(
     source without rows is an error unless there are no rows at all. Texts are not looked at, and
     repeated rows are separate rows.
     """
+    if block_rows < 1:
+        raise ValueError("A block needs at least one row.")
     shares = _whole_shares(weights)
     turns = dict(zip(shares, pfair_turns(list(shares.values()))))
     period = sum(shares.values())
