@@ -27,7 +27,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses every word goes. One that loses none, even a null one, is unchanged.
     """
-    cleaned = substring_dedup.remove_repeats(docs.select(F.struct("*").alias("row"), "text"))
+    # The other columns travel in a struct, safe from the names that the operator adds.
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cleaned = substring_dedup.remove_repeats(docs.select(without_text.alias("row"), "text"))
     was_cut = F.col("n_removed") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
