@@ -210,7 +210,7 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     texts, copies = most_copied.select("words", "copies").toArrow().to_pydict().values()
     reference = SuffixAutomaton(zip(map(bytes.split, texts), copies))
     stream = partial(_stream, passages.sparkSession.sparkContext.broadcast(reference), min_words)
-    schema = f"{SPAN_SCHEMA}, copies long, anchor long, recurs boolean, words binary"
+    schema = f"{SPAN_SCHEMA}, copies long, anchor long, words binary"
     dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
     streamed = stored(batches.map_batches(dealt, stream, schema))
     is_matched = F.col("anchor").isNull()
@@ -226,24 +226,50 @@ def _stream(automaton: Broadcast, min_words: int, passages: Batches) -> Iterator
         columns = [batch[name].to_pylist() for name in ("passage", "words", "copies")]
         for passage, text, copies in zip(*columns):
             words = text.split()
-            matched = np.fromiter(automaton.value.matching_statistics(words), np.int32)
-            for start, end in maximal_spans(matched.tolist(), min_words):
-                found.append((passage, start, end, copies, None, None, None))
-            is_known = matched[len(weights) - 1 :] >= len(weights)
-            hashes = np.where(is_known, np.iinfo(np.int64).max, _gram_hashes(words, weights))
-            runs = _anchor_runs(hashes, min_words - len(weights) + 1)
-            for anchor, start, last, recurs in zip(*[field.tolist() for field in runs]):
-                end = last + min_words - 1
-                if matched[start + min_words - 1 : end].min() < min_words:
-                    run = b" ".join(words[start:end])
-                    found.append((passage, start, end, copies, anchor, recurs, run))
+            for start, end, anchor in _match_hot(automaton.value, words, min_words, weights):
+                run = None if anchor is None else b" ".join(words[start:end])
+                found.append((passage, start, end, copies, anchor, run))
         yield list(zip(*found))
 
 
+def _match_hot(
+    automaton: SuffixAutomaton, words: list[bytes], min_words: int, weights: np.ndarray
+) -> Iterator[tuple[int, int, int | None]]:
+    """Spans of a passage: matched ones without an anchor, and undecided ones with theirs."""
+    matched = np.fromiter(automaton.matching_statistics(words), np.int32)
+    for start, end in maximal_spans(matched.tolist(), min_words):
+        yield start, end, None
+    is_known = matched[len(weights) - 1 :] >= len(weights)
+    hashes = np.where(is_known, np.iinfo(np.int64).max, _gram_hashes(words, weights))
+    runs = _anchor_runs(hashes, min_words - len(weights) + 1)
+    for anchor, start, last, recurs in zip(*[field.tolist() for field in runs]):
+        end = last + min_words - 1
+        if matched[start + min_words - 1 : end].min() >= min_words:
+            continue
+        if not recurs:
+            yield start, end, anchor
+            continue
+        # A run that loops settles its own repeats and passes on each distinct window once.
+        run = words[start:end]
+        own = SuffixAutomaton([(run, 1)]).matching_statistics(run)
+        yield from ((start + a, start + b, None) for a, b in maximal_spans(own, min_words))
+        yield from ((start + a, start + b, anchor) for a, b in _first_windows(run, min_words))
+
+
+def _first_windows(words: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """The spans of consecutive windows that have not occurred earlier in ``words``."""
+    firsts: dict[tuple[bytes, ...], int] = {}
+    for start, window in enumerate(zip(*[words[offset:] for offset in range(min_words)])):
+        firsts.setdefault(window, start)
+    starts = np.fromiter(firsts.values(), int)
+    stretches = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1)
+    return [(int(stretch[0]), int(stretch[-1]) + min_words) for stretch in stretches]
+
+
 def _count_windows(runs: DataFrame, min_words: int) -> DataFrame:
     """The windows that occur twice in those ``runs`` whose anchor does."""
-    anchors = runs.groupBy("anchor").agg((F.max("recurs") | (F.sum("copies") > 1)).alias("recurs"))
-    recurring = stored(anchors.where("recurs").select("anchor"))
+    anchors = runs.groupBy("anchor").sum("copies")
+    recurring = stored(anchors.where(F.col("sum(copies)") > 1).select("anchor"))
     words, start = F.col("words"), F.col("start") + F.col("offset")
     window = F.array_join(F.slice(words, F.col("offset") + 1, min_words), " ")
     windows = stored(

@@ -76,6 +76,16 @@ def test_hot_passages_beyond_the_broadcast_shard_are_found_too(spark, monkeypatc
     assert_matches_brute_force(spark, texts, 10, hot_anchor_runs=2)
 
 
+def test_loops_too_long_to_broadcast_match_themselves_and_each_other(spark):
+    loops = [
+        ["is", "so"] * (300 + seed) for seed in range(6)
+    ] + [["is", "so"] * 5, ["so", "is"] * 4]
+    texts = [
+        " ".join(prose(seed, 12) + loop + prose(-seed, 12)) for seed, loop in enumerate(loops, 1)
+    ]
+    assert_matches_brute_force(spark, texts, 10, hot_anchor_runs=2)
+
+
 def test_a_long_text_loses_only_its_repeat(spark):
     words = prose(1, 150_000)
     texts = [" ".join(words), " ".join(words[90_000:90_035]), " ".join(words[500:534])]
