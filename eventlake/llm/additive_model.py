@@ -14,8 +14,8 @@ import numpy as np
 FEATURE_BINS = 64
 PAIR_BINS = 16
 PAIRS = 8
-FEATURE_ROUNDS = 100
-PAIR_ROUNDS = 30
+FEATURE_CYCLES = 100
+PAIR_CYCLES = 30
 LEARNING_RATE = 0.03
 TREE_DEPTH = 2
 
@@ -63,7 +63,7 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, pairs: int = PAIR
     log_odds, features = np.full(len(labels), intercept), range(values.shape[1])
     edges = [_edges(column, FEATURE_BINS) for column in values.T]
     singles = [_empty_term((feature,), edges) for feature in features]
-    _boost(singles, values, labels, log_odds, FEATURE_ROUNDS)
+    _boost(singles, values, labels, log_odds, FEATURE_CYCLES)
 
     def interaction_gain(term: Term) -> float:
         slope, curvature = _histograms(term, term.cells(values), labels, log_odds)
@@ -72,7 +72,7 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, pairs: int = PAIR
     coarse_edges = [_edges(column, PAIR_BINS) for column in values.T]
     candidates = [_empty_term(pair, coarse_edges) for pair in combinations(features, 2)]
     chosen = sorted(candidates, key=interaction_gain, reverse=True)[:pairs]
-    _boost(chosen, values, labels, log_odds, PAIR_ROUNDS)
+    _boost(chosen, values, labels, log_odds, PAIR_CYCLES)
     return AdditiveModel(intercept, (*singles, *chosen))
 
 
@@ -90,11 +90,11 @@ def _empty_term(features: tuple[int, ...], edges: Sequence[np.ndarray]) -> Term:
 
 
 def _boost(
-    terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int
+    terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int
 ) -> None:
     """Grow the terms' tables and the rows' ``log_odds`` in place."""
     cells = [term.cells(values) for term in terms]
-    for _ in range(rounds):
+    for _ in range(cycles):
         for term, own_cells in zip(terms, cells):
             slope, curvature = _histograms(term, own_cells, labels, log_odds)
             step = LEARNING_RATE * _tree(slope, curvature, TREE_DEPTH)

@@ -51,7 +51,7 @@ class Vocabulary:
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read lines of a Base64 token and its rank. Only the driver needs the file."""
+        """Read lines of a Base64 token and its rank. Executors do not need the file."""
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)), pattern)

@@ -2,7 +2,7 @@
 
 Each word moves to the class that most raises the likelihood of a class bigram model. The moves of a
 sweep are made together, as in Uszkoreit and Brants (2008): the cluster sums each word's neighbours
-by class, and only those sums, a fixed number for each word, reach the driver.
+by class, and only those sums, a fixed number for each word, are collected.
 """
 
 from collections.abc import Iterator

@@ -75,7 +75,7 @@ def fit(
     """Learn ``labels.quality``, 0 or 1 by ``doc_id``, from nothing but the documents' ``text``.
 
     At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id; only
-    their features reach the driver. Null ids and labels are ignored, several labels of one id are
+    their features are collected. Null ids and labels are ignored, several labels of one id are
     averaged, and repeated rows count once. Without any labelled document, every score is 0.5.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]

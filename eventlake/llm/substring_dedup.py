@@ -1,6 +1,6 @@
 """Removing every long word sequence that occurs more than once in a corpus.
 
-The corpus is its own reference. It is cut into shards, each shard becomes a suffix automaton, and
+The corpus is matched with itself. It is cut into shards, each shard becomes a suffix automaton, and
 text is streamed through the automaton for its matching statistics; maximal matches of ``min_words``
 or more are removed. Streaming everything through every shard would be quadratic, so text goes only
 to the shard that can match it:
@@ -208,8 +208,8 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
         .limit(BROADCAST_PASSAGES)
     )
     texts, copies = most_copied.select("words", "copies").toArrow().to_pydict().values()
-    reference = SuffixAutomaton(zip(map(bytes.split, texts), copies))
-    stream = partial(_stream, passages.sparkSession.sparkContext.broadcast(reference), min_words)
+    automaton = SuffixAutomaton(zip(map(bytes.split, texts), copies))
+    stream = partial(_stream, passages.sparkSession.sparkContext.broadcast(automaton), min_words)
     schema = f"{SPAN_SCHEMA}, copies long, anchor long, words binary"
     dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
     streamed = stored(batches.map_batches(dealt, stream, schema))

@@ -61,7 +61,7 @@ def path_of(url: str) -> Column:
 
 
 def content_outcomes(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Label pages by their own ``html``, for crawls that nobody has reviewed: ``url`` and ``bad``.
+    """Label pages by their own ``html``, for crawls without human labels: ``url`` and ``bad``.
 
     A page is bad if its visible text has a spam word, or is mostly capitals, thick with symbols or
     a few words over and over. A page without visible text has a null label.
