@@ -40,7 +40,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out sources that are larger than average and interleave all of them evenly."""
+    """Thin out sources that are larger than average and interleave all of them evenly.
+
+    Every stretch of the result has the target proportions, so its files may be read in any order.
+    """
     return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
