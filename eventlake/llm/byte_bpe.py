@@ -8,6 +8,7 @@ Bytes are mapped to Latin-1 characters, because the scanner works on strings.
 """
 
 import base64
+import re
 import struct
 import weakref
 from collections.abc import Callable, Hashable
@@ -29,6 +30,17 @@ from eventlake.llm.batches import Columns
 # The split pattern of GPT-2's family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers assigned after Unicode 16. The regex package knows them and tiktoken does not.
+RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEVER_ASSIGNED = "\uffff"
+
 REMEMBERED_PIECES = 600_000
 REMEMBERED_PAIRS = 600_000
 LONGEST_REMEMBERED_PIECE = 64
@@ -64,8 +76,8 @@ def encode(
 
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary
     value. ``decode_again`` also adds what ``decode`` would, in the same pass. Null and empty texts
-    have no tokens, no text is special, and every row is encoded on its own. What counts as a letter
-    in the pattern follows the Unicode version of the ``regex`` package.
+    have no tokens, no text is special, and every row is encoded on its own. Letters and numbers in
+    the pattern are those of Unicode 16, as in tiktoken.
     """
     shared = documents.sparkSession.sparkContext.broadcast(_LazyCodec(vocabulary))
 
@@ -104,7 +116,8 @@ class Codec:
     """The tables that one Python worker keeps for a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._recent = _any_of(RECENT_CODE_POINTS)
         self._bytes = pa.array(vocabulary.tokens, pa.binary())
         self._tokens = [token.decode("latin-1") for token in vocabulary.tokens]
         self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
@@ -129,6 +142,12 @@ class Codec:
         tokens = batches.list_array(self._bytes.take(ids.flatten()).fill_null(b""), lengths)
         return pc.binary_join(tokens, b"")
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not self._recent.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(self._recent.sub(NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
         # A piece that is a token stays whole even if no merges lead to it.
@@ -174,6 +193,14 @@ class Codec:
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
 
 
+def _any_of(code_points: str) -> re.Pattern:
+    """Matches one character of ascending hexadecimal ranges. Lower ones fail at the first test."""
+    ranges = "".join(
+        "-".join(chr(int(end, 16)) for end in span.split("-")) for span in code_points.split()
+    )
+    return re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+
 class _Memo(dict):
     """Results of ``compute`` for all but very long keys. It starts afresh when it is full."""
 

@@ -45,6 +45,17 @@ def test_any_text_gets_the_ids_of_the_library(encoders, text):
     assert ids_of(codec, text) == library.encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_the_library_does():
+    # These merges happen only within a piece, so they show what each character was taken for.
+    joins = [first + bytes([lead]) for first in (b"a", b"1", b"!") for lead in range(256)]
+    probing = Vocabulary((*BYTES, *joins))
+    codec, library = Codec(probing), library_encoding(probing)
+    for start in range(0, 0x40000, 0x800):
+        if start != 0xD800:
+            text = "".join(f"a{chr(code)}1{chr(code)}" for code in range(start, start + 0x800))
+            assert ids_of(codec, text) == library.encode_ordinary(text), hex(start)
+
+
 @settings(deadline=None, max_examples=100)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=14),
