@@ -23,7 +23,8 @@ from eventlake.shipping import ship_library
 
 RELAXATION = 1.5
 SHARD_ROWS = 32_768
-QUERY_BLOCK_ROWS = 1_024
+QUERY_BLOCK_ROWS = 32_768
+QUERIES_PER_WALK = 1_024
 LEAF_ROWS = 256
 
 # Room for rounding, as a share of the lengths involved.
@@ -46,16 +47,20 @@ def nearest_neighbours(
     Both sides have an integer ``vec_id`` and an ``embedding``; a query never finds its own id. The
     score is the inner product in double precision, and ties go to the smaller id. Null ids take no
     part, nor do vectors that are null, zero or not finite. Repeated rows count once, and vectors of
-    different lengths are never compared. Every block of queries searches every shard.
+    different lengths are never compared.
+
+    Every block of queries searches every shard, and a shard is sent and indexed once per block. So
+    blocks are as large as ``query_block_rows`` allows, unless that would leave tasks idle.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1.")
     ship_library(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks = max(1, math.ceil(queries.count() / query_block_rows))
+    tasks = shuffle_partitions(queries.sparkSession)
     shards = max(1, math.ceil(candidates.count() / shard_rows))
+    blocks = query_blocks(queries.count(), query_block_rows, math.ceil(tasks / shards))
     unit = ["shard", "block", "dimensions"]
-    width = max(shuffle_partitions(queries.sparkSession), min(shards * blocks, 100_000))
+    width = max(tasks, min(shards * blocks, 100_000))
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
         placed = rows.withColumn("shard", shard).withColumn("block", block)
@@ -65,7 +70,13 @@ def nearest_neighbours(
         if not asked.num_rows or not indexed.num_rows:
             return FOUND_SCHEMA.empty_table()
         tree = VantagePointTree(*_ids_and_vectors(indexed))
-        return pa.table(tree.search(*_ids_and_vectors(asked), k, relaxation), schema=FOUND_SCHEMA)
+        # The order of the queries steers a walk, and a retried task must find the same.
+        asked = asked.sort_by("vec_id")
+        walks = (
+            tree.search(*_ids_and_vectors(asked.slice(start, QUERIES_PER_WALK)), k, relaxation)
+            for start in range(0, asked.num_rows, QUERIES_PER_WALK)
+        )
+        return pa.concat_tables(pa.table(found, schema=FOUND_SCHEMA) for found in walks)
 
     by_block = dealt(queries, _each_of(shards), _one_of(blocks)).groupBy(*unit)
     by_shard = dealt(candidates, _one_of(shards), _each_of(blocks)).groupBy(*unit)
@@ -74,6 +85,12 @@ def nearest_neighbours(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def query_blocks(queries: int, block_rows: int, tasks_per_shard: int) -> int:
+    """The fewest blocks of ``block_rows``, or more to give each task a walk of its own."""
+    walks = math.ceil(queries / QUERIES_PER_WALK)
+    return max(1, math.ceil(queries / block_rows), min(walks, tasks_per_shard))
+
+
 @dataclass(frozen=True)
 class _Split:
     """A ``vantage`` point and two subtrees, each with its least and greatest distance from it."""
@@ -101,7 +118,7 @@ class _Best:
 
 
 class VantagePointTree:
-    """The index of one shard. A whole block of queries walks it together."""
+    """The index of one shard. Many queries walk it together."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows

@@ -7,7 +7,7 @@ import pytest
 
 from eventlake.llm import embedding_dedup, plans
 from eventlake.llm.embedding_dedup import IntervalJoin, near_duplicates
-from eventlake.llm.neighbours import VantagePointTree, nearest_neighbours
+from eventlake.llm.neighbours import VantagePointTree, nearest_neighbours, query_blocks
 from tests.comparing import assert_same_rows, in_order, query, rows_of
 from tests.llm.builders import assert_clashes_survive, frame, smallest_reachable, with_clashes
 
@@ -54,6 +54,19 @@ def test_factor_one_is_exact_over_many_shards_with_ties(spark):
     assert rows_of(found) == in_order(top_by_brute_force(vectors, range(0, 2_500, 50), 9))
 
 
+def test_one_tree_serves_many_walks(spark):
+    vectors = np.random.default_rng(1).integers(1, 50, (2_200, 3)).astype(float)
+    rows = table(spark, vectors)
+    found = nearest_neighbours(rows, rows, 2, relaxation=1.0, shard_rows=275)
+    assert rows_of(found) == in_order(top_by_brute_force(vectors, range(2_200), 2))
+
+
+def test_blocks_are_large_unless_tasks_would_idle():
+    assert query_blocks(1_000_000, 32_768, tasks_per_shard=1) == 31
+    assert query_blocks(5_000, 32_768, tasks_per_shard=8) == 5
+    assert query_blocks(0, 32_768, tasks_per_shard=8) == 1
+
+
 def test_relaxing_compares_less_and_stays_within_its_factor():
     vectors = np.random.default_rng(0).normal(size=(8_000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
