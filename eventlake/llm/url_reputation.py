@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +133,19 @@ def judge_urls(
     host's ``bad_rate_bound`` is above ``max_bad_rate``. A null url, or one without ``://``, has an
     empty host and path; all such pages share one reputation. Every row is returned, and each
     repeated outcome counts. With no outcomes at all, only rules block.
+
+    Rules are joined to the distinct hosts, so a page is tried only against those of its own host
+    and its parents, however long the list.
     """
     located = pages.select(
         F.struct("*").alias("row"), host_of("url").alias("host"), path_of("url").alias("path")
     )
     reputation = host_reputation(located, outcomes, confidence)
-    rated = lookup(located, reputation.select("host", "bad_rate", "bad_rate_bound"), ["host"])
+    hosts = _with_rules(reputation.select("host", "bad_rate", "bad_rate_bound"), rules)
+    rated = lookup(located, hosts, ["host"])
+    fitting = F.array_min(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
-    judged = rated.withColumn("fitting", _longest_fitting(rules)).withColumns(
+    judged = rated.withColumn("fitting", fitting).withColumns(
         {"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_reputation)}
     )
     return unpacked(judged, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
@@ -179,13 +185,21 @@ def _posterior(members: DataFrame) -> DataFrame:
     return members.withColumns({"alpha": alpha, "beta": beta, "bad_rate": rate})
 
 
-def _longest_fitting(rules: Sequence[Rule]) -> Column:
-    dotted = F.concat(F.lit("."), "host")
-    candidates = [
-        F.when(
-            dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
-    ]
-    return F.coalesce(*candidates, F.lit(None).cast("struct<rule:string,verdict:string>"))
+def _with_rules(hosts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the ``rules`` of each host and its parents. Of those that fit, the least decides."""
+    ranked = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
+    table = pa.table(
+        {
+            "precedence": pa.array(range(len(ranked)), pa.int64()),
+            "parent": pa.array([rule.host for rule in ranked], pa.string()),
+            "path": pa.array([rule.path for rule in ranked], pa.string()),
+            "verdict": pa.array([rule.verdict for rule in ranked], pa.string()),
+        }
+    )
+    fields = F.struct("precedence", "path", F.concat("parent", "path").alias("rule"), "verdict")
+    listed = hosts.sparkSession.createDataFrame(table).select("parent", fields.alias("rule"))
+    most_dots = max((rule.host.count(".") for rule in ranked), default=0)
+    parents = [F.substring_index("host", ".", -dots - 1) for dots in range(most_dots + 1)]
+    named = hosts.select("host", F.explode(F.array_distinct(F.array(*parents))).alias("parent"))
+    ruled = lookup(named, listed, ["parent"]).groupBy("host")
+    return stored(lookup(hosts, ruled.agg(F.collect_list("rule").alias("rules")), ["host"], "left"))

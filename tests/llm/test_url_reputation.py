@@ -42,6 +42,19 @@ def test_the_longest_fitting_rule_decides(spark):
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(expected)
 
 
+def test_a_long_list_of_rules_is_joined_and_block_wins_a_tie(spark):
+    rules = [Rule("block", f"site{number}.test") for number in range(100_000)]
+    rules += [Rule("allow", "site7.test"), Rule("allow", "www.site8.test", "/ok")]
+    expected = [
+        ("http://a.b.site7.test/", "site7.test/", "block"),
+        ("http://www.site8.test/ok/1", "www.site8.test/ok", "allow"),
+        ("http://www.site8.test/no", "site8.test/", "block"),
+        ("http://site100000.test/", None, "allow"),
+    ]
+    judged = judge_urls(urls(spark, [row[0] for row in expected]), outcomes(spark, {}), rules)
+    assert rows_of(judged, "url", "rule", "verdict") == in_order(expected)
+
+
 def test_evidence_is_shrunk_towards_the_domain_and_inherited_from_it(spark):
     counts = {f"h{n}.good{n % 5}.test": (40, n % 4) for n in range(20)}
     counts |= {f"h{n}.farm.co.uk": (30, 28) for n in range(4)} | {"a.fine.co.uk": (50, 1)}
