@@ -1,4 +1,4 @@
-"""Streaming jobs that must remember single events, which they keep in Parquet by event time."""
+"""Streaming jobs that must remember when events happened, which they keep in Parquet."""
 
 from collections.abc import Iterable, Mapping
 
@@ -17,6 +17,7 @@ from eventlake.storage import changes, files
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.partitions import Partition
 from eventlake.storage.tables import Table
+from eventlake.streaming.aggregates import BATCHES_PER_MERGE, LoggedAggregate
 from eventlake.streaming.base import StreamJob, for_each_batch
 
 _QUARTER = 15 * times.MINUTE
@@ -123,74 +124,56 @@ class StarToFork(StreamJob):
         return self._matches.read().drop("epoch_day")
 
 
-class PushSessions(StreamJob):
+class PushSessions(LoggedAggregate):
     """Each repository's runs of pushes with pauses of at most ``gap`` seconds.
 
-    The table of sessions, partitioned by the day on which they end, is the whole state. A batch is
-    merged with the sessions that it can extend or join. That adds to their counts, so each batch is
-    a named rewrite which is applied only once.
+    A batch stores just the sessions of its own pushes and reads no stored row. Those that continue
+    one another are joined when the table is read, and for good when its partitions are merged.
     """
 
     fields = ("event_type", "created_at", "repository_id", "number_of_commits")
     only_types = (events.PUSH,)
-    COLUMNS = (
+    columns = (
         "repository_id bigint, first_push timestamp, last_push timestamp, pushes bigint,"
-        " commits bigint, epoch_day bigint"
+        " commits bigint, merged boolean, batch bigint"
     )
 
-    def __init__(self, table: Table, gap: int = _QUARTER) -> None:
-        super().__init__(table.spark, table.folder)
-        self.table = table.declare(self.COLUMNS, ["epoch_day"])
+    def __init__(
+        self, table: Table, gap: int = _QUARTER, batches_per_merge: int = BATCHES_PER_MERGE
+    ) -> None:
+        super().__init__(table, batches_per_merge)
         self.gap = gap
 
-    def writers(self, nested: DataFrame) -> Mapping[str, DataStreamWriter]:
+    def aggregate(self, nested: DataFrame) -> DataFrame:
+        """Each push as a session of its own. The table is the whole state."""
         pushes = events.flat_events(nested, self.fields).where(events.of_types(events.PUSH))
-        timed = events.having(pushes, "repository_id", "created_at")
-        return {"sessions": for_each_batch(timed, self.take)}
-
-    def take(self, pushes: DataFrame, number: int) -> None:
-        """Merge a batch of pushes into the stored sessions, unless that has been done."""
-        table, step = self.table.in_session(pushes.sparkSession), f"batch-{number}"
-        table.recover()
-        if table.has_applied(step):
-            return
-        singles = pushes.select(
+        return events.having(pushes, "repository_id", "created_at").select(
             "repository_id",
             F.col("created_at").alias("first_push"),
             F.col("created_at").alias("last_push"),
             F.lit(1).alias("pushes"),
             F.col("number_of_commits").alias("commits"),
         )
-        with cached(_summed(singles, times.slot_number("last_push", self.gap))) as spans:
-            affected = self._affected(table, spans)
-            numbered = timelines.number_sessions(
-                table.read(affected).unionByName(spans),
-                ["repository_id"],
-                "first_push",
-                "last_push",
-                self.gap,
-            )
-            table.rewrite(affected, _summed(numbered, F.col("session")), step)
+
+    def take(self, changed: DataFrame, number: int) -> None:
+        """Store the sessions within a batch of pushes."""
+        spans = _summed(changed, times.slot_number("last_push", self.gap))
+        super().take(self._joined(spans).withColumn("merged", F.lit(False)), number)
 
     def result(self) -> DataFrame:
-        self.table.refresh()
-        return self.table.read().drop("epoch_day")
-
-    def _affected(self, table: Table, spans: DataFrame) -> list[Partition]:
-        """The days on which a new span ends, or a stored session within reach of one."""
-        own = table.partitions_of(spans)
-        if not own:
-            return []
-        reach = spans.groupBy("repository_id").agg(
-            F.min("first_push").alias("earliest"), F.max("last_push").alias("latest")
-        )
-        oldest = min(int(day) for (day,) in own) - 1 - 2 * self.gap // times.DAY
-        recent = table.read().where(F.col("epoch_day") >= oldest)
-        reached = lookup(recent, reach, ["repository_id"]).where(
-            (times.seconds_between("last_push", "earliest") <= self.gap)
-            & (times.seconds_between("latest", "first_push") <= self.gap)
+        return super().result().drop("merged")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        # Counts add up, so partitions that a merge has absorbed but not yet dropped must not count.
+        last_merge = stored.where("merged").agg(F.max("batch")).first()[0] or 0
+        spans = stored.where(F.col("batch") >= last_merge)
+        return self._joined(spans).withColumn("merged", F.lit(True))
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        numbered = timelines.number_sessions(
+            spans, ["repository_id"], "first_push", "last_push", self.gap
         )
-        return list({*own, *table.partitions_of(reached)})
+        return _summed(numbered, F.col("session"))
 
 
 def _in_windows(starred: DataFrame) -> DataFrame:
@@ -227,7 +210,6 @@ def _summed(spans: DataFrame, group: Column) -> DataFrame:
             total("commits").alias("commits"),
         )
         .drop("group")
-        .withColumn("epoch_day", times.slot_number("last_push", times.DAY))
     )
 
 

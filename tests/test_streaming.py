@@ -11,7 +11,7 @@ from eventlake.session import settings
 from eventlake.streaming import aggregates, history
 from eventlake.streaming.base import StreamJob, line_stream
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
-from tests.builders import at, data_files, event, frame, write_archive
+from tests.builders import at, data_files, event, frame, nested, write_archive
 from tests.comparing import in_order, rows_of
 
 
@@ -150,4 +150,29 @@ def test_a_late_push_joins_the_sessions_of_two_days(warehouse, feed):
     job = feed(make, (0, first), (100, [act(events.PUSH, 0)]), (101, []))
     expected = [(1, at(-900), at(900), 3, 4), (1, at(1801), at(1801), 1, 2)]
     assert rows_of(job.result()) == in_order(expected)
-    assert len(job.table.partitions()) == 1
+    assert sorted(job.table.partitions()) == [("0",), ("1",)]
+
+
+def test_a_batch_of_pushes_stores_only_its_own_and_merging_counts_each_once(warehouse, monkeypatch):
+    job = history.PushSessions(warehouse.table("sessions"), batches_per_merge=1)
+
+    def take(number: int, *minutes: int) -> None:
+        pushes = [
+            event(repository_id=1, created_at=at(60 * minute), number_of_commits=2)
+            for minute in minutes
+        ]
+        job.take(job.aggregate(nested(warehouse.spark, pushes)), number)
+
+    take(0, 0, 5, 100)
+    before = data_files(job.table.data_location)
+    take(1, 30)
+    take(1, 30)
+    assert before < data_files(job.table.data_location)
+    assert rows_of(job.table.read(), "batch", "pushes") == [(0, 1), (0, 2), (1, 1)]
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(type(job.table), "drop_partitions", lambda *_: 1 / 0)
+        take(2, 20)
+    assert rows_of(job.result(), "pushes") == [(1,), (1,), (2,)]
+    take(2, 20)
+    assert rows_of(job.result()) == [(1, at(), at(1800), 4, 8), (1, at(6000), at(6000), 1, 2)]
+    assert sorted(job.table.partitions()) == [("1",), ("2",)]
