@@ -14,13 +14,12 @@ def name_history(flat: DataFrame) -> DataFrame:
     """Each repository's names as numbered versions with periods that neither overlap nor gape."""
     named = events.having(flat, "repository_id", "created_at")
     renames = timelines.value_changes(named, ["repository_id"], "created_at", "repository_name")
-    in_order = Window.partitionBy("repository_id").orderBy("created_at")
-    return renames.select(
+    return timelines.with_succession(renames, ["repository_id"], "created_at").select(
         "repository_id",
-        F.row_number().over(in_order).alias("version"),
+        F.col("number").cast("int").alias("version"),
         "repository_name",
         F.col("created_at").alias("valid_from"),
-        F.lead("created_at").over(in_order).alias("valid_to"),
+        F.col("next").alias("valid_to"),
     )
 
 

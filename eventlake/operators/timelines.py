@@ -7,7 +7,7 @@ one task sees is then limited by the calendar, not by how busy a key is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions import times
@@ -19,14 +19,51 @@ def value_changes(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
 
     Null values are ignored. Of several values at one time, the greatest counts.
     """
+    day, opens_day = times.slot_number(time, times.DAY), F.col("_before").isNull()
+    daily = Window.partitionBy(*keys, day).orderBy(time)
+    whole_day = daily.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only the first value of each day has to meet the key's other days.
+    openings = Window.partitionBy(*keys, F.when(~opens_day, day)).orderBy(time)
+    differs = ~F.col(value).eqNullSafe(F.col("_before"))
+    return (
+        rows.where(F.isnotnull(value))
+        .groupBy(*keys, time)
+        .agg(F.max(value).alias(value))
+        .withColumn("_before", F.lag(value).over(daily))
+        .withColumn("_closing", F.last(value).over(whole_day))
+        .where(differs)
+        .withColumn("_before", F.coalesce("_before", F.lag("_closing").over(openings)))
+        .where(differs)
+        .drop("_before", "_closing")
+    )
 
-    def without_repeats(points: DataFrame, scope: WindowSpec) -> DataFrame:
-        repeats = F.col(value).eqNullSafe(F.lag(value).over(scope.orderBy(time)))
-        return points.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
 
-    points = rows.where(F.isnotnull(value)).groupBy(*keys, time).agg(F.max(value).alias(value))
-    daily = without_repeats(points, Window.partitionBy(*keys, times.slot_number(time, times.DAY)))
-    return without_repeats(daily, Window.partitionBy(*keys))
+def with_succession(points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add each point's ``number`` on its key's timeline, from 1, and the ``next`` point's time.
+
+    A key may have only one point at a time.
+    """
+    day = [*keys, "_day"]
+    dated = points.withColumn("_day", times.slot_number(time, times.DAY))
+    daily = Window.partitionBy(*day).orderBy(time)
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    days = (
+        dated.groupBy(*day)
+        .agg(F.count("*").alias("_points"), F.min(time).alias("_first"))
+        .select(
+            *day,
+            (F.sum("_points").over(by_day) - F.col("_points")).alias("_earlier"),
+            F.lead("_first").over(by_day).alias("_next_day"),
+        )
+    )
+    placed = dated.withColumns(
+        {"number": F.row_number().over(daily), "next": F.lead(time).over(daily)}
+    )
+    return lookup(placed, days, day).select(
+        *points.columns,
+        (F.col("_earlier") + F.col("number")).alias("number"),
+        F.coalesce("next", "_next_day").alias("next"),
+    )
 
 
 def as_of(

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from eventlake.analytics import repositories
 from eventlake.events import FORK, PULL_REQUEST, STAR
 from eventlake.plans import checks, reports
-from tests.builders import as_line, at, event, frame, nested
+from tests.builders import as_line, at, event, flat, frame, nested
 from tests.comparing import assert_same_rows, rows_of
 
 MONDAY, NEXT_MONDAY = date(2024, 1, 1), date(2024, 1, 8)
@@ -199,3 +200,18 @@ def test_an_archive_breaks_off_if_its_silence_would_hold_twenty_events(check):
         (at(hours=1), 19, at(1_799, hours=1), 19.0, False),
         (at(hours=2), 0, None, None, True),
     ]
+
+
+def test_name_history_across_days(spark):
+    names = {0: "a", 1: "b", 2: "a", 24: "a", 25: "b", 72: "a", 96: "a"}
+    raw = [
+        event(repository_id=1, repository_name=name, created_at=at(hours=hour))
+        for hour, name in names.items()
+    ]
+    assert rows_of(repositories.name_history(flat(spark, raw))) == [
+        (1, 1, "a", at(), at(hours=1)),
+        (1, 2, "b", at(hours=1), at(hours=2)),
+        (1, 3, "a", at(hours=2), at(hours=25)),
+        (1, 4, "b", at(hours=25), at(hours=72)),
+        (1, 5, "a", at(hours=72), None),
+    ]
