@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import scratch
-from eventlake.jobs import curation, landing, maintenance, merging, texts, trips, verbatim
+from eventlake.jobs import curation, landing, maintenance, merging, repair, texts, trips, verbatim
 from eventlake.jobs.backfill import FILES_PER_STEP, Backfill
 from eventlake.plans.catalog import all_plans
 from eventlake.plans.ingest import DATASET_HOURS, TABLE_DAYS
@@ -140,6 +140,17 @@ def reload_archives(spark: SparkSession, options: Namespace) -> None:
     merging.reload_archives(curation.event_table(_warehouse(spark, options), options.table), lines)
 
 
+def repair_from_raw(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the hours that differ from the whole raw zone, in a dataset or else in a table."""
+    if options.dataset:
+        dataset = curation.stored_event_dataset(spark, options.dataset)
+        repaired = repair.repair_dataset(options.raw_root, dataset)
+    else:
+        table = curation.event_table(_warehouse(spark, options), options.table)
+        repaired = repair.repair_table(options.raw_root, table)
+    print(f"Repaired {repaired.count()} partitions")
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the partitions that have too many files, of a dataset or else of a table."""
     if options.dataset:
@@ -275,6 +286,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--lines", required=True, help="Parquet with line_id and line")
     sub.add_argument("--batch", type=int, required=True)
 
+    sub = command(repair_from_raw, curation.EVENT_TABLE)
+    sub.add_argument("--raw-root", required=True, help="all raw files; hours it lacks are emptied")
+    sub.add_argument("--dataset")
+
     command(compact, curation.EVENT_TABLE).add_argument("--dataset")
     sub = command(expire, curation.EVENT_TABLE)
     sub.add_argument("--cutoff", type=datetime.fromisoformat, required=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
-from eventlake.jobs import commits, curation, maintenance, merging, trips
+from eventlake.jobs import commits, curation, maintenance, merging, repair, trips
 from eventlake.jobs.daily_summary import DailySummary
 from eventlake.operators.joins import lookup
 from eventlake.plans.workspace import Workspace
@@ -71,6 +71,27 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_MAIN_COLUMNS, "batch")
 
 
+def repair_curated_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both downloads into both targets, then repair each from the newest copy of every file.
+
+    Returns the rows that each repaired hour regained and lost, and how many it has now.
+    """
+    lake = Workspace(spark)
+    dataset = curation.event_dataset(spark, lake.location("events"))
+    table = curation.event_table(lake.warehouse)
+    first = extracts.first_download(spark, data_dir)
+    second = extracts.second_download(spark, data_dir)
+    for lines in (first, second):
+        dataset.append(events.curate_lines(lines))
+        table.overwrite_partitions(curation.table_records(lines))
+    fetched_once = lookup(first, second.select("file_name").distinct(), ["file_name"], "left_anti")
+    raw = lake.downloaded(fetched_once.unionByName(second))
+    repairs = repair.repair_dataset(raw, dataset).withColumn("target", F.lit("parquet"))
+    repairs = repairs.union(repair.repair_table(raw, table).withColumn("target", F.lit("table")))
+    hour = events.partition_hour().alias("event_hour")
+    return repairs.select("target", hour, "restored", "removed", "events")
+
+
 def reload_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both downloads, each archive replacing only its own earlier rows; returns the events."""
     lake = Workspace(spark)

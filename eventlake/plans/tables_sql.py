@@ -45,6 +45,23 @@ WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch DESC, line_id DESC) = 1
 """
 
+REPAIR_CURATED_FROM_RAW = f"""
+WITH raw AS (SELECT {record_columns("BIGINT")} FROM {curated(NEWEST_LINES)}),
+signed AS (
+    SELECT unnest(['parquet', 'table']) AS target, *, 1 AS sign FROM raw
+    UNION ALL SELECT 'parquet', {record_columns("BIGINT")}, -1 FROM {FIRST}
+    UNION ALL SELECT 'parquet', {record_columns("BIGINT")}, -1 FROM {SECOND}
+    UNION ALL SELECT 'table', {record_columns("BIGINT")}, -1 FROM {RELOADED}),
+records AS (
+    SELECT * EXCLUDE (sign), sum(sign) AS lacking, count_if(sign = 1) AS copies
+    FROM signed GROUP BY ALL)
+SELECT target, {EVENT_HOUR} AS event_hour, sum(greatest(lacking, 0))::BIGINT AS restored,
+    sum(greatest(-lacking, 0))::BIGINT AS removed, sum(copies)::BIGINT AS events
+FROM records
+GROUP BY ALL
+HAVING restored + removed > 0
+"""
+
 RELOAD_ARCHIVES = f"""
 SELECT event_id, event_type, created_at, repository_name, number_of_commits,
     file_date + to_hours(file_hour) AS archive_hour

@@ -42,6 +42,10 @@ class PartitionedStore(ABC):
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns, matched by name; raises if they do not fit."""
 
+    @abstractmethod
+    def empty_partitions(self, emptied: Collection[Partition]) -> None:
+        """Leave these partitions without rows."""
+
     @abstractmethod
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         """Write conforming rows as they are arranged."""
@@ -162,6 +166,9 @@ class DroppingStore(PartitionedStore):
     def drop_partitions(self, doomed: Collection[Partition]) -> None:
         """Remove partitions with all their rows."""
 
+    def empty_partitions(self, emptied: Collection[Partition]) -> None:
+        self.drop_partitions(emptied)
+
 
 def write_options() -> dict[str, str]:
     """The options of one write. They are not left to the session, which others may change."""

@@ -59,6 +59,13 @@ class Dataset(PartitionedStore):
             raise columns.SchemaConflict(f"unknown columns {[field.name for field in unknown]}")
         return rows.to(self.schema)
 
+    def empty_partitions(self, emptied: Collection[Partition]) -> None:
+        """Overwrite each of these partitions with one file that has no rows."""
+        self.check_writable()
+        no_rows = self.read([]).drop(*self._keys)
+        for partition in emptied:
+            no_rows.write.parquet(self._folder_of(partition), mode="overwrite")
+
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.options(**write_options()).partitionBy(*self._keys)
         writer.parquet(self.folder, mode="overwrite" if overwrite else "append")
