@@ -5,42 +5,42 @@ ceil((j + 1) / w). Giving each slot to the released block with the earliest dead
 deadline, so after any t slots each source has had w * t blocks to within less than one.
 
 With whole-numbered weights the schedule repeats after their sum. Only that one *period* is worked
-out step by step; every block of the corpus finds its slot from it by arithmetic.
+out, spread over the cluster; every block of the corpus finds its slot from it by arithmetic.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import unpacked, with_lots, with_places
+from eventlake.llm import pfair
+from eventlake.llm.frames import stored, unpacked, with_lots, with_places
 from eventlake.operators.joins import lookup
 
-MAX_PERIOD = 100_000
 TEMPERATURE = 2.0
 
-Weights = Mapping[str | None, float]
+# The most digits that Spark computes with exactly.
+EXACT_DIGITS = 38
+
+Weights = Mapping[str | None, float] | DataFrame
 
 ADDED_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position")
 
 
-def tempered_weights(documents: DataFrame, temperature: float = TEMPERATURE) -> Weights:
-    """Weights that rein in the large sources and use the others in full.
+def tempered_weights(documents: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """A ``weight`` for every ``source`` that reins in the large ones and uses the others in full.
 
     A source with n times the average number of rows, n > 1, gets the weight of n ** (1 /
-    ``temperature``) times the average. Null is a source like any other. Sources too small for a
-    slot in a period are left out, so there are at most ``MAX_PERIOD``.
+    ``temperature``) times the average. Null is a source like any other.
     """
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).count()
+    sizes = stored(_sizes(documents))
     average = sizes.agg(F.avg("count")).first()[0] or 1.0
     tempered = F.ceil(average * F.pow(F.col("count") / average, 1 / temperature))
-    weights = sizes.select("source", F.least("count", tempered).alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
-    return dict(weights.where(F.col("weight") >= total / MAX_PERIOD).collect())
+    return sizes.select("source", F.least("count", tempered).alias("weight"))
 
 
 def schedule(
@@ -51,37 +51,50 @@ def schedule(
     Each ``source`` is put in a seeded random order and cut into blocks of ``block_rows``. The
     mixture ends at the first slot whose source has no whole block left, so no row is used twice and
     the proportions hold to the end. Also adds the ``target_weight`` and the row's ``block`` with
-    its ``release``, ``deadline`` and ``slot``.
+    its ``release``, ``deadline`` and ``slot``. Equal deadlines go to the heavier source, then by
+    name. If a period outlasts all blocks, an unused block may have no ``slot``.
 
-    Weights are relative, and rounded down to multiples of 1 / ``MAX_PERIOD`` if they are finer.
-    The key ``None`` weights null sources. Sources without a weight are not used, and a weighted
-    source without rows is an error unless there are no rows at all. Texts are not looked at, and
-    repeated rows are separate rows.
+    Weights are relative and never rounded. They come as a mapping, or as one row of ``source`` and
+    ``weight`` for each source. The key ``None`` weights null sources. Sources without a weight are
+    not used, and a weighted source without rows is an error unless there are no rows at all. Texts
+    are not looked at, and repeated rows are separate rows.
     """
     if block_rows < 1:
         raise ValueError("A block needs at least one row.")
-    shares = _whole_shares(weights)
-    turns = dict(zip(shares, pfair_turns(list(shares.values()))))
-    period = sum(shares.values())
+    spark = documents.sparkSession
+    weighted = _weighted_sources(documents, weights, block_rows)
+    totals = [F.count("*").alias("size"), F.sum("blocks").alias("blocks"), F.max("blocks")]
+    by_weight = weighted.groupBy("weight").agg(*totals).collect()
+    by_weight.sort(key=lambda row: (-Fraction(row["weight"]), row["weight"]))
+    groups = _whole_shares(by_weight)
+    members = with_places(weighted, ["weight"], ["unnamed", "source"])
+    sources = stored(
+        lookup(members, _group_table(spark, by_weight, groups), ["weight"]).select(
+            "source", "blocks", "group", "share", "size", "target_weight",
+            F.col("place").alias("member"),
+        )
+    )
+    # Some source runs dry by the slot after all blocks, however long the period is.
+    slots = min(groups.period, sum(row["blocks"] for row in by_weight) + 1)
+    cycle = stored(pfair.turn_table(spark, groups, slots))
+    first_missing = _with_slots(sources.withColumnRenamed("blocks", "block"), cycle, groups.period)
+    end = first_missing.agg(F.min("slot")).first()[0] or 0
     packed = with_lots(documents, seed).withColumn("source", F.col("row.source").cast("string"))
     placed = with_places(packed, ["source"], ["lot"])
-    cycle = _cycle_table(documents, turns)
-    sources = cycle.groupBy("source").agg(F.count("*").alias("share"))
     blocks = lookup(placed, sources, ["source"], "left").withColumn(
         "block", F.expr(f"place DIV {block_rows}")
     )
-    blocks = blocks.withColumn("turn", F.col("block") % F.col("share"))
-    timed = lookup(blocks, cycle, ["source", "turn"], "left").withColumns(
+    period = _exactly(groups.period)
+    position = F.when(F.col("slot") < end, F.col("slot") * block_rows + F.col("place") % block_rows)
+    timed = _with_slots(blocks, cycle, groups.period).withColumns(
         {
-            "target_weight": F.coalesce(F.col("share") / max(1, period), F.lit(0.0)),
-            "release": F.expr(f"block * {period} DIV share"),
-            "deadline": F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-            "slot": F.expr(f"(block DIV share) * {period} + slot_in_period"),
+            "target_weight": F.coalesce("target_weight", F.lit(0.0)),
+            "release": _per_share(F.col("block") * period),
+            "deadline": _per_share((F.col("block") + 1) * period + F.col("share") - 1),
+            "position": position,
         }
     )
-    end = _first_dry_slot(documents, sources, turns, block_rows)
-    position = F.when(F.col("slot") < end, F.col("slot") * block_rows + F.col("place") % block_rows)
-    return unpacked(timed.withColumn("position", position), *ADDED_COLUMNS)
+    return unpacked(timed, *ADDED_COLUMNS)
 
 
 def mix(documents: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
@@ -93,53 +106,76 @@ def mix(documents: DataFrame, weights: Weights, block_rows: int = 1, seed: int =
 
 def pfair_turns(shares: Sequence[int]) -> list[list[int]]:
     """For each share, its slots in one period. Equal deadlines go to the earlier share."""
-    period = sum(shares)
+    groups = pfair.Groups(shares, [1] * len(shares), sum(shares))
     turns: list[list[int]] = [[] for _ in shares]
-    waiting, ready = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            deadline = math.ceil(Fraction((len(turns[source]) + 1) * period, shares[source]))
-            heapq.heappush(ready, (deadline, source))
-        source = heapq.heappop(ready)[1]
+    for source, _, slot in pfair.take_turns(groups, [0] * len(shares), range(groups.period)):
         turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // shares[source], source))
     return turns
 
 
-def _whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The weights as small whole numbers that add up to at most ``MAX_PERIOD``, by name."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights cannot be negative.")
-    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    exact = [Fraction(str(weights[name])) for name in names]
-    total = sum(exact)
-    period = min(MAX_PERIOD, math.lcm(*[(weight / total).denominator for weight in exact]))
-    shares = [math.floor(weight / total * period) for weight in exact]
-    return {name: share for name, share in zip(names, shares) if share}
+def _sizes(documents: DataFrame) -> DataFrame:
+    return documents.groupBy(F.col("source").cast("string").alias("source")).count()
 
 
-def _cycle_table(documents: DataFrame, turns: Mapping[str | None, list[int]]) -> DataFrame:
-    """One period: the slot of each source's first, second, ... ``turn``."""
-    table = pa.table(
-        {
-            "source": pa.array(list(turns), pa.string()),
-            "slots": pa.array(list(turns.values()), pa.list_(pa.int64())),
+def _weighted_sources(documents: DataFrame, weights: Weights, block_rows: int) -> DataFrame:
+    """Each source that has a ``weight``, as text to keep it exact, with its whole ``blocks``."""
+    if isinstance(weights, Mapping):
+        exact = [Fraction(str(weight)) for weight in weights.values()]
+        table = {
+            "source": pa.array(list(weights), pa.string()),
+            "weight": pa.array([str(weight) for weight in exact], pa.string()),
+            "is_zero": pa.array([weight == 0 for weight in exact], pa.bool_()),
         }
-    )
-    cycle = documents.sparkSession.createDataFrame(table)
-    return cycle.select("source", F.posexplode("slots").alias("turn", "slot_in_period"))
-
-
-def _first_dry_slot(
-    documents: DataFrame, sources: DataFrame, turns: Mapping[str | None, list[int]], block_rows: int
-) -> int:
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).count()
-    rows = dict(lookup(sizes, sources, ["source"], "left_semi").collect())
-    if (missing := turns.keys() - rows.keys()) and not documents.isEmpty():
-        raise ValueError(f"These sources have a weight but no rows: {sorted(missing, key=str)}")
-    period, dry_slots = sum(map(len, turns.values())), []
-    for source, slots in turns.items():
-        periods, turn = divmod(rows.get(source, 0) // block_rows, len(slots))
-        dry_slots.append(periods * period + slots[turn])
-    return min(dry_slots, default=0)
+        given = documents.sparkSession.createDataFrame(pa.table(table)).where(~F.col("is_zero"))
+    else:
+        given = weights.where(F.col("weight") != 0)
+    given = given.select(*[F.col(name).cast("string") for name in ("source", "weight")])
+    sized = stored(lookup(given, _sizes(documents), ["source"], "left"))
+    missing = sized.where(F.col("count").isNull()).orderBy("source").take(20)
+    if missing and not documents.isEmpty():
+        raise ValueError(f"These sources have a weight but no rows: {[row[0] for row in missing]}")
+    blocks = F.expr(f"coalesce(count, 0) DIV {block_rows}").alias("blocks")
+    return sized.select("source", "weight", blocks, F.col("source").isNull().alias("unnamed"))
+
+
+def _whole_shares(by_weight: Sequence[Row]) -> pfair.Groups:
+    """The weights as the smallest whole numbers in exactly the same proportions."""
+    exact = [Fraction(row["weight"]) for row in by_weight]
+    if any(weight < 0 for weight in exact):
+        raise ValueError("Weights cannot be negative.")
+    sizes = [row["size"] for row in by_weight]
+    total = sum(weight * size for weight, size in zip(exact, sizes))
+    period = math.lcm(*[(weight / total).denominator for weight in exact])
+    shares = [int(weight / total * period) for weight in exact]
+    for share, row in zip(shares, by_weight):
+        reach = (row["max(blocks)"] + 2) * period
+        if reach >= 10**EXACT_DIGITS or reach // share >= 2**63:
+            raise ValueError("The weights are too fine or too far apart for exact deadlines.")
+    return pfair.Groups(shares, sizes, period if shares else 0)
+
+
+def _group_table(spark: SparkSession, by_weight: Sequence[Row], groups: pfair.Groups) -> DataFrame:
+    table = {
+        "weight": pa.array([row["weight"] for row in by_weight], pa.string()),
+        "group": pa.array(range(len(by_weight)), pa.int32()),
+        "share": pa.array(map(Decimal, groups.shares), pa.decimal128(EXACT_DIGITS)),
+        "size": pa.array(groups.sizes, pa.int64()),
+        "target_weight": pa.array([share / groups.period for share in groups.shares], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(table))
+
+
+def _with_slots(blocks: DataFrame, cycle: DataFrame, period: int) -> DataFrame:
+    """Add the ``slot`` of each ``block``, from the turn that it has in its period."""
+    turn = (F.col("block") % F.col("share")).cast("bigint") * F.col("size") + F.col("member")
+    timed = lookup(blocks.withColumn("turn", turn), cycle, ["group", "turn"], "left")
+    slot = _per_share(F.col("block")) * _exactly(period) + F.col("slot")
+    return timed.withColumn("slot", slot.cast("bigint"))
+
+
+def _exactly(number: int) -> Column:
+    return F.lit(str(number)).cast(f"decimal({EXACT_DIGITS}, 0)")
+
+
+def _per_share(amount: Column) -> Column:
+    return F.call_function("div", amount, F.col("share"))

@@ -1,13 +1,15 @@
 """Pfair mixing against its promise and against scheduling slot by slot."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from eventlake.llm import mixing, plans
+from eventlake.llm import mixing, pfair, plans
 from tests.comparing import in_order, rows_of
 from tests.llm.builders import assert_clashes_survive, frame, with_clashes
 
@@ -69,20 +71,49 @@ def test_the_choice_of_rows_follows_the_seed_alone(spark):
 
 def test_tempering_thins_only_the_large_sources(spark):
     rows = sources(spark, {"big": 360, "small": 1, None: 39, "middle": 80, "even": 120})
-    weights = mixing.tempered_weights(rows)
+    weights = dict(mixing.tempered_weights(rows).collect())
     assert weights == {"big": 208, "small": 1, None: 39, "middle": 80, "even": 120}
     # The first slot of the second period is the big source's, and the next one finds nothing.
     used = Counter(row.source for row in mixing.mix(rows, weights).collect())
     assert used == weights | {"big": 209}
 
 
-def test_very_fine_weights_never_ask_for_more_than_a_source_has(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
+def test_a_one_row_source_is_used_beside_a_large_total(spark):
+    source = F.when(F.col("id") == 0, "tiny").otherwise((F.col("id") % 2).cast("string"))
+    rows = spark.range(150_001).withColumn("source", source)
+    mixed = mixing.mix(rows, mixing.tempered_weights(rows))
+    assert mixed.where("source = 'tiny'").count() == 1
+
+
+def test_any_number_of_equal_sources_is_used_in_full(spark):
+    rows = spark.range(100_001).withColumn("source", F.col("id").cast("string"))
+    scheduled = mixing.schedule(rows, mixing.tempered_weights(rows))
+    assert sorted(scheduled.toArrow()["position"].to_pylist()) == list(range(100_001))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_ranges_of_slots_join_up_to_one_schedule(spark, monkeypatch, seed):
+    monkeypatch.setattr(pfair, "SLOTS_PER_RANGE", 1)
+    draw = random.Random(seed)
+    shares = [draw.randint(1, 3 ** draw.randint(0, 6)) for _ in range(12)]
+    sizes = [draw.choice([1, 1, 2, 40]) for _ in shares]
+    sources = [(group, member) for group, size in enumerate(sizes) for member in range(size)]
+    turns = mixing.pfair_turns([shares[group] for group, _ in sources])
+    expected = [
+        (group, block * sizes[group] + member, slot)
+        for (group, member), slots in zip(sources, turns)
+        for block, slot in enumerate(slots)
+    ]
+    found = pfair.turn_table(spark, pfair.Groups(shares, sizes, len(expected)), len(expected))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_very_fine_weights_never_ask_for_more_than_a_source_has(spark):
     rows = sources(spark, {"a": 101, "b": 97, "c": 7, "d": 1})
     used = Counter(
         row.source for row in mixing.mix(rows, {"a": 101, "b": 97, "c": 7, "d": 1}).collect()
     )
-    assert used["a"] == 101 and used["b"] >= 95 and used["c"] >= 4
+    assert used == {"a": 101, "b": 97, "c": 7, "d": 1}
 
 
 def test_odd_rows_have_defined_results(spark):
