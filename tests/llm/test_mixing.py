@@ -1,12 +1,16 @@
 """Pfair mixing against its promise and against scheduling slot by slot."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import reduce
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import mixing, pfair, plans
@@ -116,6 +120,34 @@ def test_very_fine_weights_never_ask_for_more_than_a_source_has(spark):
     assert used == {"a": 101, "b": 97, "c": 7, "d": 1}
 
 
+def test_a_large_total_keeps_to_the_requested_weights(spark):
+    weights = {"a": 250_001, "b": 49_000, "c": 1_099, "d": 199, "e": 5}
+    total = sum(weights.values())
+    parts = [spark.range(size).withColumn("source", F.lit(name)) for name, size in weights.items()]
+    rows = mixing.schedule(reduce(DataFrame.union, parts), weights).toPandas()
+    assert sorted(rows["position"]) == list(range(total))
+    assert ((rows["release"] <= rows["slot"]) & (rows["slot"] < rows["deadline"])).all()
+    rows = rows.sort_values("position")
+    for name, weight in weights.items():
+        own = (rows["source"] == name).to_numpy()
+        assert set(rows["target_weight"][own]) == {weight / total}
+        assert np.abs(own.cumsum() * total - np.arange(1, total + 1) * weight).max() < total
+
+
+def test_fractions_of_many_digits_are_not_rounded(spark):
+    weights = {"a": 2 / 3, "b": 1 / 3, "c": 1e-6 / 7}
+    rows = mixing.schedule(sources(spark, {"a": 200, "b": 70, "c": 1}), weights).collect()
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    for row in rows:
+        spacing = sum(exact.values()) / exact[row.source]
+        assert (row.release, row.deadline) == (
+            math.floor(row.block * spacing), math.ceil((row.block + 1) * spacing)
+        )
+    used = sorted((row.position, row.source) for row in rows if row.position is not None)
+    assert [source for _, source in used].count("b") == 70
+    assert_within_one_block([source for _, source in used], exact)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, None, None), (1, "a", ""), (1, "a", ""), (2, "unweighted", "long " * 500_000)]
     odd = with_clashes(frame(spark, rows, "doc_id long, source string, text string"))
