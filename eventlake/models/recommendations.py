@@ -1,29 +1,36 @@
 """Which repositories a user is likely to star next."""
 
 import math
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.analytics.stars import stars
 from eventlake.functions import times
+from eventlake.llm import batches
+from eventlake.llm.batches import Batches, Columns
+from eventlake.llm.frames import stored
 from eventlake.operators.joins import lookup
 from eventlake.operators.ranking import rank_by_count, top_rows
 from eventlake.scratch import materialize
+from eventlake.session import shuffle_partitions
 
 TASTES = 32
 FITTING = {"maxIter": 6, "alpha": 10.0, "regParam": 1.0, "seed": 0}
 STARS_PER_BLOCK = 1_000_000
 
-# Each user and repository is on the shelves of so many tastes, and on the general one.
-SHELVES = 4
-GENERAL_SHELF = -1
-
 # The score of the most popular repository as such. It decides only where the model says little.
 POPULARITY_WEIGHT = 1e-3
 
+# A task scores so many users against so many repositories at a time.
+USERS_PER_BLOCK = 1_000
 RANKS_PER_BLOCK = 10_000
 
 _PAIR = ["user_id", "repository_id"]
@@ -33,21 +40,17 @@ def recommend(flat: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The ``count`` best repositories that each stargazer had not starred before ``cutoff``.
 
     Implicit-feedback ALS (Hu et al., 2008) describes users and repositories by the same tastes,
-    learned from all stars at a cost in proportion to their number. To avoid scoring every pair,
-    each repository stands on the *shelves* of its strongest tastes, the most starred first, and a
-    user is offered the front of the shelves that suit them.
+    learned from all stars at a cost in proportion to their number. Every user is then scored
+    against every repository, as matrix products of one block of each.
     """
     earlier = stars(flat).where(F.col("created_at") < times.start_of(cutoff))
     known = materialize(earlier.select(*_PAIR).distinct())
     users, repositories = _with_tastes(known)
-    unknown = _candidates(users, repositories, count).join(known, _PAIR, "left_anti")
-    likings = users.select("user_id", F.col("tastes").alias("likes"))
-    described = lookup(lookup(unknown, likings, ["user_id"]), repositories, ["repository_id"])
-    products = F.zip_with("likes", "tastes", lambda likes, has: likes.cast("double") * has)
-    fit = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    scored = described.select(*_PAIR, (fit + POPULARITY_WEIGHT / F.col("rank")).alias("score"))
+    schema = StructType([*known.schema.fields]).add("score", "double")
+    tiles = _tiles(users, repositories, known)
+    scored = batches.map_batches(tiles, partial(_best_of_tiles, count), schema)
     best = top_rows(scored, ["user_id"], [F.desc("score"), "repository_id"], count)
-    return best.select("user_id", "place", "repository_id", "score")
+    return stored(best.select("user_id", "place", "repository_id", "score"))
 
 
 def _with_tastes(known: DataFrame) -> list[DataFrame]:
@@ -69,26 +72,45 @@ def _with_tastes(known: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _candidates(users: DataFrame, repositories: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of each of their shelves that ``count`` must be new to them."""
-    shelved = repositories.select("repository_id", "stars", _shelves())
-    in_order = rank_by_count(shelved, "stars", "repository_id", keys=["shelf"])
-    first, wanted = F.col("first"), F.col("stars") + count
-    last = F.least(wanted, first + RANKS_PER_BLOCK - 1)
-    places = (
-        users.select("user_id", "stars", _shelves())
-        .withColumn("first", F.explode(F.sequence(F.lit(1), wanted, F.lit(RANKS_PER_BLOCK))))
-        .repartition("user_id", "first")
-        .select("user_id", "shelf", F.explode(F.sequence(first, last)).alias("rank"))
+def _tiles(users: DataFrame, repositories: DataFrame, known: DataFrame) -> DataFrame:
+    """Each block of ``users``, with the ranks they have ``starred``, beside each of the others."""
+    ranks = lookup(known, repositories.select("repository_id", "rank"), ["repository_id"])
+    starred = ranks.groupBy("user_id").agg(F.collect_list("rank").alias("starred"))
+    # Dealing the users out in turn keeps the busiest ones apart.
+    user_blocks = max(1, math.ceil(users.count() / USERS_PER_BLOCK))
+    tasks = min(user_blocks, shuffle_partitions(users.sparkSession))
+    left = (
+        users.join(starred, "user_id")
+        .withColumn("block", F.col("rank") % user_blocks)
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("user_id", "tastes", "starred")).alias("users"))
     )
-    return lookup(places, in_order, ["shelf", "rank"]).select(*_PAIR).distinct()
-
-
-def _shelves() -> Column:
-    """A row for each shelf. A taste has two, for leaning towards it and away from it."""
-
-    def leaning(weight: Column, taste: Column) -> Column:
-        return F.struct(F.abs(weight), (2 * taste + (weight < 0).cast("int")).alias("shelf"))
-
-    strongest = F.slice(F.sort_array(F.transform("tastes", leaning), asc=False), 1, SHELVES)
-    return F.explode(F.array_append(strongest["shelf"], GENERAL_SHELF)).alias("shelf")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "repository_id", "tastes")))
+    right = repositories.groupBy(F.expr(f"(rank - 1) DIV {RANKS_PER_BLOCK}").alias("block")).agg(
+        in_order.alias("repositories")
+    )
+    return left.select("users").crossJoin(materialize(right.select("repositories")))
+
+
+def _best_of_tiles(count: int, tiles: Batches) -> Iterator[Columns]:
+    for batch in tiles:
+        for users, repositories in zip(batch["users"], batch["repositories"]):
+            yield _best_of_tile(count, users.values, repositories.values)
+
+
+def _best_of_tile(count: int, users: pa.StructArray, repositories: pa.StructArray) -> Columns:
+    """Each user's ``count`` best new repositories of a run of ranks, and any that tie with them."""
+    likes, has = (batches.matrix_of(side.field("tastes")) for side in (users, repositories))
+    ranks, starred = repositories.field("rank").to_numpy(), users.field("starred")
+    scores = likes @ has.T
+    scores += POPULARITY_WEIGHT / ranks
+    user = np.repeat(np.arange(len(users)), starred.value_lengths().to_numpy())
+    column = starred.flatten().to_numpy() - ranks[0]
+    inside = (column >= 0) & (column < len(ranks))
+    scores[user[inside], column[inside]] = -np.inf
+    last = len(ranks) - min(max(count, 1), len(ranks))
+    lowest = np.partition(scores, last, axis=1)[:, [last]]
+    user, column = np.nonzero((scores >= lowest) & (scores > -np.inf))
+    chosen = repositories.field("repository_id").take(column)
+    return users.field("user_id").take(user), chosen, scores[user, column]

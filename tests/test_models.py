@@ -84,6 +84,34 @@ def test_recommendations_offer_only_what_is_left_and_ignore_later_stars(spark, m
     assert {r for user, r in found if user == 2} < set(range(12))
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, monkeypatch):
+    draw = random.Random(0)
+    pairs = {(user, draw.randrange(900)) for user in range(300) for _ in range(5)}
+    raw = flat(spark, [star(*pair) for pair in sorted(pairs)])
+    sides = recommendations._with_tastes(frame(spark, "user_id long, repository_id long", pairs))
+    sides = [
+        side.withColumn(key, F.col(key).cast(raw.schema[key].dataType))
+        for side, key in zip(sides, ("user_id", "repository_id"))
+    ]
+    monkeypatch.setattr(recommendations, "_with_tastes", lambda known: sides)
+    monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", 70, raising=False)
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 200)
+    users, repositories = (side.collect() for side in sides)
+    tastes = np.array([row.tastes for row in repositories])
+    bonus = [recommendations.POPULARITY_WEIGHT / row["rank"] for row in repositories]
+    expected = []
+    for user in users:
+        scores = zip(-(tastes @ user.tastes + bonus), (row.repository_id for row in repositories))
+        new = [r for _, r in sorted(scores) if (int(user.user_id), int(r)) not in pairs]
+        expected += [(user.user_id, place, r) for place, r in enumerate(new[:10], 1)]
+    found = rows_of(recommendations.recommend(raw, CUTOFF), "user_id", "place", "repository_id")
+    assert sorted(found) == sorted(expected)
+
+
+def test_recommendations_without_stars_are_empty(spark):
+    assert recommendations.recommend(flat(spark, [star(1, 1, day=30)]), CUTOFF).isEmpty()
+
+
 def test_returning_users_are_told_apart(spark, sample):
     found = rows_of(predictions.predict_user_return(spark, sample), "returned", "probability")
     assert area_under_curve(found) >= 0.75
