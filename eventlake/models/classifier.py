@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +25,12 @@ def with_probability(
     if positives in (0, count):
         return rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5, probabilityCol="outcomes")
-    scored = regression.fit(assembler.transform(examples)).transform(assembler.transform(rows))
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5)
+    model = regression.fit(assembler.transform(examples))
+    # The model's own transform sends its training summary, and with it the session, to every
+    # task. That fails in any session that has used an Observation.
+    weights = zip(features, model.coefficients.toArray().tolist())
+    terms = (F.col(name).cast("double") * weight for name, weight in weights)
+    log_odds = sum(terms, F.lit(model.intercept))
     # The last digits depend on the order in which tasks finish.
-    probability = F.round(vector_to_array(F.col("outcomes"))[1], DECIMALS)
-    return scored.select(*rows.columns, probability.alias("probability"))
+    return rows.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS))
