@@ -10,17 +10,14 @@ import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventlake.analytics.stars import stars
 from eventlake.functions import times
-from eventlake.llm import batches
-from eventlake.llm.batches import Batches, Columns
-from eventlake.llm.frames import stored
 from eventlake.operators.joins import lookup
 from eventlake.operators.ranking import rank_by_count, top_rows
 from eventlake.scratch import materialize
 from eventlake.session import shuffle_partitions
+from eventlake.shipping import ship_library
 
 TASTES = 32
 FITTING = {"maxIter": 6, "alpha": 10.0, "regParam": 1.0, "seed": 0}
@@ -33,24 +30,67 @@ POPULARITY_WEIGHT = 1e-3
 USERS_PER_BLOCK = 1_000
 RANKS_PER_BLOCK = 10_000
 
+# Lengths are put in order to within one part in so many.
+LENGTH_STEPS = 100
+
+# Room for rounding, so that no block is skipped for a tie.
+CEILING_SLACK = 1 + 1e-9
+
 _PAIR = ["user_id", "repository_id"]
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def recommend(flat: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The ``count`` best repositories that each stargazer had not starred before ``cutoff``.
 
     Implicit-feedback ALS (Hu et al., 2008) describes users and repositories by the same tastes,
-    learned from all stars at a cost in proportion to their number. Every user is then scored
-    against every repository, as matrix products of one block of each.
+    learned from all stars at a cost in proportion to their number. The result is that of scoring
+    every user against every repository; see ``candidates`` for how most of that is saved.
     """
     earlier = stars(flat).where(F.col("created_at") < times.start_of(cutoff))
     known = materialize(earlier.select(*_PAIR).distinct())
-    users, repositories = _with_tastes(known)
-    schema = StructType([*known.schema.fields]).add("score", "double")
-    tiles = _tiles(users, repositories, known)
-    scored = batches.map_batches(tiles, partial(_best_of_tiles, count), schema)
+    scored = candidates(*_with_tastes(known), known, count)
     best = top_rows(scored, ["user_id"], [F.desc("score"), "repository_id"], count)
-    return stored(best.select("user_id", "place", "repository_id", "score"))
+    return best.select("user_id", "place", "repository_id", "score")
+
+
+def candidates(
+    users: DataFrame, repositories: DataFrame, known: DataFrame, count: int
+) -> DataFrame:
+    """Each user's ``count`` best new repositories from every block that could hold one of theirs.
+
+    A score is at most the product of the lengths of the two tastes. Repositories are therefore cut
+    into blocks from long to short. Every user meets the first block, and the ``last_block`` worth
+    a visit is the last whose ceiling reaches what the user has found there.
+    """
+    catalogue = _from_long_to_short(repositories)
+    entry = F.struct("place", "repository_id", "bonus", "tastes")
+    blocks = catalogue.groupBy(F.expr(f"place DIV {RANKS_PER_BLOCK}").alias("block")).agg(
+        F.sort_array(F.collect_list(entry)).alias("repositories"),
+        F.max("length").alias("length"),
+        F.max("bonus").alias("bonus"),
+    )
+    # Two numbers for each block: the greatest length and bonus in it or any later one.
+    backwards = sorted(blocks.select("block", "length", "bonus").collect(), reverse=True)
+    ceilings = np.maximum.accumulate(np.array(backwards).reshape(-1, 3)[:, 1:])[::-1]
+    first = catalogue.where(F.col("place") < RANKS_PER_BLOCK).toArrow().sort_by("place")
+
+    places = lookup(known, catalogue.select("repository_id", "place"), ["repository_id"])
+    starred = places.groupBy("user_id").agg(F.collect_list("place").alias("starred"))
+    users = users.select("user_id", "tastes").join(starred, "user_id")
+    schema = f"{known.schema.toDDL()}, score double"
+    dealt = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+    ship_library(users.sparkSession)
+    meet = partial(_meet_first_block, count, first, ceilings)
+    found = dealt.mapInArrow(meet, f"{schema}, last_block bigint")
+    if len(ceilings) <= 1:
+        return found.drop("last_block")
+    found = materialize(found)
+    reach = found.select("user_id", "last_block").distinct()
+    reaching = users.join(reach, "user_id", "left").fillna({"last_block": len(ceilings) - 1})
+    tiles = _tiles(reaching.where(F.col("last_block") > 0), blocks)
+    return found.drop("last_block").union(tiles.mapInArrow(partial(_score_tiles, count), schema))
 
 
 def _with_tastes(known: DataFrame) -> list[DataFrame]:
@@ -72,45 +112,80 @@ def _with_tastes(known: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _tiles(users: DataFrame, repositories: DataFrame, known: DataFrame) -> DataFrame:
-    """Each block of ``users``, with the ranks they have ``starred``, beside each of the others."""
-    ranks = lookup(known, repositories.select("repository_id", "rank"), ["repository_id"])
-    starred = ranks.groupBy("user_id").agg(F.collect_list("rank").alias("starred"))
-    # Dealing the users out in turn keeps the busiest ones apart.
-    user_blocks = max(1, math.ceil(users.count() / USERS_PER_BLOCK))
-    tasks = min(user_blocks, shuffle_partitions(users.sparkSession))
-    left = (
-        users.join(starred, "user_id")
-        .withColumn("block", F.col("rank") % user_blocks)
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("user_id", "tastes", "starred")).alias("users"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "repository_id", "tastes")))
-    right = repositories.groupBy(F.expr(f"(rank - 1) DIV {RANKS_PER_BLOCK}").alias("block")).agg(
-        in_order.alias("repositories")
+def _from_long_to_short(repositories: DataFrame) -> DataFrame:
+    """Each repository's popularity ``bonus``, the ``length`` of its tastes and its ``place``."""
+    tastes = F.col("tastes").cast("array<double>")
+    length = F.sqrt(F.aggregate(tastes, F.lit(0.0), lambda total, taste: total + taste * taste))
+    measured = repositories.select(
+        "repository_id",
+        "tastes",
+        (POPULARITY_WEIGHT / F.col("rank")).alias("bonus"),
+        length.alias("length"),
+    ).withColumn("step", F.floor(LENGTH_STEPS * F.log(F.col("length") + 1e-12)))
+    ranked = rank_by_count(measured, "step", "repository_id")
+    return materialize(ranked.withColumn("place", F.col("rank") - 1).drop("rank", "step"))
+
+
+def _tiles(users: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Groups of ``users`` who go equally far, each beside the later blocks that it must meet."""
+    ranked = rank_by_count(materialize(users), "last_block", "user_id")
+    groups = (
+        ranked.withColumn("group", F.expr(f"(rank - 1) DIV {USERS_PER_BLOCK}"))
+        .repartition(shuffle_partitions(users.sparkSession), "group")
+        .groupBy("group")
+        .agg(
+            F.collect_list(F.struct("user_id", "tastes", "starred")).alias("users"),
+            F.sequence(F.lit(1).cast("bigint"), F.max("last_block")).alias("visited"),
+        )
     )
-    return left.select("users").crossJoin(materialize(right.select("repositories")))
+    visits = groups.select("users", F.explode("visited").alias("block"))
+    stocked = materialize(blocks.select("block", "repositories"))
+    return lookup(visits, stocked, ["block"]).drop("block")
+
 
+def _meet_first_block(count: int, first: pa.Table, ceilings: np.ndarray, users: Batches) -> Batches:
+    for batch in users:
+        repositories = first.to_struct_array().combine_chunks()
+        for start in range(0, batch.num_rows, USERS_PER_BLOCK):
+            some = batch.slice(start, USERS_PER_BLOCK).to_struct_array()
+            found, user, bars = _best_of_tile(count, some, repositories)
+            lengths = np.linalg.norm(_tastes_of(some), axis=1, keepdims=True)
+            highest = (lengths * ceilings[1:, 0] + ceilings[1:, 1]) * CEILING_SLACK
+            yield found.append_column("last_block", pa.array((highest >= bars).sum(axis=1)[user]))
 
-def _best_of_tiles(count: int, tiles: Batches) -> Iterator[Columns]:
+
+def _score_tiles(count: int, tiles: Batches) -> Batches:
     for batch in tiles:
         for users, repositories in zip(batch["users"], batch["repositories"]):
-            yield _best_of_tile(count, users.values, repositories.values)
+            yield _best_of_tile(count, users.values, repositories.values)[0]
+
 
+def _best_of_tile(
+    count: int, users: pa.StructArray, repositories: pa.StructArray
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Each user's ``count`` best new repositories of a block, and any that tie with them.
 
-def _best_of_tile(count: int, users: pa.StructArray, repositories: pa.StructArray) -> Columns:
-    """Each user's ``count`` best new repositories of a run of ranks, and any that tie with them."""
-    likes, has = (batches.matrix_of(side.field("tastes")) for side in (users, repositories))
-    ranks, starred = repositories.field("rank").to_numpy(), users.field("starred")
-    scores = likes @ has.T
-    scores += POPULARITY_WEIGHT / ranks
+    Also returns which of the users each row belongs to, and the bar that a score must reach to get
+    onto each user's list.
+    """
+    places, starred = repositories.field("place").to_numpy(), users.field("starred")
+    scores = _tastes_of(users) @ _tastes_of(repositories).T
+    scores += repositories.field("bonus").to_numpy()
     user = np.repeat(np.arange(len(users)), starred.value_lengths().to_numpy())
-    column = starred.flatten().to_numpy() - ranks[0]
-    inside = (column >= 0) & (column < len(ranks))
+    column = starred.flatten().to_numpy() - places[0]
+    inside = (column >= 0) & (column < len(places))
     scores[user[inside], column[inside]] = -np.inf
-    last = len(ranks) - min(max(count, 1), len(ranks))
-    lowest = np.partition(scores, last, axis=1)[:, [last]]
-    user, column = np.nonzero((scores >= lowest) & (scores > -np.inf))
-    chosen = repositories.field("repository_id").take(column)
-    return users.field("user_id").take(user), chosen, scores[user, column]
+    bars, last = np.full((len(users), 1), -np.inf), len(places) - max(count, 1)
+    if last >= 0:
+        bars = np.partition(scores, last, axis=1)[:, [last]]
+    user, column = np.nonzero((scores >= bars) & (scores > -np.inf))
+    found = {
+        "user_id": users.field("user_id").take(user),
+        "repository_id": repositories.field("repository_id").take(column),
+        "score": scores[user, column],
+    }
+    return pa.record_batch(found), user, bars
+
+
+def _tastes_of(side: pa.StructArray) -> np.ndarray:
+    return side.field("tastes").flatten().to_numpy().astype(np.float64).reshape(len(side), -1)

@@ -9,16 +9,18 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
+from eventlake.jobs import landing
 from eventlake.models import fares, merges, recommendations, segments, user_return, volume
 from eventlake.plans import predictions
 from eventlake.plans.common_sql import CURATED_HISTORY
 from eventlake.plans.predictions import LAST_FORTNIGHT, LAST_WEEK
 from eventlake.sources import extracts
-from tests.builders import at, event, flat, frame
+from tests.builders import at, event, flat, frame, write_archive
 from tests.comparing import assert_same_rows, query, rows_of
 
 CUTOFF = date(2024, 1, 10)
@@ -108,6 +110,28 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, monkeypatch)
     assert sorted(found) == sorted(expected)
 
 
+def test_blocks_that_cannot_reach_a_list_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 2)
+    monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", 1)
+    tastes = [[9.0, 0.0], [8.0, 1.0], [0.0, 5.0], [4.0, 0.0], [0.0, 0.5], [0.3, 0.0]]
+    columns = "repository_id long, rank long, tastes array<float>"
+    repositories = frame(spark, columns, [(n, 6 - n, own) for n, own in enumerate(tastes)])
+    likes = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])]
+    users = frame(spark, "user_id long, tastes array<float>", likes)
+    known = frame(spark, "user_id long, repository_id long", [(1, 5), (2, 5), (3, 0), (3, 1)])
+    found = recommendations.candidates(users, repositories, known, count=1)
+    # One candidate from each block met: the first alone, the first two, and all but a starred one.
+    assert rows_of(found, "user_id", "repository_id") == [(1, 0), (2, 1), (2, 2), (3, 3), (3, 5)]
+
+
+def test_predictions_work_after_a_landing_and_an_observation(spark, history, tmp_path):
+    source = write_archive(tmp_path / "in", "2024-01-01-0.json.gz", [event()])
+    landing.land(spark, source, str(tmp_path / "raw"))
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    found = rows_of(user_return.predict_return(history, LAST_WEEK), "probability")
+    assert len(set(found)) > 1
+
+
 def test_recommendations_without_stars_are_empty(spark):
     assert recommendations.recommend(flat(spark, [star(1, 1, day=30)]), CUTOFF).isEmpty()
 
