@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,23 +89,20 @@ class PartitionedStore(ABC):
         if not changed or (step and self.has_applied(step)):
             return
         attempt = files.unused_name()
-        try:
+
+        def stage() -> dict:
             details = self._stage(attempt, set(changed), self.conform(rows))
-        except Exception:
-            files.remove_own_folder(self.spark, self._journal("rows", attempt))
-            raise
-        note = self._journal("pending", _note_name(step or attempt))
-        files.write_json(self.spark, note, details | {"rows_per_file": rows_per_file})
-        self._publish(note)
-        files.remove_own_folder(self.spark, self._journal("rows", attempt))
+            return details | {"rows_per_file": rows_per_file}
+
+        self._commit(attempt, step or attempt, stage)
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted, if there is one."""
+        """Finish a noted change that was interrupted, if there is one."""
         for note in self._pending():
             self._publish(note)
 
     def has_applied(self, step: str) -> bool:
-        """Whether a rewrite of this name has finished."""
+        """Whether a change of this name has finished."""
         return files.exists(self.spark, self._journal("done", _note_name(step)))
 
     def _required_keys(self) -> Sequence[str]:
@@ -120,6 +117,18 @@ class PartitionedStore(ABC):
         with settings(rows.sparkSession, WRITE_SETTINGS):
             self._write(partitions.spread(self.conform(rows), keys), overwrite)
 
+    def _commit(self, attempt: str, step: str, stage: Callable[[], dict]) -> None:
+        """Make a change whose rows ``stage`` saves, returning what the note has to say."""
+        try:
+            details = stage()
+        except Exception:
+            files.remove_own_folder(self.spark, self._journal("rows", attempt))
+            raise
+        note = self._journal("pending", _note_name(step))
+        files.write_json(self.spark, note, details)
+        self._publish(note)
+        files.remove_own_folder(self.spark, self._journal("rows", attempt))
+
     def _stage(self, attempt: str, changed: set[Partition], rows: DataFrame) -> dict:
         """Save the new rows, check them and return what the note has to say."""
         with settings(rows.sparkSession, WRITE_SETTINGS):
@@ -138,7 +147,10 @@ class PartitionedStore(ABC):
         }
 
     def _publish(self, note: str) -> None:
-        details = files.read_json(self.spark, note)
+        self._apply(files.read_json(self.spark, note))
+        files.move(self.spark, note, self._journal("done", files.base_name(note)))
+
+    def _apply(self, details: dict) -> None:
         counts = {tuple(values): count for values, count in details["filled"]}
         if counts:
             staged = self._staged(details["attempt"], StructType.fromJson(details["schema"]))
@@ -147,7 +159,6 @@ class PartitionedStore(ABC):
                 self._write(self.conform(packed), overwrite=True)
         if details["emptied"]:
             self.drop_partitions([tuple(values) for values in details["emptied"]])
-        files.move(self.spark, note, self._journal("done", files.base_name(note)))
 
     def _staged(self, attempt: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.literal(self._journal("rows", attempt)))

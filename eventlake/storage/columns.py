@@ -1,29 +1,82 @@
-"""Matching the columns of a batch to the stored ones."""
+"""Matching the fields of a batch to the stored ones, by name and at every depth."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
 
 
 class SchemaConflict(ValueError):
     """A batch does not fit the stored columns. Nothing has been written."""
 
 
-def new_columns(stored: StructType, batch: StructType, keys: Sequence[str]) -> list[StructField]:
-    """The batch's columns that are not stored yet, after checking all the others."""
-    known = {field.name.lower(): field.dataType for field in stored}
-    offered = {field.name.lower() for field in batch}
-    problems = [f"partition key {key} is missing" for key in keys if key.lower() not in offered]
-    for field in batch:
-        stored_type = known.get(field.name.lower())
-        if isinstance(field.dataType, NullType):
-            if stored_type is None:
-                problems.append(f"new column {field.name} has no type")
-        elif stored_type and stored_type.simpleString() != field.dataType.simpleString():
-            problems.append(
-                f"{field.name} is {field.dataType.simpleString()}"
-                f" but is stored as {stored_type.simpleString()}"
-            )
-    if problems:
+@dataclass
+class Merge:
+    """The stored ``schema`` with the paths ``added`` to it, and what does not fit."""
+
+    schema: StructType
+    added: list[str] = field(default_factory=list)
+    problems: list[str] = field(default_factory=list)
+
+
+def merge(stored: StructType, batch: StructType) -> Merge:
+    """Add the batch's new fields after the stored ones, also inside structs, lists and map values.
+
+    Names match regardless of case. Stored fields keep their names, order and types in any case.
+    """
+    outcome = Merge(stored)
+    outcome.schema = _merged(stored, batch.toNullable(), "", outcome)
+    return outcome
+
+
+def checked_merge(stored: StructType, batch: StructType, keys: Sequence[str]) -> Merge:
+    """``merge`` that raises if a type differs or one of the partition ``keys`` is missing."""
+    offered = {name.lower() for name in batch.names}
+    missing = [f"partition key {key} is missing" for key in keys if key.lower() not in offered]
+    outcome = merge(stored, batch)
+    if problems := missing + outcome.problems:
         raise SchemaConflict("; ".join(problems))
-    return [field for field in batch.toNullable() if field.name.lower() not in known]
+    return outcome
+
+
+def _merged(stored: DataType, offered: DataType, path: str, outcome: Merge) -> DataType:
+    match stored, offered:
+        case StructType(), StructType():
+            return _merged_fields(stored, offered, path and path + ".", outcome)
+        case ArrayType(), ArrayType():
+            return ArrayType(_merged(stored.elementType, offered.elementType, path + "[]", outcome))
+        case MapType(), MapType() if stored.keyType == offered.keyType:
+            values = _merged(stored.valueType, offered.valueType, path + "[]", outcome)
+            return MapType(stored.keyType, values)
+    theirs, ours = offered.simpleString(), stored.simpleString()
+    if not isinstance(offered, NullType) and theirs != ours:
+        outcome.problems.append(f"{path} is {theirs} but is stored as {ours}")
+    return stored
+
+
+def _merged_fields(
+    stored: StructType, offered: StructType, above: str, outcome: Merge
+) -> StructType:
+    fields = {own.name.lower(): own for own in stored}
+    if len({name.lower() for name in offered.names}) < len(offered):
+        outcome.problems.append(f"some of {[above + name for name in offered.names]} are one name")
+    for new in offered:
+        name, path = new.name.lower(), above + new.name
+        if own := fields.get(name):
+            data_type = _merged(own.dataType, new.dataType, path, outcome)
+            fields[name] = StructField(own.name, data_type, metadata=own.metadata)
+        elif _lacks_type(new.dataType):
+            outcome.problems.append(f"new column {path} has no type")
+        else:
+            fields[name] = new
+            outcome.added.append(path)
+    return StructType(list(fields.values()))
+
+
+def _lacks_type(data_type: DataType) -> bool:
+    match data_type:
+        case StructType(fields=fields):
+            return not fields or any(_lacks_type(inner.dataType) for inner in fields)
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            return _lacks_type(inner)
+    return isinstance(data_type, NullType)

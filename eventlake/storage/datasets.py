@@ -43,7 +43,7 @@ class Dataset(PartitionedStore):
         return reader.parquet(*present).select(self.schema.names)
 
     def is_streamed(self) -> bool:
-        """Whether a stream logs its files here. Readers then see those files and no others."""
+        """Whether Spark's file sink logs its files here. Readers then see those and no others."""
         return files.exists(self.spark, files.join(self.folder, "_spark_metadata"))
 
     def check_writable(self) -> None:
@@ -54,11 +54,29 @@ class Dataset(PartitionedStore):
             )
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        unknown = columns.new_columns(self.schema, rows.schema, self._keys)
-        if unknown:
-            raise columns.SchemaConflict(f"unknown columns {[field.name for field in unknown]}")
+        if unknown := columns.checked_merge(self.schema, rows.schema, self._keys).added:
+            raise columns.SchemaConflict(f"unknown columns {unknown}")
         return rows.to(self.schema)
 
+    def append_once(self, rows: DataFrame, step: str) -> None:
+        """``append`` that adds the rows of a ``step`` only once, however often it is repeated.
+
+        They are written out of sight in their final layout, and moved in after a note is saved. A
+        failure before the note adds nothing; after it, ``recover`` or any write moves in the rest.
+        """
+        self.check_writable()
+        self.recover()
+        if self.has_applied(step):
+            return
+        attempt = files.unused_name()
+        hidden = Dataset(self.spark, self._journal("rows", attempt), self.schema, self._keys)
+
+        def stage() -> dict:
+            hidden.append(rows)
+            return {"appended": attempt}
+
+        self._commit(attempt, step, stage)
+
     def empty_partitions(self, emptied: Collection[Partition]) -> None:
         """Overwrite each of these partitions with one file that has no rows."""
         self.check_writable()
@@ -70,5 +88,15 @@ class Dataset(PartitionedStore):
         writer = rows.write.options(**write_options()).partitionBy(*self._keys)
         writer.parquet(self.folder, mode="overwrite" if overwrite else "append")
 
+    def _apply(self, details: dict) -> None:
+        if "appended" not in details:
+            super()._apply(details)
+            return
+        hidden = self._journal("rows", details["appended"])
+        levels = [f"{key}=*" for key in self._keys]
+        parts = files.matching(self.spark, files.join(files.literal(hidden), *levels, "part-*"))
+        targets = {part: self.folder + part.removeprefix(hidden) for part in parts}
+        files.move_all(self.spark, targets)
+
     def _folder_of(self, partition: Partition) -> str:
         return files.join(self.folder, partitions.folder_of(self._keys, partition))

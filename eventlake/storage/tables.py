@@ -135,7 +135,7 @@ class Table(DroppingStore):
         """Create the table, empty, unless it exists; then its definition and rows stay."""
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-            columns.new_columns(schema, schema, partition_keys)
+            columns.checked_merge(StructType(), schema, partition_keys)
             self.check_owned()
             self._save(Definition(1, schema, tuple(partition_keys), properties or {}, _new_data()))
             self.attach()
@@ -192,19 +192,18 @@ class Table(DroppingStore):
             self._mark_current(new)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Match ``rows`` to the table by name, first adding their new columns if it allows that."""
-        definition = self.definition
-        added = columns.new_columns(definition.schema, rows.schema, definition.partition_keys)
-        if added:
-            if definition.properties.get(ALLOW_NEW_COLUMNS) != "true":
-                names = [field.name for field in added]
-                raise columns.SchemaConflict(f"new columns {names} need {ALLOW_NEW_COLUMNS}=true")
-            wider = StructType([*definition.schema, *added])
-            definition = replace(definition, revision=definition.revision + 1, schema=wider)
-            self._save(definition)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-            self._mark_current(definition)
-        return rows.to(definition.schema)
+        """Match ``rows`` to the table by name, first adding their new fields if it allows that.
+
+        Fields may be new, missing or in another order at any depth. No file is rewritten.
+        """
+        old = self.definition
+        merged = columns.checked_merge(old.schema, rows.schema, old.partition_keys)
+        if merged.added:
+            if old.properties.get(ALLOW_NEW_COLUMNS) != "true":
+                problem = f"new columns {merged.added} need {ALLOW_NEW_COLUMNS}=true"
+                raise columns.SchemaConflict(problem)
+            self._widen(old, merged.schema)
+        return rows.to(merged.schema)
 
     def replace(self, rows: DataFrame, partition_keys: Sequence[str] = ()) -> None:
         """Replace rows, columns and partitioning together, or create the table.
@@ -268,6 +267,16 @@ class Table(DroppingStore):
             rows=rows,
         )
 
+    def _widen(self, old: Definition, wider: StructType) -> None:
+        self._save(new := replace(old, revision=old.revision + 1, schema=wider))
+        kept = len(old.schema)
+        if wider[:kept] == old.schema:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({wider[kept:].toDDL()})")
+            self._mark_current(new)
+        else:
+            # The catalog cannot add a field inside a column, so its entry is made anew.
+            self.attach()
+
     def _entry_source(self) -> str | None:
         """The definition file behind the catalog's entry; empty if it has none, None if absent."""
         if not self.spark.catalog.tableExists(self.name):

@@ -1,6 +1,7 @@
 """Datasets and tables: what a write changes, what it leaves alone, and what a failure leaves."""
 
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventlake.session import settings
-from eventlake.storage import changes, partitions
+from eventlake.storage import changes, files, partitions
 from eventlake.storage.columns import SchemaConflict
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.tables import ALLOW_NEW_COLUMNS, Table, Warehouse
@@ -66,6 +67,24 @@ def test_an_append_ignores_what_a_killed_job_left(spark, tmp_path):
     assert rows_of(dataset.read()) == in_order(ROWS * 2)
 
 
+@pytest.mark.parametrize("fatal_move", [1, 3, 5])
+def test_a_named_append_counts_once_wherever_it_dies(spark, tmp_path, monkeypatch, fatal_move):
+    dataset, real, moves = Dataset(spark, str(tmp_path), COLUMNS, ["part"]), files.move, count(1)
+
+    def dying(*arguments):
+        if next(moves) == fatal_move:
+            raise Crash
+        real(*arguments)
+
+    # The moves are those of the note, of three files and of the note again.
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "move", dying)
+        dataset.append_once(frame(spark, COLUMNS, ROWS), "first")
+    for _ in range(2):
+        dataset.append_once(frame(spark, COLUMNS, ROWS), "first")
+    assert rows_of(dataset.read()) == in_order(ROWS)
+
+
 def test_declaring_again_keeps_rows_and_definition(table):
     table.declare("other int")
     assert rows_of(table.read()) == in_order(ROWS)
