@@ -1,10 +1,14 @@
 """Strict parsing of one JSON object per line."""
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from eventlake.functions.expressions import let
 
 _UNLIMITED = str(2**31 - 1)
 _OPTIONS = {
@@ -26,41 +30,54 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _STRING, _SHORT_STRING = f'"{_CHARACTER}*+"', f'"{_CHARACTER}{{0,8000}}+"'
 _UP_TO_LONG_NAME = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*:))*+){_STRING}'
 
+# Where a text is expected, the parser spells a number anew: 1.50 as 1.5, 1e3 as 1000.0, -0 as 0 and
+# 1e999 as "Infinity", also inside a list or object. Whole numbers are safe.
+_MAY_BE_RESPELLED = r'\A(?:-?\d++[.E]|0\z|"-?Infinity|[\[{])'
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)([-\d][\d.eE+-]*+)'
+_NUMBER_MARK = f"n{_SECRET}"
+
 
 def with_parsed(lines: DataFrame, schema: StructType, name: str, text: str = "line") -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is one complete JSON object.
 
     A value of the wrong type is null and leaves its neighbours intact. ``suspect`` is true for
-    lines with such a value and for broken lines. No length or depth makes a line broken.
+    lines with such a value and for broken lines. No length or depth makes a line broken. A text
+    field takes any other value as its JSON without spacing, with every number as it was written.
 
     Spark's JSON reader accepts lists of objects and ignores whatever follows the first value, which
     lets two glued lines pass for one. So each line is parsed inside an envelope: a list in which it
     must be the only element before a closing marker.
     """
     opening, closing = f'{{"{_ITEMS}":[', f',{{"{_LAST}":true}}],"{_CLOSED}":true}}'
-    envelope = F.concat(F.lit(opening), _with_short_names(F.col(text)), F.lit(closing))
+    line = _with_short_names(F.col(text))
+    envelope = F.concat(F.lit(opening), line, F.lit(closing))
     item = StructType([*schema, StructField(_LAST, BooleanType())])
     contents = (
         StructType().add(_ITEMS, ArrayType(item)).add(_CLOSED, "boolean").add(_COMPLAINT, "string")
     )
     options = _OPTIONS | {"columnNameOfCorruptRecord": _COMPLAINT}
-    parsed = F.col("_envelope")
-    items, suspect = parsed[_ITEMS], parsed[_COMPLAINT].isNotNull()
-    # A complaint means a mistyped value or broken syntax. A parse without types tells them apart.
-    valid_syntax = ~suspect | F.from_json(envelope, f"{_CLOSED} boolean", _OPTIONS)[_CLOSED]
-    is_alone = (F.array_size(items) == 2) & F.get(items, 1)[_LAST]
-    value = F.when(parsed[_CLOSED] & is_alone & valid_syntax, F.get(items, 0).dropFields(_LAST))
+
+    def judged(parsed: Column) -> Column:
+        items, suspect = parsed[_ITEMS], parsed[_COMPLAINT].isNotNull()
+        # A complaint means a mistyped value or broken syntax. A parse without types tells which.
+        valid_syntax = ~suspect | F.from_json(envelope, f"{_CLOSED} boolean", _OPTIONS)[_CLOSED]
+        is_alone = (F.array_size(items) == 2) & F.get(items, 1)[_LAST]
+        value = F.when(parsed[_CLOSED] & is_alone & valid_syntax, F.get(items, 0))
+        return F.struct(_as_written(line, value, item).alias("value"), suspect.alias("suspect"))
+
+    reading = F.col("_reading")
     return (
-        with_computed_once(lines, "_envelope", F.from_json(envelope, contents, options))
-        .withColumns({name: value, "suspect": suspect})
-        .drop("_envelope")
+        with_computed_once(lines, "_reading", let(F.from_json(envelope, contents, options), judged))
+        .withColumns({name: reading["value"].dropFields(_LAST), "suspect": reading["suspect"]})
+        .drop("_reading")
     )
 
 
 def parse_valid(text: Column | str, schema: StructType | str) -> Column:
-    """Another reading of JSON that ``with_parsed`` has accepted, equally free of size limits."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.from_json(_with_short_names(column), schema, _OPTIONS)
+    """Another reading of JSON that ``with_parsed`` has accepted, by the same rules."""
+    line = _with_short_names(F.col(text) if isinstance(text, str) else text)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _as_written(line, F.from_json(line, schema, _OPTIONS), schema)
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -75,3 +92,57 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def _with_short_names(text: Column) -> Column:
     is_long = F.octet_length(text) > _LONGEST_NAME
     return F.when(is_long, F.regexp_replace(text, _UP_TO_LONG_NAME, '$1""')).otherwise(text)
+
+
+def _as_written(line: Column, parsed: Column, schema: StructType) -> Column:
+    """``parsed`` with the numbers in its text fields spelled as in ``line``.
+
+    Only a line with a text that looks respelled is parsed again. Its fractions are first turned
+    into marked texts, which the parser leaves alone.
+    """
+    texts = _text_fields(schema)
+    if texts is None:
+        return parsed
+    marked = F.regexp_replace(line, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    again = F.from_json(marked, texts, _OPTIONS)
+
+    def exact(value: Column) -> Column:
+        restored = let(again, lambda other: _with_texts_of(other, value, schema))
+        return F.when(_may_be_respelled(value, texts), restored).otherwise(value)
+
+    return let(parsed, exact)
+
+
+def _text_fields(data_type: DataType) -> DataType | None:
+    """The type with only its texts and the structs and lists around them; None if it has none."""
+    match data_type:
+        case StructType(fields=fields):
+            inner = [(field.name, _text_fields(field.dataType)) for field in fields]
+            return StructType([StructField(name, kept) for name, kept in inner if kept]) or None
+        case ArrayType(elementType=element) if kept := _text_fields(element):
+            return ArrayType(kept)
+    return data_type if isinstance(data_type, StringType) else None
+
+
+def _may_be_respelled(value: Column, texts: DataType) -> Column:
+    match texts:
+        case StructType(fields=fields):
+            return reduce(or_, (_may_be_respelled(value[own.name], own.dataType) for own in fields))
+        case ArrayType(elementType=element):
+            return F.exists(value, lambda entry: _may_be_respelled(entry, element))
+    return value.rlike(_MAY_BE_RESPELLED)
+
+
+def _with_texts_of(marked: Column, value: Column, data_type: DataType) -> Column:
+    if _text_fields(data_type) is None:
+        return value
+    match data_type:
+        case StructType(fields=fields):
+            inner = [
+                _with_texts_of(marked[own.name], value[own.name], own.dataType).alias(own.name)
+                for own in fields
+            ]
+            return F.when(value.isNotNull(), F.struct(*inner))
+        case ArrayType(elementType=element):
+            return F.zip_with(marked, value, lambda other, own: _with_texts_of(other, own, element))
+    return F.regexp_replace(marked, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")

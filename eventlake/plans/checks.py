@@ -31,6 +31,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.load_with_quarantine(lines, dataset, lake.location("quarantine")).read()
 
 
+def rescue_mistyped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value that the loads drop for its type, as it was written, with its line and field."""
+    return validation.mistyped_values(extracts.first_download(spark, data_dir))
+
+
 def reconcile_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines and check the dataset against an account of them; returns the account."""
     dataset = curation.event_dataset(spark, Workspace(spark).location("curated"))

@@ -12,10 +12,11 @@ from eventlake.plans.common_sql import (
     parsed,
 )
 
-_LOST_NUMBER = " OR ".join(
-    f"(json_type(doc, '$.{path}') <> 'NULL' AND {json_integer(path)} IS NULL)"
+_IS_LOST = {
+    path: f"(json_type(doc, '$.{path}') <> 'NULL' AND {json_integer(path)} IS NULL)"
     for path in ("repo.id", "actor.id", "org.id", "payload.push_id", "payload.distinct_size")
-)
+}
+_LOST_NUMBER = " OR ".join(_IS_LOST.values())
 
 QUARANTINE_BAD_LINES = f"""
 SELECT line_id, file_name, line,
@@ -29,6 +30,12 @@ FROM {parsed("archive_lines")}
 WHERE reason IS NOT NULL
 """
 
+RESCUE_MISTYPED_VALUES = " UNION ALL ".join(
+    f"""SELECT line_id, file_name, '{path}' AS field, doc ->> '$.{path}' AS written
+    FROM {parsed("archive_lines")} WHERE {is_lost}"""
+    for path, is_lost in _IS_LOST.items()
+)
+
 RECONCILE_RAW_TO_CURATED = f"""
 SELECT file_name, count(*) AS line_count,
     count(*) FILTER (doc IS NULL) AS unreadable,

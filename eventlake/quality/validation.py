@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -31,29 +31,31 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``bad_number``.
     """
     event = F.col("event")
-    # A number that did not parse is null like an absent one. Reading it as text tells them apart.
-    as_text = parse_valid("line", nested_schema(dict.fromkeys(_NUMBER_PATHS, StringType())))
-    written = F.col("_numbers")
-    lost_number = reduce(
-        or_,
-        (
-            F.col(f"_numbers.{path}").isNotNull() & F.col(f"event.{path}").isNull()
-            for path in _NUMBER_PATHS
-        ),
-    )
+    lost_number = reduce(or_, (_lost_number(path).isNotNull() for path in _NUMBER_PATHS))
     reason = (
         F.when(event.isNull() & F.col("line").rlike(r"\A[ \t]*\z"), "blank")
         .when(event.isNull(), "malformed")
         .when(event["id"].isNull(), "no_id")
         .when(event["type"].isNull(), "no_type")
         .when(times.parse_utc(event["created_at"]).isNull(), "bad_time")
-        .when(written.isNotNull() & lost_number, "bad_number")
-    )
-    return (
-        with_parsed(lines, events.raw_schema(), "event")
-        .withColumn("_numbers", F.when(F.col("suspect"), as_text))
-        .select(*lines.columns, "event", reason.alias("reason"))
+        .when(lost_number, "bad_number")
     )
+    return _with_numbers(lines).select(*lines.columns, "event", reason.alias("reason"))
+
+
+def mistyped_values(lines: DataFrame) -> DataFrame:
+    """What the loads turn into nulls: each value of a numeric ``field`` that is no JSON integer.
+
+    ``written`` is the value itself if it is a text, and else its JSON with numbers as they were
+    spelled. The columns of ``lines``, but for the line, say where it is from.
+    """
+    lost = [
+        F.struct(F.lit(path).alias("field"), _lost_number(path).alias("written"))
+        for path in _NUMBER_PATHS
+    ]
+    suspects = _with_numbers(lines).where("suspect")
+    found = suspects.select(*lines.drop("line").columns, F.inline(F.array(*lost)))
+    return found.where(F.isnotnull("written"))
 
 
 def load_with_quarantine(lines: DataFrame, target: PartitionedStore, folder: str) -> Dataset:
@@ -99,3 +101,14 @@ def check_loaded(account: DataFrame, target: PartitionedStore) -> None:
     found = target.read().count()
     if found != expected:
         raise CountMismatch(f"{target.folder} has {found} rows, but the files hold {expected}.")
+
+
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """A number that did not parse is null like an absent one. Reading it as text tells which."""
+    as_text = parse_valid("line", nested_schema(dict.fromkeys(_NUMBER_PATHS, StringType())))
+    parsed = with_parsed(lines, events.raw_schema(), "event")
+    return parsed.withColumn("_numbers", F.when(F.col("suspect"), as_text))
+
+
+def _lost_number(path: str) -> Column:
+    return F.when(F.isnotnull("event") & F.isnull(f"event.{path}"), F.col(f"_numbers.{path}"))

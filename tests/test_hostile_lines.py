@@ -42,6 +42,31 @@ def test_no_size_makes_an_object_malformed_for_either_parser(spark, case):
     assert (path, data_type) in rows_of(schemas.infer_schema(outsized))
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    numbers = ["1.50", "1e3", "-0", "0", "-0.0", "2E+2", "1e999", "-1e-999", "0." + "1" * 40]
+    values = [*numbers, "9" * 30, '[1.10,{"a 2.50":"\\"3.50","b":-1E0},true,7]']
+    raw = [f'{{"id":{value},"type":"PushEvent"}}' for value in values]
+    raw += [f'{PUSH},"repo":{{"id":5,"name":{value}}},"actor":{{"id":1.0}}}}' for value in values]
+    records = events.curate_lines(lines(spark, raw))
+    expected = [(value, None, None, None) for value in values]
+    expected += [("1", value, 5, None) for value in values]
+    found = rows_of(records, "event_id", "repository_name", "repository_id", "user_id")
+    assert found == in_order(expected)
+
+
+def test_texts_that_only_look_like_numbers_are_unchanged_and_commits_keep_theirs(spark):
+    commits = '{"sha":1.0e1,"message":"1.50 [\\u00e9]"},{"sha":"[2.50]","message":[ 2.50 ]}'
+    found = push_commits(lines(spark, [f'{PUSH},"payload":{{"commits":[{commits}]}}}}']))
+    assert rows_of(found, "sha", "message") == [("1.0e1", "1.50 [é]"), ("[2.50]", "[2.50]")]
+
+
+def test_mistyped_values_are_rescued_as_they_were_written(spark):
+    odd = f'{PUSH},"repo":{{"id":7.50}},"actor":{{"id":"8"}},"org":{{"id":null}}}}'
+    found = validation.mistyped_values(lines(spark, [odd, odd[:-1], PUSH + "}"]))
+    expected = [(1, "actor.id", "8"), (1, "repo.id", "7.50")]
+    assert rows_of(found, "line_id", "field", "written") == expected
+
+
 def test_an_odd_commit_spoils_only_itself(spark):
     commits = [
         '{"sha":"a","distinct":true}',
