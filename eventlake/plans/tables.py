@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
-from eventlake.jobs import commits, curation, maintenance, merging, repair, trips
+from eventlake.jobs import commits, curation, maintenance, merging, nested_events, repair, trips
 from eventlake.jobs.daily_summary import DailySummary
 from eventlake.operators.joins import lookup
 from eventlake.plans.workspace import Workspace
@@ -52,6 +52,16 @@ def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_nested_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both downloads whole in a table that infers their fields; returns some from each row."""
+    lake = Workspace(spark)
+    table = lake.warehouse.table(nested_events.NESTED_TABLE)
+    for download in (extracts.first_download, extracts.second_download):
+        nested_events.load_nested(lake.downloaded(download(spark, data_dir)), table)
+    shown = ["event_id", "event_type", "repository_id", "action", "origin_channel"]
+    return events.flat_events(table.read().to(events.raw_schema(shown)), shown)
+
+
 def replace_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repartition the event table by type and date; returns the size of each new partition."""
     table = _loaded_event_table(spark, data_dir)

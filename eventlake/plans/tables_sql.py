@@ -13,6 +13,7 @@ from eventlake.plans.common_sql import (
     curated,
     json_integer,
     landed,
+    parsed,
     record_columns,
 )
 
@@ -31,6 +32,13 @@ FROM {RELOADED}
 GROUP BY ALL
 """
 
+LOAD_NESTED_EVENTS = f"""
+SELECT event_id, event_type, repository_id, doc ->> '$.payload.action' AS action,
+    doc ->> '$.origin.channel' AS origin_channel
+FROM {parsed("(FROM archive_lines UNION ALL FROM refetched_lines)")}
+WHERE event_id IS NOT NULL
+"""
+
 REPLACE_TABLE_LAYOUT = f"""
 SELECT event_type, {EVENT_DATE} AS event_date, count(*) AS events,
     count(DISTINCT repository_id) AS repositories

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlake import scratch
 from eventlake.functions import times
 from eventlake.session import settings
-from eventlake.storage import files
+from eventlake.storage import columns, files
 from eventlake.storage.base import WRITE_SETTINGS
 
 # An archive is called 2024-01-02-7.json.gz: month and day are padded, the hour is not.
@@ -23,6 +24,8 @@ _IN_HEX = r"\Ahex-((?:[0-9A-F]{2})*)\.gz\z"
 MIN_LARGE_FILE = 4 * 2**20
 LINES_PER_RUN = 8_192
 
+_READ_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
+
 
 def archive_name(day: Column, hour: Column) -> Column:
     """The name of the archive of one hour."""
@@ -54,21 +57,29 @@ def start_in_name(name: str) -> datetime | None:
 
 
 def read_lines(
-    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False, names: str = "*"
+    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
 ) -> DataFrame:
     """Every ``line`` under some folders or patterns, with its file's path, name and size.
 
     A source that matches nothing is an error, as it is mostly a typing mistake, unless
-    ``missing_ok`` is set. Only files that match the pattern ``names`` are listed.
+    ``missing_ok`` is set. So is a file that does not unpack, whatever the session says, since its
+    first lines would pass for all. A U+FEFF at the start of a file is dropped, as JSON allows.
     """
-    patterns = [source] if isinstance(source, str) else list(source)
-    if missing_ok:
-        patterns = [pattern for pattern in patterns if files.matching(spark, pattern)]
-    text = spark.read.text(patterns, recursiveFileLookup=True, pathGlobFilter=names)
+    text = _open(spark, "text", source, missing_ok)
     about_file = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_size")]
     return text.select(F.col("value").alias("line"), *about_file)
 
 
+def file_sizes(
+    spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
+) -> dict[str, int]:
+    """The bytes of each file that ``read_lines`` would read, largest first. None is opened."""
+    listed = _open(spark, "binaryFile", source, missing_ok)
+    # Files without bytes are among the inputs but have no row.
+    sizes = dict.fromkeys(files.inputs_of(listed), 0) | dict(listed["path", "length"].collect())
+    return dict(sorted(sizes.items(), key=lambda entry: -entry[1]))
+
+
 def read_balanced(
     spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
 ) -> DataFrame:
@@ -83,25 +94,35 @@ def spread_large_files(lines: DataFrame) -> DataFrame:
     others wait. That task now only unpacks, which is several times faster than parsing. The lines
     of all other files are not shuffled.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    total = files.input_size(lines)
-    limit = max(2 * total // cores, MIN_LARGE_FILE)
-    if total <= limit:
+    limit = _large_file_limit(lines)
+    if limit is None:
         return lines
     is_large = (F.col("file_size") > limit) & F.col("file_name").endswith(".gz")
-    # Runs of neighbouring lines, numbered alike in every attempt; no sort is needed to deal them.
-    run = F.floor(F.monotonically_increasing_id() / LINES_PER_RUN) + F.spark_partition_id()
-    dealt = lines.where(is_large).repartitionById(cores, F.pmod(run, F.lit(cores)).cast("int"))
-    return lines.where(~is_large).union(dealt)
+    return lines.where(~is_large).union(_dealt_out(lines.where(is_large)))
 
 
-def read_json(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
-    """Nested events by Spark's own JSON reader, for a look at files of unknown shape.
+def read_json(
+    spark: SparkSession,
+    source: str,
+    schema: StructType | None = None,
+    known: StructType | None = None,
+) -> DataFrame:
+    """Nested events by Spark's own JSON reader. A malformed line becomes a row of nulls.
+
+    Without a ``schema``, one is inferred from all lines in an extra pass. Fields that are ``known``
+    then keep their types and are there even if no line has them, and of the others only those count
+    that some line gives a value.
 
-    Without a schema, one is inferred in an extra pass. A malformed line becomes a row of nulls.
+    A gzip file that ``spread_large_files`` would deal out is unpacked once, into parts in the
+    shared folder. All cores then share both passes over it. Other files are read in place.
     """
-    reader = spark.read.options(recursiveFileLookup="true", mode="PERMISSIVE")
-    return reader.json(source, schema=schema)
+    paths = _in_even_parts(spark, source)
+    reader = spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE")
+    if schema is None and known is not None:
+        inferred = reader.json(paths, dropFieldIfAllNull=True) if paths else spark.range(0).select()
+        complaints = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+        schema = columns.merge(known, inferred.drop(complaints).schema).schema
+    return reader.json(paths, schema=schema)
 
 
 def export_archives(lines: DataFrame, folder: str) -> list[str]:
@@ -136,3 +157,44 @@ def name_before_export(name: Column) -> Column:
     """The ``file_name`` for which ``export_archives`` made a file of this name."""
     decoded = F.unhex(F.regexp_extract(name, _IN_HEX, 1)).cast("string")
     return F.when(name.rlike(_IN_HEX), decoded).otherwise(name)
+
+
+def _open(
+    spark: SparkSession, file_format: str, source: str | Sequence[str], missing_ok: bool
+) -> DataFrame:
+    paths = []
+    for pattern in [source] if isinstance(source, str) else source:
+        if missing_ok or "*" in pattern:
+            paths += files.visible(spark, pattern) or ([] if missing_ok else [pattern])
+        else:
+            paths.append(pattern)
+    return spark.read.load(paths, file_format, **_READ_OPTIONS)
+
+
+def _large_file_limit(lines: DataFrame) -> int | None:
+    """The size above which a file is too much for one task; None if no file can be."""
+    total = files.input_size(lines)
+    limit = max(2 * total // lines.sparkSession.sparkContext.defaultParallelism, MIN_LARGE_FILE)
+    return limit if total > limit else None
+
+
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    # Runs of neighbouring lines, numbered alike in every attempt; no sort is needed to deal them.
+    run = F.floor(F.monotonically_increasing_id() / LINES_PER_RUN) + F.spark_partition_id()
+    return lines.repartitionById(cores, F.pmod(run, F.lit(cores)).cast("int"))
+
+
+def _in_even_parts(spark: SparkSession, source: str) -> list[str]:
+    """Patterns of files with the lines of ``source``, none of them too much for one task."""
+    lines = read_lines(spark, source)
+    limit = _large_file_limit(lines)
+    sizes = {} if limit is None else file_sizes(spark, source)
+    large = {file for file, size in sizes.items() if size > limit and file.endswith(".gz")}
+    if not large:
+        return files.visible(spark, source) if files.input_size(lines) else []
+    parts = scratch.new_folder(spark, "lines")
+    dealt = _dealt_out(read_lines(spark, list(map(files.literal, large))))
+    with settings(spark, scratch.COPY_SETTINGS):
+        dealt.select("line").write.text(parts, compression="snappy")
+    return [files.literal(path) for path in (parts, *sizes.keys() - large)]

@@ -41,6 +41,11 @@ def configure(spark: SparkSession, values: Mapping[str, str]) -> None:
         configuration.set(key, value)
 
 
+def setting(spark: SparkSession, key: str) -> str | None:
+    """The value of a Hadoop setting."""
+    return spark._jsc.hadoopConfiguration().get(key)
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, so that it means the same in every process."""
     store, path = _open(spark, location)
@@ -59,9 +64,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(path) or ())
 
 
+def visible(spark: SparkSession, pattern: str) -> list[str]:
+    """``matching`` as literal patterns, where no wildcard stands for a name that readers skip."""
+    parts = pattern.rstrip("/").split("/")
+
+    def is_hidden(location: str) -> bool:
+        from_the_end = zip(reversed(parts), reversed(location.split("/")))
+        return any(part[:1] == "*" and name[:1] in ("_", ".") for part, name in from_the_end)
+
+    return [literal(location) for location in matching(spark, pattern) if not is_hidden(location)]
+
+
 def inputs_of(rows: DataFrame) -> list[str]:
-    """The files that a DataFrame would read, in order."""
-    return sorted(unquote(uri) for uri in rows.inputFiles())
+    """The files that a DataFrame would read, in order and spelled as ``qualify`` does."""
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
 
 
 def input_size(rows: DataFrame) -> int:
