@@ -1,68 +1,52 @@
 """Landing archives byte for byte under their own names, damaged ones too, and loading the rest.
 
-``landing.land`` repacks lines, which splits a busy hour but cannot keep what does not unpack. This
-keeps exactly what was downloaded. Each archive passes whole through one task, so it must fit there.
+``landing.land`` turns down what does not unpack and splits a busy hour. This keeps exactly what was
+downloaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import events
-from eventlake.scratch import materialize
-from eventlake.sources import archives, integrity
-from eventlake.sources.raw_zone import RawZone, archive_files, hour_folder, hour_keys
+from eventlake.scratch import cached
+from eventlake.sources.intact import IntactArchives
+from eventlake.sources.raw_zone import RawZone, delivered_name, hour_folder, hour_keys
 from eventlake.storage import files
-from eventlake.storage.base import write_options
 from eventlake.storage.datasets import Dataset
 
 
 def land_verbatim(spark: SparkSession, source: str, raw_root: str) -> RawZone:
-    """Copy each archive under ``source`` into its hour folder, replacing what is there.
-
-    Executors write the bytes as one record of a text file. Spark ends every record with a
-    separator, so files are written in groups by their last byte, which serves as that separator.
-    """
-    zone, offered = RawZone(spark, raw_root), archive_files(spark, source)
-    if not offered:
-        return zone
-    whole, content = integrity.read_whole(spark, list(offered.values())), F.col("content")
-    last_byte = F.substring(content, -1, 1).alias("last_byte")
-    groups = whole.groupBy(last_byte).agg(F.collect_list("file_name").alias("names")).collect()
-    all_but_last = F.substring(content, F.lit(1), F.length(content) - 1).cast("string")
-    for last, names in groups:
-        (
-            integrity.read_whole(spark, [offered[name] for name in names])
-            .select(all_but_last, *hour_keys(F.col("file_name")))
-            .write.mode("overwrite")
-            .options(**write_options(), encoding="ISO-8859-1", lineSep=last.decode("latin-1"))
-            .partitionBy(*events.HOUR_KEYS)
-            .text(zone.root, compression="none")
-        )
-    for name in offered.keys() - {name for _, names in groups for name in names}:
-        zone.empty_hour(name, compression="none")
-    targets = {}
-    for name in offered:
-        (part,) = files.matching(spark, files.literal(zone.folder_for(name)) + "/part-*")
-        targets[part] = files.join(zone.folder_for(name), name)
-    files.move_all(spark, targets)
+    """Copy each archive under ``source`` into its hour folder, replacing what is there."""
+    zone = RawZone(spark, raw_root)
+    zone.land_verbatim(source)
     return zone
 
 
 def load_intact(zone: RawZone, destination: str) -> DataFrame:
     """Curate the archives that unpack into the dataset in ``destination``, and report on them all.
 
-    The hours of their events are replaced, so running it again changes nothing. Returns each
-    archive's ``folder``, its ``integrity.archive_health`` and the number of ``events`` loaded.
+    The hours of their events are replaced, and hours that the zone's archives once filled but no
+    longer do are emptied. So nothing stays of an archive that has since been damaged, and running
+    it again changes nothing. Returns each archive's ``folder``, its ``status``, ``line_count`` and
+    ``byte_count`` as the zone verifies them, and the number of ``events`` loaded.
     """
-    spark, name = zone.spark, F.col("file_name")
-    landed = archive_files(spark, zone.root) if files.exists(spark, zone.root) else {}
-    health = materialize(integrity.archive_health(spark, list(landed.values())))
-    unfit = [row.file_name for row in health.where(F.col("status") != integrity.OK).collect()]
-    intact = [files.literal(landed[archive]) for archive in landed.keys() - unfit]
-    lines = archives.read_balanced(spark, intact).withColumn("source_file", name)
+    spark, name, health = zone.spark, F.col("file_name"), zone.verify()
     schema = events.curated_schema().add("source_file", "string")
     dataset = Dataset(spark, destination, schema, events.HOUR_KEYS)
-    dataset.overwrite_partitions(events.curate_lines(lines, keep=["source_file"]))
+
+    def load(lines: DataFrame) -> None:
+        named = lines.withColumn("source_file", delivered_name(F.col("file_path")))
+        records = events.curate_lines(named, keep=["source_file"])
+        if not (earlier := set(dataset.partitions())):
+            dataset.overwrite_partitions(records)
+            return
+        with cached(records):
+            dataset.overwrite_partitions(records)
+            left = dataset.read(earlier - set(dataset.partitions_of(records)))
+        stale = left.join(health, F.col("source_file") == name, "left_semi")
+        dataset.empty_partitions(dataset.partitions_of(stale))
+
+    IntactArchives(spark, files.literal(zone.root), missing_ok=True).feed(load)
     loaded = dataset.read().groupBy(F.col("source_file").alias("file_name")).count()
     folder = hour_folder(*[key.cast("int") for key in hour_keys(name)])
     return health.join(loaded, "file_name", "left").select(

@@ -1,5 +1,6 @@
 """From downloaded archives to the raw zone and the curated Parquet dataset."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -16,6 +17,7 @@ from eventlake.operators.joins import lookup
 from eventlake.plans.workspace import Workspace
 from eventlake.scratch import cached, materialize
 from eventlake.sources import archives, extracts, raw_zone
+from eventlake.storage.clustering import ClusteredDataset
 from eventlake.storage.datasets import Dataset
 
 # One hour, one day, and the hours 10 to 19 of every day of a month.
@@ -30,6 +32,8 @@ TABLE_DAYS = (date(2024, 1, 2),)
 
 SMALL_BATCHES = 3
 
+LOOKUP_COLUMNS = ("repository_id", "user_id")
+
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive hour that the download requests need, with its file and raw folder."""
@@ -55,13 +59,24 @@ def land_all_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select(_raw_folder(), "line_count", "byte_count")
 
 
+def raw_zone_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both downloads; returns each archive's recorded health and how often it was landed."""
+    lake = Workspace(spark)
+    for download in (extracts.first_download, extracts.second_download):
+        zone = landing.land(spark, lake.downloaded(download(spark, data_dir)), lake.location("raw"))
+    landings = zone.health.history().groupBy("file_name").agg(F.count("*").alias("landings"))
+    health = zone.health.current().join(landings, "file_name")
+    return health.select("file_name", "status", "line_count", "byte_count", "has_mark", "landings")
+
+
 def scan_raw_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events and pushes in each hour of three slices of the raw zone."""
     lake = Workspace(spark)
     source = lake.downloaded(extracts.first_download(spark, data_dir))
     zone = landing.land(spark, source, lake.location("raw"))
     slices = [
-        zone.scan(folders).withColumn("slice", F.lit(name)) for name, folders in RAW_SLICES.items()
+        zone.scan(folders, keep_marks=False).withColumn("slice", F.lit(name))
+        for name, folders in RAW_SLICES.items()
     ]
     keys = ["slice", *HOUR_KEYS]
     return (
@@ -164,6 +179,16 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_events_for_lookups(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS
+) -> DataFrame:
+    """Lay the curated history out for lookups by ``columns``; returns the file of each event."""
+    dataset = ClusteredDataset(spark, Workspace(spark).location("clustered"))
+    dataset.write(events.curate(extracts.nested_history(spark, data_dir)), columns)
+    file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    return dataset.read().select("event_id", "repository_id", "user_id", file_no.alias("file_no"))
+
+
 def flatten_nested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of the past events as a column of its own."""
     return nested.flatten(extracts.nested_history(spark, data_dir))

@@ -35,6 +35,15 @@ FROM {landed(NEWEST_LINES)}
 GROUP BY ALL
 """
 
+RAW_ZONE_HEALTH = f"""
+SELECT file_name, 'ok' AS status, count(*) AS line_count,
+    sum(strlen(line) + 1)::BIGINT AS byte_count, bool_or(starts_with(line, chr(65279))) AS has_mark,
+    (file_name IN (SELECT file_name FROM archive_lines))::BIGINT
+        + (file_name IN (SELECT file_name FROM refetched_lines))::BIGINT AS landings
+FROM {landed(NEWEST_LINES)}
+GROUP BY file_name
+"""
+
 SCAN_RAW_SLICES = f"""
 WITH objects AS (SELECT * FROM {parsed(landed("archive_lines"))} WHERE doc IS NOT NULL),
 sliced AS (

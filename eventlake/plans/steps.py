@@ -46,7 +46,7 @@ def json_scan_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     source = lake.downloaded(first_download(spark, data_dir))
     zone = landing.land(spark, source, lake.location("raw"))
-    lines = zone.scan("year=*/month=*/day=*/hour={1[2-9],2?}")
+    lines = zone.scan("year=*/month=*/day=*/hour={1[2-9],2?}", keep_marks=False)
     return events.flat_lines(lines, ["event_id", "event_type"], keep=events.HOUR_KEYS)
 
 

@@ -88,7 +88,7 @@ def audit_landing(downloaded: DataFrame, zone: RawZone) -> DataFrame:
     keys = events.with_time_parts(offered.withColumn("created_at", F.col("archive_hour")))
     wanted = partitions.within(events.HOUR_KEYS, partitions.row_counts(keys, events.HOUR_KEYS))
     landed = (
-        zone.scan()
+        zone.scan(keep_marks=False)
         .where(wanted)
         .groupBy(events.partition_hour().alias("archive_hour"))
         .agg(*measures)

@@ -1,64 +1,153 @@
-"""Archives as bytes: whether they unpack, and what they hold if they do."""
+"""Archives as streams of bytes: whether they unpack, and what they hold if they do.
 
-import gzip
-import io
+A task holds one chunk of an archive at a time, so archives may have any size.
+"""
+
+import hashlib
+import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventlake.shipping import ship_library
-from eventlake.storage import files
+from eventlake.sources.stores import Stores
 
 OK, EMPTY, DAMAGED = "ok", "empty", "damaged"
 
-_CHUNK_BYTES = 1 << 20
-_MEASURES = pa.schema(
-    {"file_name": pa.string(), "line_count": pa.int64(), "byte_count": pa.int64()}
+HEALTH_COLUMNS = (
+    "status string, file_size bigint, sha256 string,"
+    " line_count bigint, byte_count bigint, has_mark boolean"
 )
 
+FILES_PER_TASK = 16
+UNPACKED_CHUNK_BYTES = 4 << 20
+
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_MARKED_LINE = "\n\ufeff".encode()
 
-def read_whole(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``file_name`` and ``content`` of those files that have any; each must be under 2 GB."""
-    whole = spark.read.format("binaryFile").load([files.literal(file) for file in locations])
-    return whole.select("_metadata.file_name", "content")
+
+class Health(NamedTuple):
+    """An archive is empty without bytes, damaged if it does not unpack to the end, and else ok.
+
+    Only one that is ok has a ``line_count`` and an unpacked ``byte_count``. ``has_mark`` says that
+    a line starts with U+FEFF, which Spark's readers drop at the start of a file.
+    """
+
+    status: str
+    file_size: int
+    sha256: str
+    line_count: int | None = None
+    byte_count: int | None = None
+    has_mark: bool = False
 
 
 def archive_health(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``status`` of each of some distinctly named gzip files, by ``file_name``.
+    """Each gzip file's ``location`` and ``Health``."""
+    examine = partial(_examine, Stores.holding(spark, locations))
+    return for_each_file(manifest(spark, locations), examine, f"location string, {HEALTH_COLUMNS}")
+
+
+def exact_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``location`` and ``line`` as Spark reads them from gzip files, but with a leading U+FEFF."""
+    split = partial(_split, Stores.holding(spark, locations))
+    lines = for_each_file(manifest(spark, locations), split, "location string, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def manifest(spark: SparkSession, locations: Sequence[str], **further: Sequence[str]) -> DataFrame:
+    """A row for each ``location``, dealt out in turn. List large files first to keep them apart."""
+    texts = {"location": locations} | further
+    table = pa.table({name: pa.array(values, pa.string()) for name, values in texts.items()})
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(len(locations), cores), math.ceil(len(locations) / FILES_PER_TASK))
+    turns = pa.array([number % tasks for number in range(len(locations))], pa.int32())
+    listed = spark.createDataFrame(table.append_column("task", turns))
+    return listed.repartitionById(tasks, "task").drop("task")
+
+
+def for_each_file(
+    listed: DataFrame, work: Callable[..., Iterable[Sequence[tuple]]], columns: str
+) -> DataFrame:
+    """Call ``work`` with the columns of each row of a manifest. It yields lists of result rows."""
+    ship_library(listed.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for entry in batch.to_pylist():
+                for rows in filter(None, work(**entry)):
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+    return listed.mapInArrow(run, columns)
 
-    It is empty without bytes, damaged if it does not unpack to the end, and else ok. Only those
-    that are ok have a ``line_count`` and an unpacked ``byte_count``.
+
+def inspect(chunks: Iterable[bytes]) -> Health:
+    """The health of the archive that arrives in ``chunks``. All of them are taken in any case."""
+    checksum, size = hashlib.sha256(), 0
+
+    def counted() -> Iterator[bytes]:
+        nonlocal size
+        for chunk in chunks:
+            checksum.update(chunk)
+            size += len(chunk)
+            yield chunk
+
+    packed = counted()
+    try:
+        contents = _measure(unpack(packed))
+    except zlib.error:
+        for _ in packed:
+            pass
+        return Health(DAMAGED, size, checksum.hexdigest())
+    if not size:
+        return Health(EMPTY, size, checksum.hexdigest())
+    return Health(OK, size, checksum.hexdigest(), *contents)
+
+
+def unpack(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The text of one or more gzip members, in bounded pieces.
+
+    Raises ``zlib.error`` if the last member breaks off or anything else follows it.
     """
-    ship_library(spark)
-    names = pa.array([files.base_name(location) for location in locations], pa.string())
-    measured = read_whole(spark, locations).mapInArrow(
-        _measure_all, "file_name string, line_count bigint, byte_count bigint"
-    )
-    status = F.when(F.isnull("line_count"), DAMAGED).otherwise(OK).alias("status")
-    return (
-        spark.createDataFrame(pa.table({"file_name": names}))
-        .join(measured.select("file_name", status, "line_count", "byte_count"), "file_name", "left")
-        .fillna({"status": EMPTY})
-    )
-
-
-def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(*batch.columns):
-            measures = [name.as_py(), *_measure(content.as_py())]
-            yield pa.record_batch([[value] for value in measures], schema=_MEASURES)
-
-
-def _measure(content: bytes) -> tuple[int | None, int | None]:
+    member = None
+    for chunk in chunks:
+        while chunk:
+            member = member or zlib.decompressobj(_GZIP_FORMAT)
+            yield member.decompress(chunk, UNPACKED_CHUNK_BYTES)
+            chunk = member.unconsumed_tail
+            if member.eof:
+                chunk, member = member.unused_data, None
+    if member:
+        yield member.flush()
+        if not member.eof:
+            raise zlib.error("The archive breaks off.")
+
+
+def _measure(pieces: Iterable[bytes]) -> tuple[int, int, bool]:
     breaks = size = 0
-    last = b"\n"
-    try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as unpacked:
-            while chunk := unpacked.read(_CHUNK_BYTES):
-                breaks, size, last = breaks + chunk.count(b"\n"), size + len(chunk), chunk[-1:]
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        return None, None
-    return breaks + (last != b"\n"), size
+    has_mark, tail, overlap = False, b"\n", len(_MARKED_LINE) - 1
+    for piece in pieces:
+        breaks, size = breaks + piece.count(b"\n"), size + len(piece)
+        has_mark = has_mark or _MARKED_LINE in tail + piece[:overlap] or _MARKED_LINE in piece
+        tail = (tail + piece[-overlap:])[-overlap:]
+    return breaks + (not tail.endswith(b"\n")), size, has_mark
+
+
+def _examine(stores: Stores, location: str) -> Iterator[list[tuple]]:
+    yield [(location, *inspect(stores.read(location)))]
+
+
+def _split(stores: Stores, location: str) -> Iterator[list[tuple]]:
+    # The last line of a piece waits for the next, which may continue it or finish its CR LF.
+    last = b""
+    for piece in unpack(stores.read(location)):
+        *lines, last = (last + piece).splitlines(keepends=True) or [b""]
+        yield [(location, line.rstrip(b"\r\n")) for line in lines]
+    yield [(location, line) for line in last.splitlines()]

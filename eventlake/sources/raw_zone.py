@@ -1,25 +1,31 @@
-"""The raw zone: archive lines, unparsed, in one folder per hour of delivery."""
+"""The raw zone: archives, unparsed, in one folder per hour of delivery."""
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.events import HOUR_KEYS
-from eventlake.sources import archives
-from eventlake.sources.integrity import DAMAGED, archive_health
+from eventlake.scratch import materialize
+from eventlake.sources import archives, integrity
+from eventlake.sources.health_record import HealthRecord
+from eventlake.sources.integrity import DAMAGED, EMPTY, OK, Health
+from eventlake.sources.stores import UnreachableStore
+from eventlake.sources.transfer import copy_archives
 from eventlake.storage import files
 
 # Month and day are padded, the hour is not.
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 HOUR_FOLDER = DAY_FOLDER + "/hour=%d"
-_IN_HOUR_FOLDER = r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/[^/]+$"
+_HOUR_FOLDER = r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)"
+_IN_HOUR_FOLDER = _HOUR_FOLDER + "(?:/[^/]+)?$"
 
-# Gzip cannot be split, so a busy hour is landed as several files that are read side by side.
+# Gzip cannot be split, so an hour of more than twice so many lines is landed as several files that
+# are read side by side.
 LINES_PER_FILE = 200_000
 
 
@@ -39,6 +45,24 @@ def delivered_name_of(location: str) -> str:
     return files.base_name(re.sub(_IN_HOUR_FOLDER, r"\1-\2-\3-\4.json.gz", location))
 
 
+def home(path: Column) -> Column:
+    """Where a file's archive lies however often it is landed: its hour folder, or else the file."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    qualified = F.regexp_replace(plain, "^([^/]+):///", "$1:/")
+    return F.regexp_replace(qualified, f"({_HOUR_FOLDER})/[^/]+$", "$1")
+
+
+def home_of(location: str) -> str:
+    """``home`` for a location from a listing."""
+    return re.sub(f"({_HOUR_FOLDER})/[^/]+$", r"\1", location)
+
+
+def root_of(location: str) -> str | None:
+    """The root of the raw zone in which a file lies, if it does."""
+    found = re.search("/" + _IN_HOUR_FOLDER, location)
+    return location[: found.start()] if found else None
+
+
 def delivery_hour(path: Column) -> Column:
     """The hour whose archive a file holds."""
     return archives.archive_start(delivered_name(path))
@@ -55,6 +79,7 @@ class RawZone:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
+        self.health = HealthRecord(spark, self.root)
 
     def pattern(self, day: date, hour: int | None = None) -> str:
         """What to read for one day, or for one hour of it."""
@@ -63,74 +88,123 @@ class RawZone:
         return files.join(files.literal(self.root), folder)
 
     def land(self, source: str, days: DataFrame | None = None) -> list[str]:
-        """Copy the lines of the archives under ``source`` to the folders that their names call for.
+        """Copy the archives under ``source`` to the folders that their names call for.
+
+        Executors stream each one once, unchanged and whatever its size, and its ``health`` is
+        recorded. ``days``, with a column ``archive_date``, limits the job to those dates; files of
+        other dates or with other names are not opened, and two of one name are an error. An hour
+        that is landed again is replaced, by nothing if its archive is empty. An archive that does
+        not unpack leaves its hour as it was; the names of those are returned.
 
-        ``days``, with a column ``archive_date``, limits the job to those dates; files of other
-        dates are not opened. Hours without a file are skipped, and so are files with other names.
-        An hour that is landed again is replaced, by nothing if its archive is empty. An archive
-        that does not unpack leaves its hour as it was; the names of those are returned. Only the
-        lines of outsized files are shuffled. A byte-order mark is not part of the first line.
+        Spark then cuts a busy hour into files of ``LINES_PER_FILE``, unless that would lose a
+        U+FEFF. On a store that only Spark can open, it copies all hours so, and unchecked: a
+        damaged archive fails the job there, and an empty one changes nothing.
         """
-        offered = archive_files(self.spark, source)
-        wanted = _on_offer(days, offered) if days is not None else None
-        names = {name for name in offered if wanted is None or name[:10] in wanted}
-        if not names:
-            return []
-        pattern = "*" if wanted is None else "{" + ",".join(wanted) + "}-*"
-        lines = archives.read_lines(self.spark, source, names=pattern)
-        damaged: set[str] = set()
+        offered, most_lines = archive_files(self.spark, source, days), 2 * LINES_PER_FILE
+
+        def is_plain(health: Health | Row) -> bool:
+            stays_whole = (health.line_count or 0) <= most_lines or health.has_mark
+            return stays_whole and health.status != DAMAGED
+
         try:
-            filled = self._land_lines(lines)
-        except (Py4JJavaError, PySparkException):
-            # Unpacking everything twice is left to the rare run that meets a damaged archive.
-            health = archive_health(self.spark, [offered[name] for name in names])
-            damaged = {row.file_name for row in health.where(F.col("status") == DAMAGED).collect()}
-            if not damaged:
-                raise
-            filled = self._land_lines(lines.where(~F.col("file_name").isin(damaged)))
-        for name in names - damaged - filled:
-            if files.exists(self.spark, self.folder_for(name)):
-                self.empty_hour(name)
-        return sorted(damaged)
+            with self._copied(offered, is_plain) as waiting:
+                self._land_lines([row.draft for row in waiting if row.status != DAMAGED])
+        except UnreachableStore:
+            self._land_lines(list(offered.values()))
+            return []
+        return sorted(row.file_name for row in waiting if row.status == DAMAGED)
+
+    def land_verbatim(self, source: str) -> None:
+        """``land`` every archive as one file with its own name and bytes, whatever it holds."""
+        with self._copied(archive_files(self.spark, source), lambda _: True):
+            pass
+
+    def verify(self) -> DataFrame:
+        """Unpack every file of the zone, record each archive's health and return it."""
+        hours = files.join(files.literal(self.root), *[f"{key}=*" for key in HOUR_KEYS])
+        stored = archives.file_sizes(self.spark, hours, missing_ok=True)
+        packed = [file for file in stored if file.endswith(".gz")]
+        parts = integrity.archive_health(self.spark, packed)
+        is_damaged, has_bytes = F.bool_or(F.col("status") == DAMAGED), F.sum("file_size") > 0
+        is_ok = has_bytes & ~is_damaged
+        health = materialize(
+            parts.groupBy(delivered_name(F.col("location")).alias("file_name")).agg(
+                F.when(is_ok, OK).when(is_damaged, DAMAGED).otherwise(EMPTY).alias("status"),
+                F.sum("file_size").alias("file_size"),
+                F.when(F.count("*") == 1, F.max("sha256")).alias("sha256"),
+                *[F.when(is_ok, F.sum(name)).alias(name) for name in ("line_count", "byte_count")],
+                F.bool_or("has_mark").alias("has_mark"),
+            )
+        )
+        self.health.add(health)
+        return health
 
     def folder_for(self, name: str) -> str:
         """The hour folder for the archive of this name."""
         start = archives.start_in_name(name)
         return files.join(self.root, HOUR_FOLDER % (start.year, start.month, start.day, start.hour))
 
-    def empty_hour(self, name: str, compression: str = "gzip") -> None:
-        """Overwrite the hour of this archive with one file that has no lines."""
-        no_lines = self.spark.range(0, numPartitions=1).select(F.lit("").alias("line"))
-        writer = no_lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.mode("overwrite").text(self.folder_for(name), compression=compression)
-
-    def scan(self, folders: str = "") -> DataFrame:
+    def scan(self, folders: str = "", keep_marks: bool = True) -> DataFrame:
         """Each ``line`` under a pattern such as ``year=2024/month=01/day=*``, with its four keys.
 
         Only the matching folders are listed and opened. If there are none, there are no rows.
+        Without ``keep_marks``, a U+FEFF at the start of a file is dropped, as the loads do.
         """
-        pattern = files.join(files.literal(self.root), folders)
-        if files.matching(self.spark, pattern):
-            text = self.spark.read.option("basePath", self.root).text(pattern)
-            if set(HOUR_KEYS) <= set(text.columns):
-                keys = [F.col(key).cast("int") for key in HOUR_KEYS]
-                return text.select(F.col("value").alias("line"), *keys)
-        no_keys = [F.lit(None).cast("int").alias(key) for key in HOUR_KEYS]
-        return archives.read_lines(self.spark, []).select("line", *no_keys)
-
-    def _land_lines(self, lines: DataFrame) -> set[str]:
-        """Replace the hours for which there are lines, and return the names of their archives."""
-        name, seen = F.col("file_name"), Observation()
-        (
-            archives.spread_large_files(lines.where(archives.archive_day(name).isNotNull()))
-            .observe(seen, F.collect_set(name).alias("names"))
-            .select("line", *hour_keys(name))
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
-            .partitionBy(*HOUR_KEYS)
-            .text(self.root, compression="gzip")
-        )
-        return set(seen.get["names"])
+        keys = [F.col(key).cast("int") for key in HOUR_KEYS]
+        paths = files.visible(self.spark, files.join(files.literal(self.root), folders))
+        text = self.spark.read.options(**{"basePath": self.root} if paths else {}).text(paths)
+        if not set(HOUR_KEYS) <= set(text.columns):
+            text = self.spark.read.text([]).withColumns(dict.fromkeys(HOUR_KEYS, F.lit(None)))
+        lines = text.select(F.col("value").alias("line"), *keys)
+        if not (names := self.health.marked() if keep_marks else None):
+            return lines
+        marked = [file for file in files.inputs_of(text) if delivered_name_of(file) in names]
+        exact = integrity.exact_lines(self.spark, marked)
+        exact = exact.select("line", *hour_keys(delivered_name(F.col("location"))))
+        name = archives.archive_name(F.make_date(*keys[:3]), keys[3])
+        return lines.where(~name.isin(names)).union(exact.select("line", *keys))
+
+    @contextmanager
+    def _copied(
+        self, offered: Mapping[str, str], is_ready: Callable[[Health | Row], bool]
+    ) -> Iterator[list[Row]]:
+        """Publish the archives that are ready. The others' drafts last for the ``with`` block."""
+        if not offered:
+            yield []
+            return
+        drafts = files.join(self.root, f"_landing-{files.unused_name()}")
+        folders = {location: self.folder_for(name) for name, location in offered.items()}
+        try:
+            receipts = copy_archives(self.spark, folders, drafts, is_ready)
+            unpublished = receipts.where(F.isnotnull("draft")).collect()
+            for row in filter(is_ready, unpublished):
+                self._replace_parts(row.file_name, row.draft)
+            waiting = [row for row in unpublished if not is_ready(row)]
+            yield waiting
+            refused = [row.file_name for row in waiting if row.status == DAMAGED]
+            self.health.add(receipts.where(~F.col("file_name").isin(refused)).drop("draft"))
+        finally:
+            files.remove_own_folder(self.spark, drafts)
+
+    def _replace_parts(self, name: str, draft: str) -> None:
+        """Put an archive in place of an hour that was stored as several files."""
+        folder, no_lines = self.folder_for(name), self.spark.range(0).withColumn("line", F.lit(""))
+        writer = no_lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("id").text(folder)
+        files.move(self.spark, draft, files.join(folder, name))
+
+    def _land_lines(self, locations: Sequence[str]) -> None:
+        """Replace the hours of these archives by their lines, in files of ``LINES_PER_FILE``."""
+        if locations:
+            (
+                archives.read_balanced(self.spark, list(map(files.literal, locations)))
+                .select("line", *hour_keys(F.col("file_name")))
+                .write.mode("overwrite")
+                .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
+                .partitionBy(*HOUR_KEYS)
+                .text(self.root, compression="gzip")
+            )
 
 
 def hour_keys(name: Column) -> list[Column]:
@@ -139,11 +213,18 @@ def hour_keys(name: Column) -> list[Column]:
     return [part.alias(key) for part, key in zip(parts, HOUR_KEYS)]
 
 
-def archive_files(spark: SparkSession, source: str) -> dict[str, str]:
-    """The locations of the files under ``source`` that are named like archives, by name."""
-    found = files.inputs_of(archives.read_lines(spark, source))
-    by_name = {files.base_name(location): location for location in found}
-    return {name: location for name, location in by_name.items() if archives.start_in_name(name)}
+def archive_files(
+    spark: SparkSession, source: str, days: DataFrame | None = None
+) -> dict[str, str]:
+    """The archives under ``source``, or those of some ``days``, by name and largest first."""
+    found = [(files.base_name(file), file) for file in archives.file_sizes(spark, source)]
+    named = [(name, file) for name, file in found if archives.start_in_name(name)]
+    if days is not None:
+        wanted = set(_on_offer(days, dict(named)))
+        named = [(name, file) for name, file in named if name[:10] in wanted]
+    if twice := [name for name, uses in Counter(name for name, _ in named).items() if uses > 1]:
+        raise ValueError(f"Two files of the source have the same name, {min(twice)}.")
+    return dict(named)
 
 
 def _on_offer(days: DataFrame, names: Iterable[str]) -> list[str]:
