@@ -6,21 +6,33 @@ folder of input tables (else the working folder).
 """
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import scratch
-from eventlake.jobs import curation, landing, maintenance, merging, repair, texts, trips, verbatim
+from eventlake.jobs import (
+    curation,
+    landing,
+    maintenance,
+    merging,
+    nested_events,
+    repair,
+    texts,
+    trips,
+    verbatim,
+)
 from eventlake.jobs.backfill import FILES_PER_STEP, Backfill
 from eventlake.plans.catalog import all_plans
-from eventlake.plans.ingest import DATASET_HOURS, TABLE_DAYS
+from eventlake.plans.ingest import DATASET_HOURS, LOOKUP_COLUMNS, TABLE_DAYS
 from eventlake.session import build_session, is_single_machine
 from eventlake.sources import archives, extracts, integrity, raw_zone
+from eventlake.sources.intact import IntactArchives
 from eventlake.sources.object_store import Bucket
 from eventlake.storage import files
+from eventlake.storage.clustering import ClusteredDataset
 from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import DEFAULT_NAMESPACE, Table, Warehouse
 from eventlake.storage.versions import VersionedTable
@@ -78,19 +90,31 @@ def land(spark: SparkSession, options: Namespace) -> None:
 def land_verbatim(spark: SparkSession, options: Namespace) -> None:
     """Copy archives byte for byte, load those that unpack and list those that do not."""
     zone = verbatim.land_verbatim(spark, options.source, options.raw_root)
-    report = verbatim.load_intact(zone, files.join(options.curated_root, "events"))
-    for row in report.where(report.status != integrity.OK).orderBy("file_name").collect():
-        print(f"{row.file_name} is {row.status}")
+    _print_unfit(verbatim.load_intact(zone, files.join(options.curated_root, "events")))
+
+
+def verify_raw(spark: SparkSession, options: Namespace) -> None:
+    """Unpack every file of the raw zone, record its health and list the unfit archives."""
+    _print_unfit(raw_zone.RawZone(spark, options.raw_root).verify())
 
 
 def curate_to_parquet(spark: SparkSession, options: Namespace) -> None:
-    """Append raw events to the curated Parquet dataset."""
-    curation.curate_to_parquet(spark, options.source, options.destination)
+    """Append raw events to the curated Parquet dataset, and list the archives left out."""
+    source = IntactArchives(spark, options.source)
+    curation.curate_to_parquet(spark, source, options.destination)
+    _print_statuses(source.report())
 
 
 def curate_to_table(spark: SparkSession, options: Namespace) -> None:
     """Load raw events into the event table, replacing the hours that they touch."""
-    curation.curate_to_table(options.source, _warehouse(spark, options), options.table)
+    warehouse, source = _warehouse(spark, options), IntactArchives(spark, options.source)
+    curation.curate_to_table(source, warehouse, options.table)
+    _print_statuses(source.report())
+
+
+def load_nested(spark: SparkSession, options: Namespace) -> None:
+    """Append whole events, still nested, to a table that gains their new fields."""
+    nested_events.load_nested(options.source, _table(spark, options))
 
 
 def lake(spark: SparkSession, options: Namespace) -> None:
@@ -109,8 +133,10 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 def load_version(spark: SparkSession, options: Namespace) -> None:
     """Load raw events as curate-to-table does, but so that the load can be undone."""
     table = VersionedTable(curation.event_table(_warehouse(spark, options), options.table))
-    records = curation.table_records(archives.read_balanced(spark, options.source))
-    print(f"The table is at version {table.load(records)}")
+    source = IntactArchives(spark, options.source)
+    version = source.feed(lambda lines: table.load(curation.table_records(lines)))
+    _print_statuses(source.report())
+    print(f"The table is at version {version}")
 
 
 def restore_version(spark: SparkSession, options: Namespace) -> None:
@@ -136,8 +162,10 @@ def upsert_events(spark: SparkSession, options: Namespace) -> None:
 
 def reload_archives(spark: SparkSession, options: Namespace) -> None:
     """Load archives into the event table, replacing only what the same archives gave before."""
-    lines = raw_zone.with_archive_hour(archives.read_balanced(spark, options.source))
-    merging.reload_archives(curation.event_table(_warehouse(spark, options), options.table), lines)
+    source = IntactArchives(spark, options.source)
+    table = curation.event_table(_warehouse(spark, options), options.table)
+    source.feed(lambda lines: merging.reload_archives(table, raw_zone.with_archive_hour(lines)))
+    _print_statuses(source.report())
 
 
 def repair_from_raw(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +188,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print(f"Compacted {len(maintenance.compact(store))} partitions")
 
 
+def cluster(spark: SparkSession, options: Namespace) -> None:
+    """Copy the curated dataset into a layout in which lookups by id skip most files."""
+    rows = curation.stored_event_dataset(spark, options.dataset).read()
+    ClusteredDataset(spark, options.output).write(rows, options.by)
+
+
 def expire(spark: SparkSession, options: Namespace) -> None:
     """Drop the hours of the event table that start before a cut-off."""
     print(f"Dropped {len(maintenance.expire(_table(spark, options), options.cutoff))} partitions")
@@ -255,11 +289,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--raw-root", required=True)
     sub.add_argument("--curated-root", required=True)
 
+    command(verify_raw).add_argument("--raw-root", required=True)
+
     sub = command(curate_to_parquet)
     source(sub)
     destination(sub)
 
     source(command(curate_to_table, curation.EVENT_TABLE, formats=True))
+    source(command(load_nested, nested_events.NESTED_TABLE))
 
     sub = command(lake)
     source(sub)
@@ -290,6 +327,11 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--raw-root", required=True, help="all raw files; hours it lacks are emptied")
     sub.add_argument("--dataset")
 
+    sub = command(cluster)
+    sub.add_argument("--dataset", required=True)
+    sub.add_argument("--output", required=True, help="new folder for the copy")
+    sub.add_argument("--by", nargs="+", default=LOOKUP_COLUMNS, help="the lookup columns")
+
     command(compact, curation.EVENT_TABLE).add_argument("--dataset")
     sub = command(expire, curation.EVENT_TABLE)
     sub.add_argument("--cutoff", type=datetime.fromisoformat, required=True)
@@ -321,6 +363,16 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _print_unfit(health: DataFrame) -> None:
+    unfit = health.where(health.status != integrity.OK).select("file_name", "status")
+    _print_statuses(sorted(unfit.collect()))
+
+
+def _print_statuses(statuses: Iterable[tuple[str, str]]) -> None:
+    for name, status in statuses:
+        print(f"{name} is {status}")
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     root = options.warehouse or spark.conf.get("spark.eventlake.warehouse", None)
     if not root:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.sources import archives
+from eventlake.sources.intact import IntactArchives
 from eventlake.sources.raw_zone import delivered_name, delivered_name_of
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
@@ -21,7 +22,8 @@ class Backfill:
     moves the rows into the dataset. The record is what counts. Without it the hidden rows are never
     looked at again, and with it a restart finishes the move. Each row carries its ``source_file``,
     and an archive is known by its name, wherever it lies. In the raw zone, that is the name of its
-    hour, whatever its files are called.
+    hour, whatever its files are called. A damaged or empty archive stays unfinished, so that a
+    later run loads it once it has been fetched again.
     """
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
@@ -44,7 +46,7 @@ class Backfill:
         steps = [waiting[at : at + files_per_step] for at in range(0, len(waiting), files_per_step)]
         for step in steps[:max_steps]:
             self._move_in(self._stage({name: parts[name] for name in step}))
-        return len(waiting) - sum(map(len, steps[:max_steps]))
+        return len(parts.keys() - self.finished_files())
 
     def finished_files(self) -> set[str]:
         """The names of the archives that have been loaded."""
@@ -74,12 +76,16 @@ class Backfill:
         """Write the rows of some archives out of sight and return the record that commits them."""
         folder = files.join(self._ledger, files.unused_name())
         locations = [files.literal(file) for parts in step.values() for file in parts]
-        lines = archives.read_balanced(self.spark, locations)
-        named = lines.withColumn("source_file", delivered_name(F.col("file_path")))
+        intact = IntactArchives(self.spark, locations)
         hidden = Dataset(self.spark, folder, self.dataset.schema, events.HOUR_KEYS)
-        hidden.append(events.curate_lines(named, keep=["source_file"]))
-        record = folder + ".json"
-        files.write_json(self.spark, record, {"files": list(step)})
+
+        def write(lines: DataFrame) -> None:
+            named = lines.withColumn("source_file", delivered_name(F.col("file_path")))
+            hidden.append(events.curate_lines(named, keep=["source_file"]))
+
+        intact.feed(write)
+        record, unfit = folder + ".json", dict(intact.report())
+        files.write_json(self.spark, record, {"files": sorted(step.keys() - unfit.keys())})
         return record
 
     def _move_in(self, record: str) -> None:

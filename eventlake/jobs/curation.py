@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from eventlake import events
 from eventlake.jobs import landing
-from eventlake.sources import archives
+from eventlake.jobs.provenance import TracedTable
+from eventlake.sources.intact import IntactArchives
 from eventlake.sources.object_store import Bucket
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
@@ -46,25 +47,34 @@ def event_table(
     return warehouse.table(name).declare(StructType(declared), keys, {ALLOW_NEW_COLUMNS: "true"})
 
 
-def table_records(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def table_records(
+    lines: DataFrame, extra: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """The curated records of raw lines as the table stores them, with ids as text."""
-    return events.with_text_ids(events.curate_lines(lines, extra))
+    return events.with_text_ids(events.curate_lines(lines, extra, keep))
+
+
+def traced(table: Table) -> TracedTable:
+    """The event table with the record of which archives filled which of its hours."""
+    return TracedTable(table, lambda lines: table_records(lines, keep=["file_path"]))
 
 
 def curate_to_parquet(
-    spark: SparkSession, source: str, destination: str, missing_ok: bool = False
+    spark: SparkSession, source: str | IntactArchives, destination: str, missing_ok: bool = False
 ) -> Dataset:
     """Append the events of the files under ``source`` to the dataset in ``destination``.
 
-    Nothing is deduplicated, so a source that is loaded twice is stored twice.
+    Nothing is deduplicated, so a source that is loaded twice is stored twice. Nothing is taken from
+    a damaged archive, and the rest is loaded. Pass ``IntactArchives`` to get a report on them.
     """
     dataset = event_dataset(spark, destination)
-    dataset.append(events.curate_lines(archives.read_balanced(spark, source, missing_ok)))
+    intact = _intact(spark, source, missing_ok)
+    intact.feed(lambda lines: dataset.append(events.curate_lines(lines)))
     return dataset
 
 
 def curate_to_table(
-    source: str,
+    source: str | IntactArchives,
     warehouse: Warehouse | IcebergWarehouse,
     name: str = EVENT_TABLE,
     missing_ok: bool = False,
@@ -73,10 +83,15 @@ def curate_to_table(
 
     Running it again changes nothing. But one late event replaces the whole of its hour: see
     ``quality.deliveries.overwrite_loss_preview``, and ``merging.upsert_events`` to avoid it.
+
+    Damaged and empty archives are left out as in ``curate_to_parquet``. On a Parquet table, the
+    rows that they gave to earlier loads are withdrawn too; see ``TracedTable.load``.
     """
-    lines = archives.read_balanced(warehouse.spark, source, missing_ok)
-    table = event_table(warehouse, name)
-    table.overwrite_partitions(table_records(lines))
+    intact, table = _intact(warehouse.spark, source, missing_ok), event_table(warehouse, name)
+    if isinstance(table, Table):
+        traced(table).load(intact)
+    else:
+        intact.feed(lambda lines: table.overwrite_partitions(table_records(lines)))
     return table
 
 
@@ -108,3 +123,7 @@ def run_lake(
     for day in table_days:
         curate_to_table(zone.pattern(day), warehouse, missing_ok=True)
     return dataset, event_table(warehouse)
+
+
+def _intact(spark: SparkSession, source: str | IntactArchives, missing_ok: bool) -> IntactArchives:
+    return IntactArchives(spark, source, missing_ok) if isinstance(source, str) else source

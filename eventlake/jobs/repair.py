@@ -1,7 +1,8 @@
 """Checking a curated target against the raw files, and rebuilding the hours that differ.
 
 Appending twice doubles an hour, and a stray event can replace one. The raw files still hold the
-truth, so nothing needs to be known about the loads that did the damage.
+truth, so nothing needs to be known about the loads that did the damage. Like a load, a repair
+takes nothing from an archive that does not unpack.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from eventlake import events
 from eventlake.jobs import curation
 from eventlake.operators.joins import lookup
 from eventlake.scratch import materialize
-from eventlake.sources import archives
+from eventlake.sources.intact import IntactArchives
 from eventlake.storage import partitions
 from eventlake.storage.base import PartitionedStore
 from eventlake.storage.datasets import Dataset
@@ -22,12 +23,12 @@ from eventlake.storage.tables import Table
 
 def repair_dataset(source: str, dataset: Dataset) -> DataFrame:
     """``repair`` the dataset to what one load of all raw files under ``source`` would give."""
-    return repair(dataset, events.curate_lines(_raw_lines(source, dataset)))
+    return _raw(source, dataset).feed(lambda lines: repair(dataset, events.curate_lines(lines)))
 
 
 def repair_table(source: str, table: Table) -> DataFrame:
     """``repair`` the table to what one load of all raw files under ``source`` would give."""
-    return repair(table, curation.table_records(_raw_lines(source, table)))
+    return _raw(source, table).feed(lambda lines: repair(table, curation.table_records(lines)))
 
 
 def repair(store: PartitionedStore, expected: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def repair(store: PartitionedStore, expected: DataFrame) -> DataFrame:
     return lookup(differences, sizes, keys, "left").fillna(0, ["events"])
 
 
-def _raw_lines(source: str, store: PartitionedStore) -> DataFrame:
+def _raw(source: str, store: PartitionedStore) -> IntactArchives:
     """A missing source is an error if there are rows to lose, since it would empty the store."""
-    return archives.read_balanced(store.spark, source, missing_ok=not store.partitions())
+    return IntactArchives(store.spark, source, missing_ok=not store.partitions())
 
 
 def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
