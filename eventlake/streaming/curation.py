@@ -7,15 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventlake import events
 from eventlake.jobs.curation import event_dataset
-from eventlake.storage import changes, partitions
+from eventlake.storage import changes
 from eventlake.streaming.base import StreamJob, for_each_batch
 
 
 class CurateEvents(StreamJob):
     """Appends every curated event to the dataset in ``folder``.
 
-    Spark's file sink logs the files of each finished batch, and readers of the folder see only
-    those. So the batch jobs refuse to write here, and this job refuses a folder that they filled.
+    Each batch is appended once under its own name, and the folder stays an ordinary dataset. So the
+    job can take over from batch loads, and between its runs they can append, compact and repair.
     """
 
     fields = tuple(events.CURATED_FIELDS)
@@ -25,11 +25,12 @@ class CurateEvents(StreamJob):
         super().__init__(spark, self.dataset.folder)
 
     def writers(self, nested: DataFrame) -> Mapping[str, DataStreamWriter]:
-        if not self.dataset.is_streamed() and self.dataset.partitions():
-            raise ValueError(f"Streaming into {self.folder} would hide the rows that it holds.")
-        records = partitions.spread(events.curate(nested), events.HOUR_KEYS)
-        writer = records.writeStream.format("parquet").partitionBy(*events.HOUR_KEYS)
-        return {"events": writer.option("path", self.folder)}
+        return {"events": for_each_batch(events.curate(nested), self.take)}
+
+    def take(self, records: DataFrame, number: int) -> None:
+        """Append a batch unless that has been done. A stream with new checkpoints counts anew."""
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.dataset.append_once(records, f"stream-{stream}-{number}")
 
     def result(self) -> DataFrame:
         return self.dataset.read()

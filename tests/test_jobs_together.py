@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from eventlake import cli
+from eventlake import cli, events
 from eventlake.jobs import curation, landing, verbatim
 from eventlake.jobs.backfill import Backfill
 from eventlake.sources.raw_zone import RawZone
 from eventlake.storage import files
-from tests.builders import at, data_files, event, frame, write_archive
+from eventlake.streaming.base import line_stream
+from tests.builders import at, cut_off, data_files, event, frame, write_archive
 from tests.comparing import in_order, rows_of
 
 FIRST, SECOND, THIRD = (f"2024-01-01-{hour}.json.gz" for hour in range(3))
@@ -29,11 +30,6 @@ def source(tmp_path) -> str:
     return write_archive(tmp_path / "in", SECOND, [event(event_id="b", created_at=at(hours=1))])
 
 
-def cut_off(file: Path) -> None:
-    """Damage an archive on purpose, as an interrupted download would."""
-    file.write_bytes(file.read_bytes()[:-12])
-
-
 def test_reloading_refuses_a_table_that_a_plain_load_filled(run, source, warehouse):
     where = "--source", source, "--warehouse", warehouse.root, "--namespace", warehouse.namespace
     run("curate-to-table", *where)
@@ -43,10 +39,12 @@ def test_reloading_refuses_a_table_that_a_plain_load_filled(run, source, warehou
     assert rows_of(stored, "event_id") == [("a",), ("b",)] and "archive_hour" not in stored.columns
 
 
-def test_batch_jobs_refuse_a_streamed_dataset(spark, run, source, tmp_path):
+def test_batch_jobs_refuse_the_folder_of_sparks_own_file_sink(spark, run, source, tmp_path):
     out = tmp_path / "out"
     write_archive(tmp_path / "in", THIRD, [event(event_id="late")])
-    run("stream", "curate", "--source", source, "--destination", out, "--files-per-batch", 1)
+    writer = events.curate_lines(line_stream(spark, source, files_per_batch=1)).writeStream
+    writer = writer.partitionBy(*events.HOUR_KEYS).trigger(availableNow=True)
+    writer.start(str(out), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     before = data_files(out)
     for command in (
         ("compact", "--dataset", out),
@@ -59,11 +57,17 @@ def test_batch_jobs_refuse_a_streamed_dataset(spark, run, source, tmp_path):
     assert curation.event_dataset(spark, str(out)).read().count() == 3
 
 
-def test_a_stream_refuses_to_hide_a_batch_dataset(run, source, tmp_path):
+def test_loads_a_stream_and_compaction_take_turns_on_one_dataset(spark, run, source, tmp_path):
     where = "--source", source, "--destination", tmp_path / "out"
     run("curate-to-parquet", *where)
-    with pytest.raises(ValueError, match="would hide"):
-        run("stream", "curate", *where)
+    run("stream", "curate", *where)
+    run("curate-to-parquet", *where)
+    run("compact", "--dataset", tmp_path / "out")
+    write_archive(tmp_path / "in", THIRD, [event(event_id="c", created_at=at(hours=2))])
+    run("stream", "curate", *where)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(stored, "event_id") == [(name,) for name in "aaabbbc"]
+    assert len(data_files(tmp_path / "out")) == 3
 
 
 def test_landing_and_backfilling_twice_stores_each_event_once(spark, source, tmp_path):
