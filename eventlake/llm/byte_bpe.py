@@ -77,7 +77,7 @@ def encode(
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in one binary
     value. ``decode_again`` also adds what ``decode`` would, in the same pass. Null and empty texts
     have no tokens, no text is special, and every row is encoded on its own. Letters and numbers in
-    the pattern are those of Unicode 16, as in tiktoken.
+    the pattern are those of Unicode 16, as in tiktoken. No rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(_LazyCodec(vocabulary))
 

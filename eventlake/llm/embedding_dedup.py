@@ -45,7 +45,7 @@ def near_duplicates(
     null. ``n_links`` counts the other rows linked directly, repeated rows included. The component
     is the smallest id that links reach, and rows with that id are ``kept``. A row with a null id or
     a null, zero or non-finite vector links with nothing and is kept. Vectors of different lengths
-    never link. ``block_rows`` changes only how the work is dealt.
+    never link, and no rows give none. ``block_rows`` changes only how the work is dealt.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1.")

@@ -28,8 +28,9 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The result depends on the rows, the seed and
     ``bucket_bytes``, not on the input's order or the cluster. Null and empty texts are rows like
-    any other, and each repeat of a row gets a place of its own. A task holds one bucket, several
-    times over, so raise ``bucket_bytes`` with the executors' memory; 100 TB want about 512 MB.
+    any other, and each repeat of a row gets a place of its own. No rows give none. A task holds one
+    bucket, several times over, so raise ``bucket_bytes`` with the executors' memory; 100 TB want
+    about 512 MB.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -60,8 +60,8 @@ def remove_repeats(
     All occurrences go, those within one document too, so the copies of a text or a repeated row
     lose all their words unless they are shorter than ``min_words``. What stays keeps its spacing,
     and null and empty texts stay as they are. Adds the input's ``n_words``, ``n_removed`` and the
-    ``removed`` spans of word positions. No id is needed, and every row is returned.
-    ``hot_anchor_runs`` changes only how the work is dealt.
+    ``removed`` spans of word positions. No id is needed, and every row is returned, so no rows give
+    none. Texts of any length count whole. ``hot_anchor_runs`` changes only how the work is dealt.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")

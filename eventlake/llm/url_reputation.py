@@ -132,7 +132,8 @@ def judge_urls(
     The longest rule that fits decides, and block wins a tie. Without one, a page is blocked if its
     host's ``bad_rate_bound`` is above ``max_bad_rate``. A null url, or one without ``://``, has an
     empty host and path; all such pages share one reputation. Every row is returned, and each
-    repeated outcome counts. With no outcomes at all, only rules block.
+    repeated outcome counts. With no outcomes at all, only rules block. Urls of any length count
+    whole, and no pages give no rows.
 
     Rules are joined to the distinct hosts, so a page is tried only against those of its own host
     and its parents, however long the list.

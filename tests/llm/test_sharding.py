@@ -36,6 +36,16 @@ def test_the_order_depends_on_the_seed_and_not_on_the_input_or_the_cluster(spark
     assert again != rows_of(shuffle_into_shards(rows, 7, seed=1, bucket_bytes=20_000))
 
 
+def test_shards_are_the_scattered_buckets_one_after_the_other(spark):
+    rows, buckets = numbered(spark, 1_000), 7
+    shuffled = shuffle_into_shards(rows, 3, bucket_bytes=20_000)
+    order = [doc_id for *_, doc_id in sorted(rows_of(shuffled, "shard", "slot", "doc_id"))]
+    lots = dict(rows_of(frames.with_lots(rows, 0), "row.doc_id", "lot"))
+    scattered = sorted(lots, key=lambda doc_id: (lots[doc_id] % buckets, lots[doc_id]))
+    assert [lots[own] % buckets for own in order] == [lots[own] % buckets for own in scattered]
+    assert sorted(order) == sorted(scattered) and order != scattered
+
+
 def test_where_a_row_was_says_nothing_about_where_it_goes(spark):
     shuffled = shuffle_into_shards(numbered(spark, 20_000), 1, bucket_bytes=400_000)
     before, after = np.array(rows_of(shuffled, "doc_id", "slot")).T
