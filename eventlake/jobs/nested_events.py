@@ -30,5 +30,5 @@ def load_nested(source: str, table: Table) -> Table:
     stray text among numbers reads as null, instead of retyping its field and failing the load.
     """
     known = table.schema if table.exists() else events.raw_schema()
-    nested = archives.read_json(table.spark, source, known=known)
+    nested = archives.read_objects(table.spark, source, known)
     return append_nested(table, nested.where(F.isnotnull("id")))

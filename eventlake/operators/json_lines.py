@@ -62,8 +62,9 @@ def with_parsed(lines: DataFrame, schema: StructType, name: str, text: str = "li
         # A complaint means a mistyped value or broken syntax. A parse without types tells which.
         valid_syntax = ~suspect | F.from_json(envelope, f"{_CLOSED} boolean", _OPTIONS)[_CLOSED]
         is_alone = (F.array_size(items) == 2) & F.get(items, 1)[_LAST]
-        value = F.when(parsed[_CLOSED] & is_alone & valid_syntax, F.get(items, 0))
-        return F.struct(_as_written(line, value, item).alias("value"), suspect.alias("suspect"))
+        exact = _as_written(line, F.get(items, 0), item)
+        value = F.when(parsed[_CLOSED] & is_alone & valid_syntax, exact)
+        return F.struct(value.alias("value"), suspect.alias("suspect"))
 
     reading = F.col("_reading")
     return (
@@ -77,7 +78,7 @@ def parse_valid(text: Column | str, schema: StructType | str) -> Column:
     """Another reading of JSON that ``with_parsed`` has accepted, by the same rules."""
     line = _with_short_names(F.col(text) if isinstance(text, str) else text)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return _as_written(line, F.from_json(line, schema, _OPTIONS), schema)
+    return let(F.from_json(line, schema, _OPTIONS), lambda value: _as_written(line, value, schema))
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -105,12 +106,8 @@ def _as_written(line: Column, parsed: Column, schema: StructType) -> Column:
         return parsed
     marked = F.regexp_replace(line, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
     again = F.from_json(marked, texts, _OPTIONS)
-
-    def exact(value: Column) -> Column:
-        restored = let(again, lambda other: _with_texts_of(other, value, schema))
-        return F.when(_may_be_respelled(value, texts), restored).otherwise(value)
-
-    return let(parsed, exact)
+    restored = let(again, lambda other: _with_texts_of(other, parsed, schema))
+    return F.when(_may_be_respelled(parsed, texts), restored).otherwise(parsed)
 
 
 def _text_fields(data_type: DataType) -> DataType | None:

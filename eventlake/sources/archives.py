@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from eventlake import scratch
 from eventlake.functions import times
+from eventlake.operators.json_lines import with_parsed
 from eventlake.session import settings
 from eventlake.storage import columns, files
 from eventlake.storage.base import WRITE_SETTINGS
@@ -101,28 +102,32 @@ def spread_large_files(lines: DataFrame) -> DataFrame:
     return lines.where(~is_large).union(_dealt_out(lines.where(is_large)))
 
 
-def read_json(
-    spark: SparkSession,
-    source: str,
-    schema: StructType | None = None,
-    known: StructType | None = None,
-) -> DataFrame:
-    """Nested events by Spark's own JSON reader. A malformed line becomes a row of nulls.
+def read_json(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
+    """Nested events by Spark's own JSON reader, for a look at files of unknown shape.
 
-    Without a ``schema``, one is inferred from all lines in an extra pass. Fields that are ``known``
-    then keep their types and are there even if no line has them, and of the others only those count
-    that some line gives a value.
+    Without a schema, one is inferred from all lines in an extra pass. A malformed line becomes a
+    row that is null, at least from where it breaks.
 
     A gzip file that ``spread_large_files`` would deal out is unpacked once, into parts in the
     shared folder. All cores then share both passes over it. Other files are read in place.
     """
-    paths = _in_even_parts(spark, source)
     reader = spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE")
-    if schema is None and known is not None:
-        inferred = reader.json(paths, dropFieldIfAllNull=True) if paths else spark.range(0).select()
+    return reader.json(_in_even_parts(spark, source), schema=schema)
+
+
+def read_objects(spark: SparkSession, source: str, known: StructType) -> DataFrame:
+    """``read_json`` for loading: only lines that are one complete object, with stable types.
+
+    The ``known`` fields keep their types and are there even if no line has them. Any other field
+    that some line gives a value is inferred.
+    """
+    paths, schema = _in_even_parts(spark, source), known
+    if paths:
+        inferred = spark.read.options(**_READ_OPTIONS).json(paths, dropFieldIfAllNull=True)
         complaints = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
         schema = columns.merge(known, inferred.drop(complaints).schema).schema
-    return reader.json(paths, schema=schema)
+    parsed = with_parsed(read_lines(spark, paths), schema, "object")
+    return parsed.where(F.isnotnull("object")).select("object.*")
 
 
 def export_archives(lines: DataFrame, folder: str) -> list[str]:

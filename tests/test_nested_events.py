@@ -77,7 +77,8 @@ def test_older_rows_read_null_in_new_fields_and_keep_their_structs(spark, wareho
 
 def test_loads_infer_only_what_the_table_does_not_know(warehouse, tmp_path):
     table = warehouse.table("t")
-    first = [{"id": "1", "repo": {"id": "text"}, "size": 1, "later": None}, "{cut", {"size": 2}]
+    first = [{"id": "1", "repo": {"id": "text"}, "size": 1, "later": None}, {"size": 2}]
+    first += ['{"id": "cut off", "repo": {"id": 5, "na', '{"id": "glued"}{"id": "on"}']
     nested_events.load_nested(write_archive(tmp_path / "a", "a.gz", first), table)
     second = [{"id": "2", "repo": {"id": 7, "fork": True}, "size": "big", "later": {"n": 3}}]
     nested_events.load_nested(write_archive(tmp_path / "b", "b.gz", second), table)
