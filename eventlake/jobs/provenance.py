@@ -22,7 +22,7 @@ from eventlake.storage.tables import Table
 
 _log = logging.getLogger(__name__)
 
-_NOTES = "partition array<string>, home string, load bigint"
+_NOTES = "partition array<string>, home string, checksum decimal(29), load bigint"
 
 
 class TracedTable:
@@ -51,21 +51,21 @@ class TracedTable:
         self.withdraw(source.unfit)
 
     def withdraw(self, homes: Collection[str]) -> list[Partition]:
-        """Take back the rows of the archives in these homes; returns the partitions that had any.
+        """Take back the rows of the archives in these homes; returns the partitions that changed.
 
-        Each is loaded anew from just the other archives that had filled it, or dropped. If one of
-        those no longer exists, the partition stays as it is, with a warning. Dropped partitions do
-        not come back, but row-level changes since the load are undone, as by any reload.
+        Each is loaded anew from just the other archives that had filled it, or dropped. That would
+        lose rows if one of those no longer exists, or undo what another job has since done to the
+        partition's rows. Such a partition stays as it is, with a warning to repair it.
         """
-        stale = self._filled_from(homes)
-        if not stale:
+        if not (stale := self._filled_from(homes)):
             return []
         sources = materialize(lookup(self.sources(), self._listed(stale), ["partition"], "semi"))
         others = {home for (home,) in sources.select("home").distinct().collect()} - set(homes)
-        if gone := {home for home in others if not files.exists(self.table.spark, home)}:
-            _log.warning("The hours that %s helped to fill cannot be loaded anew.", sorted(gone))
-            stale -= self._filled_from(gone)
-            sources = lookup(sources, self._listed(stale), ["partition"], "semi")
+        gone = {home for home in others if not files.exists(self.table.spark, home)}
+        if left := (stale & self._filled_from(gone)) | self._changed_since(sources, stale):
+            _log.warning("Repair %s: %s hold rows of unfit archives.", self.table.name, left)
+            stale -= left
+        sources = lookup(sources, self._listed(stale), ["partition"], "semi").drop("checksum")
 
         def rebuild(lines: DataFrame) -> None:
             rows = self._to_rows(lines)
@@ -80,17 +80,17 @@ class TracedTable:
         return list(stale)
 
     def sources(self) -> DataFrame:
-        """Each ``partition``, as its key values, with the ``home`` of each of its archives."""
+        """Each ``partition`` with the ``home`` of each archive and its rows' ``checksum``."""
         notes = self._notes.read()
         newest = notes.groupBy("partition").agg(F.max("load").alias("load"))
         current = lookup(notes, newest, newest.columns, "semi")
-        return current.where(F.isnotnull("home")).select("partition", "home")
+        return current.where(F.isnotnull("home")).drop("load")
 
     def _replace(self, rows: DataFrame) -> None:
         with cached(rows):
             self.table.overwrite_partitions(rows.drop("file_path"))
-            filled = rows.select("file_path", *self.table.partition_keys).distinct()
-            self._note(filled.select(self._partition(), _home()))
+            filled = rows.groupBy("file_path", *self.table.partition_keys).agg(_checksum(rows))
+            self._note(filled.select(self._partition(), _home(), "checksum"))
 
     def _note(self, filled: DataFrame) -> None:
         self._notes.append(filled.withColumn("load", F.lit(self._last_load() + 1).cast("bigint")))
@@ -104,11 +104,20 @@ class TracedTable:
         noted = self._partitions_in(self.sources().where(F.col("home").isin(*homes)))
         return noted & set(self.table.partitions())
 
+    def _changed_since(self, sources: DataFrame, chosen: Collection[Partition]) -> set[Partition]:
+        """Those of the ``chosen`` partitions whose rows are not those that their sources gave."""
+        loaded = self._to_rows(archives.read_lines(self.table.spark, []))
+        stored = self.table.read(chosen).groupBy(self._partition()).agg(_checksum(loaded))
+        noted = sources.groupBy("partition").agg(F.sum("checksum"))
+        return self._partitions_in(stored.subtract(noted))
+
     def _held_from_elsewhere(self, homes: Collection[str]) -> set[Partition]:
         starts = {archives.start_in_name(raw_zone.delivered_name_of(home)) for home in homes}
         keys = self.table.partition_keys
         own = {tuple(str(getattr(at, key, None)) for key in keys) for at in starts - {None}}
-        return own and own & set(self.table.partitions()) - self._filled_from(homes)
+        if not own:
+            return set()
+        return (own & set(self.table.partitions())) - self._filled_from(homes)
 
     def _partition(self) -> Column:
         return F.array(*partitions.key_values(self.table.partition_keys)).alias("partition")
@@ -121,5 +130,10 @@ class TracedTable:
         return self.table.spark.createDataFrame(pa.table({"partition": values}))
 
 
+def _checksum(rows: DataFrame) -> Column:
+    hashed = F.xxhash64(*[name for name in rows.columns if name != "file_path"])
+    return F.sum(hashed.cast("decimal(19)")).alias("checksum")
+
+
 def _home() -> Column:
     return raw_zone.home(F.col("file_path")).alias("home")

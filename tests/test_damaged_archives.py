@@ -95,11 +95,13 @@ def test_a_failed_second_download_does_not_cost_the_table_its_hour(warehouse, tm
     assert ids_in(table) == sorted(own for ids in CONTENTS.values() for own in ids)
 
 
-def test_an_hour_that_cannot_be_loaded_anew_is_left_as_it_is(warehouse, tmp_path, caplog):
+def test_hours_that_cannot_be_loaded_anew_are_left_as_they_are(warehouse, tmp_path, caplog):
     table = curation.curate_to_table(download(tmp_path / "in"), warehouse)
     (tmp_path / "in" / THIRD).unlink()
+    table.append(table.read().where("event_id = 'a0'").replace("a0", "added"))
     curation.traced(table).withdraw([f"file:{tmp_path}/in/{SECOND}"])
-    assert ids_in(table) == ["a0", "ax", "b1", "c1", "c2"] and THIRD in caplog.text
+    assert ids_in(table) == ["a0", "added", "ax", "b0", "b1", "c1", "c2"]
+    assert f"Repair {table.name}" in caplog.text
 
 
 def test_loading_and_repairing_from_a_zone_follow_its_health(zone, tmp_path):
