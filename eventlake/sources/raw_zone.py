@@ -1,5 +1,6 @@
 """The raw zone: archives, unparsed, in one folder per hour of delivery."""
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -18,6 +19,8 @@ from eventlake.sources.stores import UnreachableStore
 from eventlake.sources.transfer import copy_archives
 from eventlake.storage import files
 
+_log = logging.getLogger(__name__)
+
 # Month and day are padded, the hour is not.
 DAY_FOLDER = "year=%04d/month=%02d/day=%02d"
 HOUR_FOLDER = DAY_FOLDER + "/hour=%d"
@@ -109,7 +112,8 @@ class RawZone:
         try:
             with self._copied(offered, is_plain) as waiting:
                 self._land_lines([row.draft for row in waiting if row.status != DAMAGED])
-        except UnreachableStore:
+        except UnreachableStore as reason:
+            _log.warning("%s Spark copies the lines instead, unchecked.", reason)
             self._land_lines(list(offered.values()))
             return []
         return sorted(row.file_name for row in waiting if row.status == DAMAGED)

@@ -1,6 +1,7 @@
 """Streams across restarts, replayed batches and events that come days late."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,13 @@ def test_curating_neither_loses_nor_doubles(spark, tmp_path, feed):
     assert rows_of(job.result(), "event_id", "hour") == [("a", 0), ("a", 0), ("b", None)]
 
 
+def test_a_stream_with_new_checkpoints_is_not_taken_for_a_replay(spark, tmp_path, feed):
+    for _ in range(2):
+        job = feed(lambda: CurateEvents(spark, str(tmp_path / "out")), (0, [event(event_id="a")]))
+        shutil.rmtree(tmp_path / "out" / "_checkpoints")
+    assert rows_of(job.result(), "event_id") == [("a",), ("a",)]
+
+
 @pytest.mark.parametrize("extra_tasks", [0, 30])
 def test_only_large_files_are_dealt_out_and_each_file_is_read_once(spark, tmp_path, extra_tasks):
     write_archive(tmp_path / "inbox", "2024-01-01-0.json.gz", ["a", "a"])
