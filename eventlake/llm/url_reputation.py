@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm import public_suffixes
 from eventlake.llm.frames import stored, unpacked
 from eventlake.operators.joins import lookup
 
@@ -21,15 +22,10 @@ LEVELS = ("suffix", "domain", "host")
 MAX_BAD_RATE = 0.5
 CONFIDENCE = 0.95
 
-# A prior counts as at least and at most so many pages, whatever the spread suggests.
+# A prior counts as at least and at most so many pages. Fitted by moments alone, it would be worth
+# nothing where members are all good or all bad, and infinite where they vary no more than chance.
 PRIOR_PAGES = (2.0, 1_000.0)
 
-# Common public suffixes of two labels. Any other suffix is the last label of the host.
-LONG_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br",
-    "com.cn", "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk",
-)
-
 # Words that mark a page as gambling, pill or adult spam.
 SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "payday", "pills", "porn", "viagra", "xxx")
 
@@ -88,20 +84,23 @@ def host_reputation(
     hosts: DataFrame,
     outcomes: DataFrame,
     confidence: float = CONFIDENCE,
-    long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffix_list: str | None = None,
 ) -> DataFrame:
     """For each ``host``, and those of the labelled ``outcomes``, the posterior rate of bad pages.
 
     ``bad_rate`` is its mean. The rate exceeds ``bad_rate_bound`` with probability ``confidence``,
     taking its log odds as normal. Outcomes are a ``url`` and ``bad``; null labels are ignored.
+    ``suffix_list`` is the text of the Public Suffix List, by default that which comes with Spark.
     """
+    if suffix_list is None:
+        suffix_list = public_suffixes.bundled_list(hosts.sparkSession)
     labels = outcomes.select(host_of("url").alias("host"), F.col("bad").cast("boolean"))
-    counts = stored(
+    by_host = stored(
         labels.union(hosts.select("host", F.lit(None).cast("boolean")))
         .groupBy("host")
         .agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
-        .withColumns(_ancestors(long_suffixes))
     )
+    counts = stored(public_suffixes.with_domains(by_host, suffix_list))
     overall = counts.agg((F.sum("bad") + 1) / (F.sum("pages") + 2)).first()[0] or 0.5
     posterior = None
     for depth, level in enumerate(LEVELS):
@@ -126,6 +125,7 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = MAX_BAD_RATE,
     confidence: float = CONFIDENCE,
+    suffix_list: str | None = None,
 ) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, fitting ``rule``, ``verdict`` and host reputation.
 
@@ -141,7 +141,7 @@ def judge_urls(
     located = pages.select(
         F.struct("*").alias("row"), host_of("url").alias("host"), path_of("url").alias("path")
     )
-    reputation = host_reputation(located, outcomes, confidence)
+    reputation = host_reputation(located, outcomes, confidence, suffix_list)
     hosts = _with_rules(reputation.select("host", "bad_rate", "bad_rate_bound"), rules)
     rated = lookup(located, hosts, ["host"])
     fitting = F.array_min(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
@@ -152,22 +152,6 @@ def judge_urls(
     return unpacked(judged, "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 
-def _ancestors(long_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The registered domain and suffix, without user and port. An IP address is its own domain."""
-    name = F.regexp_replace("host", r"(?s)\A.*@|\.?(:\d*)?\z", "")
-    is_address = name.rlike(r"\A([\d.]+|\[.*\])\z")
-    is_long = F.substring_index(name, ".", -2).isin(*long_suffixes)
-
-    def last_labels(count: int) -> Column:
-        longer = F.substring_index(name, ".", -count - 1)
-        return F.when(is_long, longer).otherwise(F.substring_index(name, ".", -count))
-
-    return {
-        "domain": F.when(is_address, name).otherwise(last_labels(2)),
-        "suffix": F.when(is_address, "").otherwise(last_labels(1)),
-    }
-
-
 def _posterior(members: DataFrame) -> DataFrame:
     """Update each member's ``prior`` mean by its pages, at a strength fitted by moments.
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from eventlake.llm import plans
+from eventlake.llm import plans, public_suffixes
 from eventlake.llm.url_reputation import Rule, content_outcomes, host_reputation, judge_urls
 from eventlake.llm.url_reputation_sql import RULE_VERDICTS
 from tests.comparing import in_order, query, rows_of
@@ -88,6 +88,46 @@ def test_the_fitted_prior_beats_raw_rates_and_its_bound_holds(spark):
     ) == pytest.approx(0.95, abs=0.04)
 
 
+def test_the_posterior_is_that_of_a_plain_recomputation(spark):
+    draw = np.random.default_rng(1)
+    hosts = [f"h{n}.d{n % 9}.{('com', 'org', 'de')[n % 3]}" for n in range(45)]
+    counts = {own: (n % 14, int(draw.binomial(n % 14, n % 9 / 10))) for n, own in enumerate(hosts)}
+    pages, bad = np.sum(list(counts.values()), axis=0)
+    rates = {"": (bad + 1) / (pages + 2)}
+    for dropped in (2, 1, 0):
+        level = {}
+        for host, own in counts.items():
+            name = host.split(".", dropped)[-1]
+            level[name] = np.add(level.get(name, 0), own)
+        priors = np.array([rates[name.partition(".")[2]] for name in level])
+        pages, bad = np.transpose(list(level.values()))
+        n, k, p = (values[pages > 1] for values in (pages, bad, priors))
+        correlation = np.mean(((k - n * p) ** 2 / (n * p * (1 - p)) - 1) / (n - 1))
+        strength = max(2, 1 / max(correlation, 1e-3) - 1)
+        rates = dict(zip(level, (strength * priors + bad) / (strength + pages)))
+    asked = frame(spark, [(host,) for host in hosts], "host string")
+    found = rows_of(host_reputation(asked, outcomes(spark, counts)), "host", "bad_rate")
+    assert dict(found) == pytest.approx(rates)
+
+
+def test_domains_follow_plain_wildcard_and_exception_rules(spark):
+    expected = [
+        ("a.shop.co.il", "shop.co.il", "co.il"),
+        ("a.b.any.ck", "b.any.ck", "any.ck"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("me@a.b.unlisted.:80", "b.unlisted", "unlisted"),
+        ("a.b.xn--55qx5d.cn", "b.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        ("co.uk", "co.uk", "co.uk"),
+        ("192.0.2.1", "192.0.2.1", ""),
+        ("", "", ""),
+    ]
+    hosts = frame(spark, [row[:1] for row in expected], "host string")
+    found = public_suffixes.with_domains(hosts, public_suffixes.bundled_list(spark))
+    assert rows_of(found) == in_order(expected)
+    own = public_suffixes.with_domains(hosts, "// a comment\n\nshop.co.il")
+    assert ("a.shop.co.il", "a.shop.co.il", "shop.co.il") in rows_of(own)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     expected = [
         ("<p>A plain page about gardens.</p><script>casino('</p>')</script><!-- xxx -->", False),
