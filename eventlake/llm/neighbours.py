@@ -47,7 +47,8 @@ def nearest_neighbours(
     Both sides have an integer ``vec_id`` and an ``embedding``; a query never finds its own id. The
     score is the inner product in double precision, and ties go to the smaller id. Null ids take no
     part, nor do vectors that are null, zero or not finite. Repeated rows count once, and vectors of
-    different lengths are never compared.
+    different lengths are never compared. Components may be as large as finite scores allow, and an
+    empty side gives no rows.
 
     Every block of queries searches every shard, and a shard is sent and indexed once per block. So
     blocks are as large as ``query_block_rows`` allows, unless that would leave tasks idle.
@@ -122,10 +123,12 @@ class VantagePointTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows
-        squares = (vectors**2).sum(axis=1)
-        self._radius = math.sqrt(squares.max())
+        # Scaled before squaring, or one huge component would overflow and hide all the others.
+        largest = np.abs(vectors).max()
+        squares = ((vectors / largest) ** 2).sum(axis=1)
+        self._radius = largest * math.sqrt(squares.max())
         lift = np.sqrt(squares.max() - squares)
-        self._points = np.column_stack([vectors, lift]) / self._radius
+        self._points = np.column_stack([vectors / largest, lift]) / math.sqrt(squares.max())
         self._root = self._build(np.argsort(ids, kind="stable"))
         self.comparisons = 0
 
@@ -133,9 +136,11 @@ class VantagePointTree:
         self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float = 1.0
     ) -> list[np.ndarray]:
         """The query ids, neighbour ids and scores of up to ``k`` neighbours for each query."""
-        lengths = np.linalg.norm(queries, axis=1)
+        largest = np.abs(queries).max(axis=1)
+        lengths = largest * np.linalg.norm(queries / largest[:, None], axis=1)
         points = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
-        scale, best = lengths * self._radius, _Best(len(queries), k)
+        limits, best = np.finfo(float), _Best(len(queries), k)
+        scale = np.clip(lengths * self._radius, limits.tiny, limits.max)
 
         def visit(node: _Split | np.ndarray, active: np.ndarray) -> None:
             if not isinstance(node, _Split):

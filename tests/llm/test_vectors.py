@@ -54,6 +54,14 @@ def test_factor_one_is_exact_over_many_shards_with_ties(spark):
     assert rows_of(found) == in_order(top_by_brute_force(vectors, range(0, 2_500, 50), 9))
 
 
+@pytest.mark.filterwarnings("ignore:overflow")
+def test_one_huge_vector_hides_no_neighbours():
+    vectors, asked = np.random.default_rng(0).normal(size=(1_000, 4)), np.arange(0, 1_000, 100)
+    vectors[100, 2] = 1e200
+    _, found, _ = VantagePointTree(np.arange(1_000), vectors).search(asked, vectors[asked], 10)
+    assert found.tolist() == [other for _, _, other, _ in top_by_brute_force(vectors, asked, 10)]
+
+
 def test_one_tree_serves_many_walks(spark):
     vectors = np.random.default_rng(1).integers(1, 50, (2_200, 3)).astype(float)
     rows = table(spark, vectors)
