@@ -6,6 +6,9 @@ deadline, so after any t slots each source has had w * t blocks to within less t
 
 With whole-numbered weights the schedule repeats after their sum. Only that one *period* is worked
 out, spread over the cluster; every block of the corpus finds its slot from it by arithmetic.
+
+Only *tickets* are scheduled, a few bytes for each row. A part of the mixture takes one interval of
+tickets from each source, so a short table of *routes* tells every whole row where to go.
 """
 
 import math
@@ -14,15 +17,22 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm import pfair
 from eventlake.llm.frames import stored, unpacked, with_lots, with_places
 from eventlake.operators.joins import lookup
+from eventlake.session import shuffle_partitions
 
 TEMPERATURE = 2.0
 
+# What one task receives of the mixture, on average.
+PART_BYTES = 128 << 20
+
+# Unused rows are dealt out in runs, of which so many fill a part.
+RUNS_PER_PART = 8
+
 # The most digits that Spark computes with exactly.
 EXACT_DIGITS = 38
 
@@ -55,14 +65,52 @@ def schedule(
     name. If a period outlasts all blocks, an unused block may have no ``slot``.
 
     Weights are relative and never rounded. They come as a mapping, or as one row of ``source`` and
-    ``weight`` for each source. The key ``None`` weights null sources. Sources without a weight are
-    not used, and a weighted source without rows is an error unless there are no rows at all. Texts
-    are not looked at, and repeated rows are separate rows.
+    ``weight`` for each source; a source listed twice is an error. The key ``None`` weights null
+    sources. Sources without a weight are not used, and a weighted source without rows is an error
+    unless there are no rows at all, which gives none. Null, empty and very long texts count alike,
+    and repeated rows are separate rows.
+
+    Rows come in the order of the mixture, and the unused ones after it. Whole rows are shuffled
+    once, or twice if Spark measures the routes as too many to broadcast.
     """
+    drawn = _with_tickets(documents, seed)
+    return unpacked(_delivered(drawn, _turns(drawn, weights, block_rows)), *ADDED_COLUMNS)
+
+
+def mix(documents: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
+    """The rows that ``schedule`` uses, in the order of the mixture and with their own columns."""
+    drawn = _with_tickets(documents, seed)
+    used = _turns(drawn, weights, block_rows).where(F.isnotnull("position"))
+    return _delivered(drawn, used).select("row.*")
+
+
+def pfair_turns(shares: Sequence[int]) -> list[list[int]]:
+    """For each share, its slots in one period. Equal deadlines go to the earlier share."""
+    groups = pfair.Groups(shares, [1] * len(shares), sum(shares))
+    turns: list[list[int]] = [[] for _ in shares]
+    for source, _, slot in pfair.take_turns(groups, [0] * len(shares), range(groups.period)):
+        turns[source].append(slot)
+    return turns
+
+
+def _with_tickets(documents: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``source``, its ``bytes`` and a random ``ticket`` of 128 bits."""
+    # Among billions of rows some lots are equal, so a second hash tells those rows apart.
+    spelled = F.to_json("row")
+    return with_lots(documents, seed).select(
+        "row",
+        F.col("row.source").cast("string").alias("source"),
+        F.octet_length(spelled).alias("bytes"),
+        F.struct("lot", F.xxhash64(spelled).alias("tie")).alias("ticket"),
+    )
+
+
+def _turns(drawn: DataFrame, weights: Weights, block_rows: int) -> DataFrame:
+    """The tickets of ``drawn``, without their rows but with the ``ADDED_COLUMNS``."""
     if block_rows < 1:
         raise ValueError("A block needs at least one row.")
-    spark = documents.sparkSession
-    weighted = _weighted_sources(documents, weights, block_rows)
+    spark, tickets = drawn.sparkSession, stored(drawn.drop("row"))
+    weighted = _weighted_sources(tickets, weights, block_rows)
     totals = [F.count("*").alias("size"), F.sum("blocks").alias("blocks"), F.max("blocks")]
     by_weight = weighted.groupBy("weight").agg(*totals).collect()
     by_weight.sort(key=lambda row: (-Fraction(row["weight"]), row["weight"]))
@@ -79,8 +127,7 @@ def schedule(
     cycle = stored(pfair.turn_table(spark, groups, slots))
     first_missing = _with_slots(sources.withColumnRenamed("blocks", "block"), cycle, groups.period)
     end = first_missing.agg(F.min("slot")).first()[0] or 0
-    packed = with_lots(documents, seed).withColumn("source", F.col("row.source").cast("string"))
-    placed = with_places(packed, ["source"], ["lot"])
+    placed = with_places(tickets, ["source"], ["ticket"])
     blocks = lookup(placed, sources, ["source"], "left").withColumn(
         "block", F.expr(f"place DIV {block_rows}")
     )
@@ -94,23 +141,39 @@ def schedule(
             "position": position,
         }
     )
-    return unpacked(timed, *ADDED_COLUMNS)
-
-
-def mix(documents: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
-    """The rows that ``schedule`` uses, in the order of the mixture and with their own columns."""
-    packed = documents.select(F.struct("*").alias("document"), "source")
-    used = schedule(packed, weights, block_rows, seed).where(F.col("position").isNotNull())
-    return used.orderBy("position").select("document.*")
-
-
-def pfair_turns(shares: Sequence[int]) -> list[list[int]]:
-    """For each share, its slots in one period. Equal deadlines go to the earlier share."""
-    groups = pfair.Groups(shares, [1] * len(shares), sum(shares))
-    turns: list[list[int]] = [[] for _ in shares]
-    for source, _, slot in pfair.take_turns(groups, [0] * len(shares), range(groups.period)):
-        turns[source].append(slot)
-    return turns
+    return stored(timed.select(*tickets.columns, *ADDED_COLUMNS))
+
+
+def _delivered(drawn: DataFrame, turns: DataFrame) -> DataFrame:
+    """The ``row`` of each of the ``turns`` beside it, in parts that follow the positions."""
+    used, total, size = turns.agg(F.count("position"), F.count("*"), F.sum("bytes")).first()
+    width = max(shuffle_partitions(turns.sparkSession), math.ceil((size or 0) / PART_BYTES))
+    part_rows = max(1, math.ceil(total / width))
+    filled, spare = (math.ceil(rows / part_rows) for rows in (used, total - used))
+
+    # A cell is one of about as many intervals of lots as there are parts. It has few routes.
+    cell = F.shiftright("ticket.lot", 64 - width.bit_length()).alias("cell")
+    run = F.shiftright("ticket.lot", 64 - (width * RUNS_PER_PART).bit_length())
+    aside = filled + F.pmod(F.hash("source") + run, F.lit(max(1, spare)))
+    part = F.coalesce(F.expr(f"position DIV {part_rows}"), aside).cast("int").alias("part")
+    routes = stored(
+        turns.groupBy("source", cell, part, F.when(F.isnull("position"), run).alias("run"))
+        .agg(F.min("ticket").alias("first"), F.max("ticket").alias("last"))
+        .drop("run")
+    )
+    on_route = F.col("ticket").between(F.col("first"), F.col("last"))
+    routed = lookup(drawn.select("*", cell), routes, ["source", "cell"]).where(on_route)
+    waiting = turns.select(part, "ticket", F.struct(*ADDED_COLUMNS).alias("turn"))
+    # Rows and turns meet in a window, where a join would shuffle them again by ticket.
+    return (
+        routed.select("part", "ticket", "row")
+        .unionByName(waiting, allowMissingColumns=True)
+        .repartitionById(max(1, filled + spare), "part")
+        .withColumn("turn", F.first("turn", True).over(Window.partitionBy("part", "ticket")))
+        .where(F.isnotnull("row"))
+        .select("row", "turn.*")
+        .sortWithinPartitions("position")
+    )
 
 
 def _sizes(documents: DataFrame) -> DataFrame:
@@ -128,6 +191,8 @@ def _weighted_sources(documents: DataFrame, weights: Weights, block_rows: int) -
         }
         given = documents.sparkSession.createDataFrame(pa.table(table)).where(~F.col("is_zero"))
     else:
+        if twice := _sizes(weights).where(F.col("count") > 1).take(20):
+            raise ValueError(f"These sources have several weights: {[row[0] for row in twice]}")
         given = weights.where(F.col("weight") != 0)
     given = given.select(*[F.col(name).cast("string") for name in ("source", "weight")])
     sized = stored(lookup(given, _sizes(documents), ["source"], "left"))

@@ -134,8 +134,11 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its turn in a mixture that tempers the large sources, and if it is ``used``."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    """The whole documents in the order of a mixture that tempers the large sources.
+
+    Each has its turn. Those that are not ``used`` come last.
+    """
+    documents = read_table(spark, data_dir, "documents")
     scheduled = mixing.schedule(documents, mixing.tempered_weights(documents))
     return scheduled.withColumn("used", F.col("position").isNotNull())
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import mixing, pfair, plans
+from eventlake.session import settings
 from tests.comparing import in_order, rows_of
 from tests.llm.builders import assert_clashes_survive, frame, with_clashes
 
@@ -168,6 +169,21 @@ def test_no_rows_give_none_but_a_missing_source_is_an_error(spark):
         mixing.mix(sources(spark, {"a": 1}), {"a": 1, "typo": 1})
 
 
+def test_a_source_with_two_weights_is_refused(spark):
+    weights = frame(spark, [("a", 1), ("a", 1), ("b", 2)], "source string, weight int")
+    with pytest.raises(ValueError, match="several weights"):
+        mixing.mix(sources(spark, {"a": 2, "b": 2}), weights)
+
+
+def test_whole_rows_are_shuffled_once_and_arrive_alike_without_a_broadcast(spark, capsys):
+    mixed = mixing.mix(sources(spark, {"a": 900, "b": 100}), {"a": 3, "b": 1})
+    mixed.explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
+    broadcast = mixed.collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert mixed.select("*").collect() == broadcast
+
+
 def test_the_plan_keeps_to_its_targets(spark, data_root):
     rows = plans.source_mixture(spark, str(data_root / "sf0.01")).orderBy("position").collect()
     weights = {row.source: row.target_weight for row in rows}
