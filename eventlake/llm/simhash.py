@@ -31,6 +31,9 @@ MAX_DISTANCE = 4
 BLOCK_ROWS = 4_096
 SHINGLES_AT_ONCE = 65_535
 
+# The copies of one text are spread over so many keys when they look up their group.
+SALTS = 256
+
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half of the XXH64 hashes of the shingles, as a signed 64-bit number.
@@ -59,8 +62,8 @@ def near_duplicates(
     Fingerprints within ``max_distance`` bits are linked, and the component is the smallest id that
     links reach. Null and empty texts have fingerprint zero and link like any other. A repeated row
     is returned again. A null id links too but never names a component, so a group with no other id
-    has a null one; ``label`` tells groups apart even then. ``block_rows`` changes only how the work
-    is dealt.
+    has a null one; ``label`` tells groups apart even then. Texts of any length count whole, and no
+    rows give none. ``block_rows`` changes only how the work is dealt.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
@@ -70,7 +73,9 @@ def near_duplicates(
     nodes = stored(marked.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     links = connecting_links(nodes.select("node"), max_distance, block_rows)
     components = with_component_ids(nodes, links).drop("first_id")
-    return lookup(marked, components, ["node"]).select(
+    salted = marked.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    by_salt = lookup(salted.select("node", "salt").distinct(), components, ["node"])
+    return lookup(salted, by_salt, ["node", "salt"]).select(
         "doc_id", "text_digest", F.col("node").alias("fingerprint"), "component_id", "label"
     )
 
