@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.llm import batches
 from eventlake.llm.additive_model import AdditiveModel, fit_additive_model
 from eventlake.llm.batches import Batches, Columns
-from eventlake.llm.frames import digest
+from eventlake.llm.frames import digest, stored
 
 MAX_TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
@@ -78,15 +78,13 @@ def fit(
     their features are collected. Null ids and labels are ignored, several labels of one id are
     averaged, and repeated rows count once. Without any labelled document, every score is 0.5.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    sample = (
+    known = stored(
         labels.where(F.col("quality").isNotNull())
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
-        .orderBy(*order)
-        .limit(max_training_rows)
     )
+    sample = _lowest_hashes(known, max_training_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     keyed = labelled.select(F.xxhash64("doc_id", digest("text")).alias("key"), "label", "text")
     schema = "key long, label double, features array<double>"
@@ -106,7 +104,7 @@ def with_scores(documents: DataFrame, model: AdditiveModel) -> DataFrame:
 def keep_good(
     documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score ``threshold`` or more, unchanged."""
+    """The rows that score ``threshold`` or more, unchanged and with their repeats."""
 
     def keep(rows: Batches) -> Iterator[Columns]:
         for batch in batches.sliced(rows):
@@ -117,6 +115,17 @@ def keep_good(
     return batches.map_batches(packed, keep, packed.schema).select("row.*")
 
 
+def _lowest_hashes(known: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows whose ids hash lowest.
+
+    A limit alone would have every task send ``count`` rows to one place. Hashes are uniform, so a
+    threshold with a margin of eight standard deviations lets through little more than that in all.
+    """
+    share = (count + 8 * math.sqrt(count) + 64) / max(1, known.count())
+    lot, highest = F.xxhash64("doc_id"), min(int(share * 2**64), 2**64 - 1) - 2**63
+    return known.where(lot <= highest).orderBy(lot, "doc_id").limit(count)
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     return np.array([text_features(text) for text in batches.utf8_texts(texts)])
 

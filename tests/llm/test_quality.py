@@ -32,6 +32,26 @@ def test_a_feature_table_follows_a_bump():
     assert max(low, high) < 0.1 and middle > 0.9
 
 
+def test_scores_are_the_sums_of_the_tables_looked_up_row_by_row():
+    values = np.random.default_rng(0).integers(0, 9, (400, 3)).astype(float)
+    model = fit_additive_model(values, (values[:, 0] * values[:, 1] > 12).astype(float), pairs=2)
+    asked, expected = np.concatenate([values[:50], values[:50] + 0.5, [[-1e9, 1e9, 0]]]), []
+    for row in asked:
+        log_odds = model.intercept
+        for term in model.terms:
+            bins = [sum(cuts < row[at]) for at, cuts in zip(term.features, term.edges)]
+            log_odds += term.table[tuple(bins)]
+        expected.append(1 / (1 + np.exp(-log_odds)))
+    assert np.allclose(model.probabilities(asked), expected)
+
+
+def test_the_training_sample_is_that_of_the_lowest_hashes(spark):
+    known = spark.range(20_000).toDF("doc_id")
+    hashed = sorted(rows_of(known.select(F.xxhash64("doc_id"), "doc_id")))
+    expected = in_order((doc_id,) for _, doc_id in hashed[:300])
+    assert rows_of(quality._lowest_hashes(known, 300)) == expected
+
+
 def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
     # Made-up junk: every second text is the same prose, shouted.
     texts = [" ".join(prose(n, 50)) for n in range(120)]
