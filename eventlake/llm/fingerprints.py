@@ -1,14 +1,16 @@
-"""Document fingerprints as Merkle trees over sections and paragraphs, in DataFrame functions only.
+"""Document fingerprints as Merkle trees over paragraphs and sections, in DataFrame functions only.
 
-Equal roots mean equal texts. Where roots differ, the comparison descends only into the sections and
-then the paragraphs that the other tree lacks, and ends at the sentences that were edited.
+A leaf is the SHA-256 of a paragraph, a section that of its leaves, and the root that of the
+sections, so equal roots mean equal texts. Where roots differ, the comparison descends only into the
+sections and then the paragraphs that the other tree lacks. A paragraph also keeps a hash of each of
+its sentences, which narrows an edit down further.
 
-A paragraph is a line with the blank lines after it. A section ends at a blank line, and also after
-one paragraph in eight, chosen by its digest. So texts without blank lines have sections too, and an
-insertion moves no boundary beyond its own. The pieces tile the text; nothing is normalized.
+Paragraphs are parted by line feeds and sentences by full stops; nothing is normalized. A section
+ends with a blank paragraph, and also with one paragraph in eight, chosen by its digest. So texts
+without blank lines have sections too, and an insertion moves no boundary beyond its own.
 
 Everything is an expression on one row. Nothing is shuffled, and a text of n sentences costs
-n log n: arrays are sorted and indexed, never searched or sliced in a loop.
+n log n: flat arrays of numbers are sorted and indexed, never searched in a loop.
 """
 
 from collections.abc import Callable
@@ -21,19 +23,11 @@ from eventlake.llm.frames import unpacked
 from eventlake.operators.joins import lookup
 from eventlake.operators.ranking import top_rows
 
-# Digests are the first 128 bits of SHA-256, in hexadecimal.
-DIGEST_WIDTH = 32
-
-PARAGRAPH = r"(?!\z)[^\r\n]*+(?:[ \t]*+[\r\n])*+"
-SENTENCE = r"(?!\z)[^.!?。]*+[.!?。]*+\s*+"
-BLANK_LINE = r"(?>\r\n|[\r\n])[ \t]*+[\r\n]"
+LEVELS = ("sections", "paragraphs", "sentences")
 
 # A paragraph whose digest sorts below this ends its section.
 SECTION_END_BELOW = "2"
 
-# Sections, paragraphs and sentences.
-LEVELS_BELOW_ROOT = 3
-
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
     """Add the ``tree`` of each whole ``text``, and its root as the ``fingerprint``.
@@ -41,7 +35,7 @@ def with_fingerprints(documents: DataFrame) -> DataFrame:
     Null counts as empty. Every row is returned, repeats included, so no rows give none.
     """
     packed = documents.select(F.struct("*").alias("row"), tree_of("text").alias("tree"))
-    return unpacked(packed.withColumn("fingerprint", F.col("tree.digest")), "fingerprint", "tree")
+    return unpacked(packed.withColumn("fingerprint", F.col("tree.root")), "fingerprint", "tree")
 
 
 def with_edits(documents: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -52,11 +46,11 @@ def with_edits(documents: DataFrame, earlier: DataFrame) -> DataFrame:
     that with the smallest root counts. Every row of ``documents`` is returned once.
     """
     before = earlier.where(F.isnotnull("doc_id")).select("doc_id", F.col("tree").alias("before"))
-    before = top_rows(before, ["doc_id"], ["before.digest"], 1)
+    before = top_rows(before, ["doc_id"], ["before.root"], 1)
     packed = documents.select(F.struct("*").alias("row"), "doc_id")
     paired = lookup(packed, before, ["doc_id"], "left").withColumn("tree", tree_of("row.text"))
     compared = with_comparison(paired, "before", "tree", "change")
-    found = compared.select("row", F.col("tree.digest").alias("fingerprint"), "tree", "change.*")
+    found = compared.select("row", F.col("tree.root").alias("fingerprint"), "tree", "change.*")
     return unpacked(found, "fingerprint", "tree", "likeness", "edits")
 
 
@@ -66,122 +60,155 @@ def with_comparison(rows: DataFrame, old: str, new: str, name: str) -> DataFrame
     Edits are the sentences that only one tree has: ``is_new``, ``start`` and ``chars``, in code
     points from 0 of their own text. Those of the old text come first, each side in its order. A
     repeated piece counts as often as it is in excess, and one that has only moved is no edit.
-    Likeness is the share of both texts outside the edits, and 1 if both are empty. Where a tree is
-    null, so are both fields.
+    Likeness is the share of both texts outside the edits, each sentence counting with its
+    separator. Where a tree is null, so are both fields.
     """
-    nodes, trees = F.col(name), (F.col(old), F.col(new))
-    roots = [
-        tree.withField("is_new", F.lit(is_new)).withField("start", F.lit(0))
-        for tree, is_new in zip(trees, (False, True))
-    ]
-    # A projection for each step, because the analyzer gives up on lambdas nested as deep as all.
-    rows = rows.withColumn(name, F.when(F.isnotnull(old) & F.isnotnull(new), F.array(*roots)))
-    for _ in range(LEVELS_BELOW_ROOT):
-        rows = rows.withColumn(name, F.flatten(F.transform(_unpaired(nodes), _placed_children)))
-    rows = rows.withColumn(name, F.sort_array(F.transform(_unpaired(nodes), _span)))
-    edited = F.aggregate(nodes, F.lit(0.0), lambda total, span: total + span["chars"])
-    chars = F.greatest(trees[0]["chars"].cast("bigint") + trees[1]["chars"], F.lit(1))
-    likeness = (1 - edited / chars).alias("likeness")
-    return rows.withColumn(name, F.struct(likeness, nodes.alias("edits")))
+    # The nodes of a level are numbered through both trees, the old one first.
+    places, (before, after) = F.col(name), (F.col(old), F.col(new))
+    sections = F.size(before["sections"]["ends"]) + F.size(after["sections"]["ends"])
+    differ = before["root"] != after["root"]
+    rows = rows.withColumn(name, _up_to(F.when(differ, sections).when(~differ, 0)))
+    # A projection for each level, because the analyzer gives up on lambdas nested as deep as all.
+    for level in LEVELS:
+        found = _unpaired(places, before[level]["hashes"], after[level]["hashes"])
+        if level != LEVELS[-1]:
+            found = F.flatten(_for_ranges(found, before[level], after[level], _places_between))
+        rows = rows.withColumn(name, found)
+
+    leaves = before["sentences"], after["sentences"]
+    old_size, new_size = (F.element_at(leaf["ends"], -1) for leaf in leaves)
+
+    def span(start: Column, end: Column) -> Column:
+        is_new = start >= old_size
+        own = F.when(is_new, start - old_size).otherwise(start).alias("start")
+        return F.struct(is_new.alias("is_new"), own, (end - start - 1).alias("chars"))
+
+    sizes = _for_ranges(places, *leaves, lambda start, end: end - start)
+    edited = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
+    likeness = (1 - edited / (old_size + new_size)).alias("likeness")
+    edits = _for_ranges(places, *leaves, span).alias("edits")
+    return rows.withColumn(name, F.struct(likeness, edits))
 
 
 def tree_of(text: Column | str) -> Column:
-    """The root node. Nodes have a ``digest``, ``chars`` and, above sentences, ``children``."""
+    """The ``root`` in hexadecimal and the ``LEVELS`` below it.
+
+    A level has 64-bit ``hashes`` that stand for its nodes, and where each node ``ends`` in the next
+    level, or for sentences in the text.
+    """
+
+    def of_lines(lines: Column) -> Column:
+        return let(F.transform(lines, lambda line: F.sha2(line, 256)), lambda own: tree(lines, own))
+
+    def tree(lines: Column, leaves: Column) -> Column:
+        def ends_section(at: Column) -> Column:
+            return (leaves[at] < SECTION_END_BELOW) | (F.btrim(lines[at], F.lit(" \t\r")) == "")
+
+        def section(start: Column, end: Column) -> Column:
+            return _parent(F.transform(_places_between(start, end), lambda at: leaves[at]))
 
-    def sentence(piece: Column) -> Column:
-        return F.struct(_digest(piece).alias("digest"), F.length(piece).alias("chars"))
+        def finished(sections: Column, sentences: Column) -> Column:
+            flat = F.flatten(sentences)
+            counts = F.transform(sentences, lambda own: F.size(own))
+            lengths = F.transform(flat, lambda sentence: F.length(sentence) + 1)
+            return F.struct(
+                _parent(sections).alias("root"),
+                _level(sections, section_ends).alias("sections"),
+                _level(leaves, let(counts, _running_sums)).alias("paragraphs"),
+                _level(flat, let(lengths, _running_sums)).alias("sentences"),
+            )
 
-    def paragraph(piece: Column) -> Column:
-        node = _parent(F.transform(F.regexp_extract_all(piece, F.lit(SENTENCE), 0), sentence))
-        return F.struct(node.alias("node"), piece.rlike(BLANK_LINE).alias("has_blank_line"))
+        section_ends = _run_ends(leaves, ends_section)
+        sentences = F.transform(lines, lambda line: F.split(line, r"\."))
+        sections = _for_runs(section_ends, section)
+        return let(sections, lambda above: let(sentences, lambda below: finished(above, below)))
 
-    def sections(paragraphs: Column) -> Column:
-        def starts_section(at: Column) -> Column:
-            last = paragraphs[at - 1]
-            return last["has_blank_line"] | (last["node"]["digest"] < SECTION_END_BELOW)
+    return let(F.split(F.coalesce(text, F.lit("")), "\n"), of_lines)
 
-        def section(places: Column) -> Column:
-            return _parent(F.transform(places, lambda at: paragraphs[at]["node"]))
 
-        return F.transform(_runs(paragraphs, starts_section), section)
+def _parent(digests: Column) -> Column:
+    return F.sha2(F.array_join(digests, ""), 256)
 
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
-    return _parent(let(F.transform(pieces, paragraph), sections))
 
+def _level(nodes: Column, ends: Column) -> Column:
+    hashes = F.transform(nodes, lambda node: F.xxhash64(node))
+    return F.struct(hashes.alias("hashes"), ends.alias("ends"))
 
-def _span(node: Column) -> Column:
-    return F.struct(*[node[name].alias(name) for name in ("is_new", "start", "chars")])
 
+def _unpaired(places: Column, old: Column, new: Column) -> Column:
+    """The ``places`` left when old and new nodes of equal hash are paired off from the front."""
 
-def _digest(text: Column) -> Column:
-    return F.substring(F.sha2(text, 256), 1, DIGEST_WIDTH)
+    def with_mask(mask: Column) -> Column:
+        # A place takes the lowest bits of its hash, so that plain numbers can be sorted.
+        def hash_of(key: Column) -> Column:
+            return key.bitwiseOR(mask)
 
+        def keyed(hashes: Column) -> Column:
+            return F.sort_array(F.transform(places, lambda at: hash_of(hashes[at]) - mask + at))
 
-def _parent(nodes: Column) -> Column:
-    def above(children: Column) -> Column:
-        chars = F.aggregate(children, F.lit(0), lambda total, child: total + child["chars"])
-        digest = _digest(F.array_join(children["digest"], ""))
-        return F.struct(digest.alias("digest"), chars.alias("chars"), children.alias("children"))
+        def left_over(keys: Column) -> Column:
+            def place_at(at: Column) -> Column:
+                return keys[at].bitwiseAND(mask).cast("int")
 
-    return let(nodes, above)
+            def of_run(start: Column, end: Column) -> Column:
+                several = let(F.transform(_places_between(start, end), place_at), excess)
+                return F.when(end - start == 1, F.array(place_at(start))).otherwise(several)
 
+            ends = _run_ends(keys, lambda at: hash_of(keys[at]) != hash_of(keys[at + 1]))
+            return F.sort_array(F.flatten(_for_runs(ends, of_run)))
 
-def _placed_children(parent: Column) -> Column:
-    """A node's children, each with the parent's side and its own ``start``."""
+        return let(let(F.concat(old, new), keyed), left_over)
 
-    def placed(child: Column, end: Column) -> Column:
-        start = parent["start"] + end - child["chars"]
-        return child.withField("is_new", parent["is_new"]).withField("start", start)
+    def excess(run: Column) -> Column:
+        def beyond_pairs(olds: Column) -> Column:
+            news = F.size(run) - olds
+            paired = F.when(olds > news, news).otherwise(2 * olds)
+            return F.slice(run, paired + 1, F.abs(olds - news))
 
-    return F.zip_with(parent["children"], let(parent["children"]["chars"], _running_sums), placed)
+        return let(F.size(F.filter(run, lambda place: place < F.size(old))), beyond_pairs)
 
+    bits = F.ceil(F.log2(F.size(old) + F.size(new) + 1))
+    return let(F.pow(2, bits).cast("bigint") - 1, with_mask)
 
-def _unpaired(nodes: Column) -> Column:
-    """The nodes left when old and new ones of equal digest are paired off from the front."""
 
-    def key(node: Column, at: Column) -> Column:
-        fields = [node[name].alias(name) for name in ("digest", "is_new", "start")]
-        return F.struct(*fields, at.alias("at"))
+def _for_ranges(
+    places: Column, old: Column, new: Column, make: Callable[[Column, Column], Column]
+) -> Column:
+    """``make`` something of the start and end of some nodes of two trees' level."""
+    shifted = F.transform(new["ends"], lambda end: end + F.element_at(old["ends"], -1))
+    bounds = F.concat(F.array(F.lit(0)), old["ends"], shifted)
+    return let(bounds, lambda cuts: F.transform(places, lambda at: make(cuts[at], cuts[at + 1])))
 
-    def left_over(keys: Column) -> Column:
-        def excess(run: Column, olds: Column) -> Column:
-            pairs = F.least(olds, F.size(run) - olds)
-            return F.filter(run, lambda _, n: F.when(n < olds, n).otherwise(n - olds) >= pairs)
 
-        def of_run(run: Column) -> Column:
-            olds = F.size(F.filter(run, lambda at: ~keys[at]["is_new"]))
-            return let(olds, lambda counted: excess(run, counted))
+def _for_runs(ends: Column, make: Callable[[Column, Column], Column]) -> Column:
+    """``make`` something of the start and end of each run."""
+    return let(ends, lambda own: F.transform(own, lambda end, at: make(_or_0(own, at - 1), end)))
 
-        runs = _runs(keys, lambda at: keys[at]["digest"] != keys[at - 1]["digest"])
-        return F.transform(F.flatten(F.transform(runs, of_run)), lambda at: keys[at]["at"])
 
-    def chosen(listed: Column) -> Column:
-        places = let(F.sort_array(F.transform(listed, key)), left_over)
-        return F.transform(places, lambda at: listed[at])
+def _run_ends(items: Column, is_last: Callable[[Column], Column]) -> Column:
+    """The place after each run of ``items``. ``is_last`` is asked about all places but the last."""
+    ends = F.transform(items, lambda _, at: at + 1)
+    return F.filter(ends, lambda end: F.when(end < F.size(items), is_last(end - 1)).otherwise(True))
 
-    return let(nodes, chosen)
 
+def _places_between(start: Column, end: Column) -> Column:
+    return F.sequence(start, end - 1)
 
-def _runs(items: Column, starts_run: Callable[[Column], Column]) -> Column:
-    """The places in ``items``, cut before each but the first for which ``starts_run`` holds."""
-    places = F.transform(items, lambda _, at: at)
-    starts = F.filter(places, lambda at: F.when(at == 0, True).otherwise(starts_run(at)))
 
-    def between(firsts: Column) -> Column:
-        def run(first: Column, number: Column) -> Column:
-            return F.sequence(first, F.coalesce(F.get(firsts, number + 1), F.size(items)) - 1)
+def _or_0(numbers: Column, place: Column) -> Column:
+    return F.coalesce(F.get(numbers, place), F.lit(0))
 
-        return F.transform(firsts, run)
 
-    return let(starts, between)
+def _up_to(count: Column) -> Column:
+    return F.transform(F.array_repeat(F.lit(0), count), lambda _, at: at)
 
 
 def _running_sums(numbers: Column) -> Column:
     """The sum up to each number, by doubling the stride: appending to an array would copy it."""
-    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(numbers), F.lit(1)))))
+    doublings = _up_to(F.ceil(F.log2(F.size(numbers))).cast("int"))
     strides = F.transform(doublings, lambda power: F.pow(2, power).cast("int"))
 
     def added(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.ifnull(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + _or_0(sums, at - stride))
 
     return F.aggregate(strides, numbers, added)
