@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventlake.llm.frames import stored
-from tests.comparing import query, rows_of
+from tests.comparing import in_order, query, rows_of
 from tests.llm.builders import assert_clashes_survive, frame, prose, with_clashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,15 +40,29 @@ def test_each_stage_catches_what_was_planted_for_it(spark, data_root):
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_every_stage_takes_odd_rows_and_none(spark, data_root, stage):
-    texts = [None, "", "same row", "same row", " ".join(prose(0, 100_000))]
-    rows = frame(spark, [(None, text, None, None, None) for text in texts], COLUMNS)
-    odd, sample = with_clashes(
-        rows, "score", "removed", "position", "n_words"
-    ), str(data_root / "sf0.001")
-    result = stage(spark, odd, sample)
+LONG = " ".join(prose(0, 100_000))
+ODD_ROWS = [(1, None), (2, ""), (3, "same row"), (3, "same row"), (None, LONG)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", ODD_ROWS),
+        ("near_duplicates", [(1, None), (3, "same row"), (None, LONG)]),
+        ("repeated_passages", ODD_ROWS),
+        ("mixing", ODD_ROWS),
+        ("tokens", [(1, False), (2, False), (3, True), (3, True), (None, True)]),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_none(spark, data_root, name, expected):
+    # The ids are shifted to where the sample has no labels.
+    rows = [(doc_id and doc_id - 100, text, None, None, None) for doc_id, text in ODD_ROWS]
+    odd = with_clashes(frame(spark, rows, COLUMNS), "score", "removed", "position", "n_words")
+    stage, sample = dict(corpus_pipeline.STAGES)[name], str(data_root / "sf0.001")
+    result = stored(stage(spark, odd, sample))
     assert_clashes_survive(result)
+    shown = "n_tokens > 0" if name == "tokens" else "text"
+    assert rows_of(result.selectExpr("doc_id + 100", shown)) == in_order(expected)
     assert result.columns == odd.columns or stage is corpus_pipeline.encode_tokens
     assert stage(spark, odd.limit(0), sample).isEmpty()
 
