@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever those are called. Every stage
+reads texts whole, however long, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,18 @@ from eventlake.sources.extracts import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier fitted to the folder's ``labels`` accepts; all, if there are none."""
+    """Keep what a classifier fitted to the folder's ``labels`` accepts; all, if there are none.
+
+    Only the text is judged, and null as empty. Repeated rows stay or go together.
+    """
     return quality.keep_good(docs, plans.quality_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Null and empty texts are one group."""
+    """Keep one row of each SimHash group, that with the smallest id; a null id comes last.
+
+    Null and empty texts are one group, and so are repeated rows.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
@@ -26,6 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out repeats of 35 words or more and update ``n_chars``.
 
     A document that loses every word goes. One that loses none, even a null one, is unchanged.
+    Repeated rows repeat each other, so they all go if they have 35 words and else all stay.
     """
     # The other columns travel in a struct, safe from the names that the operator adds.
     without_text = F.struct("*").withField("text", F.lit(""))
@@ -43,12 +51,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out sources that are larger than average and interleave all of them evenly.
 
     Every stretch of the result has the target proportions, so its files may be read in any order.
+    Null is a source like any other. Each row counts once, repeated or not and whatever its text.
     """
     return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``; ``round_trips`` confirms that they decode to it."""
+    """Replace each text by its ``token_ids``; ``round_trips`` confirms that they decode to it.
+
+    Every row is returned. Null and empty texts have no tokens.
+    """
     encoded = byte_bpe.encode(docs, plans.default_vocabulary(), decode_again=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("round_trips", round_trips).drop("text", "decoded")
