@@ -38,7 +38,8 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hourly files with an inferred schema; returns the events that have an id."""
     nested = archives.read_json(spark, Workspace(spark).downloaded(first_download(spark, data_dir)))
     wanted = ["event_id", "event_type", "created_at", "repository_name", "user_name"]
-    return events.having(events.flat_events(nested, wanted), "event_id")
+    flat = events.flat_events(nested.to(events.raw_schema(wanted)), wanted)
+    return events.having(flat, "event_id")
 
 
 def json_scan_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,13 +106,15 @@ def read_json(spark: SparkSession, source: str, schema: StructType | None = None
     """Nested events by Spark's own JSON reader, for a look at files of unknown shape.
 
     Without a schema, one is inferred from all lines in an extra pass. A malformed line becomes a
-    row that is null, at least from where it breaks.
+    row that is null, at least from where it breaks. Without any bytes there are no columns.
 
     A gzip file that ``spread_large_files`` would deal out is unpacked once, into parts in the
     shared folder. All cores then share both passes over it. Other files are read in place.
     """
-    reader = spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE")
-    return reader.json(_in_even_parts(spark, source), schema=schema)
+    paths = _in_even_parts(spark, source)
+    if schema is None and not paths:
+        schema = StructType()
+    return spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE").json(paths, schema=schema)
 
 
 def read_objects(spark: SparkSession, source: str, known: StructType) -> DataFrame:

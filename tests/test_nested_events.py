@@ -31,6 +31,12 @@ def test_one_large_gzip_file_is_inferred_and_parsed_by_many_tasks(spark, tmp_pat
     assert cores <= 2 or min(tracker.getStageInfo(inference).numTasks, parsing) >= cores // 2
 
 
+def test_a_source_without_bytes_has_no_columns(spark, tmp_path):
+    (tmp_path / "empty.gz").write_bytes(b"")
+    found = archives.read_json(spark, str(tmp_path))
+    assert (found.columns, found.count()) == ([], 0)
+
+
 def test_fields_are_added_inside_structs_lists_and_maps(spark):
     batch = "M map<string, struct<r: int>>, b int, A struct<y: array<struct<o: int, P: void>>>"
     merged = columns.checked_merge(*map(StructType.fromDDL, (STORED, batch)), [])
