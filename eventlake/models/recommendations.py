@@ -95,21 +95,27 @@ def candidates(
 
 def _with_tastes(known: DataFrame) -> list[DataFrame]:
     """Users and repositories with their ``stars``, their ``rank`` by those and their ``tastes``."""
-    counted = [known.groupBy(key).agg(F.count("*").alias("stars")) for key in _PAIR]
-    sides = [materialize(rank_by_count(side, "stars", key)) for key, side in zip(_PAIR, counted)]
+
+    def sides(both: DataFrame) -> list[DataFrame]:
+        return [both.where(F.col("side") == key).withColumnRenamed("id", key) for key in _PAIR]
+
+    counted = known.unpivot([], _PAIR, "side", "id").groupBy("side", "id").count()
+    counted = counted.withColumnRenamed("count", "stars")
+    ranked = materialize(rank_by_count(counted, "stars", "id", ["side"]))
     blocks = math.ceil(known.count() / STARS_PER_BLOCK)
     if not blocks:
-        return [side.withColumn("tastes", F.array(F.lit(0.0))) for side in sides]
+        return sides(ranked.withColumn("tastes", F.array(F.lit(0.0))))
     # ALS needs 32-bit ids, which the ranks are.
     ratings = known.withColumn("rating", F.lit(1.0))
-    for key, side, name in zip(_PAIR, sides, ("user", "item")):
+    for key, side, name in zip(_PAIR, sides(ranked), ("user", "item")):
         ratings = lookup(ratings, side.select(key, F.col("rank").cast("int").alias(name)), [key])
     learner = ALS(rank=TASTES, implicitPrefs=True, **FITTING)
     model = learner.setNumBlocks(blocks).fit(materialize(ratings))
-    return [
-        materialize(side.join(factors.toDF("rank", "tastes"), "rank"))
-        for side, factors in zip(sides, (model.userFactors, model.itemFactors))
-    ]
+    of_users, of_repositories = (
+        factors.toDF("rank", "tastes").withColumn("side", F.lit(key))
+        for key, factors in zip(_PAIR, (model.userFactors, model.itemFactors))
+    )
+    return sides(materialize(ranked.join(of_users.union(of_repositories), ["side", "rank"])))
 
 
 def _from_long_to_short(repositories: DataFrame) -> DataFrame:
