@@ -37,9 +37,11 @@ class IntactArchives:
         self._packed = [location for location in packed if self._sizes[location]]
         for home in set(map(home_of, packed)) - set(map(home_of, self._packed)):
             self._set_aside(home, integrity.EMPTY)
-        zones = [RawZone(spark, root) for root in set(map(root_of, self._packed)) - {None}]
-        suspects = {zone.folder_for(name) for zone in zones for name in zone.health.unfit()}
-        self._inspect([location for location in self._packed if home_of(location) in suspects])
+        roots = set(map(root_of, self._packed)) - {None}
+        recorded = {(root, name) for root in roots for name in RawZone(spark, root).health.unfit()}
+        self._inspect(
+            [file for file in self._packed if (root_of(file), delivered_name_of(file)) in recorded]
+        )
 
     def feed(self, consume: Callable[[DataFrame], Result]) -> Result:
         """Hand the lines, as ``archives.read_balanced`` gives them, to ``consume``.
