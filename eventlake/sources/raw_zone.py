@@ -3,7 +3,7 @@
 import logging
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -151,8 +151,9 @@ class RawZone:
     def scan(self, folders: str = "", keep_marks: bool = True) -> DataFrame:
         """Each ``line`` under a pattern such as ``year=2024/month=01/day=*``, with its four keys.
 
-        Only the matching folders are listed and opened. If there are none, there are no rows.
-        Without ``keep_marks``, a U+FEFF at the start of a file is dropped, as the loads do.
+        Only the matching folders are listed and opened. If there are none, there are no rows. An
+        archive whose recorded damage is confirmed is left out with a warning. Without
+        ``keep_marks``, a U+FEFF at the start of a file is dropped, as the loads do.
         """
         keys = [F.col(key).cast("int") for key in HOUR_KEYS]
         paths = files.visible(self.spark, files.join(files.literal(self.root), folders))
@@ -160,13 +161,23 @@ class RawZone:
         if not set(HOUR_KEYS) <= set(text.columns):
             text = self.spark.read.text([]).withColumns(dict.fromkeys(HOUR_KEYS, F.lit(None)))
         lines = text.select(F.col("value").alias("line"), *keys)
-        if not (names := self.health.marked() if keep_marks else None):
+        name = archives.archive_name(F.make_date(*keys[:3]), keys[3])
+        if damaged := self._confirmed_damage(text):
+            _log.warning("%s are damaged and are left out; fetch them again.", sorted(damaged))
+            lines = lines.where(~name.isin(damaged))
+        if not (marked := self.health.marked() if keep_marks else None):
             return lines
-        marked = [file for file in files.inputs_of(text) if delivered_name_of(file) in names]
-        exact = integrity.exact_lines(self.spark, marked)
+        exact = integrity.exact_lines(self.spark, _files_of(marked, text))
         exact = exact.select("line", *hour_keys(delivered_name(F.col("location"))))
-        name = archives.archive_name(F.make_date(*keys[:3]), keys[3])
-        return lines.where(~name.isin(names)).union(exact.select("line", *keys))
+        return lines.where(~name.isin(marked)).union(exact.select("line", *keys))
+
+    def _confirmed_damage(self, text: DataFrame) -> set[str]:
+        """Of the archives that ``text`` reads, those that are as damaged as the record says."""
+        if not (recorded := self.health.unfit()):
+            return set()
+        health = integrity.archive_health(self.spark, _files_of(recorded, text))
+        damaged = health.where(F.col("status") == DAMAGED).select("location").collect()
+        return {delivered_name_of(location) for (location,) in damaged}
 
     @contextmanager
     def _copied(
@@ -231,6 +242,10 @@ def archive_files(
     return dict(named)
 
 
+def _files_of(names: Collection[str], text: DataFrame) -> list[str]:
+    return [file for file in files.inputs_of(text) if delivered_name_of(file) in names]
+
+
 def _on_offer(days: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of ``days``, as text, with which one of the ``names`` begins."""
     text = days.select(F.col("archive_date").cast("string").alias("day"))

@@ -124,6 +124,7 @@ def test_verifying_finds_what_decayed_after_the_landing(zone, tmp_path):
     cut_off(Path(zone.folder_for(FIRST).removeprefix("file:"), FIRST))
     assert rows_of(zone.verify(), "status", "line_count") == [("damaged", None), ("ok", 50)]
     assert zone.health.unfit() == {FIRST} and zone.health.history().count() == 4
+    assert rows_of(zone.scan().groupBy("hour").count()) == [(1, 50)]
 
 
 def test_two_archives_of_one_name_are_refused(zone, tmp_path):
