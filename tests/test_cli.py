@@ -5,8 +5,9 @@ import pytest
 from eventlake import cli
 from eventlake.jobs import curation
 from eventlake.session import settings
+from eventlake.storage.clustering import ClusteredDataset
 from tests import awkward_tables
-from tests.builders import at, event, write_archive
+from tests.builders import at, cut_off, event, write_archive
 from tests.comparing import rows_of
 
 
@@ -52,6 +53,20 @@ def test_land_curate_compact_and_migrate(spark, run, downloads, tmp_path, wareho
     assert rows_of(curation.event_table(warehouse).read(), "event_id") == [("2",), ("2",)]
 
 
+def test_land_keep_nested_verify_and_cluster(spark, run, downloads, tmp_path, warehouse, place):
+    raw, curated, name = tmp_path / "raw", tmp_path / "curated", "2024-01-01-0.json.gz"
+    run("land", "--source", downloads, "--raw-root", raw)
+    run("load-nested", "--source", raw, *place)
+    assert rows_of(warehouse.table("nested_events").read(), "actor.login") == [("u1",), ("u2",)]
+    cut_off(raw / "year=2024/month=01/day=01/hour=0" / name)
+    report = f"{name} is damaged"
+    assert run("verify-raw", "--raw-root", raw) == report
+    assert run("curate-to-parquet", "--source", raw, "--destination", curated) == report
+    run("cluster", "--dataset", curated, "--output", tmp_path / "by name", "--by", "user_name")
+    found = ClusteredDataset(spark, str(tmp_path / "by name")).lookup("user_name", "u2")
+    assert rows_of(found, "event_id", "day") == [("2", 2)]
+
+
 def test_load_undo_and_expire(run, downloads, tmp_path, warehouse, place):
     run("curate-to-table", "--source", downloads, *place)
     stray = write_archive(tmp_path / "stray", "a.gz", [event(event_id="stray")])
