@@ -59,9 +59,9 @@ def with_comparison(rows: DataFrame, old: str, new: str, name: str) -> DataFrame
 
     Edits are the sentences that only one tree has: ``is_new``, ``start`` and ``chars``, in code
     points from 0 of their own text. Those of the old text come first, each side in its order. A
-    repeated piece counts as often as it is in excess, and one that has only moved is no edit.
-    Likeness is the share of both texts outside the edits, each sentence counting with its
-    separator. Where a tree is null, so are both fields.
+    repeated piece counts as often as it is in excess. One that has only moved, or that another
+    separator now ends, changes the root but is no edit. Likeness is the share of both texts outside
+    the edits, each sentence counting with its separator. Where a tree is null, so are both fields.
     """
     # The nodes of a level are numbered through both trees, the old one first.
     places, (before, after) = F.col(name), (F.col(old), F.col(new))
