@@ -83,10 +83,7 @@ class PartitionedStore(ABC):
         before the note changes nothing; after it, ``recover`` finishes the work. Call ``recover``
         before reading the rows to change. A change that is named by ``step`` is made only once.
         """
-        self.check_writable()
-        if self._pending():
-            raise RuntimeError(f"{self.folder} has an unfinished rewrite; call recover() first.")
-        if not changed or (step and self.has_applied(step)):
+        if not self._is_due(changed, step):
             return
         attempt = files.unused_name()
 
@@ -111,6 +108,13 @@ class PartitionedStore(ABC):
             raise ValueError(f"{self.folder} has no partitions.")
         return keys
 
+    def _is_due(self, changed: Collection[Partition], step: str | None) -> bool:
+        """Whether a rewrite has anything to do; raises if none may start now."""
+        self.check_writable()
+        if self._pending():
+            raise RuntimeError(f"{self.folder} has an unfinished rewrite; call recover() first.")
+        return bool(changed) and not (step and self.has_applied(step))
+
     def _load(self, rows: DataFrame, keys: Sequence[str], overwrite: bool) -> None:
         self.check_writable()
         self.recover()
@@ -134,18 +138,22 @@ class PartitionedStore(ABC):
         with settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.parquet(self._journal("rows", attempt))
         counts = partitions.row_counts(self._staged(attempt, rows.schema), self._required_keys())
-        if strays := counts.keys() - changed:
-            raise ValueError(f"The new rows would also replace {strays}.")
-        emptied = changed - counts.keys()
-        if emptied and not isinstance(self, DroppingStore):
-            raise ValueError(f"The new rows would leave {emptied} empty.")
         return {
             "attempt": attempt,
             "schema": rows.schema.jsonValue(),
             "filled": list(counts.items()),
-            "emptied": list(emptied),
+            "emptied": self._left_empty(changed, set(counts)),
         }
 
+    def _left_empty(self, changed: set[Partition], filled: set[Partition]) -> list[Partition]:
+        """The ``changed`` partitions without new rows; raises if the rewrite would lose others."""
+        if strays := filled - changed:
+            raise ValueError(f"The new rows would also replace {strays}.")
+        emptied = changed - filled
+        if emptied and not isinstance(self, DroppingStore):
+            raise ValueError(f"The new rows would leave {emptied} empty.")
+        return list(emptied)
+
     def _publish(self, note: str) -> None:
         self._apply(files.read_json(self.spark, note))
         files.move(self.spark, note, self._journal("done", files.base_name(note)))

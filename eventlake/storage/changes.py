@@ -19,6 +19,7 @@ def upsert(
     key: Sequence[str],
     withdrawn: str | None = None,
     rows_can_move: bool = True,
+    keep_replaced: bool = False,
 ) -> None:
     """Replace all stored rows of each key in ``changes`` by its rows there, or insert them.
 
@@ -26,7 +27,8 @@ def upsert(
     deletes its key. Applying the same changes again gives the same table.
 
     Finding where the keys are stored takes a scan of the key columns. If a key always lies in the
-    same partition, ``rows_can_move=False`` saves that scan.
+    same partition, ``rows_can_move=False`` saves that scan. ``keep_replaced`` saves encoding the
+    rows a second time, at the price of storage; see ``Table.swap_partitions``.
     """
 
     def to_store(rows: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def upsert(
         else:
             affected = table.partitions_of(changes)
         kept = lookup(table.read(affected), changed_keys, key, "left_anti")
-        table.rewrite(affected, kept.unionByName(incoming))
+        rewrite = table.swap_partitions if keep_replaced else table.rewrite
+        rewrite(affected, kept.unionByName(incoming))
 
 
 def delete_where(table: Table, condition: Column) -> None:

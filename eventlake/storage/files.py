@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -75,6 +75,17 @@ def visible(spark: SparkSession, pattern: str) -> list[str]:
     return [literal(location) for location in matching(spark, pattern) if not is_hidden(location)]
 
 
+def data_files(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str]:
+    """The files that readers see in some ``folders`` under ``root``, as paths from ``root``."""
+
+    def listed(folder: str) -> list[str]:
+        names = map(base_name, matching(spark, literal(join(root, folder)) + "/*"))
+        return [join(folder, name) for name in names if name[0] not in "._"]
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        return [file for found in pool.map(listed, folders) for file in found]
+
+
 def inputs_of(rows: DataFrame) -> list[str]:
     """The files that a DataFrame would read, in order and spelled as ``qualify`` does."""
     return sorted(unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())

@@ -5,6 +5,7 @@ session::
 
     <warehouse>/<namespace>/<table>/definitions/00000002.json   the newest one counts
     <warehouse>/<namespace>/<table>/data-<id>/year=2024/...     named in the definition
+    <warehouse>/<namespace>/<table>/retired-<id>/year=2024/...  files that a swap has replaced
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from eventlake import scratch
 from eventlake.session import settings
 from eventlake.storage import columns, files, partitions
 from eventlake.storage.base import WRITE_SETTINGS, DroppingStore, write_options
+from eventlake.storage.datasets import Dataset
 from eventlake.storage.partitions import Partition
 from eventlake.storage.statements import assignments, checked_name, quoted, short_name, table_layout
 
@@ -228,9 +230,36 @@ class Table(DroppingStore):
         self._save(new)
         self.attach()
 
+    def swap_partitions(
+        self, changed: Collection[Partition], rows: DataFrame, step: str | None = None
+    ) -> None:
+        """``rewrite`` that encodes the rows once instead of twice, and keeps the files it replaces.
+
+        The rows are saved out of sight in their final layout. After the note, files only change
+        places, so ``recover`` can finish that from any point. The old files stay in one of the
+        ``retired_folders``: use ``rewrite`` where rows must leave storage, or space be freed.
+        """
+        if not self._is_due(changed, step):
+            return
+        attempt, keys = files.unused_name(), self._required_keys()
+
+        def stage() -> dict:
+            conformed = self.conform(rows)
+            hidden = Dataset(self.spark, self._journal("rows", attempt), self.schema, keys)
+            hidden.append(conformed)
+            filled = hidden.partitions()
+            return {
+                "swapped": attempt,
+                "filled": filled,
+                "emptied": self._left_empty(set(changed), set(filled)),
+                "replaced": self._files_in(self.data_location, changed),
+            }
+
+        self._commit(attempt, step or attempt, stage)
+
     def retired_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for an operator to delete."""
-        found = files.matching(self.spark, files.join(files.literal(self.folder), "data-*"))
+        found = files.matching(self.spark, files.literal(self.folder) + "/{data,retired}-*")
         current = self.definition.data_folder
         return [folder for folder in found if files.base_name(folder) != current]
 
@@ -267,6 +296,35 @@ class Table(DroppingStore):
             rows=rows,
         )
 
+    def _apply(self, details: dict) -> None:
+        if "swapped" not in details:
+            super()._apply(details)
+            return
+        filled, emptied = (list(map(tuple, details[name])) for name in ("filled", "emptied"))
+        live, hidden = self.data_location, self._journal("rows", details["swapped"])
+        retired = files.join(self.folder, f"retired-{details['swapped']}")
+        # Both lists hold only what an interrupted attempt has not moved yet.
+        old = set(details["replaced"]) & set(self._files_in(live, filled + emptied))
+        new = self._files_in(hidden, filled)
+        for names, source, target in ((old, live, retired), (new, hidden, live)):
+            moves = {files.join(source, name): files.join(target, name) for name in names}
+            files.move_all(self.spark, moves)
+        self._add_partitions(filled)
+        self.refresh()
+        if emptied:
+            self.drop_partitions(emptied)
+
+    def _files_in(self, root: str, chosen: Collection[Partition]) -> list[str]:
+        keys = self.partition_keys
+        folders = [partitions.folder_of(keys, partition) for partition in chosen]
+        return files.data_files(self.spark, root, folders)
+
+    def _add_partitions(self, added: Collection[Partition]) -> None:
+        keys = self.partition_keys
+        values = [[f"`{key}` = {quoted(value)}" for key, value in zip(keys, one)] for one in added]
+        if clauses := " ".join(f"PARTITION ({', '.join(own)})" for own in values):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
     def _widen(self, old: Definition, wider: StructType) -> None:
         self._save(new := replace(old, revision=old.revision + 1, schema=wider))
         kept = len(old.schema)
