@@ -15,6 +15,7 @@ from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.iceberg import IcebergWarehouse
 from eventlake.storage.tables import ALLOW_NEW_COLUMNS, DEFAULT_NAMESPACE, Table, Warehouse
+from eventlake.storage.versions import VersionedTable
 
 EVENT_TABLE = "events"
 
@@ -56,7 +57,7 @@ def table_records(
 
 def traced(table: Table) -> TracedTable:
     """The event table with the record of which archives filled which of its hours."""
-    return TracedTable(table, lambda lines: table_records(lines, keep=["file_path"]))
+    return TracedTable(table, _traceable_records)
 
 
 def curate_to_parquet(
@@ -95,6 +96,13 @@ def curate_to_table(
     return table
 
 
+def load_version(source: str | IntactArchives, table: Table) -> int:
+    """``curate_to_table`` with its withdrawals as one undoable version; returns the number."""
+    intact, versions = _intact(table.spark, source, missing_ok=False), VersionedTable(table)
+    TracedTable(table, _traceable_records, versions.begin()).load(intact)
+    return versions.version
+
+
 def curate_in_bucket(spark: SparkSession, bucket: Bucket, source: str, destination: str) -> Dataset:
     """``curate_to_parquet`` between two folders of a bucket in an S3-compatible store."""
     bucket.connect(spark)
@@ -125,5 +133,9 @@ def run_lake(
     return dataset, event_table(warehouse)
 
 
+def _traceable_records(lines: DataFrame) -> DataFrame:
+    return table_records(lines, keep=["file_path"])
+
+
 def _intact(spark: SparkSession, source: str | IntactArchives, missing_ok: bool) -> IntactArchives:
     return IntactArchives(spark, source, missing_ok) if isinstance(source, str) else source

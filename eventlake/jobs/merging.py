@@ -1,10 +1,14 @@
 """Loads for archives that deliver events late or more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.operators.ranking import newest_rows
+from eventlake.sources import archives, raw_zone
+from eventlake.sources.intact import IntactArchives
 from eventlake.storage import changes
 from eventlake.storage.tables import Table
 
@@ -21,24 +25,43 @@ def first_copies(records: DataFrame) -> DataFrame:
     return grouped.select("first.*", "copies")
 
 
-def upsert_events(table: Table, lines: DataFrame, batch: int) -> None:
+def upsert_events(table: Table, lines: DataFrame, batch: int, keep_replaced: bool = True) -> None:
     """Merge raw lines into the event table by event id, noting the ``batch`` on each row.
 
     Unlike a partition overwrite it keeps the stored events that the batch does not mention. Within
-    the batch the greatest ``line_id`` wins; events without an id are left out.
+    the batch the greatest ``line_id`` wins; events without an id are left out. Replaced files stay
+    in the table's ``retired_folders`` unless ``keep_replaced`` is off, which writes rows twice.
     """
     records = events.with_text_ids(events.curate_lines(lines, keep=["line_id"]))
     newest = newest_rows(events.having(records, "event_id"), ["event_id"], "line_id")
-    changes.upsert(table, newest.drop("line_id").withColumn("batch", F.lit(batch)), ["event_id"])
+    merged = newest.drop("line_id").withColumn("batch", F.lit(batch))
+    changes.upsert(table, merged, ["event_id"], keep_replaced=keep_replaced)
+
+
+def reload_intact(table: Table, source: IntactArchives, keep_replaced: bool = True) -> None:
+    """``reload_archives`` from files, some of which may be damaged or empty.
+
+    The table follows a raw zone, so an archive that is unfit there loses its rows. Anywhere else it
+    is just a failed download, and what the table has of that hour stays.
+    """
+    lost = [raw_zone.delivered_name_of(home) for home in source.unfit if raw_zone.root_of(home)]
+    source.feed(
+        lambda lines: reload_archives(table, raw_zone.with_archive_hour(lines), lost, keep_replaced)
+    )
 
 
-def reload_archives(table: Table, lines: DataFrame) -> None:
+def reload_archives(
+    table: Table, lines: DataFrame, lost: Sequence[str] = (), keep_replaced: bool = True
+) -> None:
     """Replace what some archives once gave to the event table by what they hold now.
 
     Each row notes the ``archive_hour`` that delivered it, which ``lines`` must have. A late event
     thus joins its hour instead of replacing it, and events that an archive has lost disappear.
     Lines of no known archive are left out. A table with rows from other loads is refused, since
     nothing tells which of them an archive should replace.
+
+    The archives named in ``lost`` give up their rows in the same change. ``keep_replaced`` is as in
+    ``upsert_events``.
     """
     table.recover()
     untraced = table.read()
@@ -52,6 +75,8 @@ def reload_archives(table: Table, lines: DataFrame) -> None:
     delivered = lines.where(F.isnotnull("archive_hour"))
     records = events.with_text_ids(events.curate_lines(delivered, keep=["archive_hour"]))
     # An archive without a single curated event still has to withdraw its old rows.
-    markers = delivered.select("archive_hour", F.lit(True).alias("is_marker")).distinct()
+    names = table.spark.range(1).select(F.explode(F.lit(list(lost)).cast("array<string>")))
+    hours = delivered.select("archive_hour").union(names.select(archives.archive_start("col")))
+    markers = hours.dropna().distinct().withColumn("is_marker", F.lit(True))
     batch = records.unionByName(markers, allowMissingColumns=True)
-    changes.upsert(table, batch, ["archive_hour"], withdrawn="is_marker")
+    changes.upsert(table, batch, ["archive_hour"], "is_marker", keep_replaced=keep_replaced)

@@ -26,11 +26,20 @@ _NOTES = "partition array<string>, home string, checksum decimal(29), load bigin
 
 
 class TracedTable:
-    """A table whose rows ``to_rows`` makes of raw lines, passing on their ``file_path``."""
+    """A table whose rows ``to_rows`` makes of raw lines, passing on their ``file_path``.
 
-    def __init__(self, table: Table, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+    ``before_change`` is told which partitions are about to be replaced or dropped.
+    """
+
+    def __init__(
+        self,
+        table: Table,
+        to_rows: Callable[[DataFrame], DataFrame],
+        before_change: Callable[[Collection[Partition]], None] | None = None,
+    ) -> None:
         self.table = table
         self._to_rows = to_rows
+        self._before_change = before_change
         self._notes = Dataset(table.spark, files.join(table.folder, "provenance"), _NOTES, ["load"])
 
     def load(self, source: IntactArchives) -> None:
@@ -66,6 +75,8 @@ class TracedTable:
             _log.warning("Repair %s: %s hold rows of unfit archives.", self.table.name, left)
             stale -= left
         sources = lookup(sources, self._listed(stale), ["partition"], "semi").drop("checksum")
+        if self._before_change:
+            self._before_change(stale)
 
         def rebuild(lines: DataFrame) -> None:
             rows = self._to_rows(lines)
@@ -88,6 +99,8 @@ class TracedTable:
 
     def _replace(self, rows: DataFrame) -> None:
         with cached(rows):
+            if self._before_change:
+                self._before_change(self.table.partitions_of(rows))
             self.table.overwrite_partitions(rows.drop("file_path"))
             filled = rows.groupBy("file_path", *self.table.partition_keys).agg(_checksum(rows))
             self._note(filled.select(self._partition(), _home(), "checksum"))

@@ -1,6 +1,6 @@
 """Loads that can be undone, and reads of a table as it used to be."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,28 @@ class VersionedTable:
             self.table.overwrite_partitions(batch)
         return version
 
+    def begin(self) -> Callable[[Collection[Partition]], None]:
+        """Start a version that several writes make up, so that one ``undo`` takes back them all.
+
+        Before each write, call the result with the partitions that it will replace or drop.
+        """
+        self.table.recover()
+        version = self._put_aside([])
+        copy, saved = self._replaced_by(version)
+
+        def put_aside(changing: Collection[Partition]) -> None:
+            if self.version != version:
+                raise RuntimeError(f"{self.table.name} has gone on from version {version}.")
+            if not (unsaved := set(changing) - saved):
+                return
+            if unsaved & set(self.table.partitions()):
+                copy.append(self.table.read(unsaved))
+            step = files.join(self._steps(version), f"{files.unused_name()}.json")
+            files.write_json(self._spark, step, list(unsaved))
+            saved.update(unsaved)
+
+        return put_aside
+
     def restore(self, version: int) -> int:
         """Make an earlier version current again, as a new version, and return its number."""
         self.table.recover()
@@ -106,7 +128,10 @@ class VersionedTable:
     def _replaced_by(self, version: int) -> tuple[Dataset, set[Partition]]:
         """The partitions that a version replaced, and the copy of their earlier rows."""
         record = files.read_json(self._spark, self._record(version))
-        return self._copy(record["copy"]), {tuple(values) for values in record["partitions"]}
+        replaced = record["partitions"]
+        for step in files.matching(self._spark, files.literal(self._steps(version)) + "/*.json"):
+            replaced += files.read_json(self._spark, step)
+        return self._copy(record["copy"]), set(map(tuple, replaced))
 
     def _copy(self, name: str) -> Dataset:
         folder = files.join(self._history, name)
@@ -115,6 +140,9 @@ class VersionedTable:
     def _record(self, version: int) -> str:
         return files.join(self._history, f"{version:08d}.json")
 
+    def _steps(self, version: int) -> str:
+        return files.join(self._history, f"{version:08d}-steps")
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)

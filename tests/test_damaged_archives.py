@@ -7,12 +7,13 @@ from unittest.mock import Mock
 import pytest
 
 from eventlake import cli
-from eventlake.jobs import curation, maintenance, repair, verbatim
+from eventlake.jobs import curation, maintenance, merging, repair, verbatim
 from eventlake.jobs.backfill import Backfill
 from eventlake.session import settings
 from eventlake.sources import integrity
 from eventlake.sources.intact import IntactArchives
 from eventlake.sources.raw_zone import RawZone
+from eventlake.storage.versions import VersionedTable
 from tests.builders import at, cut_off, data_files, event, write_archive
 from tests.comparing import rows_of
 
@@ -104,6 +105,37 @@ def test_hours_that_cannot_be_loaded_anew_are_left_as_they_are(warehouse, tmp_pa
     assert f"Repair {table.name}" in caplog.text
 
 
+def test_reloading_follows_a_zone_but_not_a_failed_download(zone, warehouse, tmp_path):
+    table = curation.event_table(warehouse)
+
+    def reloaded(source: str) -> list[str]:
+        merging.reload_intact(table, IntactArchives(zone.spark, source))
+        return ids_in(table)
+
+    zone.land_verbatim(download(tmp_path / "in"))
+    everything, cut = reloaded(zone.root), download(tmp_path / "cut", SECOND)
+    assert len(everything) == 8 and reloaded(cut) == everything
+    zone.land_verbatim(cut)
+    assert reloaded(zone.folder_for(SECOND)) == WITHOUT_SECOND and len(table.partitions()) == 4
+
+
+def test_a_load_and_its_withdrawals_are_one_version(zone, warehouse, tmp_path):
+    zone.land_verbatim(download(tmp_path / "in"))
+    versions = VersionedTable(table := curation.event_table(warehouse))
+    assert curation.load_version(zone.root, table) == 1
+    before = rows_of(table.read())
+    zone.land_verbatim(download(tmp_path / "cut", SECOND))
+    assert curation.load_version(f"{zone.root}/*/*/*/hour=[12]", table) == 2
+    assert ids_in(table) == WITHOUT_SECOND
+    lost = [(own, "deleted") for own in sorted(CONTENTS[SECOND])]
+    assert rows_of(versions.changes(1, 2), "event_id", "change") == lost
+    put_aside = versions.begin()
+    versions.restore(1)
+    assert rows_of(table.read()) == before and versions.read(0).isEmpty()
+    with pytest.raises(RuntimeError, match="gone on"):
+        put_aside(table.partitions())
+
+
 def test_loading_and_repairing_from_a_zone_follow_its_health(zone, tmp_path):
     zone.land(download(tmp_path / "in"))
     appended = curation.curate_to_parquet(zone.spark, zone.root, str(tmp_path / "appended"))
