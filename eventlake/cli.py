@@ -39,6 +39,7 @@ from eventlake.storage.versions import VersionedTable
 from eventlake.streaming import aggregates, history
 from eventlake.streaming.base import LARGE_FILE, line_stream
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
+from eventlake.streaming.landings import landed_stream
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -132,9 +133,9 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def load_version(spark: SparkSession, options: Namespace) -> None:
     """Load raw events as curate-to-table does, but so that the load can be undone."""
-    table = VersionedTable(curation.event_table(_warehouse(spark, options), options.table))
+    table = curation.event_table(_warehouse(spark, options), options.table)
     source = IntactArchives(spark, options.source)
-    version = source.feed(lambda lines: table.load(curation.table_records(lines)))
+    version = curation.load_version(source, table)
     _print_statuses(source.report())
     print(f"The table is at version {version}")
 
@@ -157,17 +158,24 @@ def export_changes(spark: SparkSession, options: Namespace) -> None:
 def upsert_events(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet table of numbered raw lines into the event table by event id."""
     table = curation.event_table(_warehouse(spark, options), options.table)
-    merging.upsert_events(table, spark.read.parquet(options.lines), options.batch)
+    lines = spark.read.parquet(options.lines)
+    merging.upsert_events(table, lines, options.batch, options.keep_replaced)
 
 
 def reload_archives(spark: SparkSession, options: Namespace) -> None:
     """Load archives into the event table, replacing only what the same archives gave before."""
     source = IntactArchives(spark, options.source)
     table = curation.event_table(_warehouse(spark, options), options.table)
-    source.feed(lambda lines: merging.reload_archives(table, raw_zone.with_archive_hour(lines)))
+    merging.reload_intact(table, source, options.keep_replaced)
     _print_statuses(source.report())
 
 
+def list_retired(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table that hold only replaced files and may be deleted."""
+    for folder in _table(spark, options).retired_folders():
+        print(folder)
+
+
 def repair_from_raw(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the hours that differ from the whole raw zone, in a dataset or else in a table."""
     if options.dataset:
@@ -230,12 +238,17 @@ def vowels(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a result current from the gzip files that appear in a folder."""
+    """Keep a result current from the gzip files that appear in a folder or land in a zone."""
     if options.name in STREAMS_TO_TABLE:
         job = STREAMS_TO_TABLE[options.name](_warehouse(spark, options).table(options.destination))
     else:
         job = STREAMS_TO_FOLDER[options.name](spark, options.destination)
-    lines = line_stream(spark, options.source, options.files_per_batch, options.large_file)
+    if options.landed:
+        zone = raw_zone.RawZone(spark, options.source)
+        _print_unfit(zone.health.current())
+        lines = landed_stream(zone, options.files_per_batch)
+    else:
+        lines = line_stream(spark, options.source, options.files_per_batch, options.large_file)
     job.run(job.parse(lines), options.every, options.state_partitions)
 
 
@@ -278,6 +291,10 @@ def build_parser() -> ArgumentParser:
     def data(sub: ArgumentParser) -> None:
         sub.add_argument("--data", help="folder of the input tables")
 
+    def erasing(sub: ArgumentParser) -> None:
+        meaning = "write the rows twice instead of leaving replaced files in a retired folder"
+        sub.add_argument("--erase", dest="keep_replaced", action="store_false", help=meaning)
+
     sub = command(land)
     source(sub)
     sub.add_argument("--raw-root", required=True)
@@ -311,7 +328,11 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
     sub.add_argument("--max-steps", type=int)
 
-    source(command(reload_archives, curation.EVENT_TABLE))
+    sub = command(reload_archives, curation.EVENT_TABLE)
+    source(sub)
+    erasing(sub)
+
+    command(list_retired, curation.EVENT_TABLE)
     source(command(load_version, curation.EVENT_TABLE))
     command(restore_version, curation.EVENT_TABLE).add_argument("--version", type=int)
 
@@ -322,6 +343,7 @@ def build_parser() -> ArgumentParser:
     sub = command(upsert_events, curation.EVENT_TABLE)
     sub.add_argument("--lines", required=True, help="Parquet with line_id and line")
     sub.add_argument("--batch", type=int, required=True)
+    erasing(sub)
 
     sub = command(repair_from_raw, curation.EVENT_TABLE)
     sub.add_argument("--raw-root", required=True, help="all raw files; hours it lacks are emptied")
@@ -349,6 +371,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("name", choices=[*STREAMS_TO_FOLDER, *STREAMS_TO_TABLE])
     source(sub)
     destination(sub, f"a folder; a table name for {', '.join(STREAMS_TO_TABLE)}")
+    sub.add_argument(
+        "--landed", action="store_true", help="follow the health record of the raw zone at --source"
+    )
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument(
         "--large-file", type=int, default=LARGE_FILE, help="bytes above which tasks share a file"

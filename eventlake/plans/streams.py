@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.plans.workspace import Workspace
 from eventlake.sources.extracts import first_download, nested_history, second_download
+from eventlake.sources.raw_zone import RawZone
 from eventlake.streaming.aggregates import HourlyCounts, OpenPullRequests, RepositoryTotals
 from eventlake.streaming.curation import CurateEvents, DeduplicateEvents
 from eventlake.streaming.history import PushSessions, StarSurges, StarToFork
+from eventlake.streaming.landings import landed_stream
 from eventlake.streaming.replay import replay_archives, replay_history
 
 
@@ -17,6 +19,16 @@ def stream_curate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both downloads in turn and curate each archive once, as it lands; returns records."""
+    lake = Workspace(spark)
+    zone, job = RawZone(spark, lake.location("raw")), CurateEvents(spark, lake.location("curated"))
+    for download in (first_download, second_download):
+        zone.land(lake.downloaded(download(spark, data_dir)))
+        job.run(job.parse(landed_stream(zone)), state_partitions=1)
+    return job.result()
+
+
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event of both downloads on once; returns the events that were stored."""
     job = DeduplicateEvents(spark, Workspace(spark).location("curated"))

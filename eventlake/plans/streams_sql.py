@@ -5,11 +5,19 @@ from eventlake.plans.common_sql import (
     EVENT_HOUR,
     FIRST,
     SECOND,
+    curated,
+    landed,
     record_columns,
 )
 
 STREAM_CURATE_EVENTS = f"SELECT {record_columns('BIGINT')} FROM {FIRST}"
 
+_OLDEST_LINES = """(
+    FROM archive_lines UNION ALL
+    FROM refetched_lines WHERE file_name NOT IN (SELECT file_name FROM archive_lines))"""
+
+STREAM_LANDED_ARCHIVES = f"SELECT {record_columns('BIGINT')} FROM {curated(landed(_OLDEST_LINES))}"
+
 STREAM_DEDUPLICATE_EVENTS = f"""
 SELECT DISTINCT event_id, event_type, created_at
 FROM (FROM {FIRST} UNION ALL FROM {SECOND})

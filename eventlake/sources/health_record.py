@@ -12,7 +12,9 @@ from eventlake.storage.datasets import Dataset
 
 FOLDER = "_health"
 
-_COLUMNS = f"file_name string, {HEALTH_COLUMNS}, checked_at timestamp, is_odd boolean"
+_COLUMNS = (
+    f"file_name string, {HEALTH_COLUMNS}, checked_at timestamp, is_repeat boolean, is_odd boolean"
+)
 
 
 class HealthRecord:
@@ -24,6 +26,7 @@ class HealthRecord:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._entries = Dataset(spark, files.join(root, FOLDER), _COLUMNS, ["is_odd"])
+        self.folder, self.schema = self._entries.folder, self._entries.schema
 
     def add(self, health: DataFrame) -> None:
         """Enter each ``file_name`` with its ``integrity.Health`` as of now."""
@@ -31,9 +34,19 @@ class HealthRecord:
         checked_at = F.lit(datetime.now(UTC))
         self._entries.append(health.withColumns({"checked_at": checked_at, "is_odd": is_odd}))
 
+    def add_verified(self, health: DataFrame) -> None:
+        """``add`` for archives that were only looked at again; marks entries that tell no news."""
+        known = self.current().select("file_name", "status", F.lit(True).alias("is_repeat"))
+        self.add(health.join(known, ["file_name", "status"], "left"))
+
+    @staticmethod
+    def arrivals(entries: DataFrame) -> DataFrame:
+        """Those of the ``entries`` in ``folder`` by which an archive landed whole or became so."""
+        return entries.where((F.col("status") == OK) & F.isnull("is_repeat"))
+
     def history(self) -> DataFrame:
         """All entries, each with the time at which it was ``checked_at``."""
-        return self._entries.read().drop("is_odd")
+        return self._entries.read().drop("is_repeat", "is_odd")
 
     def current(self) -> DataFrame:
         """The newest entry on each archive."""

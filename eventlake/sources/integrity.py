@@ -130,6 +130,16 @@ def unpack(chunks: Iterable[bytes]) -> Iterator[bytes]:
             raise zlib.error("The archive breaks off.")
 
 
+def line_runs(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The lines of an archive, as many at a time as one unpacked piece completes."""
+    # The last line of a piece waits for the next, which may continue it or finish its CR LF.
+    last = b""
+    for piece in unpack(chunks):
+        *lines, last = (last + piece).splitlines(keepends=True) or [b""]
+        yield [line.rstrip(b"\r\n") for line in lines]
+    yield last.splitlines()
+
+
 def _measure(pieces: Iterable[bytes]) -> tuple[int, int, bool]:
     breaks = size = 0
     has_mark, tail, overlap = False, b"\n", len(_MARKED_LINE) - 1
@@ -145,9 +155,5 @@ def _examine(stores: Stores, location: str) -> Iterator[list[tuple]]:
 
 
 def _split(stores: Stores, location: str) -> Iterator[list[tuple]]:
-    # The last line of a piece waits for the next, which may continue it or finish its CR LF.
-    last = b""
-    for piece in unpack(stores.read(location)):
-        *lines, last = (last + piece).splitlines(keepends=True) or [b""]
-        yield [(location, line.rstrip(b"\r\n")) for line in lines]
-    yield [(location, line) for line in last.splitlines()]
+    for lines in line_runs(stores.read(location)):
+        yield [(location, line) for line in lines]

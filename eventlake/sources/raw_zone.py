@@ -140,7 +140,7 @@ class RawZone:
                 F.bool_or("has_mark").alias("has_mark"),
             )
         )
-        self.health.add(health)
+        self.health.add_verified(health)
         return health
 
     def folder_for(self, name: str) -> str:

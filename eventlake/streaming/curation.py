@@ -30,7 +30,13 @@ class CurateEvents(StreamJob):
     def take(self, records: DataFrame, number: int) -> None:
         """Append a batch unless that has been done. A stream with new checkpoints counts anew."""
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.dataset.append_once(records, f"stream-{stream}-{number}")
+        step = f"stream-{stream}-{number}"
+        self.dataset.recover()
+        if self.dataset.has_applied(step):
+            # A stream with state saves it only as the batch is computed.
+            records.write.format("noop").mode("append").save()
+        else:
+            self.dataset.append_once(records, step)
 
     def result(self) -> DataFrame:
         return self.dataset.read()
