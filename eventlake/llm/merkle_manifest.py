@@ -86,6 +86,46 @@ class Manifest:
         everything = folded.unionByName(unknown.select("doc_id"), allowMissingColumns=True)
         return everything.withColumn("verified", verified)
 
+    def updated(self, changed: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """What ``build`` gives for the next release, without reading any text that stays.
+
+        The ``changed`` rows, repeats included, replace all rows of their ``doc_id`` or are new.
+        Other rows go if ``removed`` has their id. Null is an id like any other, and no changes give
+        an equal manifest.
+        """
+        leaves = stored(_leaves(changed, self.layout))
+        ids = leaves.select("doc_id")
+        if removed is not None:
+            ids = ids.union(removed.select("doc_id"))
+        kept = lookup(self.entries, ids.distinct(), ["doc_id"], "left_anti")
+        return _of_leaves(stored(kept.select(leaves.columns).union(leaves)), self.layout)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` that differs from an ``earlier`` release, by the two manifests alone.
+
+        It has ``gained`` and ``lost`` so many rows, repeats counted. Its ``change`` is ``added`` if
+        it lost none, ``removed`` if it gained none, and else ``changed``. Only the leaves of blocks
+        whose tops differ are compared. Either release may be empty; equal ones give no rows.
+        """
+        if list(self.layout.fields) != list(earlier.layout.fields):
+            raise ValueError("Leaves that cover different fields cannot be compared.")
+
+        def unshared(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            ours, theirs = (
+                side.blocks.select("tree", "block", _top().alias("top")) for side in (own, other)
+            )
+            differing = stored(lookup(ours, theirs, ours.columns, "left_anti"))
+            entries = own.entries.select("doc_id", "leaf", "tree", _block(own.layout))
+            found = lookup(entries, differing, ["tree", "block"], "left_semi")
+            return found.select("doc_id", "leaf", F.lit(sign).alias("net"))
+
+        signed, net = unshared(self, earlier, 1).union(unshared(earlier, self, -1)), F.col("net")
+        rows = signed.groupBy("doc_id", "leaf").agg(F.sum(net).alias("net")).where(net != 0)
+        gained, lost = (F.sum(F.greatest(count, F.lit(0))) for count in (net, -net))
+        change = F.when(lost == 0, "added").when(gained == 0, "removed").otherwise("changed")
+        totals = change.alias("change"), gained.alias("gained"), lost.alias("lost")
+        return rows.groupBy("doc_id").agg(*totals)
+
     def write(self, folder: str) -> None:
         """Save the manifest under a new ``folder``. It can be read only once it is whole."""
         self.entries.write.parquet(files.join(folder, "entries"), compression="zstd")
@@ -115,19 +155,7 @@ def build(documents: DataFrame, layout: Layout = Layout()) -> Manifest:
     own subroot. Other columns are ignored, texts of any length count whole, and no rows give a
     manifest without entries.
     """
-    leaves = stored(_leaves(documents, layout))
-    entries = stored(with_places(leaves, ["tree"], ["doc_id", "leaf"]))
-    by_source = _tiers(entries.withColumnRenamed("leaf", "node"), layout)
-
-    tops = by_source[-1].select(F.col("tree").alias("source"), _top().alias("node"))
-    subroots = stored(with_places(tops.withColumn("tree", F.lit("")), ["tree"], ["source"]))
-    overall = _tiers(subroots, layout)
-
-    summit = overall[-1].select("tree", F.array().cast(_PROOF).alias("proof"), _top().alias("root"))
-    from_subroots = _with_ways(subroots, _handed_down(overall, summit, layout), layout).select(
-        F.col("source").alias("tree"), F.col("node").alias("subroot"), "proof", "root"
-    )
-    return Manifest(entries, stored(_handed_down(by_source, from_subroots, layout)), layout)
+    return _of_leaves(stored(_leaves(documents, layout)), layout)
 
 
 def leaf_of(fields: Sequence[str]) -> Column:
@@ -154,6 +182,21 @@ def _leaves(documents: DataFrame, layout: Layout) -> DataFrame:
     return documents.select("doc_id", tree, leaf_of(layout.fields).alias("leaf"))
 
 
+def _of_leaves(leaves: DataFrame, layout: Layout) -> Manifest:
+    entries = stored(with_places(leaves, ["tree"], ["doc_id", "leaf"]))
+    by_source = _tiers(entries.withColumnRenamed("leaf", "node"), layout)
+
+    tops = by_source[-1].select(F.col("tree").alias("source"), _top().alias("node"))
+    subroots = stored(with_places(tops.withColumn("tree", F.lit("")), ["tree"], ["source"]))
+    overall = _tiers(subroots, layout)
+
+    summit = overall[-1].select("tree", F.array().cast(_PROOF).alias("proof"), _top().alias("root"))
+    from_subroots = _with_ways(subroots, _handed_down(overall, summit, layout), layout).select(
+        F.col("source").alias("tree"), F.col("node").alias("subroot"), "proof", "root"
+    )
+    return Manifest(entries, stored(_handed_down(by_source, from_subroots, layout)), layout)
+
+
 def _tiers(nodes: DataFrame, layout: Layout) -> list[DataFrame]:
     """From the nodes of each ``tree``, tiers of blocks until every tree is down to one block."""
     sizes = stored(nodes.groupBy("tree").agg(F.count("*").alias("leaves")))

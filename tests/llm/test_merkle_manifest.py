@@ -1,6 +1,7 @@
 """The dataset manifest against trees that are built node by node."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -96,3 +97,31 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     nothing = frame(spark, [], COLUMNS)
     empty = merkle_manifest.build(nothing)
     assert empty.root() is None and empty.verify(nothing).isEmpty()
+    assert rows_of(empty.changes_since(lone)) == [(1, "removed", 0, 1)]
+
+
+def test_an_update_equals_a_new_build_and_its_changes_are_found_without_texts(spark):
+    rows = made_up({None: 4, "quiet": 20, "busy": 40, "gone": 1})
+    twice, nameless = (2_000, "busy", "en", 1, "twice"), (None, "busy", None, None, None)
+    before = [*rows, twice, twice, nameless]
+    # Made-up changes: a text, a move to a new source, no change, one copy fewer and a new row.
+    changed = [(*rows[30][:4], "edited"), (rows[31][0], "new", *rows[31][2:]), rows[32], twice]
+    changed += [(-900, None, "en", 0, "")] * 2
+    removed = [(rows[-1][0],), (None,), (None,), (7_777,), (2_000,)]
+    replaced = {row[0] for row in changed + removed}
+    after = [row for row in before if row[0] not in replaced] + changed
+
+    earlier = merkle_manifest.build(frame(spark, before, COLUMNS), Layout(block_levels=2))
+    batch = with_clashes(frame(spark, changed, COLUMNS), "leaf", "tree")
+    later = earlier.updated(batch, frame(spark, removed, "doc_id long"))
+    assert rows_of(later.proofs()) == expected_proofs(after)
+
+    gained, lost = (
+        Counter(row[0] for row in (Counter(one) - Counter(other)).elements())
+        for one, other in ((after, before), (before, after))
+    )
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    expected = [(n, names[n in gained, n in lost], gained[n], lost[n]) for n in gained | lost]
+    assert rows_of(later.changes_since(earlier)) == in_order(expected) and len(expected) == 6
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(Manifest(earlier.entries, earlier.blocks, Layout(["text"])))
