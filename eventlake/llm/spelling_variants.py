@@ -9,14 +9,16 @@ and one more, and each row passes on only its number of neighbours and the best
 """
 
 import hashlib
+import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm import batches
+from eventlake.llm import batches, frames
 from eventlake.llm.batches import Batches, Columns
 from eventlake.llm.frames import stored
 from eventlake.operators import graphs
@@ -41,6 +43,8 @@ WHOLE, NEW_LETTER, REPEATED_LETTER = range(3)
 
 Entry = tuple[str, int, int, int]
 
+_RUN = re.compile(f"([{LETTERS}]+)")
+
 
 def words_of(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``doc_id`` and ``word`` for each maximal run of ``min_length`` or more ``LETTERS``.
@@ -92,6 +96,31 @@ def group_variants(
     return judged.join(roots, "id", "left").select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace each ``word`` of ``groups`` in every ``text`` by its ``root``; adds ``n_respelled``.
+
+    Words are found as by ``words_of``. A leading capital A-Z, or capitals throughout, carry over to
+    the root, and all else in a text stays, however long. Null and empty texts are unchanged, and
+    every row is returned, repeats included. A word that is listed twice takes its first root in
+    code-point order. Filter ``groups`` first to spare rare words that are right.
+
+    The groups grow with the corpus, so each text is joined to just the few that it uses.
+    """
+    differing = groups.where(F.col("word") != F.col("root"))
+    variants = stored(differing.groupBy("word").agg(F.min("root").alias("root")))
+    shortest = variants.agg(F.min(F.length("word"))).first()[0] or 1
+    key = frames.digest("text")
+    words = words_of(documents.select(key.alias("doc_id"), "text"), shortest).toDF("key", "word")
+    used = F.collect_set(F.struct("word", "root")).alias("used")
+    by_text = stored(lookup(words, variants, ["word"]).groupBy("key").agg(used))
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    paired = lookup(documents.select(row, "text", key.alias("key")), by_text, ["key"], "left")
+    added = "text string, n_respelled long"
+    done = batches.with_computed(paired, ["text", "used"], added, _respell_batch)
+    filled = done.withColumn("row", F.col("row").withField("text", F.col("text")))
+    return frames.unpacked(filled, "n_respelled")
+
+
 def stems(word: str, word_id: int) -> Iterator[Entry]:
     """Each range that a word lies in: stem, place of the edit, the word's role there and its id."""
     ring, length = word + TERMINATOR + word, len(word)
@@ -176,3 +205,24 @@ def _rotate(words: Batches) -> Iterator[Columns]:
         entries = chain.from_iterable(map(stems, spellings, ids))
         while some := list(islice(entries, ROWS_PER_BATCH)):
             yield list(zip(*some))
+
+
+def _respell_batch(texts: pa.Array, used: pa.Array) -> Columns:
+    respelled = [
+        _respelled(text, {own["word"]: own["root"] for own in variants}) if variants else (text, 0)
+        for text, variants in zip(texts.to_pylist(), used.to_pylist())
+    ]
+    return list(zip(*respelled))
+
+
+def _respelled(text: str, roots: Mapping[str, str]) -> tuple[str, int]:
+    pieces, count = _RUN.split(text), 0
+    for place in range(1, len(pieces), 2):
+        # As bytes, whose cases are those of A-Z alone.
+        run = pieces[place].encode()
+        if (root := roots.get(run.lower().decode())) is not None:
+            spelled = root.encode()
+            capitals = len(spelled) if run.isupper() else int(run[:1].isupper())
+            pieces[place] = (spelled[:capitals].upper() + spelled[capitals:]).decode()
+            count += 1
+    return "".join(pieces), count

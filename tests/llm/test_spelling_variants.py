@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.llm import spelling_variants
 from eventlake.llm.spelling_variants import LONGEST_PLAIN_STEM, group_variants, words_of
 from tests.comparing import in_order, rows_of
-from tests.llm.builders import corpus, frame, with_clashes
+from tests.llm.builders import assert_clashes_survive, corpus, frame, with_clashes
 
 
 def are_near(first: str, second: str) -> bool:
@@ -91,3 +91,25 @@ def test_no_words_give_no_rows_and_a_ratio_of_one_is_refused(spark):
     assert group_variants(nothing).isEmpty()
     with pytest.raises(ValueError, match="min_ratio"):
         group_variants(nothing, min_ratio=1)
+
+
+def test_respelling_follows_the_groups_and_keeps_capitals_and_all_else(spark):
+    # Made-up slips: "colouur" is near "colour", and "colouuur" only near "colouur".
+    common, slips = "colour " * 200 + "colouur " * 30, "Colouuur,COLOUUUR\t9colouuur colouuurs\n"
+    rows = [(1, common), (2, slips), (2, slips), (None, "clean text"), (3, None), (4, "")]
+    documents = with_clashes(corpus(spark, rows), "word", "root", "used", "n_respelled")
+    found = spelling_variants.respell(documents, group_variants(words_of(documents)))
+    assert_clashes_survive(found)
+    mended = [(1, "colour " * 230, 30), *[(2, "Colour,COLOUR\t9colour colouuurs\n", 3)] * 2]
+    expected = mended + [(*row, 0) for row in rows[3:]]
+    assert rows_of(found, "doc_id", "text", "n_respelled") == in_order(expected)
+
+
+def test_respelling_takes_long_texts_odd_groups_and_empty_tables(spark):
+    listed = [("écolee", "écoles"), ("écolee", "école"), ("teh", "the"), (None, "x"), ("and", None)]
+    groups = frame(spark, listed, "word string, root string")
+    documents = corpus(spark, [(1, "teh écolee and Écolee " * 100_000)])
+    found = spelling_variants.respell(documents, groups)
+    assert rows_of(found) == [(1, "the école and Écolee " * 100_000, 200_000)]
+    assert rows_of(spelling_variants.respell(documents, groups.limit(0)), "n_respelled") == [(0,)]
+    assert spelling_variants.respell(documents.limit(0), groups).isEmpty()
