@@ -3,15 +3,18 @@
     P(word | history) = P(class of word | classes of history) * P(word | its class)
 
 Tokens are the words with A-Z lower-cased, and one end token per text. Exchange clustering finds the
-classes. A rare word has too few neighbours to be placed on its own, so it is clustered together
-with the words that end like it; frequent words and such pools are the *units* of the clustering.
-Every word keeps its own count. That table grows with the corpus and stays distributed: its most
-frequent rows are broadcast, and the other tokens are joined to it.
+classes. Every word with a minimum count is placed by its own neighbours. A rarer one has too few,
+so it is clustered together with the words that end like it. Such pools and the most frequent words
+are the *units* whose sweeps shape the classes; then all other words of that count leave their pools
+for the class that suits them best.
+
+Every word keeps its own count. The tables of counts and of moved words grow with the corpus and
+stay distributed: their most frequent rows are broadcast, and the other tokens are joined to them.
 """
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,16 +23,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from eventlake.llm import batches
+from eventlake.llm import batches, exchange_clustering
 from eventlake.llm.batches import Batches, Columns
-from eventlake.llm.exchange_clustering import NEIGHBOUR_SCHEMA, exchange_classes
+from eventlake.llm.exchange_clustering import CONTEXT_SCHEMA, NEIGHBOUR_SCHEMA, exchange_classes
 from eventlake.llm.frames import attach, digest, stored
 from eventlake.operators.joins import lookup
 from eventlake.session import shuffle_partitions
 
 CLASSES = 48
 ORDER = 3
+MIN_COUNT = 100
 OWN_UNITS = 6_000
 POOLED_UNITS = 2_000
 ENDING_BYTES = 3
@@ -71,21 +76,39 @@ class Lexicon:
         return np.where(has_own_unit, place, pool), np.where(place >= 0, self.counts[place], -1)
 
 
+@dataclass(frozen=True)
+class Assignment:
+    """The ``unit_classes``, and the ``word_class`` of each broadcast ``word`` that ``moved``."""
+
+    lexicon: Lexicon
+    unit_classes: np.ndarray
+    moved: pa.StructArray | None = None
+
+    def classes_of(self, words: pa.Array, moved_too: pa.StructArray | None = None) -> np.ndarray:
+        """Each word's class, given those among them that have ``moved_too``."""
+        classes = self.unit_classes[self.lexicon.look_up(words)[0]]
+        for moved in filter(None, (self.moved, moved_too)):
+            found = pc.index_in(words, value_set=moved.field("word"))
+            classes = pc.coalesce(moved.field("word_class").take(found), classes).to_numpy()
+        return classes
+
+
 @dataclass(frozen=True)
 class Tables:
     """All that a task needs of a model. No part of it grows with the corpus."""
 
     lexicon: Lexicon
-    unit_classes: np.ndarray
+    assignment: Assignment
     log_transitions: np.ndarray
     log_class_sizes: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: the ``word_counts`` of all training ``tokens``, and its bounded tables."""
+    """A fitted model: all ``word_counts``, the words that ``moved``, and its bounded tables."""
 
     word_counts: DataFrame
+    moved: DataFrame
     tokens: int
     distinct_tokens: int
     smoothing: float
@@ -93,7 +116,7 @@ class ClassModel:
 
     def word_classes(self) -> DataFrame:
         """Each training ``word`` with its ``count`` and ``word_class``."""
-        return _with_classes(self.word_counts, self.tables.lexicon, self.tables.unit_classes)
+        return _with_classes(self.word_counts, self.tables.assignment, self.moved)
 
 
 def fit(
@@ -104,29 +127,33 @@ def fit(
     pooled_units: int = POOLED_UNITS,
     smoothing: float = SMOOTHING,
     broadcast_words: int = BROADCAST_WORDS,
+    min_count: int = MIN_COUNT,
 ) -> ClassModel:
     """Count, cluster and count again, over every token of every ``text``.
 
     Class transitions of ``order`` are interpolated with the lower orders as by Witten and Bell.
     Emissions add ``smoothing`` to each word of a class and to one unknown word. A null text is an
     empty one, and repeated rows count each time. No documents give a uniform model.
-    ``broadcast_words`` changes only how the work is dealt.
+
+    All words of ``min_count`` uses are placed one by one: at most ``own_units`` in every sweep, and
+    the others, however many, in a last one. ``broadcast_words`` changes only how the work is dealt.
     """
     if classes < 2 or order < 1 or classes**order > MAX_TRANSITIONS:
         raise ValueError(f"Need two classes or more, and at most {MAX_TRANSITIONS} transitions.")
     texts = documents.select("text")
     counted = batches.map_batches(texts, _count_words, "word binary, count long")
     word_counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon = _lexicon(word_counts, own_units, pooled_units, max(own_units, broadcast_words))
-    unit_classes = exchange_classes(stored(_neighbours(texts, lexicon)), lexicon.units, classes)
-    members = _with_classes(word_counts, lexicon, unit_classes).groupBy("word_class")
+    size = max(own_units, broadcast_words)
+    lexicon = _lexicon(word_counts, own_units, pooled_units, size, min_count)
+    assignment, moved = _clustered(texts, lexicon, classes, min_count)
+    members = _with_classes(word_counts, assignment, moved).groupBy("word_class")
     tokens, distinct = np.zeros(classes, np.int64), np.zeros(classes, np.int64)
     for word_class, total, size in members.agg(F.sum("count"), F.count("*")).collect():
         tokens[word_class], distinct[word_class] = total, size
-    transitions = _witten_bell(_class_ngrams(texts, lexicon, unit_classes, classes, order))
+    transitions = _witten_bell(_class_ngrams(_with_moved(texts, moved), assignment, classes, order))
     class_sizes = tokens + smoothing * (distinct + 1)
-    tables = Tables(lexicon, unit_classes, np.log10(transitions), np.log10(class_sizes))
-    return ClassModel(word_counts, int(tokens.sum()), int(distinct.sum()), smoothing, tables)
+    tables = Tables(lexicon, assignment, np.log10(transitions), np.log10(class_sizes))
+    return ClassModel(word_counts, moved, int(tokens.sum()), int(distinct.sum()), smoothing, tables)
 
 
 def score(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -141,7 +168,7 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     sums = "n_tokens long, n_known long, log_counts double, score double"
     schema = f"key binary, {sums}, other_words array<binary>"
     score_frequent = partial(_score_batches, shared, model.smoothing)
-    texts = documents.select(key.alias("key"), "text")
+    texts = _with_moved(documents.select("text"), model.moved).withColumn("key", key)
     partly = stored(batches.map_batches(texts, score_frequent, schema).dropDuplicates(["key"]))
     other_words = partly.select("key", F.explode("other_words").alias("word"))
     others = lookup(other_words, model.word_counts, ["word"], "left")
@@ -187,7 +214,9 @@ def _count_words(texts: Batches) -> Iterator[Columns]:
         yield words, np.bincount(tokens, minlength=len(words))
 
 
-def _lexicon(word_counts: DataFrame, own_units: int, pooled_units: int, size: int) -> Lexicon:
+def _lexicon(
+    word_counts: DataFrame, own_units: int, pooled_units: int, size: int, min_count: int
+) -> Lexicon:
     is_end = F.length("word") == 0
     short = word_counts.where(~is_end & (F.length("word") <= BROADCAST_WORD_BYTES))
     # The cut-off comes from a histogram, so that no task has to sort much more than ``size`` words.
@@ -196,7 +225,8 @@ def _lexicon(word_counts: DataFrame, own_units: int, pooled_units: int, size: in
     ends = word_counts.where(is_end).agg(F.sum("count")).first()[0] or 0
     words = pa.concat_arrays([pa.array([END]), table["word"].combine_chunks()])
     counts = np.append(ends, table["count"].to_numpy())
-    return Lexicon(words, counts, min(own_units, len(words)), pooled_units)
+    eligible = 1 + int((counts[1:] >= min_count).sum())
+    return Lexicon(words, counts, min(own_units, eligible), pooled_units)
 
 
 def _count_at_rank(word_counts: DataFrame, rank: int) -> int:
@@ -210,13 +240,65 @@ def _count_at_rank(word_counts: DataFrame, rank: int) -> int:
     return 1
 
 
-def _with_classes(word_counts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:
-    shared = word_counts.sparkSession.sparkContext.broadcast(_units_only(lexicon))
+def _clustered(
+    texts: DataFrame, lexicon: Lexicon, classes: int, min_count: int
+) -> tuple[Assignment, DataFrame]:
+    """The classes, and all words that left their pool, each saying if it ``is_broadcast``."""
+    neighbours = stored(_neighbours(texts, lexicon))
+    unit_classes, pairs = exchange_classes(neighbours, lexicon.units, classes)
+    pooled = Assignment(_units_only(lexicon), unit_classes)
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    lacks_frequent_words = lexicon.counts[-1] >= min_count
+
+    def count(rows: Batches) -> Iterator[Columns]:
+        for batch in batches.sliced(rows, TEXT_SLICE_BYTES):
+            words, tokens, _ = _tokenized(batch["text"])
+            units, counts = shared.value.look_up(words)
+            is_long = pc.binary_length(words).to_numpy() > BROADCAST_WORD_BYTES
+            may_reach = np.where(counts < 0, lacks_frequent_words | is_long, counts >= min_count)
+            chosen, own = may_reach & (units >= shared.value.own_units), unit_classes[units]
+            yield exchange_clustering.context_rows(words, tokens, own, chosen, classes)
+
+    def is_broadcast(words: pa.Array) -> Columns:
+        return [pc.is_in(words, value_set=shared.value.words)]
+
+    contexts = batches.map_batches(texts, count, CONTEXT_SCHEMA)
+    moved = stored(exchange_clustering.further_moves(contexts, pooled.classes_of, pairs, min_count))
+    moved = stored(batches.with_computed(moved, ["word"], "is_broadcast boolean", is_broadcast))
+    frequent = moved.where("is_broadcast").toArrow()
+    columns = [column.combine_chunks() for column in frequent.columns]
+    return replace(pooled, moved=pa.StructArray.from_arrays(columns, frequent.column_names)), moved
+
+
+def _with_moved(texts: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each ``text`` with those of its words that ``moved`` but are not broadcast."""
+    others = moved.where(~F.col("is_broadcast")).drop("is_broadcast")
+    if others.isEmpty():
+        return texts.withColumn("moved", F.lit(None).cast(ArrayType(others.schema)))
+
+    def distinct_words(rows: Batches) -> Iterator[Columns]:
+        for batch in batches.sliced(rows):
+            words, tokens, lengths = _tokenized(batch["text"])
+            uses = np.repeat(np.arange(len(lengths)), lengths) * len(words) + tokens
+            row, word = np.divmod(np.unique(uses), len(words))
+            yield batch["key"].take(row), words.take(word)
+
+    keyed = texts.withColumn("key", digest("text"))
+    used = batches.map_batches(keyed, distinct_words, "key binary, word binary")
+    listed = F.collect_set(F.struct(*others.columns)).alias("moved")
+    by_text = stored(lookup(used, others, ["word"]).groupBy("key").agg(listed))
+    return lookup(keyed, by_text, ["key"], "left").drop("key")
+
+
+def _with_classes(word_counts: DataFrame, assignment: Assignment, moved: DataFrame) -> DataFrame:
+    shared = word_counts.sparkSession.sparkContext.broadcast(replace(assignment, moved=None))
 
     def classify(words: pa.Array) -> Columns:
-        return [unit_classes[shared.value.look_up(words)[0]]]
+        return [shared.value.classes_of(words)]
 
-    return batches.with_computed(word_counts, ["word"], "word_class long", classify)
+    pooled = batches.with_computed(word_counts, ["word"], "unit_class long", classify)
+    word_class = F.coalesce("word_class", "unit_class").alias("word_class")
+    return pooled.join(moved, "word", "left").select("word", "count", word_class)
 
 
 def _units_only(lexicon: Lexicon) -> Lexicon:
@@ -294,15 +376,15 @@ def _ngram_cells(stream: np.ndarray, classes: int, order: int) -> np.ndarray:
     return cells
 
 
-def _class_ngrams(
-    texts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray, classes: int, order: int
-) -> np.ndarray:
-    lexicon = _units_only(lexicon)
+def _class_ngrams(texts: DataFrame, assignment: Assignment, classes: int, order: int) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast(assignment)
 
     def count(rows: Batches) -> Iterator[Columns]:
         counts = np.zeros(classes**order, np.int64)
-        for stream in _unit_streams(lexicon, rows):
-            cells = _ngram_cells(unit_classes[stream], classes, order)
+        for batch in batches.sliced(rows, TEXT_SLICE_BYTES):
+            words, tokens, _ = _tokenized(batch["text"])
+            word_classes = shared.value.classes_of(words, batch["moved"].flatten())
+            cells = _ngram_cells(word_classes[tokens], classes, order)
             counts += np.bincount(cells, minlength=len(counts))
         yield np.flatnonzero(counts), counts[counts > 0]
 
@@ -326,9 +408,9 @@ def _score_batches(shared: Broadcast, smoothing: float, texts: Batches) -> Itera
     transitions = tables.log_transitions
     for batch in batches.sliced(texts, TEXT_SLICE_BYTES):
         words, tokens, lengths = _tokenized(batch["text"])
-        units, counts = tables.lexicon.look_up(words)
-        word_classes, is_other = tables.unit_classes[units], counts < 0
-        known = np.maximum(counts, 0)
+        word_classes = tables.assignment.classes_of(words, batch["moved"].flatten())
+        counts = tables.lexicon.look_up(words)[1]
+        known, is_other = np.maximum(counts, 0), counts < 0
         emissions = np.where(is_other, 0, np.log10(known + smoothing))
         emissions -= tables.log_class_sizes[word_classes]
         cells = _ngram_cells(word_classes[tokens], len(transitions), transitions.ndim)

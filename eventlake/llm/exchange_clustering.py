@@ -2,17 +2,20 @@
 
 Each word moves to the class that most raises the likelihood of a class bigram model. The moves of a
 sweep are made together, as in Uszkoreit and Brants (2008): the cluster sums each word's neighbours
-by class, and only those sums, a fixed number for each word, are collected.
+by class, and only those sums, a fixed number for each word, are collected. Any number of
+further words can then make one move each, on the executors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventlake.llm import batches
 from eventlake.llm.batches import Batches, Columns
+from eventlake.session import shuffle_partitions
 
 MAX_SWEEPS = 12
 MOVING_SHARE = 0.6
@@ -24,24 +27,29 @@ TOLERANCE = 2e-3
 NEIGHBOUR_SCHEMA = "word int, side int, neighbours array<int>, counts array<long>"
 FOLLOWERS, PREDECESSORS = 0, 1
 
+# The cells are the classes of a word's followers, those of its predecessors, and last the word
+# itself as its follower.
+CONTEXT_SCHEMA = "word binary, cells array<int>, counts array<int>"
+
 
 def exchange_classes(
     neighbours: DataFrame, words: int, classes: int, max_sweeps: int = MAX_SWEEPS
-) -> np.ndarray:
-    """The class of each word number below ``words``. Word 0 stays alone in class 0.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word number below ``words``, and the counts of the class bigrams.
 
     ``neighbours`` has one row of ``NEIGHBOUR_SCHEMA`` for each word and side that has bigrams.
+    Word 0 stays alone in class 0.
     """
     random = np.random.default_rng(0)
     assigned = np.append(0, np.arange(words - 1) % (classes - 1) + 1)
-    best, best_likelihood = assigned, -np.inf
+    best, best_likelihood = None, -np.inf
     for sweep in range(max_sweeps + 1):
         contexts, self_counts = _contexts(neighbours, assigned, classes)
         pairs = np.zeros((classes, classes))
         np.add.at(pairs, assigned, contexts[FOLLOWERS])
         likelihood = _likelihood(pairs)
         if likelihood > best_likelihood:
-            best, best_likelihood = assigned, likelihood
+            best, best_likelihood = (assigned, pairs), likelihood
         if sweep == max_sweeps:
             break
         preferred, gain = _best_moves(pairs, assigned, contexts, self_counts)
@@ -52,6 +60,67 @@ def exchange_classes(
     return best
 
 
+def context_rows(
+    words: pa.Array, tokens: np.ndarray, assigned: np.ndarray, chosen: np.ndarray, classes: int
+) -> Columns:
+    """A row of ``CONTEXT_SCHEMA`` for each ``chosen`` word of a ring of ``tokens``."""
+    at, width = np.flatnonzero(chosen[tokens]), 2 * classes + 1
+    own, after, before = tokens[at].astype(np.int64), tokens[(at + 1) % len(tokens)], tokens[at - 1]
+    rows = own * width
+    doubled = rows[own == after] + 2 * classes
+    cells = [rows + assigned[after], rows + classes + assigned[before], doubled]
+    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+    found, lengths = np.unique(distinct // width, return_counts=True)
+    values = (distinct % width).astype(np.int32), counts.astype(np.int32)
+    return words.take(found), *[batches.list_array(flat, lengths) for flat in values]
+
+
+def further_moves(
+    contexts: DataFrame,
+    classes_of: Callable[[pa.Array], np.ndarray],
+    pairs: np.ndarray,
+    min_count: int,
+) -> DataFrame:
+    """Each ``word`` of ``min_count`` uses or more that gains by a move, with its ``word_class``.
+
+    ``contexts`` has any number of ``context_rows`` for a word. They and the class bigrams ``pairs``
+    were counted with the classes that ``classes_of`` gives.
+    """
+    classes = len(pairs)
+
+    def move(rows: Batches) -> Iterator[Columns]:
+        for words, sums in _summed_contexts(rows, 2 * classes + 1):
+            after, before, twice = sums[:, :classes], sums[:, classes:-1], sums[:, -1]
+            own = classes_of(words)
+            preferred, frequent = own.copy(), np.flatnonzero(after.sum(axis=1) >= min_count)
+            for start in range(0, len(frequent), WORDS_AT_ONCE):
+                some = frequent[start : start + WORDS_AT_ONCE]
+                gains = move_gains(pairs, own[some], after[some], before[some], twice[some])
+                preferred[some] = gains[:, 1:].argmax(axis=1) + 1
+            yield words.filter(preferred != own), preferred[preferred != own]
+
+    dealt = contexts.repartition(shuffle_partitions(contexts.sparkSession), "word")
+    schema = "word binary, word_class long"
+    return batches.map_batches(dealt.sortWithinPartitions("word"), move, schema)
+
+
+def _summed_contexts(rows: Batches, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Words with the sums of their sorted rows. A batch's last word waits for the next batch."""
+    words, sums = pa.array([], pa.binary()), np.zeros((0, width))
+    for batch in rows:
+        encoded, waiting = pa.concat_arrays([words, batch["word"]]).dictionary_encode(), sums
+        words, owner = encoded.dictionary, encoded.indices.to_numpy()[len(waiting) :]
+        cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+        row = np.repeat(owner.astype(np.int64), batch["cells"].value_lengths().to_numpy())
+        sums = np.bincount(row * width + cells, counts, len(words) * width).reshape(-1, width)
+        sums[: len(waiting)] += waiting
+        if len(words) > 1:
+            yield words[:-1], sums[:-1]
+        words, sums = words[-1:], sums[-1:]
+    if len(words):
+        yield words, sums
+
+
 def _best_moves(
     pairs: np.ndarray, assigned: np.ndarray, contexts: np.ndarray, self_counts: np.ndarray
 ) -> tuple[np.ndarray, float]:

@@ -10,6 +10,7 @@ import pytest
 
 from eventlake.llm import class_lm, plans
 from eventlake.llm.exchange_clustering import move_gains
+from eventlake.session import settings
 from tests.comparing import assert_same_rows, query, rows_of
 from tests.llm.builders import assert_clashes_survive, corpus, with_clashes
 
@@ -66,7 +67,9 @@ def test_exchange_finds_the_parts_of_speech(spark):
 def test_scores_are_transitions_times_emissions_whatever_is_broadcast(spark):
     texts = [sentences(n, 5) + f" rare{n}" for n in range(30)] + [None, "x" * 100]
     options = {"classes": 5, "own_units": 6, "pooled_units": 8, "smoothing": 0.5}
-    model = class_lm.fit(corpus(spark, enumerate(texts)), broadcast_words=6, **options)
+    documents = corpus(spark, enumerate(texts))
+    model = class_lm.fit(documents, broadcast_words=12, min_count=2, **options)
+    assert rows_of(model.moved.select("is_broadcast").distinct()) == [(False,), (True,)]
     known = {bytes(row.word): row for row in model.word_classes().collect()}
     transitions = 10**model.tables.log_transitions
     assert transitions.sum(axis=-1) == pytest.approx(1)
@@ -85,6 +88,26 @@ def test_scores_are_transitions_times_emissions_whatever_is_broadcast(spark):
     assert_same_rows(rows_of(scored, "doc_id", "score"), expected)
 
 
+def test_every_word_of_the_minimum_count_finds_its_class_whatever_is_broadcast(spark):
+    # Words of all three kinds that end alike, and so share a pool. One is too long to broadcast.
+    extra = [[f"{stem}{n}-ing" for n in range(6)] for stem in ("a", "b" * 70, "c")]
+    texts = [sentences(n, 30) for n in range(40)]
+    for kind, words in enumerate(extra):
+        for seed, word in enumerate([*words * 10, *[f"rare{kind}-ing"] * 9]):
+            sentence = sentences(seed, 3).split()
+            texts.append(" ".join([*sentence[: 3 + kind], word, *sentence[4 + kind :]]))
+    found = []
+    for size in (25, 1_000):
+        options = {"classes": 4, "own_units": 25, "broadcast_words": size, "min_count": 10}
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(size // 5)}):
+            model = class_lm.fit(corpus(spark, enumerate(texts)), **options)
+        found.append({row.word.decode(): row.word_class for row in model.word_classes().collect()})
+    classes = found[0]
+    groups = [{classes[word] for word in common + rarer} for common, rarer in zip(KINDS, extra)]
+    assert sorted(map(tuple, groups)) == [(1,), (2,), (3,)] and classes == found[1]
+    assert len({classes[f"rare{kind}-ing"] for kind in range(3)}) == 1
+
+
 def test_odd_rows_have_defined_scores(spark):
     training = ["A b", "A b", None, " É\x0bé\u00a0b\t"]
     texts = [*training, "", "unseen " * 300_000]
