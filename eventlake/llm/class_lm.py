@@ -34,7 +34,7 @@ from eventlake.session import shuffle_partitions
 
 CLASSES = 48
 ORDER = 3
-MIN_COUNT = 100
+MIN_COUNT = 20
 OWN_UNITS = 6_000
 POOLED_UNITS = 2_000
 ENDING_BYTES = 3
@@ -44,6 +44,10 @@ SMOOTHING = 1.0
 BROADCAST_WORDS = 250_000
 BROADCAST_WORD_BYTES = 64
 
+# The moved words are broadcast whole up to this size. Beyond it, only those named above are.
+BROADCAST_MOVED_BYTES = 16 << 20
+BYTES_BESIDE_A_WORD = 16
+
 MAX_TRANSITIONS = 1 << 24
 TEXT_SLICE_BYTES = 16 << 20
 PENDING_BIGRAMS = 4_000_000
@@ -86,7 +90,13 @@ class Assignment:
 
     def classes_of(self, words: pa.Array, moved_too: pa.StructArray | None = None) -> np.ndarray:
         """Each word's class, given those among them that have ``moved_too``."""
-        classes = self.unit_classes[self.lexicon.look_up(words)[0]]
+        return self.by_units(words, self.lexicon.look_up(words)[0], moved_too)
+
+    def by_units(
+        self, words: pa.Array, units: np.ndarray, moved_too: pa.StructArray | None
+    ) -> np.ndarray:
+        """``classes_of`` for words whose ``units`` are known."""
+        classes = self.unit_classes[units]
         for moved in filter(None, (self.moved, moved_too)):
             found = pc.index_in(words, value_set=moved.field("word"))
             classes = pc.coalesce(moved.field("word_class").take(found), classes).to_numpy()
@@ -150,7 +160,8 @@ def fit(
     tokens, distinct = np.zeros(classes, np.int64), np.zeros(classes, np.int64)
     for word_class, total, size in members.agg(F.sum("count"), F.count("*")).collect():
         tokens[word_class], distinct[word_class] = total, size
-    transitions = _witten_bell(_class_ngrams(_with_moved(texts, moved), assignment, classes, order))
+    ngrams = _class_ngrams(_with_moved(texts, moved, lexicon), assignment, classes, order)
+    transitions = _witten_bell(ngrams)
     class_sizes = tokens + smoothing * (distinct + 1)
     tables = Tables(lexicon, assignment, np.log10(transitions), np.log10(class_sizes))
     return ClassModel(word_counts, moved, int(tokens.sum()), int(distinct.sum()), smoothing, tables)
@@ -168,7 +179,8 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     sums = "n_tokens long, n_known long, log_counts double, score double"
     schema = f"key binary, {sums}, other_words array<binary>"
     score_frequent = partial(_score_batches, shared, model.smoothing)
-    texts = _with_moved(documents.select("text"), model.moved).withColumn("key", key)
+    texts = _with_moved(documents.select("text"), model.moved, model.tables.lexicon)
+    texts = texts.withColumn("key", key)
     partly = stored(batches.map_batches(texts, score_frequent, schema).dropDuplicates(["key"]))
     other_words = partly.select("key", F.explode("other_words").alias("word"))
     others = lookup(other_words, model.word_counts, ["word"], "left")
@@ -247,40 +259,47 @@ def _clustered(
     neighbours = stored(_neighbours(texts, lexicon))
     unit_classes, pairs = exchange_classes(neighbours, lexicon.units, classes)
     pooled = Assignment(_units_only(lexicon), unit_classes)
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    lacks_frequent_words = lexicon.counts[-1] >= min_count
 
     def count(rows: Batches) -> Iterator[Columns]:
         for batch in batches.sliced(rows, TEXT_SLICE_BYTES):
             words, tokens, _ = _tokenized(batch["text"])
-            units, counts = shared.value.look_up(words)
-            is_long = pc.binary_length(words).to_numpy() > BROADCAST_WORD_BYTES
-            may_reach = np.where(counts < 0, lacks_frequent_words | is_long, counts >= min_count)
-            chosen, own = may_reach & (units >= shared.value.own_units), unit_classes[units]
-            yield exchange_clustering.context_rows(words, tokens, own, chosen, classes)
-
-    def is_broadcast(words: pa.Array) -> Columns:
-        return [pc.is_in(words, value_set=shared.value.words)]
+            units, _ = pooled.lexicon.look_up(words)
+            own, is_pooled = unit_classes[units], units >= pooled.lexicon.own_units
+            yield exchange_clustering.context_rows(words, tokens, own, is_pooled, classes)
 
     contexts = batches.map_batches(texts, count, CONTEXT_SCHEMA)
     moved = stored(exchange_clustering.further_moves(contexts, pooled.classes_of, pairs, min_count))
-    moved = stored(batches.with_computed(moved, ["word"], "is_broadcast boolean", is_broadcast))
+    moved = _marked_for_broadcast(moved, lexicon)
     frequent = moved.where("is_broadcast").toArrow()
     columns = [column.combine_chunks() for column in frequent.columns]
     return replace(pooled, moved=pa.StructArray.from_arrays(columns, frequent.column_names)), moved
 
 
-def _with_moved(texts: DataFrame, moved: DataFrame) -> DataFrame:
+def _marked_for_broadcast(moved: DataFrame, lexicon: Lexicon) -> DataFrame:
+    size = moved.agg(F.sum(F.length("word") + BYTES_BESIDE_A_WORD)).first()[0] or 0
+    if size <= BROADCAST_MOVED_BYTES:
+        return moved.withColumn("is_broadcast", F.lit(True))
+    frequent = moved.sparkSession.sparkContext.broadcast(lexicon.words)
+
+    def is_frequent(words: pa.Array) -> Columns:
+        return [pc.is_in(words, value_set=frequent.value)]
+
+    return stored(batches.with_computed(moved, ["word"], "is_broadcast boolean", is_frequent))
+
+
+def _with_moved(texts: DataFrame, moved: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each ``text`` with those of its words that ``moved`` but are not broadcast."""
     others = moved.where(~F.col("is_broadcast")).drop("is_broadcast")
     if others.isEmpty():
         return texts.withColumn("moved", F.lit(None).cast(ArrayType(others.schema)))
+    frequent = texts.sparkSession.sparkContext.broadcast(lexicon.words)
 
     def distinct_words(rows: Batches) -> Iterator[Columns]:
         for batch in batches.sliced(rows):
             words, tokens, lengths = _tokenized(batch["text"])
             uses = np.repeat(np.arange(len(lengths)), lengths) * len(words) + tokens
-            row, word = np.divmod(np.unique(uses), len(words))
+            is_other = ~np.asarray(pc.is_in(words, value_set=frequent.value))
+            row, word = np.divmod(np.unique(uses[is_other[tokens]]), len(words))
             yield batch["key"].take(row), words.take(word)
 
     keyed = texts.withColumn("key", digest("text"))
@@ -408,8 +427,8 @@ def _score_batches(shared: Broadcast, smoothing: float, texts: Batches) -> Itera
     transitions = tables.log_transitions
     for batch in batches.sliced(texts, TEXT_SLICE_BYTES):
         words, tokens, lengths = _tokenized(batch["text"])
-        word_classes = tables.assignment.classes_of(words, batch["moved"].flatten())
-        counts = tables.lexicon.look_up(words)[1]
+        units, counts = tables.lexicon.look_up(words)
+        word_classes = tables.assignment.by_units(words, units, batch["moved"].flatten())
         known, is_other = np.maximum(counts, 0), counts < 0
         emissions = np.where(is_other, 0, np.log10(known + smoothing))
         emissions -= tables.log_class_sizes[word_classes]

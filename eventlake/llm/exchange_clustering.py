@@ -90,11 +90,13 @@ def further_moves(
 
     def move(rows: Batches) -> Iterator[Columns]:
         for words, sums in _summed_contexts(rows, 2 * classes + 1):
+            is_frequent = sums[:, :classes].sum(axis=1) >= min_count
+            words, sums = words.filter(is_frequent), sums[is_frequent]
             after, before, twice = sums[:, :classes], sums[:, classes:-1], sums[:, -1]
             own = classes_of(words)
-            preferred, frequent = own.copy(), np.flatnonzero(after.sum(axis=1) >= min_count)
-            for start in range(0, len(frequent), WORDS_AT_ONCE):
-                some = frequent[start : start + WORDS_AT_ONCE]
+            preferred = own.copy()
+            for start in range(0, len(words), WORDS_AT_ONCE):
+                some = slice(start, start + WORDS_AT_ONCE)
                 gains = move_gains(pairs, own[some], after[some], before[some], twice[some])
                 preferred[some] = gains[:, 1:].argmax(axis=1) + 1
             yield words.filter(preferred != own), preferred[preferred != own]

@@ -64,7 +64,8 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert fluent.perplexity < 10 < 100 < backwards.perplexity
 
 
-def test_scores_are_transitions_times_emissions_whatever_is_broadcast(spark):
+def test_scores_are_transitions_times_emissions_whatever_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "BROADCAST_MOVED_BYTES", 0)
     texts = [sentences(n, 5) + f" rare{n}" for n in range(30)] + [None, "x" * 100]
     options = {"classes": 5, "own_units": 6, "pooled_units": 8, "smoothing": 0.5}
     documents = corpus(spark, enumerate(texts))
@@ -88,7 +89,7 @@ def test_scores_are_transitions_times_emissions_whatever_is_broadcast(spark):
     assert_same_rows(rows_of(scored, "doc_id", "score"), expected)
 
 
-def test_every_word_of_the_minimum_count_finds_its_class_whatever_is_broadcast(spark):
+def test_every_word_of_the_minimum_count_finds_its_class_whatever_is_broadcast(spark, monkeypatch):
     # Words of all three kinds that end alike, and so share a pool. One is too long to broadcast.
     extra = [[f"{stem}{n}-ing" for n in range(6)] for stem in ("a", "b" * 70, "c")]
     texts = [sentences(n, 30) for n in range(40)]
@@ -97,7 +98,8 @@ def test_every_word_of_the_minimum_count_finds_its_class_whatever_is_broadcast(s
             sentence = sentences(seed, 3).split()
             texts.append(" ".join([*sentence[: 3 + kind], word, *sentence[4 + kind :]]))
     found = []
-    for size in (25, 1_000):
+    for size in (25, 10_000):
+        monkeypatch.setattr(class_lm, "BROADCAST_MOVED_BYTES", size)
         options = {"classes": 4, "own_units": 25, "broadcast_words": size, "min_count": 10}
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(size // 5)}):
             model = class_lm.fit(corpus(spark, enumerate(texts)), **options)
