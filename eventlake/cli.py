@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import scratch
 from eventlake.jobs import (
+    catching_up,
     curation,
     landing,
     maintenance,
@@ -94,6 +95,21 @@ def land_verbatim(spark: SparkSession, options: Namespace) -> None:
     _print_unfit(verbatim.load_intact(zone, files.join(options.curated_root, "events")))
 
 
+def sync_raw(spark: SparkSession, options: Namespace) -> None:
+    """Land only the archives that are new or changed since the last sync, and list them."""
+    zone = raw_zone.RawZone(spark, options.raw_root)
+    outcomes = catching_up.sync(zone, options.source, options.archives_per_step)
+    _print_statuses(sorted(outcomes.where(outcomes.outcome != catching_up.UNCHANGED).collect()))
+
+
+def follow_raw(spark: SparkSession, options: Namespace) -> None:
+    """Reload or withdraw the archives that have changed in the raw zone, and list them."""
+    zone = raw_zone.RawZone(spark, options.raw_root)
+    table = curation.event_table(_warehouse(spark, options), options.table)
+    statuses = catching_up.follow(zone, table, options.archives_per_step, options.keep_replaced)
+    _print_statuses(sorted(statuses.collect()))
+
+
 def verify_raw(spark: SparkSession, options: Namespace) -> None:
     """Unpack every file of the raw zone, record its health and list the unfit archives."""
     _print_unfit(raw_zone.RawZone(spark, options.raw_root).verify())
@@ -295,6 +311,10 @@ def build_parser() -> ArgumentParser:
         meaning = "write the rows twice instead of leaving replaced files in a retired folder"
         sub.add_argument("--erase", dest="keep_replaced", action="store_false", help=meaning)
 
+    def stepwise(sub: ArgumentParser) -> None:
+        sub.add_argument("--raw-root", required=True)
+        sub.add_argument("--archives-per-step", type=int, default=catching_up.ARCHIVES_PER_STEP)
+
     sub = command(land)
     source(sub)
     sub.add_argument("--raw-root", required=True)
@@ -306,6 +326,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--raw-root", required=True)
     sub.add_argument("--curated-root", required=True)
 
+    sub = command(sync_raw)
+    source(sub)
+    stepwise(sub)
+
+    sub = command(follow_raw, curation.EVENT_TABLE)
+    stepwise(sub)
+    erasing(sub)
+
     command(verify_raw).add_argument("--raw-root", required=True)
 
     sub = command(curate_to_parquet)

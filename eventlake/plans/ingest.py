@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlake import events
 from eventlake.events import HOUR_KEYS
 from eventlake.functions.totals import total
-from eventlake.jobs import curation, landing, maintenance, merging
+from eventlake.jobs import catching_up, curation, landing, maintenance, merging
 from eventlake.jobs.backfill import Backfill
 from eventlake.operators import nested
 from eventlake.operators.joins import lookup
@@ -69,6 +69,23 @@ def raw_zone_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.select("file_name", "status", "line_count", "byte_count", "has_mark", "landings")
 
 
+def sync_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the first download, the second and the first again; returns what each run did.
+
+    Each archive comes with the number of lines that its hour holds in the end.
+    """
+    lake = Workspace(spark)
+    zone = raw_zone.RawZone(spark, lake.location("raw"))
+    first = lake.downloaded(extracts.first_download(spark, data_dir))
+    second = lake.downloaded(extracts.second_download(spark, data_dir))
+    runs = [
+        catching_up.sync(zone, source).withColumn("run", F.lit(run))
+        for run, source in enumerate([first, second, first], 1)
+    ]
+    outcomes = reduce(lambda a, b: a.union(b), runs).join(zone.health.current(), "file_name", "left")
+    return outcomes.select("run", "file_name", "outcome", "line_count")
+
+
 def scan_raw_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events and pushes in each hour of three slices of the raw zone."""
     lake = Workspace(spark)

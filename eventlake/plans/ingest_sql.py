@@ -44,6 +44,16 @@ FROM {landed(NEWEST_LINES)}
 GROUP BY file_name
 """
 
+SYNC_DOWNLOADS = f"""
+SELECT run, file_name, outcome, count(*) AS line_count
+FROM (
+    SELECT 1 AS run, file_name, 'landed' AS outcome FROM archive_lines
+    UNION SELECT 2, file_name, 'landed' FROM refetched_lines
+    UNION SELECT 3, file_name, 'unchanged' FROM archive_lines)
+JOIN {landed(NEWEST_LINES)} USING (file_name)
+GROUP BY ALL
+"""
+
 SCAN_RAW_SLICES = f"""
 WITH objects AS (SELECT * FROM {parsed(landed("archive_lines"))} WHERE doc IS NOT NULL),
 sliced AS (

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from eventlake import events
 from eventlake.functions import times
-from eventlake.jobs import commits, curation, maintenance, merging, nested_events, repair, trips
+from eventlake.jobs import (
+    catching_up,
+    commits,
+    curation,
+    maintenance,
+    merging,
+    nested_events,
+    repair,
+    trips,
+)
 from eventlake.jobs.daily_summary import DailySummary
 from eventlake.operators.joins import lookup
 from eventlake.plans.workspace import Workspace
@@ -112,6 +121,20 @@ def reload_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_MAIN_COLUMNS, "archive_hour")
 
 
+def follow_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each download and let the table find what has changed; returns the events."""
+    lake = Workspace(spark)
+    zone = raw_zone.RawZone(spark, lake.location("raw"))
+    table = curation.event_table(lake.warehouse)
+    for download in (extracts.first_download, extracts.second_download):
+        zone.land(lake.downloaded(download(spark, data_dir)))
+        catching_up.follow(zone, table)
+    # The table gains this column only with its first archive.
+    no_hours = spark.createDataFrame([], "archive_hour timestamp")
+    records = table.read().unionByName(no_hours, allowMissingColumns=True)
+    return records.select(*_MAIN_COLUMNS, "archive_hour")
+
+
 def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both downloads and undo the second; returns the hours of all three versions."""
     table = VersionedTable(curation.event_table(Workspace(spark).warehouse))

@@ -76,6 +76,8 @@ SELECT event_id, event_type, created_at, repository_name, number_of_commits,
 FROM {curated(landed(NEWEST_LINES))}
 """
 
+FOLLOW_RAW_ZONE = RELOAD_ARCHIVES
+
 ROLLBACK_BAD_LOAD = f"""
 SELECT version, {EVENT_HOUR} AS event_hour, count(*) AS events
 FROM (

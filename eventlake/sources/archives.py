@@ -81,6 +81,12 @@ def file_sizes(
     return dict(sorted(sizes.items(), key=lambda entry: -entry[1]))
 
 
+def file_stamps(spark: SparkSession, source: str) -> DataFrame:
+    """``location``, ``file_size`` and the time ``modified`` of each file with bytes, unopened."""
+    listed = _open(spark, "binaryFile", source, missing_ok=False)
+    return listed["path", "length", "modificationTime"].toDF("location", "file_size", "modified")
+
+
 def read_balanced(
     spark: SparkSession, source: str | Sequence[str], missing_ok: bool = False
 ) -> DataFrame:

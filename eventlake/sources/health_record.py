@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.ranking import newest_rows
-from eventlake.sources.integrity import HEALTH_COLUMNS, OK
+from eventlake.sources.integrity import DAMAGED, HEALTH_COLUMNS, OK
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
 
@@ -52,6 +52,19 @@ class HealthRecord:
         """The newest entry on each archive."""
         return newest_rows(self.history(), ["file_name"], "checked_at")
 
+    def contents(self) -> DataFrame:
+        """Each archive's ``status``, ``file_size`` and ``sha256``, which change only if it does.
+
+        An hour that was cut into parts keeps those of its landing for as long as it stays whole.
+        """
+        telling = self._entries.read().where(F.isnull("is_repeat") | F.isnotnull("sha256"))
+        newest = newest_rows(telling, ["file_name"], "checked_at")
+        return newest.select("file_name", "status", "file_size", "sha256")
+
+    def damaged(self) -> set[str]:
+        """The names of the archives that were last found damaged."""
+        return self._odd_names(F.col("status") == DAMAGED)
+
     def unfit(self) -> set[str]:
         """The names of the archives that were last found damaged or empty."""
         return self._odd_names(F.col("status") != OK)

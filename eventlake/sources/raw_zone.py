@@ -103,7 +103,11 @@ class RawZone:
         U+FEFF. On a store that only Spark can open, it copies all hours so, and unchecked: a
         damaged archive fails the job there, and an empty one changes nothing.
         """
-        offered, most_lines = archive_files(self.spark, source, days), 2 * LINES_PER_FILE
+        return self.land_files(archive_files(self.spark, source, days))
+
+    def land_files(self, offered: Mapping[str, str]) -> list[str]:
+        """``land`` for some of the archives that ``archive_files`` has listed."""
+        most_lines = 2 * LINES_PER_FILE
 
         def is_plain(health: Health | Row) -> bool:
             stays_whole = (health.line_count or 0) <= most_lines or health.has_mark
