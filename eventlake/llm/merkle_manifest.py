@@ -18,13 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.expressions import let
-from eventlake.llm.frames import stored, with_places
+from eventlake.llm.frames import attach, stored, unpacked, with_places
 from eventlake.operators.joins import lookup
 from eventlake.storage import files
 
 DIGEST_WIDTH = 64
 
 _PROOF = "array<struct<left: string, right: string>>"
+_DIGESTS = rf"\A(?:[0-9a-f]{{{DIGEST_WIDTH}}})*+\z"
+
+
+class RootMismatch(ValueError):
+    """A manifest's entries are not those for which a root was published."""
 
 
 @dataclass(frozen=True)
@@ -86,6 +91,30 @@ class Manifest:
         everything = folded.unionByName(unknown.select("doc_id"), allowMissingColumns=True)
         return everything.withColumn("verified", verified)
 
+    def authenticated(self, root: str | None) -> Manifest:
+        """This manifest, rebuilt from its leaves alone; raises unless they give a trusted ``root``.
+
+        ``verify`` believes the manifest, so whoever can rewrite both it and the rows could forge or
+        drop a row unnoticed. Call this first, with a root that was kept elsewhere. No text is read.
+        """
+        rebuilt = _of_leaves(self.entries.select("doc_id", "tree", "leaf"), self.layout)
+        if (found := rebuilt.root()) != root:
+            raise RootMismatch(f"The entries give the root {found}, not {root}.")
+        return rebuilt
+
+    def with_proofs(self, documents: DataFrame) -> DataFrame:
+        """Add each row's ``proof``, so that ``check_excerpt`` needs nothing else but the root.
+
+        Every row is returned. Repeats share the proof of the first of them, and a row that the
+        manifest lacks has null. Only the proofs of the given rows are put together.
+        """
+        leaf = leaf_of(self.layout.fields)
+        wanted = stored(documents.select(leaf.alias("leaf")).distinct())
+        entries = lookup(self.entries, wanted, ["leaf"], "left_semi")
+        firsts = entries.groupBy("leaf").agg(F.min(F.struct("tree", "place")).alias("first"))
+        proven = _with_ways(firsts.select("leaf", "first.*"), self.blocks, self.layout)
+        return attach(documents, leaf, proven.select(F.col("leaf").alias("key"), "proof"))
+
     def updated(self, changed: DataFrame, removed: DataFrame | None = None) -> Manifest:
         """What ``build`` gives for the next release, without reading any text that stays.
 
@@ -158,6 +187,21 @@ def build(documents: DataFrame, layout: Layout = Layout()) -> Manifest:
     return _of_leaves(stored(_leaves(documents, layout)), layout)
 
 
+def check_excerpt(documents: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
+    """Add whether each row and its ``proof`` fold to ``root``, as ``verified``; nothing is shuffled.
+
+    The proofs need not be trusted. One that is null or holds anything but whole digests fails, as
+    it could pass off a row whose text quotes a digest as a parent. Every row is returned.
+    """
+
+    def is_digests(step: Column) -> Column:
+        return step["left"].rlike(_DIGESTS) & step["right"].rlike(_DIGESTS)
+
+    holds = F.forall("proof", is_digests) & (fold(leaf_of(layout.fields), F.col("proof")) == root)
+    verified = F.coalesce(holds, F.lit(False)).alias("verified")
+    return unpacked(documents.select(F.struct("*").alias("row"), verified), "verified")
+
+
 def leaf_of(fields: Sequence[str]) -> Column:
     """The SHA-256 of the fields, each ``-`` if null and else its bytes' count, ``:`` and text."""
     texts = [F.col(name).cast("string") for name in fields]

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm import merkle_manifest
-from eventlake.llm.merkle_manifest import Layout, Manifest
+from eventlake.llm.merkle_manifest import Layout, Manifest, RootMismatch, check_excerpt
 from tests.comparing import in_order, rows_of
-from tests.llm.builders import frame, with_clashes
+from tests.llm.builders import assert_clashes_survive, frame, with_clashes
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -125,3 +125,45 @@ def test_an_update_equals_a_new_build_and_its_changes_are_found_without_texts(sp
     assert rows_of(later.changes_since(earlier)) == in_order(expected) and len(expected) == 6
     with pytest.raises(ValueError, match="different fields"):
         later.changes_since(Manifest(earlier.entries, earlier.blocks, Layout(["text"])))
+
+
+def test_a_trusted_root_exposes_a_rewritten_manifest(spark):
+    rows = made_up({"a": 5, None: 2})
+    # Made-up tampering: a forged text, with the blocks that make it look right.
+    forged = frame(spark, [(*rows[0][:4], "forged"), *rows[1:]], COLUMNS)
+    true, root = merkle_manifest.build(frame(spark, rows, COLUMNS)), expected_proofs(rows)[0][4]
+    rewritten = Manifest(true.entries, merkle_manifest.build(forged).blocks, true.layout)
+    assert (rows[0][0], True) in rows_of(rewritten.verify(forged), "doc_id", "verified")
+    checked = rewritten.authenticated(root).verify(forged)
+    assert rows_of(checked.where("NOT verified"), "doc_id") == [rows[0][:1]]
+    for shortened in (true.entries.where("place != 4"), true.entries.limit(0)):
+        with pytest.raises(RootMismatch):
+            Manifest(shortened, true.blocks, true.layout).authenticated(root)
+
+
+def test_an_excerpt_is_checked_by_the_root_alone(spark):
+    odd = [(None,) * 5, (1, "a", "", 0, ""), (2, "b", "en", 0, "x" * 1_000_000)]
+    rows = [*made_up({"a": 12, "b": 1}), *odd, odd[1]]
+    manifest = merkle_manifest.build(frame(spark, rows, COLUMNS), Layout(block_levels=1))
+    stranger, root = (1, "a", "", 0, "unknown"), expected_proofs(rows)[0][4]
+    excerpt = frame(spark, [rows[7], *odd, odd[1], stranger], COLUMNS)
+    proven = manifest.with_proofs(with_clashes(excerpt, "leaf", "proof", "verified"))
+    checked = check_excerpt(proven, root)
+    assert_clashes_survive(checked)
+    found = rows_of(checked, *Layout().fields, "proof", "verified")
+    assert len(found) == 6 and [row for row in found if not row[6]] == [(*stranger, None, False)]
+    expected = [(leaf, proof) for _, _, leaf, _, _, proof in expected_proofs(rows)]
+    assert all((leaf_of(row[:5]), row[5]) in expected for row in found if row[6])
+    assert check_excerpt(proven.withColumn("lang", F.lit("xx")), root).where("verified").isEmpty()
+    assert check_excerpt(manifest.with_proofs(excerpt.limit(0)), root).isEmpty()
+
+
+def test_a_text_that_quotes_a_digest_is_no_parent(spark):
+    # A made-up forgery: its proof wraps the forged leaf in the fields of a true row.
+    forged = (9, "s", "en", 1, "forged")
+    root = leaf_of((1, "s", "en", 1, leaf_of(forged)))
+    columns = f"{COLUMNS}, proof array<struct<left: string, right: string>>"
+    offered = frame(spark, [(*forged, [("1:11:s2:en1:164:", "")])], columns)
+    folded = merkle_manifest.fold(F.lit(leaf_of(forged)), F.col("proof"))
+    assert rows_of(offered.select(folded.alias("root"))) == [(root,)]
+    assert rows_of(check_excerpt(offered, root), "verified") == [(False,)]
