@@ -4,7 +4,9 @@ Unit vectors with a cosine of c or more lie within epsilon = sqrt(2 - 2c) of eac
 projection too. They are sorted by their cells in a grid of that width on the leading principal
 dimensions. The sorted sequence is joined with itself recursively: two intervals whose bounding
 boxes are further apart than epsilon are skipped, and the others are divided. Spark does this down
-to blocks, and a task goes on inside each remaining pair of blocks. No link is missed.
+to blocks, and a task goes on inside each remaining pair of blocks. In the shortest intervals, whole
+vectors are compared only for rows that have a partner within epsilon on the principal dimensions.
+No link is missed.
 """
 
 import math
@@ -29,6 +31,10 @@ BLOCK_ROWS = 2_048
 LEAF_ROWS = 128
 FAN_OUT = 16
 
+# Pairs are screened on this share of the dimensions, and on at least so many.
+BOUND_SHARE = 1 / 8
+MIN_BOUND_DIMENSIONS = 16
+
 # Added to epsilon, so that rounding never makes a box look too far away.
 SLACK = 1e-6
 
@@ -57,13 +63,14 @@ def near_duplicates(
     rows = vectors.select(
         F.struct("*").alias("row"), "vec_id", "embedding", F.when(takes_part, group).alias("group")
     )
-    distinct = (
+    distinct = stored(
         rows.where(F.col("group").isNotNull())
         .groupBy("group", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
-    sequence = _in_grid_order(stored(distinct), epsilon, block_rows)
-    found = stored(_join_blocks(sequence, min_cosine, epsilon))
+    axes = principal_axes(distinct)
+    sequence = _in_grid_order(distinct, axes[:, :GRID_DIMENSIONS], epsilon, block_rows)
+    found = stored(_join_blocks(sequence, axes, min_cosine, epsilon))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     nodes = with_component_ids(sequence.select("node", "first_id"), links)
@@ -79,7 +86,7 @@ def near_duplicates(
     return unpacked(result, "n_links", "component_id", "kept")
 
 
-def principal_axes(vectors: DataFrame, count: int = GRID_DIMENSIONS) -> np.ndarray:
+def principal_axes(vectors: DataFrame) -> np.ndarray:
     """The leading principal axes of all the unit vectors as columns; short vectors end in zeros."""
     size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
 
@@ -98,6 +105,7 @@ def principal_axes(vectors: DataFrame, count: int = GRID_DIMENSIONS) -> np.ndarr
     moments.flat[table["cell"].to_numpy()] = table["sum"].to_numpy()
     moments /= max(1.0, moments[-1, -1])
     covariance = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
+    count = max(MIN_BOUND_DIMENSIONS, round(size * BOUND_SHARE))
     return np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count]
 
 
@@ -109,9 +117,10 @@ def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _in_grid_order(distinct: DataFrame, epsilon: float, block_rows: int) -> DataFrame:
+def _in_grid_order(
+    distinct: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int
+) -> DataFrame:
     """Add a unique ``node``, its projected ``point`` and its ``place`` and ``block``."""
-    axes = principal_axes(distinct)
 
     def project(vectors: pa.Array) -> Columns:
         points = _unit_rows(vectors, len(axes)) @ axes
@@ -124,9 +133,11 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, block_rows: int) -> Data
     return stored(placed.withColumns({"block": block, "node": F.monotonically_increasing_id()}))
 
 
-def _join_blocks(sequence: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
+def _join_blocks(
+    sequence: DataFrame, axes: np.ndarray, min_cosine: float, epsilon: float
+) -> DataFrame:
     """For each node and pair of blocks: the rows ``linked`` to it, and the ``root`` it reaches."""
-    member = F.struct("place", "node", "copies", "point", "embedding")
+    member = F.struct("place", "node", "copies", "embedding")
     in_order = F.sort_array(F.collect_list(member)).alias("members")
     blocks = sequence.groupBy("group", "block").agg(in_order)
     pairs = _near_blocks(sequence, epsilon)
@@ -134,7 +145,7 @@ def _join_blocks(sequence: DataFrame, min_cosine: float, epsilon: float) -> Data
         pairs = lookup(pairs, blocks.toDF("group", side, f"{side}_members"), ["group", side])
     is_same = (F.col("left") == F.col("right")).alias("same")
     dealt = pairs.select(is_same, "left_members", "right_members")
-    join = partial(_join_block_pairs, min_cosine, epsilon)
+    join = partial(_join_block_pairs, axes, min_cosine, epsilon)
     return batches.map_batches(dealt, join, "node long, linked long, root long")
 
 
@@ -181,25 +192,26 @@ def _squared_gap(axes: range) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
-def _join_block_pairs(min_cosine: float, epsilon: float, pairs: Batches) -> Iterator[Columns]:
+def _join_block_pairs(
+    axes: np.ndarray, min_cosine: float, epsilon: float, pairs: Batches
+) -> Iterator[Columns]:
     for batch in pairs:
         for same, left, right in zip(*batch.columns):
             members = left.values if same.as_py() else pa.concat_arrays([left.values, right.values])
-            vectors = members.field("embedding")
-            join = IntervalJoin(
-                _unit_rows(vectors, len(vectors[0])),
-                batches.matrix_of(members.field("point")),
-                members.field("copies").to_numpy(),
-                min_cosine,
-                epsilon,
-            )
+            vectors, copies = members.field("embedding"), members.field("copies").to_numpy()
+            unit = _unit_rows(vectors, len(vectors[0]))
+            join = IntervalJoin(unit, unit @ axes[: unit.shape[1]], copies, min_cosine, epsilon)
             join.run(range(len(left)), range(len(members) - len(right), len(members)))
             nodes, has_links = members.field("node").to_numpy(), join.linked > 0
             yield nodes[has_links], join.linked[has_links], nodes[join.forest.roots()[has_links]]
 
 
 class IntervalJoin:
-    """The recursive join over rows in grid order. It counts links and keeps a spanning forest."""
+    """The recursive join over rows in grid order. It counts links and keeps a spanning forest.
+
+    Of the pairs that no box rules out, all are ``screened`` by their points, and those left are
+    ``comparisons`` of whole vectors.
+    """
 
     def __init__(
         self,
@@ -214,7 +226,9 @@ class IntervalJoin:
         self._boxes: dict[range, tuple[np.ndarray, np.ndarray]] = {}
         self.linked = np.zeros(len(points), np.int64)
         self.forest = Forest(len(points))
-        self.comparisons = 0
+        self.screened = self.comparisons = 0
+        # Two points lie within epsilon if their product reaches the sum of their two limits.
+        self._limits = (points**2).sum(axis=1) / 2 - epsilon**2 / 4
 
     def run(self, left: range, right: range) -> None:
         """Join an interval with itself or with a later one."""
@@ -237,10 +251,18 @@ class IntervalJoin:
         return self._boxes[rows]
 
     def _compare(self, left: range, right: range) -> None:
-        self.comparisons += len(left) * len(right)
-        cosines = self._vectors[left.start : left.stop] @ self._vectors[right.start : right.stop].T
+        self.screened += len(left) * len(right)
+        ours, theirs = slice(left.start, left.stop), slice(right.start, right.stop)
+        products = self._points[ours] @ self._points[theirs].T
+        near = products - self._limits[theirs] >= self._limits[ours, None]
+        if not near.any():
+            return
+        lefts = np.flatnonzero(near.any(axis=1)) + left.start
+        rights = np.flatnonzero(near.any(axis=0)) + right.start
+        self.comparisons += len(lefts) * len(rights)
+        cosines = self._vectors[lefts] @ self._vectors[rights].T
         first, second = np.nonzero(cosines >= self._min_cosine)
-        first, second = first + left.start, second + right.start
+        first, second = lefts[first], rights[second]
         first, second = first[first < second], second[first < second]
         np.add.at(self.linked, first, self._copies[second])
         np.add.at(self.linked, second, self._copies[first])

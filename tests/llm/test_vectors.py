@@ -128,7 +128,18 @@ def test_distant_intervals_are_skipped():
     join = IntervalJoin(circle, circle, np.ones(8_000, int), math.cos(0.01), 0.01)
     join.run(range(8_000), range(8_000))
     assert set(join.linked) == {24} and not join.forest.roots().any()
-    assert join.comparisons < 8_000**2 / 20
+    assert join.comparisons <= join.screened < 8_000**2 / 20
+
+
+def test_points_rule_out_pairs_where_boxes_cannot():
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(3_000, 64))
+    vectors[-100:] = vectors[:100] + draw.normal(size=(100, 64)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    join = IntervalJoin(unit, unit[:, :16], np.ones(3_000, int), 0.98, 0.2 + embedding_dedup.SLACK)
+    join.run(range(3_000), range(3_000))
+    assert join.linked.tolist() == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert 0 < join.linked.sum() < 200 and join.comparisons < join.screened / 10
 
 
 def test_odd_vectors_link_with_nothing(spark):
