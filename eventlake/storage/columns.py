@@ -3,7 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    MapType,
+    NullType,
+    StructField,
+    StructType,
+)
+
+# A type holds every value of those before it, and Spark reads their Parquet files as that type.
+_LADDERS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
 
 class SchemaConflict(ValueError):
@@ -12,29 +23,36 @@ class SchemaConflict(ValueError):
 
 @dataclass
 class Merge:
-    """The stored ``schema`` with the paths ``added`` to it, and what does not fit."""
+    """The stored ``schema`` with the paths ``added`` and ``promoted``, and what does not fit."""
 
     schema: StructType
+    may_promote: bool = False
     added: list[str] = field(default_factory=list)
+    promoted: list[str] = field(default_factory=list)
     problems: list[str] = field(default_factory=list)
 
 
-def merge(stored: StructType, batch: StructType) -> Merge:
+def merge(stored: StructType, batch: StructType, promote: bool = False) -> Merge:
     """Add the batch's new fields after the stored ones, also inside structs, lists and map values.
 
-    Names match regardless of case. Stored fields keep their names, order and types in any case.
+    Names match regardless of case. Stored fields keep their names, order and types. But with
+    ``promote``, two integers, two floats or two decimals of one scale take the wider of their types.
     """
-    outcome = Merge(stored)
+    outcome = Merge(stored, promote)
     outcome.schema = _merged(stored, batch.toNullable(), "", outcome)
     return outcome
 
 
-def checked_merge(stored: StructType, batch: StructType, keys: Sequence[str]) -> Merge:
-    """``merge`` that raises if a type differs or one of the partition ``keys`` is missing."""
+def checked_merge(
+    stored: StructType, batch: StructType, keys: Sequence[str], promote: bool = False
+) -> Merge:
+    """``merge`` that raises if a type does not fit, or a partition key is missing or would change."""
     offered = {name.lower() for name in batch.names}
     missing = [f"partition key {key} is missing" for key in keys if key.lower() not in offered]
-    outcome = merge(stored, batch)
-    if problems := missing + outcome.problems:
+    outcome = merge(stored, batch, promote)
+    promoted = {path.lower() for path in outcome.promoted}
+    retyped = [f"partition key {key} must keep its type" for key in keys if key.lower() in promoted]
+    if problems := missing + retyped + outcome.problems:
         raise SchemaConflict("; ".join(problems))
     return outcome
 
@@ -49,11 +67,22 @@ def _merged(stored: DataType, offered: DataType, path: str, outcome: Merge) -> D
             values = _merged(stored.valueType, offered.valueType, path + "[]", outcome)
             return MapType(stored.keyType, values)
     theirs, ours = offered.simpleString(), stored.simpleString()
-    if not isinstance(offered, NullType) and theirs != ours:
+    if outcome.may_promote and _is_wider(offered, stored):
+        outcome.promoted.append(path)
+        return offered
+    fits = theirs == ours or (outcome.may_promote and _is_wider(stored, offered))
+    if not isinstance(offered, NullType) and not fits:
         outcome.problems.append(f"{path} is {theirs} but is stored as {ours}")
     return stored
 
 
+def _is_wider(wide: DataType, narrow: DataType) -> bool:
+    if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
+        return wide.scale == narrow.scale and wide.precision > narrow.precision
+    upper, lower = wide.simpleString(), narrow.simpleString()
+    return any(lower in ladder[: ladder.index(upper)] for ladder in _LADDERS if upper in ladder)
+
+
 def _merged_fields(
     stored: StructType, offered: StructType, above: str, outcome: Merge
 ) -> StructType:

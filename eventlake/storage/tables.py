@@ -31,6 +31,9 @@ DEFAULT_NAMESPACE = "db"
 # The table property that lets a write add columns. Iceberg tables know it by the same name.
 ALLOW_NEW_COLUMNS = "write.spark.accept-any-schema"
 
+# The table property that lets a write widen numeric fields, and bring narrower ones.
+PROMOTE_TYPES = "eventlake.promote-types"
+
 _DEFINITION_PROPERTY = "eventlake.definition"
 
 
@@ -196,14 +199,15 @@ class Table(DroppingStore):
     def conform(self, rows: DataFrame) -> DataFrame:
         """Match ``rows`` to the table by name, first adding their new fields if it allows that.
 
-        Fields may be new, missing or in another order at any depth. No file is rewritten.
+        Fields may be new, missing or in another order at any depth, and under ``PROMOTE_TYPES`` of
+        another width. No file is rewritten.
         """
         old = self.definition
-        merged = columns.checked_merge(old.schema, rows.schema, old.partition_keys)
-        if merged.added:
-            if old.properties.get(ALLOW_NEW_COLUMNS) != "true":
-                problem = f"new columns {merged.added} need {ALLOW_NEW_COLUMNS}=true"
-                raise columns.SchemaConflict(problem)
+        promote = old.properties.get(PROMOTE_TYPES) == "true"
+        merged = columns.checked_merge(old.schema, rows.schema, old.partition_keys, promote)
+        if merged.added and old.properties.get(ALLOW_NEW_COLUMNS) != "true":
+            raise columns.SchemaConflict(f"new columns {merged.added} need {ALLOW_NEW_COLUMNS}=true")
+        if merged.added or merged.promoted:
             self._widen(old, merged.schema)
         return rows.to(merged.schema)
 
@@ -332,7 +336,7 @@ class Table(DroppingStore):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({wider[kept:].toDDL()})")
             self._mark_current(new)
         else:
-            # The catalog cannot add a field inside a column, so its entry is made anew.
+            # The catalog cannot change a column's type or fields, so its entry is made anew.
             self.attach()
 
     def _entry_source(self) -> str | None:
