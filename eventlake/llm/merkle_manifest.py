@@ -188,7 +188,7 @@ def build(documents: DataFrame, layout: Layout = Layout()) -> Manifest:
 
 
 def check_excerpt(documents: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
-    """Add whether each row and its ``proof`` fold to ``root``, as ``verified``; nothing is shuffled.
+    """Add whether each row and its ``proof`` fold to ``root``, as ``verified``, without a shuffle.
 
     The proofs need not be trusted. One that is null or holds anything but whole digests fails, as
     it could pass off a row whose text quotes a digest as a parent. Every row is returned.
