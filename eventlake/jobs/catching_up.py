@@ -1,8 +1,8 @@
-"""Jobs for a schedule: each finds out by itself which archives have changed, and handles only those.
+"""Jobs for a schedule: each finds out which archives have changed, and handles only those.
 
-``sync`` keeps a raw zone in step with a download folder, and ``follow`` keeps an event table in step
-with a raw zone. Both work in steps and note each in a ledger once it is done. A step is safe to
-repeat, so a run that is stopped anywhere loses at most one.
+``sync`` keeps a raw zone current with a download folder, and ``follow`` an event table with a raw
+zone. Both work in steps and note each in a ledger once it is done. A step is safe to repeat, so a
+run that is stopped anywhere loses at most one.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -66,8 +66,8 @@ def follow(
     Only their folders are listed, and landing the same bytes again costs nothing. An archive that
     has turned damaged or empty loses its rows and gets them back once it is whole. One whose folder
     is gone keeps them, since raw files often expire before the table's rows. Returns the
-    ``file_name`` of each that was due, with the ``status`` in which it was found; it stays due while
-    that is not the recorded one. Run ``RawZone.verify`` first on a zone that other tools fill.
+    ``file_name`` of each that was due, with the ``status`` in which it was found; it stays due
+    while that is not the recorded one. Run ``RawZone.verify`` first if other tools fill the zone.
     """
     spark = zone.spark
     # Raises on a store whose landings go unrecorded, where nothing would ever seem due.

@@ -82,8 +82,9 @@ def sync_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
         catching_up.sync(zone, source).withColumn("run", F.lit(run))
         for run, source in enumerate([first, second, first], 1)
     ]
-    outcomes = reduce(lambda a, b: a.union(b), runs).join(zone.health.current(), "file_name", "left")
-    return outcomes.select("run", "file_name", "outcome", "line_count")
+    outcomes, health = reduce(lambda a, b: a.union(b), runs), zone.health.current()
+    sized = outcomes.join(health, "file_name", "left")
+    return sized.select("run", "file_name", "outcome", "line_count")
 
 
 def scan_raw_slices(spark: SparkSession, data_dir: str) -> DataFrame:

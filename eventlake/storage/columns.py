@@ -36,7 +36,7 @@ def merge(stored: StructType, batch: StructType, promote: bool = False) -> Merge
     """Add the batch's new fields after the stored ones, also inside structs, lists and map values.
 
     Names match regardless of case. Stored fields keep their names, order and types. But with
-    ``promote``, two integers, two floats or two decimals of one scale take the wider of their types.
+    ``promote``, two integers, two floats or two decimals of one scale take the wider type.
     """
     outcome = Merge(stored, promote)
     outcome.schema = _merged(stored, batch.toNullable(), "", outcome)
@@ -46,7 +46,7 @@ def merge(stored: StructType, batch: StructType, promote: bool = False) -> Merge
 def checked_merge(
     stored: StructType, batch: StructType, keys: Sequence[str], promote: bool = False
 ) -> Merge:
-    """``merge`` that raises if a type does not fit, or a partition key is missing or would change."""
+    """``merge`` that raises if a type does not fit, or a partition key is missing or retyped."""
     offered = {name.lower() for name in batch.names}
     missing = [f"partition key {key} is missing" for key in keys if key.lower() not in offered]
     outcome = merge(stored, batch, promote)

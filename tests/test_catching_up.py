@@ -74,7 +74,8 @@ def test_a_ledger_equals_a_dictionary_and_reads_only_recent_steps(spark, tmp_pat
         notes.note(frame(spark, columns, step.items()))
         expected |= step
         assert rows_of(notes.current()) == sorted(expected.items())
-    assert {file.split("/")[-2] for file in files.inputs_of(notes.current())} == {"step=3", "step=4"}
+    opened = {file.split("/")[-2] for file in files.inputs_of(notes.current())}
+    assert opened == {"step=3", "step=4"}
     offered = frame(spark, columns, [("a", 1), ("b", None), ("c", 1), ("d", None)])
     assert rows_of(notes.lacking(offered)) == [("c", 1), ("d", None)]
 
