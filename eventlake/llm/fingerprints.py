@@ -9,8 +9,10 @@ Paragraphs are parted by line feeds and sentences by full stops; nothing is norm
 ends with a blank paragraph, and also with one paragraph in eight, chosen by its digest. So texts
 without blank lines have sections too, and an insertion moves no boundary beyond its own.
 
-Everything is an expression on one row. Nothing is shuffled, and a text of n sentences costs
-n log n: flat arrays of numbers are sorted and indexed, never searched in a loop.
+The same descent gives patches, with which a new release is shipped as the paragraphs that changed.
+
+Everything is an expression on one row. Only pairing versions shuffles, and a text of n sentences
+costs n log n: flat arrays of numbers are sorted and indexed, never searched in a loop.
 """
 
 from collections.abc import Callable
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.expressions import let
 from eventlake.llm.frames import unpacked
 from eventlake.operators.joins import lookup
-from eventlake.operators.ranking import top_rows
+from eventlake.operators.ranking import any_row, top_rows
 
 LEVELS = ("sections", "paragraphs", "sentences")
 
@@ -45,15 +47,85 @@ def with_edits(documents: DataFrame, earlier: DataFrame) -> DataFrame:
     columns are null for an id that it lacks, and for a null id. If it has several trees for one id,
     that with the smallest root counts. Every row of ``documents`` is returned once.
     """
-    before = earlier.where(F.isnotnull("doc_id")).select("doc_id", F.col("tree").alias("before"))
-    before = top_rows(before, ["doc_id"], ["before.root"], 1)
-    packed = documents.select(F.struct("*").alias("row"), "doc_id")
-    paired = lookup(packed, before, ["doc_id"], "left").withColumn("tree", tree_of("row.text"))
-    compared = with_comparison(paired, "before", "tree", "change")
+    compared = with_comparison(_paired(documents, earlier), "before", "tree", "change")
     found = compared.select("row", F.col("tree.root").alias("fingerprint"), "tree", "change.*")
     return unpacked(found, "fingerprint", "tree", "likeness", "edits")
 
 
+def as_patches(documents: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace each ``text`` by a ``patch`` that holds only the paragraphs its earlier tree lacks.
+
+    ``earlier`` is as in ``with_edits``. A patch has the ``base`` root that it applies to, the
+    ``root`` that it must give, and ``pieces``: so many ``paragraphs`` from ``start`` in the base,
+    or new ``text``. Whole sections are looked up first, and paragraphs only in those that are not
+    found, so moved ones cost nothing. Without an earlier tree the base is null and all is new. A
+    null text has a null patch. Every row is returned once, with its other columns.
+    """
+    old, new, sources = F.col("before"), F.col("tree"), F.col("sources")
+
+    def traced(sections: Column, paragraphs: Column) -> Column:
+        def of_section(end: Column, at: Column) -> Column:
+            own = _places_between(_or_0(new["sections"]["ends"], at - 1), end)
+            hashes, old_ends = new["paragraphs"]["hashes"], old["sections"]["ends"]
+
+            def given(found: Column) -> Column:
+                whole = _places_between(_or_0(old_ends, found - 1), F.get(old_ends, found))
+                one_by_one = F.transform(own, lambda place: _find(paragraphs, hashes[place]))
+                return F.when(found.isNotNull(), whole).otherwise(one_by_one)
+
+            return let(_find(sections, new["sections"]["hashes"][at]), given)
+
+        return F.flatten(F.transform(new["sections"]["ends"], of_section))
+
+    def pieces(lines: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            text = F.when(sources[start].isNull(), _joined(lines, start, end)).alias("text")
+            return F.struct(sources[start].alias("start"), (end - start).alias("paragraphs"), text)
+
+        ends = _run_ends(sources, lambda at: ~sources[at + 1].eqNullSafe(sources[at] + 1))
+        return _for_runs(ends, piece)
+
+    indexes = F.struct(*[_index(old[level]["hashes"]).alias(level) for level in LEVELS[:2]])
+    found = let(indexes, lambda index: traced(index["sections"], index["paragraphs"]))
+    patch = F.struct(
+        old["root"].alias("base"),
+        new["root"].alias("root"),
+        let(F.split("row.text", "\n"), pieces).alias("pieces"),
+    )
+    rows = _paired(documents, earlier).withColumn("sources", found)
+    patched = rows.select("row", F.when(F.isnotnull("row.text"), patch).alias("patch"))
+    return unpacked(patched, "patch").drop("text")
+
+
+def apply_patches(patches: DataFrame, bases: DataFrame) -> DataFrame:
+    """Replace each ``patch`` by the ``text`` that it makes of the earlier texts in ``bases``.
+
+    A base is found by its root, so its id does not matter and copies count once. ``verified`` says
+    that the text has the patch's root. If the base is absent or the patch was altered, it is false
+    and the text is null. A null patch gives a null text that is verified. Every row is returned
+    once, with its other columns.
+    """
+    old = F.coalesce("text", F.lit(""))
+    known = any_row(bases.select(tree_of(old)["root"].alias("base"), old.alias("old")), ["base"])
+    packed = patches.select(F.struct("*").alias("row"), F.col("patch.base").alias("base"))
+    patch, made = F.col("row.patch"), F.col("made")
+
+    def rebuilt(lines: Column) -> Column:
+        def text_of(piece: Column) -> Column:
+            start, count = piece["start"], piece["paragraphs"]
+            fits = (start >= 0) & (count > 0) & (count <= F.size(lines) - start)
+            return F.coalesce(piece["text"], F.when(fits, _joined(lines, start, start + count)))
+
+        return F.array_join(F.transform(patch["pieces"], text_of), "\n")
+
+    rows = lookup(packed, known, ["base"], "left")
+    rows = rows.withColumn("made", let(F.split("old", "\n"), rebuilt))
+    rows = rows.withColumn("holds", tree_of(made)["root"].eqNullSafe(patch["root"]))
+    verified = (patch.isNull() | F.col("holds")).alias("verified")
+    checked = rows.select("row", F.when(F.col("holds"), made).alias("text"), verified)
+    return unpacked(checked, "text", "verified").drop("patch")
+
+
 def with_comparison(rows: DataFrame, old: str, new: str, name: str) -> DataFrame:
     """Compare two columns of trees and add the struct ``name``, with ``likeness`` and ``edits``.
 
@@ -126,6 +198,36 @@ def tree_of(text: Column | str) -> Column:
     return let(F.split(F.coalesce(text, F.lit("")), "\n"), of_lines)
 
 
+def _paired(documents: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``tree`` and the one that its id had ``before``."""
+    before = earlier.where(F.isnotnull("doc_id")).select("doc_id", F.col("tree").alias("before"))
+    before = top_rows(before, ["doc_id"], ["before.root"], 1)
+    packed = documents.select(F.struct("*").alias("row"), "doc_id")
+    return lookup(packed, before, ["doc_id"], "left").withColumn("tree", tree_of("row.text"))
+
+
+def _index(hashes: Column) -> Column:
+    """Each ``hash`` with its ``place``, sorted for ``_find``."""
+    entries = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("place")))
+    return F.sort_array(entries)
+
+
+def _find(index: Column, wanted: Column) -> Column:
+    """The last place of a hash, by binary search; null if it has none."""
+
+    def advanced(at: Column, power: Column) -> Column:
+        further = at + F.pow(2, power).cast("int")
+        return F.when(F.get(index, further)["hash"] <= wanted, further).otherwise(at)
+
+    powers = F.sequence(F.floor(F.log2(F.array_size(index))).cast("int"), F.lit(0))
+    last = F.get(index, F.aggregate(powers, F.lit(0), advanced))
+    return let(last, lambda entry: F.when(entry["hash"] == wanted, entry["place"]))
+
+
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.transform(_places_between(start, end), lambda at: lines[at]), "\n")
+
+
 def _parent(digests: Column) -> Column:
     return F.sha2(F.array_join(digests, ""), 256)
 
