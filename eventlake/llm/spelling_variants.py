@@ -74,9 +74,37 @@ def group_variants(
     ``min_ratio`` times as often; else null. Following forms to the last gives the root. Words may
     have any length, and no occurrences give no rows.
     """
+    uses = occurrences.select("word", F.lit(1).alias("n"))
+    return group_counted(uses, min_length, min_count, min_ratio)
+
+
+def word_counts(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Each ``word`` of some ``added`` occurrences with its ``n``, less its ``removed`` ones.
+
+    Stored for each batch of a corpus, these are all that ``group_counted`` needs, so no text is
+    read again when the corpus changes. Null words and counts of zero are left out.
+    """
+    uses = added.select("word", F.lit(1).alias("n"))
+    if removed is not None:
+        uses = uses.union(removed.select("word", F.lit(-1)))
+    counts = uses.where(F.isnotnull("word")).groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") != 0)
+
+
+def group_counted(
+    counts: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_count: int = MIN_COUNT,
+    min_ratio: float = MIN_RATIO,
+) -> DataFrame:
+    """``group_variants`` from rows of a ``word`` and its ``n``, which are summed for each word.
+
+    A word may thus reach ``min_count`` over many batches, or fall below it by negative counts.
+    A null count adds nothing.
+    """
     if min_ratio <= 1:
         raise ValueError("min_ratio must exceed 1, or two words could be each other's form.")
-    words = _vocabulary(occurrences, min_length, min_count)
+    words = _vocabulary(counts, min_length, max(min_count, 1))
     nearest = words.toDF("form", "form_n", "nearest")
     near = lookup(_neighbours(words), nearest, ["nearest"])
     is_variant = F.col("form_n") >= min_ratio * F.col("n")
@@ -164,11 +192,11 @@ class _LongStems:
         return digests[letters * self._BYTES : (letters + 1) * self._BYTES]
 
 
-def _vocabulary(occurrences: DataFrame, min_length: int, min_count: int) -> DataFrame:
+def _vocabulary(counts: DataFrame, min_length: int, min_count: int) -> DataFrame:
     """Each ``word`` with its ``n`` and an ``id``. Of two words, the better form has the smaller."""
-    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").count()
-    frequent = stored(counts.where(F.col("count") >= min_count).toDF("word", "n"))
-    order, width = [F.desc("n"), "word"], shuffle_partitions(occurrences.sparkSession)
+    totals = counts.where(F.length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = stored(totals.where(F.col("n") >= min_count))
+    order, width = [F.desc("n"), "word"], shuffle_partitions(counts.sparkSession)
     in_order = frequent.repartitionByRange(width, *order).sortWithinPartitions(*order)
     return stored(in_order.withColumn("id", F.monotonically_increasing_id()))
 

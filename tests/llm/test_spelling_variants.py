@@ -113,3 +113,14 @@ def test_respelling_takes_long_texts_odd_groups_and_empty_tables(spark):
     assert rows_of(found) == [(1, "the école and Écolee " * 100_000, 200_000)]
     assert rows_of(spelling_variants.respell(documents, groups.limit(0)), "n_respelled") == [(0,)]
     assert spelling_variants.respell(documents.limit(0), groups).isEmpty()
+
+
+def test_the_counts_of_batches_group_like_the_whole_corpus(spark):
+    first = {"colour": 30, "colours": 3, "coloor": 9, "colouring": 2, None: 4}
+    added, removed = {"colours": 3, "colour": 1, "colouring": 2}, {"coloor": 5, "colour": 1}
+    later = spelling_variants.word_counts(occurrences(spark, added), occurrences(spark, removed))
+    assert rows_of(later) == [("coloor", -5), ("colouring", 2), ("colours", 3)]
+    counts = spelling_variants.word_counts(occurrences(spark, first)).union(later)
+    counts = with_clashes(counts.union(frame(spark, [("colours", None)], "word string, n long")))
+    expected = expected_groups({"colour": 30, "colours": 6})
+    assert rows_of(spelling_variants.group_counted(counts)) == expected
