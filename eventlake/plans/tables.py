@@ -27,6 +27,7 @@ from eventlake.storage.versions import VersionedTable
 
 RETENTION_CUTOFF = datetime(2023, 12, 4, 6, tzinfo=UTC)
 RESTART_DATE = date(2023, 12, 11)
+KEPT_VERSIONS = 2
 
 ORIGIN_FIELDS = ("origin_channel", "origin_retries")
 
@@ -158,6 +159,19 @@ def table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.changes(first, second)
 
 
+def version_storage(spark: SparkSession, data_dir: str, keep: int = KEPT_VERSIONS) -> DataFrame:
+    """Load one download, then the other twice, and expire all but ``keep`` versions.
+
+    Returns how many stored rows of each hour are current, kept as history or reclaimable.
+    """
+    table = VersionedTable(curation.event_table(Workspace(spark).warehouse))
+    for download in (extracts.first_download, extracts.second_download, extracts.second_download):
+        table.load(curation.table_records(download(spark, data_dir)))
+    table.expire(keep)
+    hour = events.partition_hour().alias("event_hour")
+    return table.usage().select(hour, "state", F.col("rows").alias("events"))
+
+
 def reattach_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load some weeks, lose the catalog, find the table again and load the rest."""
     lake = Workspace(spark)

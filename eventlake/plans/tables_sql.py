@@ -97,6 +97,19 @@ FROM (
 GROUP BY ALL
 """
 
+VERSION_STORAGE = f"""
+SELECT {EVENT_HOUR} AS event_hour, state, count(*) AS events
+FROM (
+    SELECT 'current' AS state, created_at FROM {RELOADED}
+    UNION ALL SELECT 'kept', created_at FROM {SECOND}
+    UNION ALL SELECT 'reclaimable', created_at FROM {FIRST} old
+    WHERE EXISTS (
+        SELECT 1 FROM {SECOND} new
+        WHERE date_trunc('hour', new.created_at)
+            IS NOT DISTINCT FROM date_trunc('hour', old.created_at)))
+GROUP BY ALL
+"""
+
 REATTACH_WAREHOUSE_TABLE = f"""
 SELECT {EVENT_DATE} AS event_date, event_type, count(*) AS events,
     epoch(max(created_at))::BIGINT AS last_ts

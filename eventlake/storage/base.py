@@ -102,6 +102,15 @@ class PartitionedStore(ABC):
         """Whether a change of this name has finished."""
         return files.exists(self.spark, self._journal("done", _note_name(step)))
 
+    def abandoned_folders(self) -> list[str]:
+        """The saved rows of changes that died, or that a later run finished. Nothing reads them.
+
+        Ask only while no job writes, as its rows would be listed too. There are none to list until
+        an interrupted change has been recovered.
+        """
+        saved = files.literal(self._journal("rows")) + "/*"
+        return [] if self._pending() else files.matching(self.spark, saved)
+
     def _required_keys(self) -> Sequence[str]:
         keys = self.partition_keys
         if not keys:

@@ -244,23 +244,30 @@ class Table(DroppingStore):
         places, so ``recover`` can finish that from any point. The old files stay in one of the
         ``retired_folders``: use ``rewrite`` where rows must leave storage, or space be freed.
         """
-        if not self._is_due(changed, step):
-            return
-        attempt, keys = files.unused_name(), self._required_keys()
+        if self._is_due(changed, step):
+            self._swap(changed, rows, step, record=None)
 
-        def stage() -> dict:
-            conformed = self.conform(rows)
-            hidden = Dataset(self.spark, self._journal("rows", attempt), self.schema, keys)
-            hidden.append(conformed)
-            filled = hidden.partitions()
-            return {
-                "swapped": attempt,
-                "filled": filled,
-                "emptied": self._left_empty(set(changed), set(filled)),
-                "replaced": self._files_in(self.data_location, changed),
-            }
+    def swap_on_record(
+        self, changed: Collection[Partition] | None, rows: DataFrame, record: str
+    ) -> None:
+        """``swap_partitions`` that writes a ``record``, a new path within the table's folder.
 
-        self._commit(attempt, step or attempt, stage)
+        The record names the changed ``partitions`` and the ``copy``, a folder beside it that takes
+        their old files. It appears before the first of them moves, and only if the swap will be
+        finished. If ``changed`` is None, it is whatever ``rows`` fill, which costs no pass to find.
+        """
+        self.recover()
+        self._swap(changed, rows, None, record)
+
+    def rows_being_replaced(self, record: str) -> DataFrame | None:
+        """The old rows that the swap with this ``record`` has yet to move; None if it has none."""
+        for note in self._pending():
+            details = files.read_json(self.spark, note)
+            if details.get("record") == record and (names := self._unmoved(details)):
+                paths = [files.literal(files.join(self.data_location, name)) for name in names]
+                reader = self.spark.read.schema(self.schema).option("basePath", self.data_location)
+                return reader.parquet(*paths).select(self.schema.names)
+        return None
 
     def retired_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for an operator to delete."""
@@ -301,6 +308,31 @@ class Table(DroppingStore):
             rows=rows,
         )
 
+    def _swap(
+        self,
+        changed: Collection[Partition] | None,
+        rows: DataFrame,
+        step: str | None,
+        record: str | None,
+    ) -> None:
+        attempt, keys = files.unused_name(), self._required_keys()
+
+        def stage() -> dict:
+            conformed = self.conform(rows)
+            hidden = Dataset(self.spark, self._journal("rows", attempt), self.schema, keys)
+            hidden.append(conformed)
+            filled = hidden.partitions()
+            replaced = set(filled if changed is None else changed)
+            return {
+                "swapped": attempt,
+                "record": record,
+                "filled": filled,
+                "emptied": self._left_empty(replaced, set(filled)),
+                "replaced": self._files_in(self.data_location, replaced),
+            }
+
+        self._commit(attempt, step or attempt, stage)
+
     def _apply(self, details: dict) -> None:
         if "swapped" not in details:
             super()._apply(details)
@@ -308,9 +340,14 @@ class Table(DroppingStore):
         filled, emptied = (list(map(tuple, details[name])) for name in ("filled", "emptied"))
         live, hidden = self.data_location, self._journal("rows", details["swapped"])
         retired = files.join(self.folder, f"retired-{details['swapped']}")
+        if details.get("record"):
+            record = files.join(self.folder, details["record"])
+            retired = files.join(record.rpartition("/")[0], details["swapped"])
+            if not files.exists(self.spark, record):
+                entry = {"copy": details["swapped"], "partitions": filled + emptied}
+                files.write_json(self.spark, record, entry)
         # Both lists hold only what an interrupted attempt has not moved yet.
-        old = set(details["replaced"]) & set(self._files_in(live, filled + emptied))
-        new = self._files_in(hidden, filled)
+        old, new = self._unmoved(details), self._files_in(hidden, filled)
         for names, source, target in ((old, live, retired), (new, hidden, live)):
             moves = {files.join(source, name): files.join(target, name) for name in names}
             files.move_all(self.spark, moves)
@@ -319,6 +356,10 @@ class Table(DroppingStore):
         if emptied:
             self.drop_partitions(emptied)
 
+    def _unmoved(self, details: dict) -> set[str]:
+        changed = map(tuple, details["filled"] + details["emptied"])
+        return set(details["replaced"]) & set(self._files_in(self.data_location, list(changed)))
+
     def _files_in(self, root: str, chosen: Collection[Partition]) -> list[str]:
         keys = self.partition_keys
         folders = [partitions.folder_of(keys, partition) for partition in chosen]

@@ -6,38 +6,49 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.scratch import cached
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.partitions import Partition, within
 from eventlake.storage.tables import Table
 
+CURRENT, KEPT, RECLAIMABLE = "current", "kept", "reclaimable"
+
+_HISTORY = "history"
+
 
 class VersionedTable:
     """A table whose loads first put aside the partitions that they replace.
 
     The table itself always holds the newest version, so ordinary queries need not know about the
-    others. History costs one copy of each replaced partition. It is complete only while all
-    writes go through this class. Version 0 is the table as it was before the first of them.
+    others. History costs one copy of each replaced partition, until it expires. It is complete
+    only while all writes go through this class. Version 0 is the table as it was before the first
+    of them.
     """
 
     def __init__(self, table: Table) -> None:
         self.table = table
         self._spark = table.spark
-        self._history = files.join(table.folder, "history")
+        self._history = files.join(table.folder, _HISTORY)
 
     @property
     def version(self) -> int:
         """The number of the newest version."""
         return len(files.matching(self._spark, files.literal(self._history) + "/*.json"))
 
+    @property
+    def oldest(self) -> int:
+        """The number of the oldest version that has not expired."""
+        limits = files.matching(self._spark, files.literal(self._history) + "/oldest/*.json")
+        return files.read_json(self._spark, limits[-1]) if limits else 0
+
     def load(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` touch, as a new version, and return its number."""
+        """Replace the partitions that ``rows`` touch, as a new version, and return its number.
+
+        The rows are computed and encoded once, and the replaced files move into the history unread.
+        A load that fails before its rows are saved makes no version.
+        """
         self.table.recover()
-        with cached(self.table.conform(rows)) as batch:
-            version = self._put_aside(self.table.partitions_of(batch))
-            self.table.overwrite_partitions(batch)
-        return version
+        return self._swap(None, rows)
 
     def begin(self) -> Callable[[Collection[Partition]], None]:
         """Start a version that several writes make up, so that one ``undo`` takes back them all.
@@ -45,7 +56,8 @@ class VersionedTable:
         Before each write, call the result with the partitions that it will replace or drop.
         """
         self.table.recover()
-        version = self._put_aside([])
+        version, record = self.version + 1, {"copy": files.unused_name(), "partitions": []}
+        files.write_json(self._spark, self._record(version), record)
         copy, saved = self._replaced_by(version)
 
         def put_aside(changing: Collection[Partition]) -> None:
@@ -65,9 +77,7 @@ class VersionedTable:
         """Make an earlier version current again, as a new version, and return its number."""
         self.table.recover()
         displaced, changed = self._displaced_since(version)
-        restored = self._put_aside(changed)
-        self.table.rewrite(changed, _union([self.table.read([]), *displaced]))
-        return restored
+        return self._swap(changed, _union([self.table.read([]), *displaced]))
 
     def undo(self) -> int:
         """Take back the newest version."""
@@ -104,13 +114,63 @@ class VersionedTable:
             )
         )
 
-    def _put_aside(self, replaced: Collection[Partition]) -> int:
+    def expire(self, keep: int) -> int:
+        """Give up all but the newest ``keep`` versions, and return the oldest that stays.
+
+        Reading or restoring an expired version is refused from then on, whatever a later call asks
+        for. It takes one small file, so it happens whole or not at all. No data file is touched:
+        ``reclaimable_folders`` lists what an operator may now delete.
+        """
+        if keep < 1:
+            raise ValueError("The newest version is the table itself, so keep at least one.")
+        self.table.recover()
+        if (oldest := self.version - keep + 1) > self.oldest:
+            limit = files.join(self._history, "oldest", f"{oldest:08d}.json")
+            files.write_json(self._spark, limit, oldest)
+        return self.oldest
+
+    def reclaimable_folders(self) -> list[str]:
+        """The folders that no kept version reads, found from the stored table alone.
+
+        They hold expired history, retired files and what failed writes have left. They may be
+        deleted in any order, or in part. Ask only while no job writes to the table.
+        """
+        expired = [copy.folder for copy in self._copies()[RECLAIMABLE]]
+        return sorted([*expired, *self.table.retired_folders(), *self.table.abandoned_folders()])
+
+    def usage(self) -> DataFrame:
+        """The ``rows``, ``files`` and ``bytes`` of each partition in the table and its history.
+
+        Their ``state`` is ``current``, ``kept`` for an earlier version, or ``reclaimable``. No
+        stored column is read.
+        """
+        keys = self.table.partition_keys
+        current = Dataset(self._spark, self.table.data_location, self.table.schema, keys)
+        about_file = "_metadata.file_path", "_metadata.file_size"
+        stored = [
+            copy.read().select(*keys, F.lit(state).alias("state"), *about_file)
+            for state, copies in {CURRENT: [current], **self._copies()}.items()
+            for copy in copies
+        ]
+        per_file = _union(stored).groupBy(*keys, "state", "file_path", "file_size").count()
+        return per_file.groupBy(*keys, "state").agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+        )
+
+    def _copies(self) -> dict[str, list[Dataset]]:
+        """The history's folders of rows, by whether a kept version reads them."""
+        kept = range(self.oldest + 1, self.version + 1)
+        needed = {files.read_json(self._spark, self._record(version))["copy"] for version in kept}
+        pattern = files.join(files.literal(self._history), "*", "*=*")
+        stored = {found.split("/")[-2] for found in files.matching(self._spark, pattern)}
+        names = {KEPT: stored & needed, RECLAIMABLE: stored - needed}
+        return {state: list(map(self._copy, sorted(own))) for state, own in names.items()}
+
+    def _swap(self, changed: Collection[Partition] | None, rows: DataFrame) -> int:
         version = self.version + 1
-        attempt = files.unused_name()
-        if set(replaced) & set(self.table.partitions()):
-            self._copy(attempt).append(self.table.read(replaced))
-        record = {"copy": attempt, "partitions": list(replaced)}
-        files.write_json(self._spark, self._record(version), record)
+        self.table.swap_on_record(changed, rows, _record_path(version))
         return version
 
     def _displaced_since(self, version: int) -> tuple[list[DataFrame], set[Partition]]:
@@ -118,10 +178,15 @@ class VersionedTable:
         newest = self.version
         if not 0 <= version <= newest:
             raise LookupError(f"{self.table.name} has no version {version}.")
+        if version < self.oldest:
+            raise LookupError(f"Version {version} of {self.table.name} has expired.")
         displaced, changed = [], set()
+        unmoved = self.table.rows_being_replaced(_record_path(newest))
         for later in range(version + 1, newest + 1):
             copy, replaced = self._replaced_by(later)
             displaced.append(copy.read(replaced - changed))
+            if later == newest and unmoved is not None:
+                displaced.append(unmoved.where(within(copy.partition_keys, replaced - changed)))
             changed |= replaced
         return displaced, changed
 
@@ -138,11 +203,15 @@ class VersionedTable:
         return Dataset(self._spark, folder, self.table.schema, self.table.partition_keys)
 
     def _record(self, version: int) -> str:
-        return files.join(self._history, f"{version:08d}.json")
+        return files.join(self.table.folder, _record_path(version))
 
     def _steps(self, version: int) -> str:
         return files.join(self._history, f"{version:08d}-steps")
 
 
+def _record_path(version: int) -> str:
+    return files.join(_HISTORY, f"{version:08d}.json")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
