@@ -21,6 +21,7 @@ from eventlake.jobs import (
     merging,
     nested_events,
     repair,
+    salvage,
     texts,
     trips,
     verbatim,
@@ -115,6 +116,14 @@ def verify_raw(spark: SparkSession, options: Namespace) -> None:
     _print_unfit(raw_zone.RawZone(spark, options.raw_root).verify())
 
 
+def salvage_raw(spark: SparkSession, options: Namespace) -> None:
+    """Keep the events that arrived before archives broke off, apart from the curated ones."""
+    job = salvage.Salvage(raw_zone.RawZone(spark, options.raw_root), options.destination)
+    job.run()
+    for row in sorted(job.report().collect()):
+        print(f"{row.file_name} gave {row.events} events")
+
+
 def curate_to_parquet(spark: SparkSession, options: Namespace) -> None:
     """Append raw events to the curated Parquet dataset, and list the archives left out."""
     source = IntactArchives(spark, options.source)
@@ -163,6 +172,12 @@ def restore_version(spark: SparkSession, options: Namespace) -> None:
     print(f"The table is at version {restored}")
 
 
+def expire_versions(spark: SparkSession, options: Namespace) -> None:
+    """Give up a table's older versions, and list the folders that may then be deleted."""
+    VersionedTable(_table(spark, options)).expire(options.keep)
+    list_retired(spark, options)
+
+
 def export_changes(spark: SparkSession, options: Namespace) -> None:
     """Write the rows that a table has gained or lost since a version, as Parquet."""
     table = VersionedTable(_table(spark, options))
@@ -187,8 +202,8 @@ def reload_archives(spark: SparkSession, options: Namespace) -> None:
 
 
 def list_retired(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a table that hold only replaced files and may be deleted."""
-    for folder in _table(spark, options).retired_folders():
+    """List the folders of a table that no kept version reads, and that may be deleted."""
+    for folder in VersionedTable(_table(spark, options)).reclaimable_folders():
         print(folder)
 
 
@@ -241,7 +256,8 @@ def seed_trips(spark: SparkSession, options: Namespace) -> None:
 
 def correct_trips(spark: SparkSession, options: Namespace) -> None:
     """Apply the input corrections to the trips table."""
-    trips.apply_corrections(_table(spark, options), _input(spark, options, "trip_corrections"))
+    corrections = _input(spark, options, "trip_corrections")
+    trips.apply_corrections(_table(spark, options), corrections, options.keep_replaced)
 
 
 def vowels(spark: SparkSession, options: Namespace) -> None:
@@ -336,6 +352,10 @@ def build_parser() -> ArgumentParser:
 
     command(verify_raw).add_argument("--raw-root", required=True)
 
+    sub = command(salvage_raw)
+    sub.add_argument("--raw-root", required=True)
+    destination(sub)
+
     sub = command(curate_to_parquet)
     source(sub)
     destination(sub)
@@ -364,6 +384,9 @@ def build_parser() -> ArgumentParser:
     source(command(load_version, curation.EVENT_TABLE))
     command(restore_version, curation.EVENT_TABLE).add_argument("--version", type=int)
 
+    sub = command(expire_versions, curation.EVENT_TABLE)
+    sub.add_argument("--keep", type=int, required=True, help="how many of the newest versions stay")
+
     sub = command(export_changes, curation.EVENT_TABLE)
     sub.add_argument("--since", type=int, required=True, help="the version that the reader has")
     sub.add_argument("--output", required=True, help="new folder for the changes")
@@ -389,7 +412,9 @@ def build_parser() -> ArgumentParser:
     command(migrate, curation.EVENT_TABLE).add_argument("--dataset", required=True)
 
     data(command(seed_trips, trips.TRIPS_TABLE, formats=True))
-    data(command(correct_trips, trips.TRIPS_TABLE))
+    sub = command(correct_trips, trips.TRIPS_TABLE)
+    data(sub)
+    erasing(sub)
 
     sub = command(vowels)
     source(sub, required=False)

@@ -33,11 +33,13 @@ def seed_trips(
     return table
 
 
-def apply_corrections(table: Table, corrections: DataFrame) -> None:
+def apply_corrections(table: Table, corrections: DataFrame, keep_replaced: bool = True) -> None:
     """Let each trip's newest correction replace, insert or, if ``voided``, withdraw it.
 
-    Columns that only the corrections have are added to the table.
+    Columns that only the corrections have are added to the table. Replaced files stay in its
+    ``retired_folders`` unless ``keep_replaced`` is off, which writes rows twice.
     """
     newest = newest_rows(corrections.dropna(subset="trip_id"), ["trip_id"], "correction_id")
     table.set_properties({ALLOW_NEW_COLUMNS: "true"})
-    changes.upsert(table, newest.drop("correction_id"), ["trip_id"], withdrawn="voided")
+    rows = newest.drop("correction_id")
+    changes.upsert(table, rows, ["trip_id"], withdrawn="voided", keep_replaced=keep_replaced)

@@ -8,6 +8,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,10 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _MARKED_LINE = "\n\ufeff".encode()
 
 
+class BrokenOff(zlib.error):
+    """An archive ends early, but nothing is wrong with it up to there."""
+
+
 class Health(NamedTuple):
     """An archive is empty without bytes, damaged if it does not unpack to the end, and else ok.
 
@@ -61,6 +66,19 @@ def exact_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
+def surviving_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``location``, its ``sha256``, ``line_no`` and ``line`` from the gzip files that break off.
+
+    Only lines whose line break has arrived count, numbered from 1. Any other file gives nothing: a
+    whole one needs no rescue, and where bytes were changed, the text may be wrong long before that
+    shows. So each file is streamed twice, first to tell these apart.
+    """
+    rescue = partial(_rescue, Stores.holding(spark, locations))
+    columns = "location string, sha256 string, line_no bigint, line binary"
+    lines = for_each_file(manifest(spark, locations), rescue, columns)
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
 def manifest(spark: SparkSession, locations: Sequence[str], **further: Sequence[str]) -> DataFrame:
     """A row for each ``location``, dealt out in turn. List large files first to keep them apart."""
     texts = {"location": locations} | further
@@ -114,7 +132,8 @@ def inspect(chunks: Iterable[bytes]) -> Health:
 def unpack(chunks: Iterable[bytes]) -> Iterator[bytes]:
     """The text of one or more gzip members, in bounded pieces.
 
-    Raises ``zlib.error`` if the last member breaks off or anything else follows it.
+    Raises ``BrokenOff`` if the last member ends early, and ``zlib.error`` on other damage, such as
+    anything else that follows it.
     """
     member = None
     for chunk in chunks:
@@ -127,16 +146,24 @@ def unpack(chunks: Iterable[bytes]) -> Iterator[bytes]:
     if member:
         yield member.flush()
         if not member.eof:
-            raise zlib.error("The archive breaks off.")
+            raise BrokenOff("The archive breaks off.")
+
 
+def line_runs(chunks: Iterable[bytes], may_break_off: bool = False) -> Iterator[list[bytes]]:
+    """The lines of an archive, as many at a time as one unpacked piece completes.
 
-def line_runs(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The lines of an archive, as many at a time as one unpacked piece completes."""
+    One that ``may_break_off`` then ends with its last whole line, instead of raising.
+    """
     # The last line of a piece waits for the next, which may continue it or finish its CR LF.
     last = b""
-    for piece in unpack(chunks):
-        *lines, last = (last + piece).splitlines(keepends=True) or [b""]
-        yield [line.rstrip(b"\r\n") for line in lines]
+    try:
+        for piece in unpack(chunks):
+            *lines, last = (last + piece).splitlines(keepends=True) or [b""]
+            yield [line.rstrip(b"\r\n") for line in lines]
+    except BrokenOff:
+        if not may_break_off:
+            raise
+        last = last if last.endswith((b"\r", b"\n")) else b""
     yield last.splitlines()
 
 
@@ -154,6 +181,29 @@ def _examine(stores: Stores, location: str) -> Iterator[list[tuple]]:
     yield [(location, *inspect(stores.read(location)))]
 
 
+def _checksum_if_broken_off(chunks: Iterable[bytes]) -> str | None:
+    checksum = hashlib.sha256()
+
+    def summed() -> Iterator[bytes]:
+        for chunk in chunks:
+            checksum.update(chunk)
+            yield chunk
+
+    try:
+        for _ in unpack(summed()):
+            pass
+    except zlib.error as damage:
+        return checksum.hexdigest() if isinstance(damage, BrokenOff) else None
+    return None
+
+
+def _rescue(stores: Stores, location: str) -> Iterator[list[tuple]]:
+    if sha256 := _checksum_if_broken_off(stores.read(location)):
+        numbers = count(1)
+        for lines in line_runs(stores.read(location), may_break_off=True):
+            yield [(location, sha256, next(numbers), line) for line in lines]
+
+
 def _split(stores: Stores, location: str) -> Iterator[list[tuple]]:
     for lines in line_runs(stores.read(location)):
         yield [(location, line) for line in lines]
