Parse the raw files once in repair_curated_from_raw

Symptom: Repairing the dataset and the table unpacked and parsed the whole raw zone four times, once for checksums and once for the damaged hours of each.
Evidence: On ten times sf0.1 those four scans of 396,964 lines were the four costliest stages; the query read 3,858,169 rows at 1405 CPU seconds a GB.
Fix: RawRecords parses the files once into a working copy partitioned by hour; both repairs share its checksums and then read only the hours that differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1499 -> 662 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.92 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6383 -> 3543 s, shuffle 18.24 -> 18.24 GB, spill 0.15 -> 0.15 GB, read 26.78 -> 17.81 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1430 -> 1017 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.92 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -7,48 +7,85 @@ takes nothing from an archive that does not unpack.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from eventlake import events
 from eventlake.jobs import curation
 from eventlake.operators.joins import lookup
-from eventlake.scratch import materialize
+from eventlake.scratch import COPY_SETTINGS, materialize, new_folder
+from eventlake.session import settings
 from eventlake.sources.intact import IntactArchives
 from eventlake.storage import partitions
-from eventlake.storage.base import PartitionedStore
+from eventlake.storage.base import WRITE_SETTINGS, PartitionedStore
 from eventlake.storage.datasets import Dataset
 from eventlake.storage.tables import Table
 
+# An archive holds its own hour and strays of a few others, so a task can keep a file open for each
+# instead of sorting its rows by hour. Spark sorts the rest if a task meets more hours than this.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
-def repair_dataset(source: str, dataset: Dataset) -> DataFrame:
+
+class RawRecords:
+    """The curated ``rows`` of the raw files under ``source``, parsed once for several repairs.
+
+    They are copied by hour to the shared folder, where they take about as much space as one target,
+    and do not follow later changes to the files. A single repair needs no copy: give it the source.
+    """
+
+    def __init__(self, spark: SparkSession, source: str) -> None:
+        self.rows = IntactArchives(spark, source).feed(_copied_by_hour)
+        self._checksums: dict[tuple[str, ...], DataFrame] = {}
+
+    def checksums_for(self, store: PartitionedStore) -> DataFrame:
+        """The checksum that each partition should have. Stores with the same keys share them."""
+        keys = tuple(store.partition_keys)
+        if keys not in self._checksums:
+            self._checksums[keys] = _partition_checksums(self.rows, keys)
+        return self._checksums[keys]
+
+
+def repair_dataset(source: str | RawRecords, dataset: Dataset) -> DataFrame:
     """``repair`` the dataset to what one load of all raw files under ``source`` would give."""
+    if isinstance(source, RawRecords):
+        return repair(dataset, source.rows, source.checksums_for(dataset))
     return _raw(source, dataset).feed(lambda lines: repair(dataset, events.curate_lines(lines)))
 
 
-def repair_table(source: str, table: Table) -> DataFrame:
+def repair_table(source: str | RawRecords, table: Table) -> DataFrame:
     """``repair`` the table to what one load of all raw files under ``source`` would give."""
+    if isinstance(source, RawRecords):
+        return repair(table, events.with_text_ids(source.rows), source.checksums_for(table))
     return _raw(source, table).feed(lambda lines: repair(table, curation.table_records(lines)))
 
 
-def repair(store: PartitionedStore, expected: DataFrame) -> DataFrame:
+def repair(
+    store: PartitionedStore, expected: DataFrame, checksums: DataFrame | None = None
+) -> DataFrame:
     """Make ``store`` hold just the ``expected`` rows, leaving the partitions that match untouched.
 
     Returns the keys of each partition that differed, the rows ``restored`` and ``removed``, and its
     ``events`` afterwards. Every copy of a row counts, and nulls are equal. A partition without
     expected rows is emptied. If a run is interrupted, the next one repairs the rest.
 
-    Checksums find the partitions that differ, so only the rows of those are ever shuffled.
+    Checksums find the partitions that differ, so only the rows of those are ever shuffled. Rows
+    that come with their ``checksums``, as ``RawRecords`` do, count as stored and are read in place.
     """
     store.check_writable()
     if further := set(store.read().columns) - set(expected.columns):
         raise ValueError(f"Rebuilding {store.folder} would lose its columns {sorted(further)}.")
     store.recover()
     keys, expected = store.partition_keys, store.conform(expected)
-    differing = store.partitions_of(_unequal_checksums(_signed(expected, store.read()), keys))
-    wanted = materialize(expected.where(partitions.within(keys, differing)))
+    is_stored = checksums is not None
+    if not is_stored:
+        checksums = _partition_checksums(expected, keys)
+    both_sides = _signed(checksums, _row_checksums(store.read(), keys))
+    differing = store.partitions_of(_unequal_checksums(both_sides, keys))
+    differs = partitions.within(keys, differing)
+    wanted = expected.where(differs) if is_stored else materialize(expected.where(differs))
     differences = materialize(_differences(_signed(wanted, store.read(differing)), keys))
-    filled = store.partitions_of(wanted)
+    filled = store.partitions_of(checksums.where(differs))
     if filled:
         store.overwrite_partitions(wanted)
     store.empty_partitions(set(differing) - set(filled))
@@ -61,16 +98,37 @@ def _raw(source: str, store: PartitionedStore) -> IntactArchives:
     return IntactArchives(store.spark, source, missing_ok=not store.partitions())
 
 
+def _copied_by_hour(lines: DataFrame) -> DataFrame:
+    spark = lines.sparkSession
+    copy = curation.event_dataset(spark, new_folder(spark, "records"))
+    with settings(spark, WRITE_SETTINGS | COPY_SETTINGS | _UNSORTED_WRITE):
+        events.curate_lines(lines).write.partitionBy(*copy.partition_keys).parquet(copy.folder)
+    return copy.read()
+
+
 def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Both sides together, with a ``sign`` that makes a stored row cancel an expected one."""
     return expected.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
 
 
-def _unequal_checksums(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = signed.drop("sign").columns
+def _row_checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's keys and ``checksum``, which is the same whether its ids are numbers or text."""
+    values = [
+        F.col(field.name).cast("string") if isinstance(field.dataType, IntegralType) else field.name
+        for field in sorted(rows.schema, key=lambda field: field.name)
+    ]
     # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
     checksum = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(19)")
-    sums = signed.groupBy(*keys).agg(F.sum(checksum * F.col("sign")).alias("checksum"))
+    return rows.select(*keys, checksum.alias("checksum"))
+
+
+def _partition_checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    by_partition = _row_checksums(rows, keys).groupBy(*keys)
+    return materialize(by_partition.agg(F.sum("checksum").alias("checksum")))
+
+
+def _unequal_checksums(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = signed.groupBy(*keys).agg(F.sum(F.col("checksum") * F.col("sign")).alias("checksum"))
     return sums.where(F.col("checksum") != 0)
 
 

@@ -106,8 +106,9 @@ def repair_curated_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         table.overwrite_partitions(curation.table_records(lines))
     fetched_once = lookup(first, second.select("file_name").distinct(), ["file_name"], "left_anti")
     raw = lake.downloaded(fetched_once.unionByName(second))
-    repairs = repair.repair_dataset(raw, dataset).withColumn("target", F.lit("parquet"))
-    repairs = repairs.union(repair.repair_table(raw, table).withColumn("target", F.lit("table")))
+    parsed = repair.RawRecords(spark, raw)
+    repairs = repair.repair_dataset(parsed, dataset).withColumn("target", F.lit("parquet"))
+    repairs = repairs.union(repair.repair_table(parsed, table).withColumn("target", F.lit("table")))
     hour = events.partition_hour().alias("event_hour")
     return repairs.select("target", hour, "restored", "removed", "events")
 

@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from eventlake import cli
+from eventlake import cli, events
 from eventlake.jobs import curation, landing, repair
 from eventlake.storage.datasets import Dataset
-from tests.builders import at, data_files, event, frame, write_archive
+from tests.builders import at, cut_off, data_files, event, frame, write_archive
 from tests.comparing import in_order, rows_of
 
 REPORT = ("hour", "restored", "removed", "events")
@@ -67,3 +67,46 @@ def test_a_missing_raw_zone_or_a_further_column_stops_the_repair(raw, warehouse,
     with pytest.raises(ValueError, match="would lose"):
         repair.repair_table(raw, table)
     assert rows_of(table.read(), "note") == [("kept",)] * 3
+
+
+def test_two_repairs_share_one_reading_of_the_raw_files(spark, raw, strays, warehouse, tmp_path):
+    for source in (raw, strays):
+        dataset = curation.curate_to_parquet(spark, source, str(tmp_path / "out"))
+        table = curation.curate_to_table(source, warehouse)
+    parsed = repair.RawRecords(spark, raw)
+    for file in (tmp_path / "raw").rglob("*.json.gz"):
+        cut_off(file)
+    emptied = [(5, 0, 1, 0), (None, 0, 1, 0)]
+    report = rows_of(repair.repair_dataset(parsed, dataset), *REPORT)
+    assert report == in_order([(0, 0, 1, 2), *emptied])
+    report = rows_of(repair.repair_table(parsed, table), *REPORT)
+    assert report == in_order([(0, 2, 1, 2), *emptied])
+    for store in (dataset, table):
+        assert rows_of(store.read(), "event_id") == [("a",), ("a",), ("b",)]
+    assert parsed.checksums_for(dataset) is parsed.checksums_for(table)
+
+
+def test_shared_records_equal_a_load_of_odd_lines_in_any_layout(spark, warehouse, tmp_path):
+    # Made-up lines: repeats, nulls, empty text, a very early time and broken JSON.
+    repeated = event(event_id="a", user_id=-7, push_id=2**62, number_of_commits=0)
+    odd = [event(created_at=None), event(event_id="", created_at="0001-01-01T00:00:00Z"), "{", ""]
+    write_archive(tmp_path / "in", "a.gz", [repeated, repeated, *odd])
+    source = write_archive(tmp_path / "in", "b.gz", [event(event_id="lost")])
+    cut_off(tmp_path / "in" / "b.gz")
+    parsed = repair.RawRecords(spark, source)
+    dataset = curation.curate_to_parquet(spark, source, str(tmp_path / "out"))
+    assert rows_of(parsed.rows) == rows_of(dataset.read()) and parsed.rows.count() == 4
+    assert repair.repair_dataset(parsed, dataset).isEmpty()
+    table = curation.event_table(warehouse, keys=["event_type"])
+    assert rows_of(repair.repair_table(parsed, table)) == [(events.PUSH, 4, 0, 4)]
+    assert repair.repair_table(parsed, table).isEmpty()
+    assert repair.repair_table(source, table).isEmpty()
+
+
+def test_shared_records_may_be_none_but_need_a_source(spark, strays, tmp_path):
+    dataset = curation.curate_to_parquet(spark, strays, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        repair.RawRecords(spark, str(tmp_path / "none"))
+    (tmp_path / "none").mkdir()
+    report = repair.repair_dataset(repair.RawRecords(spark, str(tmp_path / "none")), dataset)
+    assert rows_of(report, *REPORT) == in_order([(hour, 0, 1, 0) for hour in (0, 5, None)])
