@@ -1,6 +1,7 @@
 """From raw archives to the two curated targets: a Parquet dataset and a catalog table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from eventlake import events
 from eventlake.jobs import landing
 from eventlake.jobs.provenance import TracedTable
+from eventlake.scratch import cached
 from eventlake.sources.intact import IntactArchives
 from eventlake.sources.object_store import Bucket
 from eventlake.storage import files
@@ -96,6 +98,18 @@ def curate_to_table(
     return table
 
 
+@contextmanager
+def parsed_once(spark: SparkSession, source: str) -> Iterator[IntactArchives]:
+    """A source for several table loads in a ``with`` block, which share one parse of its files.
+
+    Every load caches its records; here that cache lasts until the block ends, so the files must not
+    change meanwhile. Once a load meets unrecorded damage, each parses the other files for itself.
+    """
+    intact = IntactArchives(spark, source)
+    with cached(intact.feed(_traceable_records)):
+        yield intact
+
+
 def load_version(source: str | IntactArchives, table: Table) -> int:
     """``curate_to_table`` with its withdrawals as one undoable version; returns the number."""
     intact, versions = _intact(table.spark, source, missing_ok=False), VersionedTable(table)

@@ -6,8 +6,10 @@ A load replaces partitions whole, so the newest notes on a partition name all it
 
 import logging
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,16 @@ class TracedTable:
         One exception protects stored rows: the hour that an unfit archive is named after is not
         replaced by its neighbours' stray events if the table has it from elsewhere, such as an
         earlier download. A load that was stopped is completed by running it again.
+
+        If the caller has cached the rows, they are read from there and stay cached.
         """
 
         def replace_hours(lines: DataFrame) -> None:
             rows = self._to_rows(lines)
+            is_cached = rows.storageLevel != StorageLevel.NONE
             if spared := self._held_from_elsewhere(source.unfit):
                 rows = rows.where(~partitions.within(self.table.partition_keys, spared))
-            self._replace(rows)
+            self._replace(rows, is_cached)
 
         source.feed(replace_hours)
         self.withdraw(source.unfit)
@@ -97,8 +102,8 @@ class TracedTable:
         current = lookup(notes, newest, newest.columns, "semi")
         return current.where(F.isnotnull("home")).drop("load")
 
-    def _replace(self, rows: DataFrame) -> None:
-        with cached(rows):
+    def _replace(self, rows: DataFrame, is_cached: bool = False) -> None:
+        with nullcontext() if is_cached else cached(rows):
             if self._before_change:
                 self._before_change(self.table.partitions_of(rows))
             self.table.overwrite_partitions(rows.drop("file_path"))

@@ -38,8 +38,9 @@ def curate_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly files into the event table twice, which is harmless; returns its records."""
     lake = Workspace(spark)
     source = lake.downloaded(extracts.first_download(spark, data_dir))
-    curation.curate_to_table(source, lake.warehouse)
-    return curation.curate_to_table(source, lake.warehouse).read()
+    with curation.parsed_once(spark, source) as batch:
+        curation.curate_to_table(batch, lake.warehouse)
+        return curation.curate_to_table(batch, lake.warehouse).read()
 
 
 def reload_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,13 @@ def test_a_failed_second_download_does_not_cost_the_table_its_hour(warehouse, tm
     assert ids_in(table) == sorted(own for ids in CONTENTS.values() for own in ids)
 
 
+def test_loads_that_share_a_parse_leave_out_a_damaged_archive(spark, warehouse, tmp_path):
+    with curation.parsed_once(spark, download(tmp_path / "in", SECOND)) as batch:
+        for _ in range(2):
+            assert ids_in(curation.curate_to_table(batch, warehouse)) == WITHOUT_SECOND
+    assert batch.report() == [(SECOND, "damaged")]
+
+
 def test_hours_that_cannot_be_loaded_anew_are_left_as_they_are(warehouse, tmp_path, caplog):
     table = curation.curate_to_table(download(tmp_path / "in"), warehouse)
     (tmp_path / "in" / THIRD).unlink()

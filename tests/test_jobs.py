@@ -17,7 +17,7 @@ from eventlake.sources import archives, raw_zone
 from eventlake.sources.object_store import Bucket
 from eventlake.storage import files
 from eventlake.storage.datasets import Dataset
-from tests.builders import at, data_files, event, flat, frame, lines, write_archive
+from tests.builders import at, cut_off, data_files, event, flat, frame, lines, write_archive
 from tests.comparing import in_order, query, rows_of
 
 
@@ -121,6 +121,21 @@ def test_the_first_table_load_adds_ts_and_a_stray_event_replaces_its_hour(wareho
     assert rows_of(table.read(), "event_id", "hour") == [("2", 1), ("late", 0)]
 
 
+@pytest.mark.parametrize("large_file", [0, archives.MIN_LARGE_FILE])
+def test_table_loads_share_one_parse_in_a_block(warehouse, tmp_path, monkeypatch, large_file):
+    monkeypatch.setattr(archives, "MIN_LARGE_FILE", large_file)
+    odd = [event(created_at=None), event(event_id=""), "{", ""]
+    source = write_archive(tmp_path / "in", "a.gz", [*hourly(0, 1) * 2, *odd])
+    alone = rows_of(curation.curate_to_table(source, warehouse, "alone").read())
+    with curation.parsed_once(warehouse.spark, source) as batch:
+        first_files = data_files(curation.curate_to_table(batch, warehouse).data_location)
+        cut_off(tmp_path / "in" / "a.gz")
+        table = curation.curate_to_table(batch, warehouse)
+    assert rows_of(table.read()) == alone and len(alone) == 6
+    assert not first_files & data_files(table.data_location)
+    assert curation.curate_to_table(batch, warehouse).read().isEmpty()
+
+
 def test_upsert_keeps_the_hour_and_moves_a_corrected_event(spark, warehouse):
     table = curation.event_table(warehouse)
     merging.upsert_events(table, lines(spark, hourly(0, 1, 1, 2)), batch=1)
