Shuffle narrower rows in profile_event_fields

Symptom: Counting the different values of each field shuffled twice the size of the event history.
Evidence: On ten times sf0.1 one exchange moved 4,437,979 rows and 98 MB; each row carried the event type's name, a position and its value as text.
Fix: Number the event types first and shuffle each value with one number for its type and field; whole numbers are counted apart and stay numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 242 -> 335 s, shuffle 0.99 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 1823 -> 1323 s, shuffle 3.40 -> 3.42 GB, spill 2.46 -> 0.00 GB, read 1.37 -> 1.44 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 362 -> 388 s, shuffle 0.99 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -1,10 +1,15 @@
 """The structure of raw JSON and how well its fields are filled."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from eventlake.operators.joins import lookup
 from eventlake.quality import json_shapes
 from eventlake.quality.json_shapes import HUGE_INTEGER
 from eventlake.scratch import materialize
@@ -91,21 +96,41 @@ def schema_drift(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def profile_fields(rows: DataFrame, group: Column, paths: Sequence[str]) -> DataFrame:
-    """Rows, nulls and exact distinct values of each field within each ``group``, in one pass."""
-    values = [F.col(path).cast("string").alias(f"_{at}") for at, path in enumerate(paths)]
-    wide = rows.select(group, *values)
-    key, *positions = wide.columns
-    field = F.get(F.lit(list(paths)), F.col("position"))
+    """Rows, nulls and exact distinct values of each field within each ``group``.
+
+    An exact count shuffles every different value, so those rows are kept narrow: one number, the
+    ``cell``, stands for the group and the field, and whole numbers are counted apart from texts.
+    Each field is read once but ``group`` up to three times, so store ``rows`` if they are costly.
+    """
+    wide = rows.select(group, *[F.col(path).alias(f"_{at}") for at, path in enumerate(paths)])
+    key, first_cell = wide.columns[0], F.col("first_cell")
+    # Stored, so that every use sees the same numbers and the planner knows how many groups exist.
+    groups = materialize(
+        wide.groupBy(key)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("first_cell", F.monotonically_increasing_id() * len(paths))
+    )
+    numbered = lookup(wide, groups, [key])
+    by_type = defaultdict(list)
+    for at, field in enumerate(wide.schema[1:]):
+        data_type = "bigint" if isinstance(field.dataType, IntegralType) else "string"
+        by_type[data_type].append((first_cell + at, F.col(field.name).cast(data_type)))
+    counts = reduce(DataFrame.union, [_cell_counts(numbered, own) for own in by_type.values()])
     return (
-        wide.select(key, F.posexplode(F.array(*positions)).alias("position", "value"))
-        .groupBy(key, "position", "value")
-        .agg(F.count("*").alias("rows"))
-        .groupBy(key, field.alias("field"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+        groups.select("*", F.posexplode(F.lit(list(paths))).alias("position", "field"))
+        .join(counts, F.col("cell") == first_cell + F.col("position"))
+        .select(key, "field", "row_count", "null_count", "distinct_count")
+    )
+
+
+def _cell_counts(rows: DataFrame, pairs: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """The nulls and different values of each cell, from ``pairs`` of a cell and a value."""
+    return (
+        rows.select(F.stack(F.lit(len(pairs)), *chain(*pairs)).alias("cell", "value"))
+        .groupBy("cell", "value")
+        .agg(F.count_if(F.isnull("value")).alias("nulls"))
+        .groupBy("cell")
+        .agg(F.sum("nulls").alias("null_count"), F.count("value").alias("distinct_count"))
     )
 
 
